@@ -21,7 +21,7 @@ def flag(condition: Column) -> Column:
 
 def sums(*columns: str) -> list[Column]:
     """Aggregates: the sum of each column under its own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum(`{column}`) AS `{column}`") for column in columns]
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:

@@ -1,7 +1,7 @@
 """Stored counts, rates and gaps that follow the corrections to the labelled log.
 
-Each function builds its table from the original log the first time, then applies the journal entries
-that the table has not seen. The result always equals a recount of the current log.
+Each function builds its table from the original log the first time, then applies the journal
+entries that the table has not seen. The result always equals a recount of the current log.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ def refresh_rates(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     """The rate lookup of the whole current log, with each value's `old_rate` in the original."""
     table = workspace.table("rate_lookup")
     if not table.exists():
-        table.replace(fit_rates(with_time_parts(log.original)).withColumn("old_rate", F.col("rate")))
+        fitted = fit_rates(with_time_parts(log.original))
+        table.replace(fitted.withColumn("old_rate", F.col("rate")))
 
     def absorb(changes: DataFrame, **notes) -> None:
         values = feature_values(with_time_parts(changes), CATEGORIES, "sign", LABEL)
@@ -78,7 +79,8 @@ def refresh_gaps(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     gaps = F.struct(*CLICK_GAPS.columns)
     stored_columns = ["row_id", "day", *CLICK_GAPS.columns]
     if not table.exists():
-        table.replace(with_arrival_gaps(log.original).select(*stored_columns, gaps.alias("original")))
+        measured = with_arrival_gaps(log.original)
+        table.replace(measured.select(*stored_columns, gaps.alias("original")))
 
     def absorb(changes: DataFrame, **notes) -> None:
         with materialized(with_time_parts(changes).select(*CLICK_GAPS.keys).distinct()) as groups:

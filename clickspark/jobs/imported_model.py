@@ -52,7 +52,7 @@ def imported_model_early_stop(spark: SparkSession, data_dir: str, patience: int
 
 
 def imported_model_feature_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feature's splits, and how often scoring clicks meet them with or without a value."""
+    """Count each feature's splits and how often scoring clicks meet them, and with a null."""
     clicks = spread(read_input(spark, data_dir, "scoring_log"), "click_id")
     return imported.feature_use(clicks, _trees(spark, data_dir))
 

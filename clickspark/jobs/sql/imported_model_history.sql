@@ -11,7 +11,8 @@ WITH ranked AS (
            count(*) FILTER (is_attributed = 0) AS n_negative,
            (avg(mean_rank) FILTER (is_attributed = 1) - (n_positive + 1) / 2)
                / nullif(n_negative, 0) AS auc
-    FROM (SELECT DISTINCT tree_no AS iteration, unnest(['train', 'valid']) AS split FROM model_nodes)
+    FROM (SELECT DISTINCT tree_no AS iteration, unnest(['train', 'valid']) AS split
+          FROM model_nodes)
     LEFT JOIN ranked USING (iteration, split)
     GROUP BY iteration, split
 )

@@ -1,4 +1,4 @@
-"""The stages of the staged plan. Each job first runs the stages it needs, unless they are stored."""
+"""The stages of the staged plan. A job first runs the stages it needs, unless they are stored."""
 
 from __future__ import annotations
 

@@ -20,10 +20,26 @@ from clickspark.operators.rates import value_rates
 from clickspark.operators.splits import POOLED_ORDER, SPLIT_ROW, SplitDates
 from clickspark.operators.windows import WindowFeature
 from clickspark.plans.pooled import with_pooled_features
-from clickspark.schema import TRAIN, VALID
+from clickspark.schema import CODES, LABEL, TRAIN, VALID
+from clickspark.sources.csv_records import LABELLED_FIELDS, parse_number, parse_time, pick_fields
 from clickspark.sources.logs import read_input, read_logs
 
 
+def parse_click_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each well-formed labelled record's time as delivered and as read; null if it is bad."""
+    return _delivered_fields(spark, data_dir).select(
+        "line_id",
+        F.col("click_time").alias("delivered"),
+        parse_time(F.col("click_time")).alias("click_time"),
+    )
+
+
+def cast_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each well-formed labelled record's numbers; those that reject the record are null."""
+    numbers = (parse_number(F.col(field), field).alias(field) for field in (*CODES, LABEL))
+    return _delivered_fields(spark, data_dir).select("line_id", *numbers)
+
+
 def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first and last scoring click and their times of day, in seconds since midnight."""
     return splits.time_of_day_bounds(read_input(spark, data_dir, "scoring_log")).select(
@@ -138,6 +154,11 @@ def unique_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pooled_feature(spark, data_dir, behaviour.UNIQUE_CHANNELS)
 
 
+def _delivered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_input(spark, data_dir, "labelled_csv")
+    return pick_fields(lines, LABELLED_FIELDS).where("outcome IS NULL")
+
+
 def _of_dates(log: DataFrame, split: str, dates: SplitDates = SplitDates()) -> DataFrame:
     return log.where(dates.span() & (dates.split() == split))
 

@@ -23,7 +23,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_click_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give each arriving click its gap to the one before, and complete that one's gap to the next."""
+    """Give each arriving click its gap to the one before, and that one its gap to the next."""
     clicks = stream_input(spark, data_dir, "labelled_log")
     return features.click_gaps(clicks, Workspace(spark, work_dir)).catch_up()
 

@@ -99,6 +99,15 @@ def csv_to_submission(spark: SparkSession, data_dir: str, work_dir: str | None =
     return submit_deliveries(PooledRecipe(snapshots=True), labelled, scoring, workspace)
 
 
+def score_clicks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Score the scoring log with the stored pooled model; train one only if there is none."""
+    workspace, recipe = Workspace(spark, work_dir), PooledRecipe()
+    splits, stored = _features(recipe, workspace, data_dir), workspace.child("model")
+    if not boosting.BoostedModel.is_stored(stored):
+        train(recipe, splits, workspace)
+    return click_scores(boosting.BoostedModel.load(stored).score(splits.where(in_split(TEST))))
+
+
 def blended_predictions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -112,7 +121,8 @@ def blended_predictions(
 
     staged, pooled = map_concurrently(spark, scores, recipes)
     mean = F.expr("(staged_score + pooled_score) / 2")
-    blend = workspace.table("blend").replace(staged.join(pooled, "click_id").withColumn(LABEL, mean))
+    both = staged.join(pooled, "click_id")
+    blend = workspace.table("blend").replace(both.withColumn(LABEL, mean))
     write_submission(blend, workspace)
     return blend
 
@@ -133,7 +143,7 @@ def calibrated_predictions(
 
 
 def continue_boosting(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add trees on the pooled features to the imported model, as far as they raise the valid AUC."""
+    """Add trees on the pooled features to the imported model while they raise the valid AUC."""
     workspace, recipe = Workspace(spark, work_dir), PooledRecipe()
     base = Trees.from_table(read_input(spark, data_dir, "model_nodes"))
     splits = _features(recipe, workspace, data_dir)
@@ -225,7 +235,7 @@ def daily_model_backtest(
 ) -> DataFrame:
     """Score each date with a model of the codes and hour that was fitted on the dates before."""
     settings = replace(
-        PooledRecipe.settings, max_leaves=16, row_share=1.0, column_share=1.0, max_iterations=n_trees
+        PooledRecipe.settings, max_leaves=16, row_share=1, column_share=1, max_iterations=n_trees
     )
     log = read_input(spark, data_dir, "labelled_log")
     return selection.walk_forward(log, dates, Predictors(CATEGORIES), settings)

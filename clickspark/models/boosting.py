@@ -14,7 +14,6 @@ from contextlib import closing
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickspark.functions.labels import sigmoid
 from clickspark.models.encoding import bin_column, fit_bins, with_bins
@@ -48,7 +47,7 @@ class BoostedModel:
     trees: Trees
 
     def score(self, rows: DataFrame, identity: Sequence[str] = SPLIT_ROW) -> DataFrame:
-        """Add `score`, the probability of attribution. `identity` names the columns of a row's key."""
+        """Add `score`, the probability of attribution. `identity` is the key of the rows."""
         encoded = with_bins(rows, self.bins, self.predictors.categorical, self.max_bins, identity)
         return encoded.select(*rows.columns, sigmoid(self.trees.margin()).alias("score"))
 
@@ -69,6 +68,11 @@ class BoostedModel:
             bins=bins.write_id,
         )
 
+    @staticmethod
+    def is_stored(workspace: Workspace) -> bool:
+        """Whether a model was saved there."""
+        return workspace.table("trees").exists()
+
     @classmethod
     def load(cls, workspace: Workspace) -> BoostedModel:
         """The model that `save` stored."""
@@ -136,9 +140,8 @@ def fit_boosted_trees(
         if base is not None:
             _evaluate(rows, [GrownTree.neutral()], 0, metric, history)
         grown, best = _boost(rows, settings, metric, history)
-    added = Trees(
-        node for number, tree in enumerate(grown[:best], 1) for node in tree.nodes(number, rows.edges)
-    )
+    kept = enumerate(grown[:best], 1)
+    added = Trees(node for number, tree in kept for node in tree.nodes(number, rows.edges))
     model = BoostedModel(predictors, settings.max_bins, bins, start.followed_by(added))
     fit = Fit(model, metric, history, best)
     logger.info(

@@ -21,7 +21,7 @@ from clickspark.models.trees import CATEGORY, LEAF, NUMBER, Node
 
 # Picking among many categories overfits easily. Rarer ones than this stay with the unseen values,
 # and the others are ranked and judged as if they had this much more curvature.
-_MIN_CATEGORY_ROWS = 25
+_MIN_CATEGORY_ROWS = 10
 _CATEGORY_SMOOTHING = 10.0
 # Limits the step of a leaf about whose rows the model is almost certain, yet wrong.
 _MAX_STEP = 10.0
@@ -72,8 +72,8 @@ class GrownTree:
 def grow_tree(sample: GradientSample, settings: BoostingSettings) -> GrownTree:
     """The tree that results from always splitting the leaf with most to gain.
 
-    Each Spark job measures all leaves that might be split next, so there is about one job per level.
-    Of two siblings only the smaller is summed; the other is their parent less that one.
+    Each Spark job measures all leaves that might be split next, so there is about one job per
+    level. Of two siblings only the smaller is summed; the other is their parent less that one.
     """
     histograms = {1: sample.histograms(GrownTree({}, {1: 0}).router(), 1)[0]}
     found: dict[int, _Split | None] = {}
@@ -143,7 +143,8 @@ def _worth(sums: np.ndarray, settings: BoostingSettings, l2: float) -> np.ndarra
     """What making a leaf of each set of rows would gain; minus infinity if it is too small."""
     _, curvature, n_rows = sums.T
     is_allowed = (n_rows >= settings.min_leaf_rows) & (curvature >= settings.min_leaf_curvature)
-    return np.where(is_allowed, _shrunk_slope(sums, settings) ** 2 / (curvature + l2 + _TINY), -np.inf)
+    worth = _shrunk_slope(sums, settings) ** 2 / (curvature + l2 + _TINY)
+    return np.where(is_allowed, worth, -np.inf)
 
 
 def _shrunk_slope(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:

@@ -56,7 +56,7 @@ def best_prefix(valid: DataFrame, trees: Trees, patience: int) -> tuple[int, flo
 
 
 def feature_use(clicks: DataFrame, trees: Trees) -> DataFrame:
-    """Per tested feature: its nodes and trees, and how often clicks meet them, and without a value."""
+    """Per tested feature: its nodes and trees, and how often clicks meet them, and with a null."""
     n_splits = Counter(node.feature for node in trees.splits)
     n_trees = Counter(feature for feature, _ in {(n.feature, n.tree_no) for n in trees.splits})
     in_model = literal_table(

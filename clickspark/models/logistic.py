@@ -8,7 +8,10 @@ only where there are too many coefficients for a dense matrix.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+import itertools
+import operator
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +24,7 @@ from clickspark.functions.labels import POSITIVE_WEIGHT, is_settled, label_count
 from clickspark.operators.lookups import join_lookup
 from clickspark.operators.positions import number_rows
 from clickspark.operators.rates import feature_values
+from clickspark.operators.slicing import spread
 from clickspark.schema import CATEGORIES
 from clickspark.sources.scratch import materialize, materialized
 
@@ -28,10 +32,12 @@ from clickspark.sources.scratch import materialize, materialized
 MAX_NEWTON_COEFFICIENTS = 4096
 
 _MAX_NEWTON_STEPS = 100
-_TOLERANCE = 1e-7
+# Near the optimum each step squares the error, so one this small leaves about 1e-10.
+_LAST_STEP = 1e-5
 
 # SQL for a coefficient's index and for the value that multiplies it. A null index adds nothing.
 Term = tuple[str, str]
+_INTERCEPT: Term = ("0", "1")
 
 
 def fit_logistic_score(
@@ -51,8 +57,9 @@ def fit_logistic_score(
         totals = _class_totals(cells)
         if not all(totals):
             return F.lit(None).cast("double")
-        terms = [(str(index), f"`{column}`") for index, column in enumerate(columns, 1)]
-        coefficients = _newton(cells, terms, len(terms), 2 * penalty * sum(totals), totals)
+        terms = [_INTERCEPT, *((str(k), f"`{column}`") for k, column in enumerate(columns, 1))]
+        ridge = 2 * penalty * sum(totals)
+        coefficients = _newton(spread(cells, *columns), terms, len(columns), ridge, totals)
     return sigmoid(_margin(terms, coefficients))
 
 
@@ -81,15 +88,16 @@ def category_effects(
         return values.withColumn("odds_ratio", F.lit(None).cast("double"))
     values = materialize(number_rows(materialize(values), ["feature", "feature_value"], "index", 1))
     n_values = values.count()
-    indexes = [f"{feature}_index" for feature in features]
+    cells, indexes = spread(cells, *features), [f"{feature}_index" for feature in features]
     for feature, index in zip(features, indexes, strict=True):
         lookup = values.where(F.col("feature") == feature).select("feature_value", "index")
-        cells = join_lookup(cells, lookup.toDF(feature, index), [feature], features, "left", n_values)
-    with materialized(cells.drop(*features)) as cells:
-        if n_values < max_newton_coefficients:
-            effects = _newton(cells, [(f"`{index}`", "1D") for index in indexes], n_values, 1, totals)
-        else:
-            effects = _one_hot_lbfgs(cells, indexes, n_values, 1 / sum(totals))
+        lookup = lookup.toDF(feature, index)
+        cells = join_lookup(cells, lookup, [feature], features, lookup_size=n_values)
+    if n_values < max_newton_coefficients:
+        terms = [_INTERCEPT, *((f"`{index}`", "1") for index in indexes)]
+        effects = _newton(cells, terms, n_values, 1.0, totals)
+    else:
+        effects = _one_hot_lbfgs(cells, indexes, n_values, 1 / sum(totals))
     effect = F.get(array_literal(effects.tolist(), "double"), F.col("index").cast("int"))
     return values.withColumn("odds_ratio", F.exp(effect)).drop("index")
 
@@ -99,68 +107,72 @@ def _class_totals(cells: DataFrame) -> tuple[float, float]:
 
 
 def _margin(terms: Sequence[Term], coefficients: np.ndarray) -> Column:
-    """Coefficient 0, the intercept, plus the terms."""
     known = array_literal(coefficients.tolist(), "double")
-    margin = F.lit(float(coefficients[0]))
-    for index, value in terms:
-        margin += F.coalesce(F.get(known, F.expr(f"int({index})")), F.lit(0.0)) * F.expr(value)
-    return margin
+    products = (F.get(known, F.expr(f"int({index})")) * F.expr(value) for index, value in terms)
+    return functools.reduce(operator.add, map(F.zeroifnull, products))
 
 
 def _newton(
     cells: DataFrame, terms: Sequence[Term], size: int, ridge: float, totals: tuple[float, float]
 ) -> np.ndarray:
-    """Minimise the cells' summed loss plus `ridge` / 2 times the squares of coefficients 1 to `size`."""
+    """Minimise the summed loss plus `ridge` / 2 times the squares of coefficients 1 to `size`."""
     ridges = np.r_[0.0, np.full(size, float(ridge))]
     accepted, step = np.r_[np.log(totals[0] / totals[1]), np.zeros(size)], np.zeros(size + 1)
     lowest = np.inf
-    for _ in range(_MAX_NEWTON_STEPS):
-        trial = accepted + step
-        loss, slope, curvature = _derivatives(cells, terms, trial)
-        loss += ridges @ trial**2 / 2
-        if loss > lowest * (1 + 1e-12):
-            step /= 2
-            continue
-        accepted, lowest = trial, loss
-        step = -np.linalg.solve(curvature + np.diag(ridges), slope + ridges * trial)
-        if np.abs(step).max() < _TOLERANCE:
-            return accepted + step
+    # With the terms stored as columns, all steps run the same generated code.
+    columns = [f"int({i}) AS i{k}" for k, (i, _) in enumerate(terms)]
+    columns += [f"double({x}) AS x{k}" for k, (_, x) in enumerate(terms)]
+    design = cells.selectExpr("n_positive", "n_negative", *columns)
+    with materialized(design) as design:
+        derivatives = _derivatives(design, len(terms))
+        for _ in range(_MAX_NEWTON_STEPS):
+            trial = accepted + step
+            loss, slope, curvature = derivatives(trial)
+            loss += ridges @ trial**2 / 2
+            if loss > lowest * (1 + 1e-12):
+                step /= 2
+                continue
+            accepted, lowest = trial, loss
+            step = -np.linalg.solve(curvature + np.diag(ridges), slope + ridges * trial)
+            if np.abs(step).max() < _LAST_STEP:
+                return accepted + step
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
-def _derivatives(
-    cells: DataFrame, terms: Sequence[Term], coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss with its first and second derivatives, from one aggregation."""
-    margin, positives, negatives = F.col("margin"), F.col("n_positive"), F.col("n_negative")
-    chance = sigmoid(margin)
-    rated = cells.withColumn("margin", _margin(terms, coefficients)).withColumns(
-        {
-            "loss": positives * log_loss(F.lit(1), margin) + negatives * log_loss(F.lit(0), margin),
-            "slope": (positives + negatives) * chance - positives,
-            "curvature": (positives + negatives) * chance * (1 - chance),
-        }
-    )
+def _derivatives(design: DataFrame, n_terms: int) -> Callable[[np.ndarray], tuple]:
+    """A function that gives the loss and its first and second derivatives by one aggregation."""
+    margin = F.col("margin")
+    loss = F.col("n_positive") * log_loss(F.lit(1), margin)
+    loss += F.col("n_negative") * log_loss(F.lit(0), margin)
+    per_cell = {
+        "loss": loss,
+        "slope": F.expr("(n_positive + n_negative) / (1 + exp(-margin)) - n_positive"),
+        "curvature": F.expr("(n_positive + n_negative) / (2 + 2 * cosh(margin))"),
+    }
     # A cell adds to one matrix entry for each two of its few terms. The intercept's row of the
     # matrix also carries the first derivatives, and its first entry the loss.
-    all_terms = [("0", "1D"), *terms]
     entries = ", ".join(
-        f"named_struct('i', int({i}), 'j', int({j}), 'x', double({x_i} * {x_j}))"
-        for place, (i, x_i) in enumerate(all_terms)
-        for j, x_j in all_terms[place:]
-    )
-    totals = (
-        rated.selectExpr("loss", "slope", "curvature", f"inline(array({entries}))")
-        .where("i IS NOT NULL AND j IS NOT NULL")
-        .groupBy("i", "j")
-        .agg(F.sum("loss"), F.expr("sum(slope * x)"), F.expr("sum(curvature * x)"))
-        .toArrow()
+        f"struct(i{a} AS i, i{b} AS j, x{a} * x{b} AS x)"
+        for a, b in itertools.combinations_with_replacement(range(n_terms), 2)
     )
-    i, j, losses, slopes, curvatures = (column.to_numpy() for column in totals.columns)
-    size = len(coefficients)
-    curvature = np.zeros((size, size))
-    curvature[i, j] = curvature[j, i] = curvatures
-    return losses[j == 0].sum(), np.bincount(j[i == 0], slopes[i == 0], size), curvature
+    terms = [(f"i{k}", f"x{k}") for k in range(n_terms)]
+
+    def at(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        totals = (
+            design.withColumn("margin", _margin(terms, coefficients))
+            .withColumns(per_cell)
+            .selectExpr(*per_cell, f"inline(array({entries}))")
+            .where("i IS NOT NULL AND j IS NOT NULL")
+            .groupBy("i", "j")
+            .agg(F.sum("loss"), F.expr("sum(slope * x)"), F.expr("sum(curvature * x)"))
+        )
+        i, j, losses, slopes, curvatures = (c.to_numpy() for c in totals.toArrow().columns)
+        size = len(coefficients)
+        curvature = np.zeros((size, size))
+        curvature[i, j] = curvature[j, i] = curvatures
+        return losses[j == 0].sum(), np.bincount(j[i == 0], slopes[i == 0], size), curvature
+
+    return at
 
 
 def _one_hot_lbfgs(

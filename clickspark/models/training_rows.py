@@ -1,8 +1,8 @@
 """The train and valid rows of one fit, and the Spark jobs that boosting runs over them.
 
-Boosting reads the same rows hundreds of times. So they are binned once and stored as *blocks*: table
-rows that each hold some thousand clicks as byte arrays, one byte per predictor. Blocks reach NumPy
-without any per-click conversion, which would otherwise cost several times the arithmetic.
+Boosting reads the same rows hundreds of times. So they are binned once and stored as *blocks*:
+table rows that each hold some thousand clicks as byte arrays, one byte per predictor. Blocks reach
+NumPy without any per-click conversion, which would otherwise cost several times the arithmetic.
 """
 
 from __future__ import annotations
@@ -97,7 +97,8 @@ class TrainingRows:
         self._n_bins = n_bins
         self._files = ExitStack()
         self._unstored: list[kernels.Router] = []
-        self._store(rows.mapInArrow(partial(kernels.pack, edges=self.edges, n_bins=n_bins), _BLOCKS))
+        pack = partial(kernels.pack, edges=self.edges, n_bins=n_bins)
+        self._store(rows.mapInArrow(pack, _BLOCKS))
 
     def close(self) -> None:
         """Remove the stored blocks."""

@@ -120,7 +120,8 @@ class Trees:
         """For each feature, the sorted thresholds and categories that it is compared with."""
         marks: dict[str, set[float]] = {feature: set() for feature in self.features}
         for node in self.splits:
-            marks[node.feature].update([node.threshold] if node.kind == NUMBER else node.left_values)
+            compared = [node.threshold] if node.kind == NUMBER else node.left_values
+            marks[node.feature].update(compared)
         return [np.array(sorted(values), float) for values in marks.values()]
 
     def _routers(self) -> list[kernels.Router]:

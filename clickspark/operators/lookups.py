@@ -29,12 +29,7 @@ def join_lookup(
     if size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS):
         return _join(rows, F.broadcast(lookup), keys, how)
     slices = Slices.of(rows, keys, identity)
-    return _join(
-        rows.withColumn(SLICE, slices.number()),
-        lookup.withColumn(SLICE, F.explode(slices.numbers_of_group())),
-        [*keys, SLICE],
-        how,
-    ).drop(SLICE)
+    return _join(slices.assign(rows), slices.replicate(lookup), [*keys, SLICE], how).drop(SLICE)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -60,10 +60,11 @@ def first_rows(rows: DataFrame, n: int, column: str = "row_id") -> DataFrame:
     return rows.where(IdOrder(rows, column).is_before(n))
 
 
-def rows_between(rows: DataFrame, skip: int, n: int, column: str = "row_id") -> DataFrame:
-    """The `n` rows that follow the first `skip` in id order."""
+def rows_between(rows: DataFrame, skip: int, n: int | None, column: str = "row_id") -> DataFrame:
+    """The `n` rows, or all, that follow the first `skip` in id order."""
     order = IdOrder(rows, column)
-    return rows.where(~order.is_before(skip) & order.is_before(skip + n))
+    end = order.n_rows if n is None else skip + n
+    return rows.where(~order.is_before(skip) & order.is_before(end))
 
 
 def number_rows(

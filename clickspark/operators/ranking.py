@@ -1,8 +1,8 @@
 """How well scores rank attributed clicks: AUC, the ROC curve and lift.
 
-All three need running counts in score order. Rows are first counted per score, which removes ties.
-Scores are then put into narrow *bands*; running counts are taken within each band and across the
-band totals, so no task sorts all scores.
+All three need running counts in score order, and none sorts all scores in one task. For the AUC,
+rows are first counted per score, which removes ties. Scores are then put into narrow *bands*, and
+running counts are taken within each band and across the band totals.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from clickspark.schema import LABEL
 from clickspark.sources.scratch import materialize
 
 _COUNTS = ("n_positive", "n_negative")
+# Pairs would overflow BIGINT on a large log. As doubles they are exact to 15 digits.
+_PAIRS = "double(n_positive) * n_negative"
 
 # Bands per factor of e. The scores of a fine band differ by less than 0.025%.
 _FINE_BANDS = 4096
@@ -56,14 +58,14 @@ def approx_roc_auc(
     """
     histogram = (
         rows.where(is_settled())
-        .groupBy(*by, _band(F.col(score), _COARSE_BANDS).alias("band"))
+        .groupBy(*by, _band(score, _COARSE_BANDS).alias("band"))
         .agg(*label_counts(), (F.min(score) < F.max(score)).alias("is_mixed"))
     )
     histogram = materialize(histogram)
     doubt = histogram.groupBy(*by).agg(
-        F.sum(F.when(F.col("is_mixed"), _pairs("n_negative"))).alias("doubtful"), *sums(*_COUNTS)
+        F.expr(f"sum({_PAIRS} / 2) FILTER (WHERE is_mixed) AS doubtful_wins"), *sums(*_COUNTS)
     )
-    if not doubt.where(F.col("doubtful") > 2 * tolerance * _pairs("n_negative")).isEmpty():
+    if not doubt.where(F.col("doubtful_wins") > F.expr(_PAIRS) * tolerance).isEmpty():
         return roc_auc(rows, score, by)
     return _finish(_combine(_tied(histogram, "band"), by, "band"), by)
 
@@ -110,40 +112,37 @@ def lift_by_decile(rows: DataFrame, margin: str, id_column: str) -> DataFrame:
 
 
 def _auc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    scores = _tied(counts, "score").withColumn("band", _band(F.col("score"), _FINE_BANDS))
-    return _finish(_combine(_combine(scores, [*by, "band"], "score"), by, "band"), by)
+    scores = _tied(counts, "score").withColumn("band", _band("score", _FINE_BANDS))
+    return _finish(_combine(_combine(scores, ["band", *by], "score"), by, "band"), by)
 
 
-def _band(score: Column, resolution: int) -> Column:
+def _band(score: str, resolution: int) -> Column:
     # A logarithmic grid suits rates, margins and seconds alike, and needs no look at the data.
-    return F.floor(F.signum(score) * F.log1p(F.abs(score) * 1e9) * resolution)
-
-
-def _pairs(negatives: str | Column) -> Column:
-    # Pair counts outgrow BIGINT on large logs. Most scores have no positive and skip the product.
-    negatives = F.col(negatives) if isinstance(negatives, str) else negatives
-    positives = F.col("n_positive")
-    return F.when(positives > 0, positives.cast("decimal(17, 0)") * negatives).otherwise(0)
+    return F.expr(f"floor(signum(`{score}`) * log1p(abs(`{score}`) * 1e9) * {resolution})")
 
 
 def _tied(counts: DataFrame, score: str) -> DataFrame:
-    """Give each run of tied clicks its `points`: 1 for a tied pair, where a won pair earns 2."""
-    return counts.withColumns({"points": _pairs("n_negative"), "unscored": F.isnull(score)})
+    """Give each run of tied clicks its `wins`: half of its pairs of a positive and a negative."""
+    return counts.selectExpr("*", f"{_PAIRS} / 2 AS wins", f"`{score}` IS NULL AS unscored")
 
 
 def _combine(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Join runs of scores into one per group: a positive beats all negatives of lower runs."""
     lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.coalesce(F.sum("n_negative").over(lower), F.lit(0))
     return (
-        runs.withColumn("points", F.col("points") + _pairs(2 * beaten))
+        runs.withColumn("beaten", F.sum("n_negative").over(lower))
         .groupBy(*by)
-        .agg(*sums(*_COUNTS, "points"), F.bool_or("unscored").alias("unscored"))
+        .agg(
+            *sums(*_COUNTS),
+            F.expr("sum(wins + double(n_positive) * coalesce(beaten, 0)) AS wins"),
+            F.expr("bool_or(unscored) AS unscored"),
+        )
     )
 
 
 def _finish(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    auc = F.try_divide(F.col("points").cast("double"), 2 * _pairs("n_negative").cast("double"))
-    return totals.select(*by, *_COUNTS, F.when(~F.col("unscored"), auc).alias("auc")).fillna(
-        0, list(_COUNTS)
+    return totals.select(
+        *by,
+        *(F.expr(f"coalesce({count}, 0) AS {count}") for count in _COUNTS),
+        F.expr(f"if(unscored, NULL, try_divide(wins, {_PAIRS})) AS auc"),
     )

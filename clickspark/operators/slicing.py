@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import array_literal
+from clickspark.functions.columns import array_literal, flag
 from clickspark.session import MIN_SLICE_ROWS, setting
 
 SLICE = "_slice"
@@ -24,6 +24,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 8
 # Bounds the sample and the cut list, whatever the size of the data.
 MAX_SLICES = 50_000
+# Starting a task costs about as much as working on this many rows.
+_MIN_TASK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,22 +64,18 @@ class Slices:
         listed = ", ".join(f"{group}L" for group in groups)
         return F.expr(f"{self._group()} IN ({listed})" if groups else "false")
 
-    def number(self) -> Column:
-        """The row's slice."""
-        if not self.cuts:
-            return F.lit(0)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, in the column `SLICE`."""
         cuts = [dict(zip(self._fields(), cut, strict=True)) for cut in self.cuts]
-        return F.when(self.is_cut(), count_below(cuts, self.cut_type, self._place())).otherwise(0)
-
-    def numbers_of_group(self) -> Column:
-        """All slices of the row's group, as an array. Only the key columns are needed."""
-        if not self.cuts:
-            return F.array(F.lit(0))
-        groups, group = [cut[0] for cut in self.cuts], F.expr(self._group())
-        span = F.sequence(
-            count_below(groups, "bigint", group), count_below(groups, "bigint", group + 1)
-        )
-        return F.when(self.is_cut(), span).otherwise(F.array(F.lit(0)))
+        place = F.when(self.is_cut(), self._place())
+        return with_count_below(rows, SLICE, place, cuts, self.cut_type)
+
+    def replicate(self, groups: DataFrame) -> DataFrame:
+        """Copy each row into all slices of its group. Only the key columns are needed."""
+        hashes, group = [cut[0] for cut in self.cuts], F.when(self.is_cut(), F.expr(self._group()))
+        rows = with_count_below(groups, "_first", group, hashes, "bigint")
+        rows = with_count_below(rows, "_last", group + 1, hashes, "bigint")
+        return rows.select(*groups.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE))
 
     def _group(self) -> str:
         # Halving the hash leaves room to add one without overflow.
@@ -88,35 +86,37 @@ class Slices:
         return [f"c{index}" for index in range(1 + len(self.order))]
 
     def _place(self) -> Column:
-        values = [F.expr(self._group()), *map(F.col, self.order)]
-        return F.struct(*map(Column.alias, values, self._fields()))
-
+        values = [self._group(), *(f"`{column}`" for column in self.order)]
+        return F.expr(f"struct({', '.join(map('{} AS {}'.format, values, self._fields()))})")
 
-def count_below(ascending: Sequence, value_type: str, value: Column) -> Column:
-    """How many of the sorted constants are smaller than the value, by binary search."""
-    constants = array_literal(ascending, value_type)
-    steps = array_literal([1 << bit for bit in range(len(ascending).bit_length())][::-1], "int")
 
-    def search(wanted: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            is_below = F.try_element_at(constants, found + step) < wanted
-            return F.when(is_below, found + step).otherwise(found)
+def with_count_below(
+    rows: DataFrame, name: str, value: Column, ascending: Sequence, value_type: str
+) -> DataFrame:
+    """Add how many of the sorted constants are smaller than the value; 0 if it is null.
 
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # Passing the value as a lambda argument computes it once instead of at every step.
-    return F.transform(F.array(value), search)[0]
+    This is a binary search with one projection per step. Written with a lambda function it would be
+    interpreted, and as nested `CASE` its code would grow with the number of constants.
+    """
+    rows = rows.withColumns({"_wanted": value, name: F.lit(0)})
+    for bit in reversed(range(len(ascending).bit_length())):
+        pivots = array_literal(ascending[(1 << bit) - 1 :: 2 << bit], value_type)
+        is_above = F.get(pivots, name) < F.col("_wanted")
+        rows = rows.withColumn(name, F.expr(f"2 * `{name}`") + flag(is_above))
+    return rows.drop("_wanted")
 
 
 def spread(rows: DataFrame, *identity: str) -> DataFrame:
-    """Share a scan of a few files among all cores before costly per-row work.
+    """Share a small scan among all cores before costly per-row work.
 
-    A table with a file per core or more is left alone, so this never shuffles a large input.
+    A few files with a row group or two each would keep most cores idle. A scan with a file per core
+    or more tasks than cores is left alone, so this never shuffles a large input.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, *identity)
+    n_tasks = min(cores, rows.count() // _MIN_TASK_ROWS)
+    return rows.repartition(n_tasks, *identity) if n_tasks > 1 else rows
 
 
 def _slice_count(spark: SparkSession, n_rows: int) -> int:

@@ -53,9 +53,7 @@ class WindowFeature(ABC):
         return f"_handed_{self.name}"
 
     def _within_slice(self, slices: Slices, *more: str | Column) -> WindowSpec:
-        # Common leading columns let windows of different features share their sorts.
-        rest = [key for key in self.keys if key not in slices.keys]
-        return Window.partitionBy(*slices.keys, SLICE, *rest, *more)
+        return Window.partitionBy(*slices.keys, SLICE, *_other_keys(self.keys, slices), *more)
 
     def _across_slices(self) -> WindowSpec:
         # Used on one row per slice, so a partition has at most `MAX_SLICES` rows.
@@ -70,14 +68,15 @@ def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Sl
     for feature in features:
         if not set(slices.keys) <= set(feature.keys):
             raise ValueError(f"{feature.name} must be grouped by at least {slices.keys}")
-    sliced = rows.withColumn(SLICE, slices.number())
+    sliced = slices.assign(rows)
     mixed = sliced.withColumn(_IS_INPUT, F.lit(True))
     cut_rows = sliced.where(slices.is_cut())
     for feature in features:
         handover = feature.handover(cut_rows.where(all_present(feature.keys)), slices)
         mixed = mixed.unionByName(handover, allowMissingColumns=True)
     mixed = mixed.repartition(*slices.keys, SLICE)
-    for feature in features:
+    # In this order a window can reuse the sort of the one before if its keys are a prefix of those.
+    for feature in sorted(features, key=lambda f: _other_keys(f.keys, slices), reverse=True):
         mixed = feature.attach(mixed, slices)
     added = [column for feature in features for column in feature.columns]
     return mixed.where(_IS_INPUT).select(*rows.columns, *added)
@@ -135,7 +134,7 @@ class BucketTotals(GroupTotal):
 
     def attach(self, rows: DataFrame, slices: Slices) -> DataFrame:
         *series, bucket = self.keys
-        rest = [key for key in series if key not in slices.keys]
+        rest = _other_keys(series, slices)
         in_bucket_order = Window.partitionBy(*slices.keys, SLICE, *rest).orderBy(bucket)
         totals = {}
         for back, name in enumerate(self.earlier, 1):
@@ -148,7 +147,10 @@ class BucketTotals(GroupTotal):
 
 @dataclass(frozen=True)
 class DistinctCount(WindowFeature):
-    """The exact number of distinct non-null values of the column `of` in the whole group."""
+    """The exact number of distinct non-null values of the column `of` in the whole group.
+
+    A slice holds its own values as a set, so this is meant for columns of codes, not of ids.
+    """
 
     of: str
 
@@ -160,14 +162,10 @@ class DistinctCount(WindowFeature):
         )
 
     def attach(self, rows: DataFrame, slices: Slices) -> DataFrame:
-        window, value = self._within_slice(slices), _of_input(self.of)
-        rank = F.dense_rank().over(window.orderBy(value.asc_nulls_last()))
-        count = F.coalesce(F.max(self._handed).over(window), F.max("_rank").over(window))
-        return (
-            rows.withColumn("_rank", F.when(value.isNotNull(), rank).otherwise(0))
-            .withColumn(self.name, self._if_grouped(count))
-            .drop("_rank")
-        )
+        window = self._within_slice(slices)
+        in_slice = F.size(F.collect_set(_of_input(self.of)).over(window))
+        count = F.coalesce(F.max(self._handed).over(window), in_slice)
+        return rows.withColumn(self.name, self._if_grouped(count))
 
 
 @dataclass(frozen=True)
@@ -272,5 +270,9 @@ class RunningDistinct(WindowFeature):
         return RunningTotal(self.name, self.keys, "_is_new")
 
 
+def _other_keys(keys: Sequence[str], slices: Slices) -> list[str]:
+    return [key for key in keys if key not in slices.keys]
+
+
 def _of_input(expression: str) -> Column:
     return F.expr(f"CASE WHEN {_IS_INPUT} THEN {expression} END")

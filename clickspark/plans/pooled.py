@@ -7,7 +7,7 @@ about. That makes the features richer, but they can only be had once the scoring
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import cache, partial
 
@@ -20,7 +20,7 @@ from clickspark.operators.splits import POOLED_ORDER, VALID_SHARE, split_by_posi
 from clickspark.operators.windows import WindowFeature, with_features
 from clickspark.plans.stages import run_stage
 from clickspark.schema import SPLITS, VISITOR
-from clickspark.sources.tables import StoredTable, Workspace
+from clickspark.sources.tables import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -51,25 +51,24 @@ def run_pooled_plan(
     continues from the last complete one. That costs a shuffle and a write per feature instead of
     one in all, so it pays only where a run is likely to be stopped.
     """
-    tag = input_tag and f"{input_tag} {valid_share}"
-    pooled = partial(split_by_position, labelled, scoring, valid_share)
-    if snapshots:
-        table = run_stage(workspace.table("time", "split"), tag, lambda: with_time_parts(pooled()))
-        slices = cache(partial(Slices.of, table.read(), VISITOR, POOLED_ORDER))
-
-        def add(feature: WindowFeature, snapshot: StoredTable) -> DataFrame:
-            return with_features(snapshot.read(), [feature], slices())
-
-        for feature in features:
-            target = workspace.table(feature.name, "split")
-            table = run_stage(target, table.write_id, partial(add, feature, table))
-    else:
-        table = run_stage(
-            workspace.table("features", "split"),
-            tag and f"{tag} {[feature.name for feature in features]}",
-            lambda: with_pooled_features(pooled(), features),
-        )
-    rows = table.read().drop("source", "click_time")
+    steps = [[feature] for feature in features] if snapshots and features else [features]
+    # Both are put off until a step has to run, which none has to after a finished run.
+    pooled = cache(lambda: with_time_parts(split_by_position(labelled, scoring, valid_share)))
+    slices = cache(lambda: Slices.of(pooled(), VISITOR, POOLED_ORDER))
+
+    def add(step: Sequence[WindowFeature], read_input: Callable[[], DataFrame]) -> DataFrame:
+        return with_features(read_input(), step, slices())
+
+    read_input, tag = pooled, input_tag and f"{input_tag} {valid_share}"
+    for step in steps:
+        names = [feature.name for feature in step]
+        if step is steps[-1]:
+            table = workspace.table("features", partition_by="split")
+        else:
+            table = workspace.table(f"after_{names[0]}")
+        run_stage(table, tag and f"{tag} {names}", partial(add, step, read_input))
+        read_input, tag = table.read, table.write_id
+    rows = read_input().drop("source", "click_time")
     log_splits(rows)
     return rows
 

@@ -16,6 +16,7 @@ from clickspark.operators.behaviour import (
     SPLIT_HOUR_COUNT,
     SPLIT_QUARTER_COUNTS,
 )
+from clickspark.operators.positions import rows_between
 from clickspark.operators.splits import SPLIT_ROW, in_split, pool
 from clickspark.plans import staged
 from clickspark.plans.pooled import FEATURES, run_pooled_plan, with_pooled_features
@@ -48,7 +49,12 @@ class StagedRecipe:
         (*CATEGORIES, "minute", "quarter"), ("ip", *SPLIT_QUARTER_COUNTS.columns)
     )
     settings: BoostingSettings = replace(
-        _CLICK_SETTINGS, max_depth=8, max_leaves=198, column_share=0.7, max_iterations=300, patience=10
+        _CLICK_SETTINGS,
+        max_depth=8,
+        max_leaves=198,
+        column_share=0.7,
+        max_iterations=300,
+        patience=10,
     )
 
     def features(self, logs: Logs, workspace: Workspace, input_tag: str | None = None) -> DataFrame:
@@ -63,13 +69,19 @@ class PooledRecipe:
 
     predictors: Predictors = Predictors(CATEGORIES, _RHYTHM_COLUMNS)
     settings: BoostingSettings = replace(
-        _CLICK_SETTINGS, max_depth=4, max_leaves=13, column_share=0.89, max_iterations=1000, patience=5
+        _CLICK_SETTINGS,
+        max_depth=4,
+        max_leaves=13,
+        column_share=0.89,
+        max_iterations=1000,
+        patience=5,
     )
     snapshots: bool = False
 
     def features(self, logs: Logs, workspace: Workspace, input_tag: str | None = None) -> DataFrame:
         """The stored splits with the predictors."""
-        used = [feature for feature in FEATURES if set(feature.columns) & set(self.predictors.names)]
+        wanted = set(self.predictors.names)
+        used = [feature for feature in FEATURES if wanted.intersection(feature.columns)]
         return run_pooled_plan(*logs, workspace.child("pooled"), used, self.snapshots, input_tag)
 
 
@@ -79,7 +91,12 @@ class AllFeaturesRecipe:
 
     predictors: Predictors = Predictors(
         CATEGORIES,
-        (*SPLIT_QUARTER_COUNTS.columns, SPLIT_HOUR_COUNT.name, *staged.RATE_COLUMNS, *_RHYTHM_COLUMNS),
+        (
+            *SPLIT_QUARTER_COUNTS.columns,
+            *SPLIT_HOUR_COUNT.columns,
+            *staged.RATE_COLUMNS,
+            *_RHYTHM_COLUMNS,
+        ),
     )
     settings: BoostingSettings = PooledRecipe.settings
 
@@ -87,7 +104,8 @@ class AllFeaturesRecipe:
         """The stored splits with the predictors."""
         splits = staged.StagedPlan(workspace.child("staged")).run(staged.STAGES, logs, input_tag)
         rhythm = with_pooled_features(pool(*logs), _RHYTHM_FEATURES)
-        both = splits.withColumn("source", F.when(in_split(TEST), SCORING).otherwise(LABELLED)).join(
+        source = F.when(in_split(TEST), SCORING).otherwise(LABELLED)
+        both = splits.withColumn("source", source).join(
             rhythm.select("source", "id", *_RHYTHM_COLUMNS), ["source", "id"]
         )
         return workspace.table("all_features", "split").replace(both.drop("source"))
@@ -106,7 +124,7 @@ def train(recipe: Recipe, splits: DataFrame, workspace: Workspace) -> Fit:
 def predict(
     recipe: Recipe, logs: Logs, workspace: Workspace, input_tag: str | None = None
 ) -> DataFrame:
-    """Derive features, train, and return the stored label and `score` of the valid and test rows."""
+    """Derive features, train, and return the stored label and `score` of valid and test rows."""
     splits = recipe.features(logs, workspace, input_tag)
     scored = train(recipe, splits, workspace).model.score(splits.where(in_split(VALID, TEST)))
     return workspace.table("scores", "split").replace(scored.select(*SPLIT_ROW, LABEL, "score"))
@@ -122,16 +140,19 @@ def submit_deliveries(
     labelled: LoadedClicks,
     scoring: LoadedClicks,
     workspace: Workspace,
+    skip_rows: int = 0,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Score loaded CSV deliveries and write the submission in the order of their lines.
 
-    Lines take the place of ids, because a delivered `click_id` may repeat.
+    Lines take the place of ids, because a delivered `click_id` may repeat. `skip_rows` and
+    `max_rows` choose a block of the labelled records to learn from.
     """
-    logs = (
-        labelled.clicks().withColumnRenamed("line_id", "row_id"),
-        scoring.clicks().withColumn("click_id", F.col("line_id")),
-    )
-    tag = f"{labelled.table.write_id} {scoring.table.write_id}"
+    history = labelled.clicks().withColumnRenamed("line_id", "row_id")
+    if skip_rows or max_rows is not None:
+        history = rows_between(history, skip_rows, max_rows)
+    logs = history, scoring.clicks().withColumn("click_id", F.col("line_id"))
+    tag = f"{labelled.table.write_id} {scoring.table.write_id} {skip_rows} {max_rows}"
     by_line = click_scores(predict(recipe, logs, workspace, tag)).toDF("line_id", LABEL)
     scores = workspace.table("line_scores").replace(
         scoring.clicks().select("line_id", "click_id").join(by_line, "line_id")

@@ -1,4 +1,4 @@
-"""The staged plan: split by date first, then add features to each split, one stored stage at a time.
+"""The staged plan: split by date first, then add features to each split in stored stages.
 
 Features never look across splits, except for the rates, which are fitted on train. So the score on
 the valid date is a fair forecast of the score on the scoring log.
@@ -80,4 +80,5 @@ class StagedPlan:
         if stage == HOUR_COUNTS:
             return with_filled_counts(splits, SPLIT_HOUR_COUNT)
         lookup = self._workspace.table("rate_lookup")
-        return with_rates(splits, lookup.replace(fit_rates(splits.where(in_split(TRAIN)))), SPLIT_ROW)
+        rates = lookup.replace(fit_rates(splits.where(in_split(TRAIN))))
+        return with_rates(splits, rates, SPLIT_ROW)

@@ -86,11 +86,9 @@ def app_channel_rates(log: DataFrame) -> DataFrame:
         log.where(all_present(["app", "channel"]))
         .groupBy("app", "channel")
         .agg(F.count("*").alias("n_clicks"), n_attributed(), F.count_distinct("ip").alias("n_ips"))
-        .withColumns(
-            {
-                "rate": F.expr("n_attributed / n_clicks"),
-                "other_channels_rate": F.try_divide(elsewhere("n_attributed"), elsewhere("n_clicks")),
-            }
+        .withColumn("rate", F.expr("n_attributed / n_clicks"))
+        .withColumn(
+            "other_channels_rate", F.try_divide(elsewhere("n_attributed"), elsewhere("n_clicks"))
         )
         .withColumn("relative_rate", F.try_divide("rate", "other_channels_rate"))
     )

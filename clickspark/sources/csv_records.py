@@ -18,6 +18,7 @@ from clickspark.functions.columns import all_present
 from clickspark.operators.lookups import join_lookup
 from clickspark.operators.positions import number_rows
 from clickspark.schema import CLICK, CLICK_COLUMNS, CSV_LINES, LABEL, ddl
+from clickspark.sources.files import fingerprint
 from clickspark.sources.scratch import materialize
 from clickspark.sources.tables import StoredTable, Workspace
 
@@ -167,6 +168,14 @@ class LoadedClicks:
             self.table.replace(self.rows_to_store(lines), input=input_tag)
         return self
 
+    def load_files(self, path: str) -> LoadedClicks:
+        """`load` from CSV files, unless they have not changed since they were last loaded."""
+        spark = self.table.spark
+        input_tag = fingerprint(spark, path)
+        if self.table.notes.get("input") != input_tag:
+            self.load(read_lines(spark, path), input_tag)
+        return self
+
     def rows_to_store(self, lines: DataFrame) -> DataFrame:
         """The parsed lines. Only rejected ones keep their text."""
         text = F.when(F.col("outcome").isin(*REJECTIONS), F.col("line_text"))

@@ -32,12 +32,13 @@ def channel_rates(labelled: DataFrame, workspace: Workspace) -> StreamJob:
             n_attributed(),
             F.count_if(F.isnull(LABEL)).alias("n_unsettled"),
         )
-        .select("*", F.expr("n_attributed / n_clicks AS attribution_rate"), click_date("hour_start"))
+        .withColumn("attribution_rate", F.expr("n_attributed / n_clicks"))
+        .select("*", click_date("hour_start"))
     )
     table = workspace.table("channel_rates", "click_date").create_if_missing(changed.schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        # Rows carry whole totals, so a repeated batch is harmless. It must run, to rebuild the state.
+        # Rows carry whole totals, so a repeated batch does no harm, and it restores the state.
         table.merge(batch, ["channel", "hour_start"], batch_id=batch_id)
 
     return StreamJob(changed, workspace, absorb, lambda: table.read().drop("click_date"), "update")
@@ -75,7 +76,7 @@ def quarter_counts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
 
 
 def hourly_distincts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
-    """Keep each visitor's exact distinct apps per channel and hour, and distinct channels per hour."""
+    """Keep each visitor's exact distinct apps per channel and hour, and channels per hour."""
     visitor_hour = [*VISITOR, "hour_start"]
     group = [*VISITOR, "channel", "hour_start", "click_date"]
     group_schema = f"{_VISITOR}, channel int, hour_start timestamp_ntz, click_date date"
@@ -120,7 +121,7 @@ def hourly_distincts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
 def click_gaps(labelled: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep each click's gaps to the visitor's previous and next row of that day.
 
-    Batches must follow `row_id` order. A visitor's last click of a day stays *open*, and is computed
+    Batches must follow `row_id` order. A visitor's last click of a day stays *open* and is computed
     again with the next batch of that day; all other clicks are closed and written once. Per-key
     streaming state would put all of a busy visitor's clicks through one task, which this avoids.
     """

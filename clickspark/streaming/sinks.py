@@ -1,7 +1,7 @@
 """Running a stream into stored tables, exactly once.
 
-After a stop Spark repeats the last batch under the same number. Each table notes the last batch that
-it took in the same commit as the rows, so the repeat changes nothing.
+After a stop Spark repeats the last batch under the same number. Each table notes the last batch it
+took in the same commit as the rows, so the repeat changes nothing.
 
 No job here uses a watermark, because every click must count however late it is. Small state is
 left to Spark's state store. State that grows with the log is the stored table itself, of which a
