@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.columns import all_present, flag, sums
 from clickspark.functions.times import click_date, midnight
-from clickspark.operators.rates import feature_values
+from clickspark.operators.lookups import feature_values
 from clickspark.schema import VISITOR
 from clickspark.sources.scratch import materialized
 from clickspark.sources.tables import Workspace
@@ -46,8 +46,9 @@ class VisitorHistory:
     def extend(self, clicks: DataFrame, redo_from: dt.date | None = None) -> DataFrame:
         """Add the dates after the last finished one, and return the whole result.
 
-        Each date is committed on its own, so a stopped run loses one date at most. When late clicks
-        have arrived for a finished date, name it as `redo_from` and pass all clicks since then.
+        Dates are committed one by one, and a stopped run goes on with the first unfinished one.
+        When late clicks have arrived for a finished date, name it as `redo_from` and pass all
+        clicks since then.
         """
         done = [date for date in self.finished_dates() if not redo_from or date < redo_from]
         known = clicks.where(all_present([*VISITOR, "click_time"]))
@@ -83,8 +84,8 @@ class VisitorHistory:
         so_far = self.table.read(done).groupBy(*VISITOR).agg(*(F.max(c).alias(c) for c in _TO_DATE))
         by_date = Window.partitionBy(*VISITOR).orderBy("click_date")
         rows = (
-            clicks.unionByName(novelties, True)
-            .unionByName(so_far, True)
+            clicks.unionByName(novelties, allowMissingColumns=True)
+            .unionByName(so_far, allowMissingColumns=True)
             .groupBy(*VISITOR, "click_date")
             .agg(*sums(*_TO_DATE))
             .select(

@@ -6,24 +6,26 @@ entries that the table has not seen. The result always equals a recount of the c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import all_present, flag, sums
+from clickspark.functions.columns import all_present, flag
 from clickspark.functions.labels import is_positive
 from clickspark.functions.times import click_date, quarter_start, with_time_parts
+from clickspark.incremental.totals import add_up
 from clickspark.incremental.updates import CorrectedLog
 from clickspark.operators.behaviour import CLICK_GAPS, COUNTED, with_arrival_gaps
-from clickspark.operators.lookups import join_lookup
-from clickspark.operators.rates import feature_values, fit_rates, with_fallback
-from clickspark.schema import CATEGORIES, LABEL, USER
+from clickspark.operators.lookups import feature_values, join_lookup
+from clickspark.operators.rates import fit_rates, with_fallback
+from clickspark.schema import CATEGORIES, LABEL, USER, VISITOR
 from clickspark.sources.scratch import materialized
 from clickspark.sources.tables import Workspace
 
 _USER_QUARTER = (*USER, "quarter_start")
 _VALUE = ("feature", "feature_value")
+_GAP_ROW = ("row_id", "day", *CLICK_GAPS.columns)
 
 
 def refresh_quarter_counts(log: CorrectedLog, workspace: Workspace) -> DataFrame:
@@ -33,7 +35,7 @@ def refresh_quarter_counts(log: CorrectedLog, workspace: Workspace) -> DataFrame
         table.replace(_quarter_counts(log.original.withColumn("sign", F.lit(1))))
 
     def add(stored: DataFrame, differences: DataFrame) -> DataFrame:
-        return _added(stored, differences, [*_USER_QUARTER, "click_date"]).where("n_rows > 0")
+        return add_up(stored, differences, [*_USER_QUARTER, "click_date"]).where("n_rows > 0")
 
     def absorb(changes: DataFrame, **notes) -> None:
         table.merge(_quarter_counts(changes), _USER_QUARTER, add, **notes)
@@ -57,7 +59,7 @@ def refresh_rates(log: CorrectedLog, workspace: Workspace) -> DataFrame:
             (F.col("sign") * flag(is_positive())).alias("n_attributed"),
         )
         # A value that loses all its rows stays, without a rate, so that its old rate is not lost.
-        counts = _added(table.read().drop("rate", "fallback_rate"), differences, _VALUE)
+        counts = add_up(table.read().drop("rate", "fallback_rate"), differences, _VALUE)
         rates = counts.withColumn("rate", F.try_divide("n_attributed", "n_rows"))
         table.replace(with_fallback(rates), **notes)
 
@@ -77,28 +79,19 @@ def refresh_gaps(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     """
     table = workspace.table("click_gaps", partition_by="day")
     gaps = F.struct(*CLICK_GAPS.columns)
-    stored_columns = ["row_id", "day", *CLICK_GAPS.columns]
     if not table.exists():
-        measured = with_arrival_gaps(log.original)
-        table.replace(measured.select(*stored_columns, gaps.alias("original")))
+        table.replace(with_arrival_gaps(log.original).select(*_GAP_ROW, gaps.alias("original")))
 
     def absorb(changes: DataFrame, **notes) -> None:
         with materialized(with_time_parts(changes).select(*CLICK_GAPS.keys).distinct()) as groups:
-            clicks = with_time_parts(log.read()).select("row_id", "click_time", *CLICK_GAPS.keys)
-            affected = join_lookup(clicks, groups, CLICK_GAPS.keys, ["row_id"], "left_semi")
             days = table.partitions_of(groups)
             stored = table.read(days)
-            before = stored.select("row_id", "original", F.struct(*stored_columns).alias("before"))
-            with materialized(affected) as affected:
-                repaired = (
-                    with_arrival_gaps(affected)
-                    .join(before, "row_id", "left")
-                    .where(~F.struct(*stored_columns).eqNullSafe(F.col("before")))
-                    .select(*stored.columns)
-                )
-                with materialized(repaired) as repaired:
-                    untouched = stored.join(repaired, "row_id", "left_anti")
-                    table.replace_partitions(untouched.unionByName(repaired), days, **notes)
+            with (
+                materialized(log.read(partial(_in_groups, groups=groups))) as affected,
+                materialized(_repaired_gaps(affected, stored)) as repaired,
+            ):
+                untouched = stored.join(repaired, "row_id", "left_anti")
+                table.replace_partitions(untouched.unionByName(repaired), days, **notes)
 
     log.catch_up(table, absorb)
     return table.read().select(
@@ -109,6 +102,21 @@ def refresh_gaps(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     )
 
 
+def _in_groups(clicks: DataFrame, groups: DataFrame) -> DataFrame:
+    members = join_lookup(with_time_parts(clicks), groups, groups.columns, ["row_id"], "left_semi")
+    return members.select("row_id", *VISITOR, "click_time")
+
+
+def _repaired_gaps(affected: DataFrame, stored: DataFrame) -> DataFrame:
+    before = stored.select("row_id", "original", F.struct(*_GAP_ROW).alias("before"))
+    return (
+        with_arrival_gaps(affected)
+        .join(before, "row_id", "left")
+        .where(~F.struct(*_GAP_ROW).eqNullSafe(F.col("before")))
+        .select(*stored.columns)
+    )
+
+
 def _quarter_counts(signed: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return (
@@ -120,8 +128,3 @@ def _quarter_counts(signed: DataFrame) -> DataFrame:
             F.sum(sign * flag(is_positive())).alias("n_attributed"),
         )
     )
-
-
-def _added(stored: DataFrame, differences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = [column for column in stored.columns if column not in keys]
-    return stored.unionByName(differences, True).groupBy(*keys).agg(*sums(*totals))

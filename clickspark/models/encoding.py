@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.operators.lookups import join_lookup
-from clickspark.operators.rates import feature_values
+from clickspark.operators.lookups import feature_values, join_feature_lookups
 from clickspark.sources.literals import literal_table
 
 BINS_SCHEMA = "feature string, feature_value bigint, bin int"
@@ -50,11 +49,6 @@ def with_bins(
     identity: Sequence[str],
 ) -> DataFrame:
     """Add `<predictor>_bin` from bins that were fitted with the same `max_bins`."""
-    sizes = dict(bins.groupBy("feature").count().collect())
-    for predictor in predictors:
-        lookup = bins.where(F.col("feature") == predictor).selectExpr(
-            f"feature_value AS `{predictor}`", f"bin AS `{bin_column(predictor)}`"
-        )
-        rows = join_lookup(rows, lookup, [predictor], identity, lookup_size=sizes.get(predictor, 0))
-    encoded = map(bin_column, predictors)
-    return rows.withColumns({name: F.coalesce(name, F.lit(max_bins - 1)) for name in encoded})
+    return join_feature_lookups(rows, bins, predictors, identity).withColumns(
+        {name: F.coalesce(name, F.lit(max_bins - 1)) for name in map(bin_column, predictors)}
+    )

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.columns import array_literal, sums
 from clickspark.functions.labels import POSITIVE_WEIGHT, is_settled, label_counts, log_loss, sigmoid
-from clickspark.operators.lookups import join_lookup
+from clickspark.operators.lookups import feature_values, join_feature_lookups
 from clickspark.operators.positions import number_rows
-from clickspark.operators.rates import feature_values
 from clickspark.operators.slicing import spread
 from clickspark.schema import CATEGORIES
 from clickspark.sources.scratch import materialize, materialized
@@ -88,11 +87,9 @@ def category_effects(
         return values.withColumn("odds_ratio", F.lit(None).cast("double"))
     values = materialize(number_rows(materialize(values), ["feature", "feature_value"], "index", 1))
     n_values = values.count()
-    cells, indexes = spread(cells, *features), [f"{feature}_index" for feature in features]
-    for feature, index in zip(features, indexes, strict=True):
-        lookup = values.where(F.col("feature") == feature).select("feature_value", "index")
-        lookup = lookup.toDF(feature, index)
-        cells = join_lookup(cells, lookup, [feature], features, lookup_size=n_values)
+    lookups = values.select("feature", "feature_value", "index")
+    cells = join_feature_lookups(spread(cells, *features), lookups, features, identity=features)
+    indexes = [f"{feature}_index" for feature in features]
     if n_values < max_newton_coefficients:
         terms = [_INTERCEPT, *((f"`{index}`", "1") for index in indexes)]
         effects = _newton(cells, terms, n_values, 1.0, totals)

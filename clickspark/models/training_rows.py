@@ -34,6 +34,8 @@ _GRADIENT_BLOCKS = "n_rows long, bins binary, derivatives binary"
 _HISTOGRAM = "cell long, slope double, curvature double, n_rows double"
 _MARGINS = "dataset string, iteration int, label int, margin double"
 
+# Blocks are so wide that a task reads a whole Parquet row group at once.
+_ROW_GROUP_BYTES = 16 << 20
 # Margins are stored again once replaying the trees since would cost more than that.
 _MAX_REPLAYED_TREES = 10
 # With no more partitions than this, their histograms are few enough to add up without a shuffle.
@@ -147,7 +149,8 @@ class TrainingRows:
 
     def _store(self, blocks: DataFrame) -> None:
         with self._files.pop_all():
-            self._blocks = self._files.enter_context(materialized(blocks))
+            stored = materialized(blocks, row_group_bytes=_ROW_GROUP_BYTES)
+            self._blocks = self._files.enter_context(stored)
         self._train = self._blocks.where(F.col("dataset") == TRAIN)
         self._n_partitions = self._train.rdd.getNumPartitions()
 

@@ -1,8 +1,15 @@
-"""Many-to-one joins whose strategy follows the measured size of the lookup."""
+"""Many-to-one joins whose strategy follows the measured size of the lookup.
+
+A small lookup is broadcast. Otherwise both sides are shuffled, with the rows of frequent keys cut
+into slices along `identity`, the columns that identify a row, and the lookup row copied to each
+slice. Lookups have one row per key, and a null key matches a null key. They are counted before the
+join, so they should be stored tables.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +24,57 @@ def join_lookup(
     keys: Sequence[str],
     identity: Sequence[str],
     how: str = "left",
-    lookup_size: int | None = None,
 ) -> DataFrame:
-    """Attach a lookup that has one row per key. A null key matches a null key.
+    """Attach the lookup's other columns by key."""
+    return _join(rows, lookup, lookup.count(), keys, partial(Slices.of, rows, keys, identity), how)
+
+
+def feature_values(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
+    """One row per input row and feature, so that one aggregation serves all features."""
+    return rows.unpivot(list(keep), list(features), "feature", "feature_value")
+
+
+def join_feature_lookups(
+    rows: DataFrame,
+    lookups: DataFrame,
+    features: Sequence[str],
+    identity: Sequence[str],
+    also_on: Sequence[str] = (),
+) -> DataFrame:
+    """Attach a table keyed by `feature`, `feature_value` and `also_on`, once for each feature.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, with the rows of frequent keys
-    cut into slices along `identity`, the columns that identify a row, and the lookup row copied to
-    each slice. The lookup is counted unless `lookup_size` is given, so it should be a stored table.
+    Each of its other columns is added as `<feature>_<column>`.
     """
-    size = lookup.count() if lookup_size is None else lookup_size
-    if size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS):
-        return _join(rows, F.broadcast(lookup), keys, how)
-    slices = Slices.of(rows, keys, identity)
-    return _join(slices.assign(rows), slices.replicate(lookup), [*keys, SLICE], how).drop(SLICE)
+    sizes = dict(lookups.groupBy("feature").count().collect())
+    found = [name for name in lookups.columns if name not in ("feature", "feature_value", *also_on)]
+    joined = rows
+    for feature in features:
+        keys = [*also_on, feature]
+        lookup = lookups.where(F.col("feature") == feature).selectExpr(
+            *also_on,
+            f"feature_value AS `{feature}`",
+            *(f"`{name}` AS `{feature}_{name}`" for name in found),
+        )
+        # Sampling the joined rows instead would repeat the earlier joins for every feature.
+        slices = partial(Slices.of, rows, keys, identity)
+        joined = _join(joined, lookup, sizes.get(feature, 0), keys, slices, "left")
+    return joined
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    lookup_size: int,
+    keys: Sequence[str],
+    plan_slices: Callable[[], Slices],
+    how: str,
+) -> DataFrame:
+    if lookup_size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS):
+        lookup = F.broadcast(lookup)
+    else:
+        slices = plan_slices()
+        rows, lookup, keys = slices.assign(rows), slices.replicate(lookup), [*keys, SLICE]
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), condition, how)
+    return joined.drop(SLICE, *renamed.values())

@@ -13,17 +13,12 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.labels import label_counts, n_attributed
 from clickspark.functions.times import click_date
-from clickspark.operators.lookups import join_lookup
+from clickspark.operators.lookups import feature_values, join_feature_lookups
 from clickspark.operators.splits import POOLED_ORDER
 from clickspark.schema import CATEGORIES, LABEL, LABELLED
 from clickspark.sources.scratch import materialize
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
-    """One row per input row and feature, so that one aggregation serves all features."""
-    return rows.unpivot(list(keep), list(features), "feature", "feature_value")
-
-
 def value_rates(train: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
     """`n_rows`, `n_attributed` and `rate` of every non-null value of each feature."""
     return (
@@ -61,20 +56,16 @@ def with_rates(
     On the rows that the rates were fitted on, a rate contains the row's own label and so looks
     better than it is. `with_past_only_rates` has no such leak.
     """
-    summary = rates.groupBy("feature").agg(F.count("*"), F.max("fallback_rate"))
-    fitted = {feature: (size, fallback) for feature, size, fallback in summary.collect()}
-    for feature in features:
-        size, fallback = fitted.get(feature, (0, None))
-        rate, support = f"{feature}_rate", f"{feature}_rows"
-        lookup = rates.where(F.col("feature") == feature).selectExpr(
-            f"feature_value AS `{feature}`", f"rate AS `{rate}`", f"n_rows AS `{support}`"
-        )
-        rows = join_lookup(rows, lookup, [feature], identity, lookup_size=size).withColumns(
-            {rate: F.coalesce(rate, F.lit(fallback)), support: F.coalesce(support, F.lit(0))}
-        )
-        if not with_support:
-            rows = rows.drop(support)
-    return rows
+    fallbacks = dict(rates.groupBy("feature").agg(F.max("fallback_rate")).collect())
+    lookups = rates.selectExpr("feature", "feature_value", "rate", "n_rows AS rows")
+    unseen = {f"{feature}_rate": fallbacks.get(feature) for feature in features}
+    if with_support:
+        unseen |= {f"{feature}_rows": 0 for feature in features}
+    else:
+        lookups = lookups.drop("rows")
+    return join_feature_lookups(rows, lookups, features, identity).withColumns(
+        {column: F.coalesce(column, F.lit(value)) for column, value in unseen.items()}
+    )
 
 
 def daily_rates(
@@ -134,15 +125,10 @@ def daily_rates(
 
 def with_past_only_rates(pooled: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
     """Add `<feature>_rate` as fitted on the labelled rows of strictly earlier dates."""
-    rates = materialize(daily_rates(pooled, F.col("source") == LABELLED, features))
-    sizes = dict(rates.groupBy("feature").count().collect())
-    rows = pooled.select("*", click_date())
-    for feature in features:
-        lookup = rates.where(F.col("feature") == feature).selectExpr(
-            "click_date", f"feature_value AS `{feature}`", f"rate AS `{feature}_rate`"
-        )
-        keys = ["click_date", feature]
-        rows = join_lookup(rows, lookup, keys, POOLED_ORDER, lookup_size=sizes.get(feature, 0))
+    rates = daily_rates(pooled, F.col("source") == LABELLED, features)
+    lookups = materialize(rates.select("feature", "feature_value", "click_date", "rate"))
+    dated = pooled.select("*", click_date())
+    rows = join_feature_lookups(dated, lookups, features, POOLED_ORDER, also_on=["click_date"])
     return rows.drop("click_date")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import all_present, array_literal, sums
 from clickspark.functions.times import click_date
 from clickspark.schema import VISITOR
+from clickspark.sources.literals import literal_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
@@ -49,14 +50,15 @@ def heavy_hitters(clicks: DataFrame, column: str, min_share: float) -> DataFrame
     then counted, so nothing is shuffled or kept per value.
     """
     known = clicks.select(column).dropna()
-    total = known.count()
-    (candidates,) = known.freqItems([column], min_share / 2).first()
+    (frequent,) = known.freqItems([column], min_share / 2).first()
+    # The sketch names at most 2 / min_share values. All others are counted together, under null.
+    candidates = literal_table(clicks.sparkSession, zip(frequent), known.schema).toDF("candidate")
     return (
-        known.where(F.col(column).isin(candidates))
-        .groupBy(column)
+        known.join(F.broadcast(candidates), F.col(column) == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias(column))
         .agg(F.count("*").alias("approx_clicks"))
-        .withColumn("total_clicks", F.lit(total).cast("bigint"))
-        .where(F.try_divide("approx_clicks", "total_clicks") >= min_share)
+        .withColumn("total_clicks", F.expr("sum(approx_clicks) OVER ()"))
+        .where(F.isnotnull(column) & (F.expr("approx_clicks / total_clicks") >= min_share))
     )
 
 

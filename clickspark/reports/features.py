@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.labels import is_negative, is_positive, is_settled
+from clickspark.operators.lookups import feature_values
 from clickspark.operators.ranking import auc_from_counts, roc_auc
-from clickspark.operators.rates import daily_rates, feature_values, with_fallback
+from clickspark.operators.rates import daily_rates, with_fallback
 from clickspark.operators.splits import in_split
 from clickspark.operators.windows import Gaps, WindowFeature
 from clickspark.plans.pooled import FEATURE_COLUMNS, FEATURES, with_pooled_features

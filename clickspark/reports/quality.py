@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import all_present
 from clickspark.functions.labels import label_counts
 from clickspark.functions.times import epoch_micros, to_seconds
-from clickspark.operators.rates import feature_values
+from clickspark.operators.lookups import feature_values
 from clickspark.operators.slicing import Slices
 from clickspark.operators.splits import date_split, in_split, or_test, pool, position_split
 from clickspark.operators.windows import RunningTotal, with_features

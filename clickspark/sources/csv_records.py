@@ -57,6 +57,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         row_in_task.alias("row_in_task"),
         F.col("value").alias("line_text"),
     )
+    # How Spark splits the files can differ from one job to the next, so they are read only once.
+    lines = materialize(lines)
     block = ["path", "offset"]
     blocks = number_rows(materialize(lines.select(*block).distinct()), block, "block_no")
     blocks = blocks.withColumn("file_id", F.min("block_no").over(Window.partitionBy("path")))

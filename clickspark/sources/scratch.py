@@ -45,17 +45,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+def materialized(
+    rows: DataFrame, partition_by: str | None = None, row_group_bytes: int | None = None
+) -> Iterator[DataFrame]:
     """`materialize` for rows needed only inside a `with` block; their files go when it ends."""
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rows-")
     try:
-        yield _write_and_read(rows, folder.path, partition_by)
+        options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+        yield _write_and_read(rows, folder.path, partitionBy=partition_by, **options)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
+def _write_and_read(rows: DataFrame, path: str, **options) -> DataFrame:
+    rows.write.save(path, "parquet", **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -17,8 +17,10 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickspark.session import MAX_BROADCAST_ROWS, setting
 from clickspark.sources.files import Folder, OwnFolder
 from clickspark.sources.literals import literal_table
 from clickspark.sources.scratch import fresh_path, materialized
@@ -26,6 +28,8 @@ from clickspark.sources.scratch import fresh_path, materialized
 # Files that this run wrote stay for this many commits after they were replaced, for slow readers.
 KEPT_VERSIONS = 3
 
+# A merge into more partitions than this regroups its rows, or each task would write to them all.
+_MAX_FILES_PER_TASK = 64
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -134,9 +138,13 @@ class StoredTable:
         with materialized(changes) as changes:
             touched = self.partitions_of(changes)
             stored, keys = self.read(touched), changes.select(*on)
+            if changes.count() <= setting(self.spark, MAX_BROADCAST_ROWS):
+                keys = F.broadcast(keys)
             rows = stored.join(keys, list(on), "left_anti").unionByName(
                 combine(stored.join(keys, list(on), "left_semi"), changes)
             )
+            if len(touched or ()) > _MAX_FILES_PER_TASK:
+                rows = rows.hint("rebalance", self.partition_by)
             self.replace_partitions(rows.select(*stored.columns), touched, **notes)
 
     def create_if_missing(self, schema: str | StructType) -> StoredTable:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import all_present, sums
+from clickspark.functions.columns import all_present
 from clickspark.functions.labels import n_attributed
 from clickspark.functions.times import click_date, hour_start, quarter_start, with_time_parts
+from clickspark.incremental.totals import add_up
 from clickspark.operators.behaviour import (
     CLICK_GAPS,
     SPLIT_QUARTER_COUNTS,
@@ -58,7 +59,7 @@ def quarter_counts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
     )
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        totals = stored.unionByName(arrived, True).groupBy(*group).agg(*sums(count))
+        totals = add_up(stored.drop(*earlier), arrived, group)
         # A user has at most 96 rows on a date.
         quarters = Window.partitionBy(*user_date).orderBy("quarter")
         lags = [
@@ -84,18 +85,13 @@ def hourly_distincts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
         f"{group_schema}, unique_apps_hour bigint, unique_channels_hour bigint"
     )
     seen = workspace.table("seen_apps", "click_date").create_if_missing(
-        f"{group_schema}, has_app boolean, app int, batch_id bigint"
+        f"{group_schema}, has_app boolean, app int"
     )
 
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         # A visitor's hour has one row per channel.
         channels = F.count("*").over(Window.partitionBy(*visitor_hour))
-        return (
-            stored.unionByName(arrived, True)
-            .groupBy(*group)
-            .agg(*sums("unique_apps_hour"))
-            .withColumn("unique_channels_hour", channels)
-        )
+        return add_up(stored, arrived, group).withColumn("unique_channels_hour", channels)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if not is_new(batch_id, table):

@@ -13,11 +13,14 @@ from clickspark.models.imported import with_margin
 from clickspark.models.trees import Trees
 from clickspark.operators.rates import fit_rates, with_rates
 from clickspark.operators.splits import SplitDates, date_split
-from clickspark.schema import CATEGORIES, CODES, LABEL, LABELLED_UPDATES, SCORING_LOG, ddl
+from clickspark.schema import CATEGORIES, CODES, LABEL, SCORING_LOG, ddl
 from clickspark.sources.csv_records import LoadedClicks
 from clickspark.sources.tables import Workspace
 from clickspark.streaming.sinks import StreamJob, appending, first_sightings, is_new
 
+# Ranges of ids share this many partitions in rotation, however far apart the ids are.
+_MAX_ID_RANGES = 256
+
 
 def csv_ingest(lines: DataFrame, loaded: LoadedClicks, workspace: Workspace) -> StreamJob:
     """Append the records of arriving CSV files to the typed clicks, and bad lines to quarantine.
@@ -83,14 +86,21 @@ def score_summary(scores: DataFrame) -> DataFrame:
     )
 
 
-def label_updates(updates: DataFrame, workspace: Workspace) -> StreamJob:
-    """Keep the newest update of each row, and `n_versions`, the number of its distinct updates."""
-    columns = ["row_id", *(column for column in LABELLED_UPDATES if column != "row_id")]
-    table = workspace.table("newest_updates").create_if_missing(
-        ddl({**{column: LABELLED_UPDATES[column] for column in columns}, "n_versions": "bigint"})
+def label_updates(
+    updates: DataFrame, workspace: Workspace, ids_per_range: int = 2**32
+) -> StreamJob:
+    """Keep the newest update of each row, and `n_versions`, the number of its distinct updates.
+
+    Rows are stored by ranges of `row_id`, since a batch mostly corrects recent rows and so rewrites
+    few of them. `ids_per_range` must stay the same for the life of the workspace.
+    """
+    id_range = F.expr(f"int(pmod(row_id div {ids_per_range}, {_MAX_ID_RANGES})) AS id_range")
+    placed = updates.select("row_id", *updates.drop("row_id").columns, id_range)
+    table = workspace.table("newest_updates", "id_range").create_if_missing(
+        f"{placed.schema.toDDL()}, n_versions bigint"
     )
-    seen = workspace.table("seen_updates").create_if_missing(
-        "row_id bigint, update_id bigint, batch_id bigint"
+    seen = workspace.table("seen_updates", "id_range").create_if_missing(
+        "row_id bigint, update_id bigint, id_range int"
     )
 
     def keep_newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -99,9 +109,9 @@ def label_updates(updates: DataFrame, workspace: Workspace) -> StreamJob:
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, table):
-            unseen = first_sightings(batch.select("row_id", "update_id"), seen, batch_id)
-            counts = unseen.groupBy("row_id").agg(F.count("*").alias("n_versions"))
-            arrived = newest_versions(batch.select(*columns)).join(counts, "row_id")
+            ids = batch.select("row_id", "update_id", "id_range")
+            counts = first_sightings(ids, seen, batch_id).groupBy("row_id").count()
+            arrived = newest_versions(batch).join(counts.toDF("row_id", "n_versions"), "row_id")
             table.merge(arrived, ["row_id"], keep_newer, batch_id=batch_id)
 
-    return StreamJob(updates, workspace, absorb, table.read)
+    return StreamJob(placed, workspace, absorb, lambda: table.read().drop("id_range"))

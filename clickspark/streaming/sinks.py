@@ -70,12 +70,11 @@ def appending(
 def first_sightings(rows: DataFrame, seen: StoredTable, batch_id: int) -> DataFrame:
     """The distinct rows that no earlier batch had. They may not contain nulls.
 
-    They are remembered in `seen`, which has the rows' columns and `batch_id`. A repeated batch gets
-    the same answer again. Unlike `dropDuplicates` on a stream, this merges copies before shuffling
-    and keeps nothing in executor memory.
+    They are remembered in `seen`, and a repeated batch gets the same answer again. Unlike
+    `dropDuplicates` on a stream, this merges copies before shuffling and keeps nothing in executor
+    memory.
     """
     if is_new(batch_id, seen):
         earlier = seen.read(seen.partitions_of(rows))
-        news = rows.distinct().join(earlier, rows.columns, "left_anti")
-        seen.append(news.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
-    return seen.read_last_write().drop("batch_id")
+        seen.append(rows.distinct().join(earlier, rows.columns, "left_anti"), batch_id=batch_id)
+    return seen.read_last_write()
