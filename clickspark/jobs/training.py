@@ -207,7 +207,7 @@ def feature_importance(
     splits = _features(recipe, workspace, data_dir)
     fit = boosting.fit_boosted_trees(splits, recipe.predictors, recipe.settings, record=[VALID])
     importance = fit.model.importance().withColumn("best_iteration", F.lit(fit.best_iteration))
-    return workspace.table("importance").replace(importance.coalesce(1))
+    return workspace.table("importance").replace(importance)
 
 
 def tune_boosting(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ class BoostedModel:
         bins = workspace.table("bins")
         bins.replace(self.bins)
         workspace.table("trees").replace(
-            self.trees.to_table(workspace.spark).coalesce(1),
+            self.trees.to_table(workspace.spark),
             predictors=asdict(self.predictors),
             max_bins=self.max_bins,
             bins=bins.write_id,
@@ -111,8 +111,8 @@ class Fit:
     def save(self, workspace: Workspace) -> None:
         """Store the model with the tables `history` and `importance`."""
         self.model.save(workspace)
-        workspace.table("history").replace(self.history_table().coalesce(1))
-        workspace.table("importance").replace(self.model.importance().coalesce(1))
+        workspace.table("history").replace(self.history_table())
+        workspace.table("importance").replace(self.model.importance())
 
 
 def fit_boosted_trees(

@@ -126,7 +126,8 @@ def _newton(
             trial = accepted + step
             loss, slope, curvature = derivatives(trial)
             loss += ridges @ trial**2 / 2
-            if loss > lowest * (1 + 1e-12):
+            # The step went too far if the loss rose by more than the error of a long sum.
+            if loss > lowest * (1 + 1e-10):
                 step /= 2
                 continue
             accepted, lowest = trial, loss

@@ -173,7 +173,7 @@ def _check(nodes: tuple[Node, ...]) -> None:
         where = f"Node {node_no} of tree {tree_no}"
         if kind not in KINDS:
             raise ModelError(f"{where} has the unknown kind {kind!r}")
-        if node_no < 1 or node_no > 1 and kinds.get((tree_no, node_no // 2), LEAF) == LEAF:
+        if node_no < 1 or (tree_no, 1) not in kinds:
             raise ModelError(f"{where} cannot be reached from a root")
         if kind != LEAF and not all((tree_no, 2 * node_no + side) in kinds for side in (0, 1)):
             raise ModelError(f"{where} lacks a child")

@@ -98,7 +98,10 @@ def with_count_below(
     This is a binary search with one projection per step. Written with a lambda function it would be
     interpreted, and as nested `CASE` its code would grow with the number of constants.
     """
-    rows = rows.withColumns({"_wanted": value, name: F.lit(0)})
+    if not ascending:
+        return rows.withColumn(name, F.lit(0))
+    # Without this one cast, a struct would be cast to the constants' nullability at every step.
+    rows = rows.withColumns({"_wanted": value.cast(value_type), name: F.lit(0)})
     for bit in reversed(range(len(ascending).bit_length())):
         pivots = array_literal(ascending[(1 << bit) - 1 :: 2 << bit], value_type)
         is_above = F.get(pivots, name) < F.col("_wanted")

@@ -11,7 +11,7 @@ A row with a null in a feature's keys belongs to no group and gets null.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import all_present, flag
 from clickspark.functions.times import epoch_micros, to_seconds
 from clickspark.operators.slicing import SLICE, Slices
+from clickspark.sources.scratch import materialize
 
 _IS_INPUT = "_is_input"
 _START = Window.unboundedPreceding
@@ -40,6 +41,11 @@ class WindowFeature(ABC):
         """The columns that the feature adds."""
         return (self.name,)
 
+    @property
+    def distinct_inputs(self) -> tuple[str, ...]:
+        """The columns that the handover reads, if repeats of their values make no difference."""
+        return ()
+
     @abstractmethod
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         """The rows that tell each slice of a cut group about the group's other slices."""
@@ -70,9 +76,7 @@ def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Sl
             raise ValueError(f"{feature.name} must be grouped by at least {slices.keys}")
     sliced = slices.assign(rows)
     mixed = sliced.withColumn(_IS_INPUT, F.lit(True))
-    cut_rows = sliced.where(slices.is_cut())
-    for feature in features:
-        handover = feature.handover(cut_rows.where(all_present(feature.keys)), slices)
+    for handover in _handovers(sliced.where(slices.is_cut()), features, slices):
         mixed = mixed.unionByName(handover, allowMissingColumns=True)
     mixed = mixed.repartition(*slices.keys, SLICE)
     # In this order a window can reuse the sort of the one before if its keys are a prefix of those.
@@ -82,6 +86,20 @@ def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Sl
     return mixed.where(_IS_INPUT).select(*rows.columns, *added)
 
 
+def _handovers(
+    cut_rows: DataFrame, features: Sequence[WindowFeature], slices: Slices
+) -> Iterator[DataFrame]:
+    # Each handover scans the input, so those that count distinct values share one condensed copy.
+    sharing = [feature for feature in features if feature.distinct_inputs]
+    condensed = cut_rows
+    if slices.cuts and len(sharing) > 2:
+        columns = sorted({column for feature in sharing for column in feature.distinct_inputs})
+        condensed = materialize(cut_rows.select(*columns, SLICE).distinct())
+    for feature in features:
+        rows = condensed if feature in sharing else cut_rows
+        yield feature.handover(rows.where(all_present(feature.keys)), slices)
+
+
 @dataclass(frozen=True)
 class GroupTotal(WindowFeature):
     """The fold of `value`, an SQL expression, over the whole group."""
@@ -154,6 +172,10 @@ class DistinctCount(WindowFeature):
 
     of: str
 
+    @property
+    def distinct_inputs(self) -> tuple[str, ...]:
+        return (*self.keys, self.of)
+
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         return (
             cut_rows.groupBy(*self.keys)
@@ -241,6 +263,10 @@ class RunningDistinct(WindowFeature):
 
     of: str
 
+    @property
+    def distinct_inputs(self) -> tuple[str, ...]:
+        return (*self.keys, self.of)
+
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         first_slice = F.min(SLICE).over(Window.partitionBy(*self.keys, self._value))
         sightings = (

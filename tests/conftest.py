@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 
 from clickspark.session import MIN_SLICE_ROWS, session_builder
+from clickspark.sources.files import Folder
 from tests.made_up import write_odd_tables
 
 
@@ -12,7 +15,7 @@ from tests.made_up import write_odd_tables
 def spark(tmp_path_factory):
     """A session that cuts even tiny groups into slices, in a zone that has clock changes."""
     session = (
-        session_builder("local[4,2]")
+        session_builder("local[*]")
         .config("spark.driver.memory", "4g")
         # Most generated code runs only once here, so the optimising compiler would not pay off.
         .config(
@@ -20,7 +23,9 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         )
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config(MIN_SLICE_ROWS, "2")
@@ -57,3 +62,29 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def stop_before_commit():
+    """Expect a block to die with a table's files written but not committed.
+
+    The first `after` commits to the table at that path still succeed.
+    """
+    create_text, commits_left = Folder.create_text, {}
+
+    def create_or_stop(folder, name, text):
+        if folder.path in commits_left:
+            commits_left[folder.path] -= 1
+            if commits_left[folder.path] < 0:
+                raise InterruptedError("stopped on purpose")
+        create_text(folder, name, text)
+
+    @contextmanager
+    def stop(path, after=0):
+        commits_left[str(path)] = after
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+        del commits_left[str(path)]
+
+    with mock.patch.object(Folder, "create_text", create_or_stop):
+        yield stop

@@ -5,17 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from clickspark.jobs.sql import definition
 from clickspark.schema import LABELLED_LOG, SCORING_LOG, ddl
-from clickspark.sources.files import Folder
 from clickspark.sources.literals import literal_table
 from clickspark.sources.logs import INPUT_TABLES, input_path
 from tests.made_up import arrow_table
@@ -109,20 +107,12 @@ def operators(frame):
 
 
 @contextmanager
-def stop_before_commit(table, after=0):
-    """Expect the block to die with the table's files written but not committed.
+def side_by_side(work, names):
+    """Start `work(name)` for all names and give a function that waits for one's result.
 
-    The first `after` commits to the table still succeed.
+    Jobs on small tables mostly wait for Spark to plan and schedule, so they overlap well.
     """
-    create_text, commits = Folder.create_text, []
-
-    def create_or_stop(folder, name, text):
-        if folder.path.endswith(f"/{table}"):
-            commits.append(name)
-            if len(commits) > after:
-                raise InterruptedError("stopped on purpose")
-        create_text(folder, name, text)
-
-    with mock.patch.object(Folder, "create_text", create_or_stop):
-        with pytest.raises(Exception, match="stopped on purpose"):
-            yield
+    with ThreadPoolExecutor(6) as pool:
+        running = {name: pool.submit(work, name) for name in names}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)

@@ -127,6 +127,18 @@ def test_the_model_does_not_depend_on_how_rows_are_partitioned(splits, monkeypat
     assert nodes(materialize(splits.repartition(7, "x"))) == expected
 
 
+def test_losing_cached_rows_changes_nothing(splits, monkeypatch):
+    settings, histograms = replace(SETTINGS, row_share=0.5), training_rows.GradientSample.histograms
+    expected = fit_boosted_trees(splits, PREDICTORS, settings, record=[]).model.trees.nodes
+
+    def without_cache(sample, *arguments):
+        sample.blocks.unpersist(blocking=True)
+        return histograms(sample, *arguments)
+
+    monkeypatch.setattr(training_rows.GradientSample, "histograms", without_cache)
+    assert fit_boosted_trees(splits, PREDICTORS, settings, record=[]).model.trees.nodes == expected
+
+
 def test_continuing_a_model_equals_fitting_it_in_one_go(splits):
     numeric = Predictors(numeric=("x", "y"))
     whole = fit_boosted_trees(splits, numeric, SETTINGS, record=[]).model.trees

@@ -13,14 +13,7 @@ from clickspark.operators.splits import pool
 from clickspark.schema import LABELLED_UPDATES
 from clickspark.sources.logs import read_logs
 from clickspark.sources.tables import Workspace
-from tests.helpers import (
-    assert_same_rows,
-    labelled_log,
-    rows_of,
-    stated,
-    stop_before_commit,
-    table_of,
-)
+from tests.helpers import assert_same_rows, labelled_log, rows_of, side_by_side, stated, table_of
 from tests.made_up import deliver, labelled_clicks, updates_of
 
 TABLES = {
@@ -31,26 +24,36 @@ TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", TABLES)
-def test_updates_in_batches_with_a_stop_and_a_repeat(spark, tmp_path, name):
-    log = labelled_clicks(400, null_share=0.04)
-    updates, work_dir = updates_of(log, 150), tmp_path / "work"
-    data_dir = deliver(tmp_path / "data", "labelled_log", log)
+@pytest.fixture(scope="module")
+def checked(spark, tmp_path_factory, stop_before_commit):
+    folder, log = tmp_path_factory.mktemp("upkeep"), labelled_clicks(400, null_share=0.04)
+    updates = updates_of(log, 150)
+
+    def check(name):
+        data_dir, work_dir = deliver(folder / name, "labelled_log", log), folder / name / "work"
+        table = Workspace(spark, work_dir).table(TABLES[name])
+
+        def run(arrived):
+            deliver(data_dir, "labelled_updates", arrived)
+            return getattr(upkeep, name)(spark, data_dir, work_dir)
 
-    def run(arrived):
-        deliver(data_dir, "labelled_updates", arrived)
-        return getattr(upkeep, name)(spark, data_dir, work_dir)
+        assert_same_rows(run(updates[:60]), stated(data_dir, name))
+        with stop_before_commit(table.path):
+            run(updates[60:120])
+        assert not table.read().isEmpty()
+        assert_same_rows(run(updates[120:]), stated(data_dir, name))
 
-    assert_same_rows(run(updates[:60]), stated(data_dir, name))
-    with stop_before_commit(TABLES[name]):
-        run(updates[60:120])
-    table = Workspace(spark, work_dir).table(TABLES[name])
-    assert not table.read().isEmpty()
-    assert_same_rows(run(updates[120:]), stated(data_dir, name))
+        version = table.version
+        assert_same_rows(run(updates), stated(data_dir, name))
+        assert table.version == version
 
-    version = table.version
-    assert_same_rows(run(updates), stated(data_dir, name))
-    assert table.version == version
+    with side_by_side(check, TABLES) as wait_for:
+        yield wait_for
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_updates_in_batches_with_a_stop_and_a_repeat(checked, name):
+    checked(name)
 
 
 def test_the_outcome_compares_with_the_original_not_the_last_version(spark, tmp_path):
@@ -65,9 +68,11 @@ def test_the_outcome_compares_with_the_original_not_the_last_version(spark, tmp_
     assert log.table.folders([0]) == oldest_range
 
 
-def test_the_backfill_continues_without_the_older_clicks(spark, odd_dir, tmp_path):
+def test_the_backfill_continues_without_the_older_clicks(
+    spark, odd_dir, tmp_path, stop_before_commit
+):
     clicks, history = pool(*read_logs(spark, odd_dir)), VisitorHistory(Workspace(spark, tmp_path))
-    with stop_before_commit("visitor_history", after=2):
+    with stop_before_commit(history.table.path, after=2):
         history.extend(clicks)
     assert history.finished_dates()[-1] == dt.date(2017, 11, 7)
 

@@ -13,12 +13,14 @@ from clickspark.plans.pooled import with_pooled_features
 from clickspark.plans.staged import HOUR_COUNTS, SPLIT, STAGES, TIME, StagedPlan
 from clickspark.sources.logs import read_logs
 from clickspark.sources.tables import MissingTableError, Workspace
-from tests.helpers import assert_same_rows, operators, stated, stop_before_commit
+from tests.helpers import assert_same_rows, operators, stated
 from tests.made_up import deliver, labelled_clicks, scoring_clicks
 
 
-def test_the_staged_plan_continues_from_the_last_finished_stage(spark, odd_dir, tmp_path):
-    with stop_before_commit("hour_counts"):
+def test_the_staged_plan_continues_from_the_last_finished_stage(
+    spark, odd_dir, tmp_path, stop_before_commit
+):
+    with stop_before_commit(tmp_path / "hour_counts"):
         staged.staged_features(spark, odd_dir, tmp_path)
     plan = StagedPlan(Workspace(spark, tmp_path))
     assert [plan.table(stage).version for stage in STAGES] == [1, 1, 1, 0, 0]
@@ -29,11 +31,13 @@ def test_the_staged_plan_continues_from_the_last_finished_stage(spark, odd_dir,
     assert_same_rows(resumed, stated(odd_dir, "staged_features"))
 
 
-def test_a_stage_refuses_missing_unfinished_or_outdated_input(spark, odd_dir, tmp_path):
+def test_a_stage_refuses_missing_unfinished_or_outdated_input(
+    spark, odd_dir, tmp_path, stop_before_commit
+):
     plan, logs = StagedPlan(Workspace(spark, tmp_path)), read_logs(spark, odd_dir)
     with pytest.raises(MissingTableError):
         plan.run([TIME])
-    with stop_before_commit("time"):
+    with stop_before_commit(tmp_path / "time"):
         plan.run([SPLIT, TIME], logs)
     with pytest.raises(MissingTableError):
         plan.run([HOUR_COUNTS])
@@ -54,8 +58,10 @@ def test_stages_are_redone_when_the_logs_change(spark, tmp_path):
         assert_same_rows(rows, stated(data_dir, "staged_time_features"))
 
 
-def test_the_pooled_plan_continues_from_the_last_snapshot(spark, odd_dir, tmp_path):
-    with stop_before_commit("after_unique_apps"):
+def test_the_pooled_plan_continues_from_the_last_snapshot(
+    spark, odd_dir, tmp_path, stop_before_commit
+):
+    with stop_before_commit(tmp_path / "after_unique_apps"):
         features.pooled_features(spark, odd_dir, tmp_path)
 
     resumed = features.pooled_features(spark, odd_dir, tmp_path)

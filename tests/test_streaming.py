@@ -13,7 +13,7 @@ from clickspark.sources.logs import stream_input
 from clickspark.sources.tables import Workspace
 from clickspark.streaming import features
 from tests import made_up
-from tests.helpers import assert_same_rows, stated, stop_before_commit
+from tests.helpers import assert_same_rows, side_by_side, stated
 from tests.made_up import deliver
 from tests.test_jobs_against_sql import STREAM_DEFINITIONS
 
@@ -28,17 +28,17 @@ ROWS = {
 }
 
 # Each job, the table that it reads as a stream, and the last table to which a batch commits.
-STREAMS = [
-    ("stream_channel_rates", "labelled_log", "channel_rates"),
-    ("stream_click_gaps", "labelled_log", "open_gaps"),
-    ("stream_csv_ingest", "scoring_csv", "scoring_clicks"),
-    ("stream_hourly_distincts", "labelled_log", "hourly_distincts"),
-    ("stream_label_updates", "labelled_updates", "newest_updates"),
-    ("stream_model_scoring", "scoring_log", "scores"),
-    ("stream_quarter_counts", "labelled_log", "quarter_counts"),
-    ("stream_rate_features", "scoring_log", "enriched_clicks"),
-    ("stream_split_router", "labelled_log", "splits"),
-]
+STREAMS = {
+    "stream_channel_rates": ("labelled_log", "channel_rates"),
+    "stream_click_gaps": ("labelled_log", "open_gaps"),
+    "stream_csv_ingest": ("scoring_csv", "scoring_clicks"),
+    "stream_hourly_distincts": ("labelled_log", "hourly_distincts"),
+    "stream_label_updates": ("labelled_updates", "newest_updates"),
+    "stream_model_scoring": ("scoring_log", "scores"),
+    "stream_quarter_counts": ("labelled_log", "quarter_counts"),
+    "stream_rate_features": ("scoring_log", "enriched_clicks"),
+    "stream_split_router": ("labelled_log", "splits"),
+}
 
 
 def three_batches(name, rows):
@@ -51,25 +51,39 @@ def three_batches(name, rows):
     return [rows[:third], rows[third:-third], rows[-third:]]
 
 
-@pytest.mark.parametrize(("name", "source", "last_table"), STREAMS)
-def test_three_batches_with_a_stop(spark, tmp_path, name, source, last_table):
-    for table, rows in ROWS.items():
-        if table != source:
-            deliver(tmp_path, table, rows)
+@pytest.fixture(scope="module")
+def checked(spark, tmp_path_factory, stop_before_commit):
+    folder = tmp_path_factory.mktemp("streams")
 
-    def run(arrived):
-        return getattr(streams, name)(spark, deliver(tmp_path, source, arrived), tmp_path / "work")
+    def check(name):
+        (source, last_table), definition = STREAMS[name], STREAM_DEFINITIONS[name]
+        data_dir, work_dir = folder / name, folder / name / "work"
+        for table in ROWS.keys() - {source}:
+            deliver(data_dir, table, ROWS[table])
 
-    first, second, third = three_batches(name, ROWS[source])
-    assert_same_rows(run(first), stated(tmp_path, STREAM_DEFINITIONS[name]))
-    with stop_before_commit(last_table):
-        run(second)
-    assert_same_rows(run(third), stated(tmp_path, STREAM_DEFINITIONS[name]))
+        def run(arrived):
+            return getattr(streams, name)(spark, deliver(data_dir, source, arrived), work_dir)
 
-    if name == "stream_csv_ingest":
-        loaded = LoadedClicks.scoring(Workspace(spark, tmp_path / "work"))
-        assert loaded.table.read().count() == len(ROWS[source])
-        assert loaded.quarantine().where("reason = 'missing_column'").count() >= 3
+        first, second, third = three_batches(name, ROWS[source])
+        assert_same_rows(run(first), stated(data_dir, definition))
+        with stop_before_commit(work_dir / last_table):
+            run(second)
+        assert_same_rows(run(third), stated(data_dir, definition))
+        return Workspace(spark, work_dir)
+
+    with side_by_side(check, STREAMS) as wait_for:
+        yield wait_for
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_three_batches_with_a_stop(checked, name):
+    checked(name)
+
+
+def test_every_delivered_line_is_stored_once(checked):
+    loaded = LoadedClicks.scoring(checked("stream_csv_ingest"))
+    assert loaded.table.read().count() == len(ROWS["scoring_csv"])
+    assert loaded.quarantine().where("reason = 'missing_column'").count() >= 3
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pandas as pd
@@ -17,7 +16,7 @@ from clickspark.sources.logs import read_input
 from clickspark.sources.submission import submission_table
 from clickspark.sources.tables import Workspace
 from tests import made_up
-from tests.helpers import auc_by_pairs, stated
+from tests.helpers import auc_by_pairs, side_by_side, stated
 
 JOBS = [
     "staged_predictions",
@@ -44,16 +43,15 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcome(spark, odd_dir, tmp_path_factory):
-    """A function that gives a job's result and workspace. The jobs run side by side."""
+    """A function that gives a job's result and workspace."""
+    folder = tmp_path_factory.mktemp("training")
 
-    def run(name, work_dir):
-        result = getattr(training, name)(spark, odd_dir, work_dir)
-        return result.toArrow().to_pandas(), Workspace(spark, work_dir)
+    def run(name):
+        result = getattr(training, name)(spark, odd_dir, folder / name)
+        return result.toArrow().to_pandas(), Workspace(spark, folder / name)
 
-    with ThreadPoolExecutor(4) as pool:
-        running = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in JOBS}
-        yield lambda name: running[name].result()
-        pool.shutdown(cancel_futures=True)
+    with side_by_side(run, JOBS) as outcome_of:
+        yield outcome_of
 
 
 def submission(workspace):
@@ -95,6 +93,13 @@ def test_predictions(outcome, odd_dir, name, definition, recipe):
     assert submission(workspace).to_dict("list") == expected
 
 
+def test_a_stored_model_scores_again_without_training(spark, outcome, odd_dir):
+    workspace = outcome("pooled_predictions")[1]
+    scores = training.score_clicks(spark, odd_dir, workspace.path).orderBy("click_id")
+    assert scores.toArrow().to_pydict() == submission(workspace).to_dict("list")
+    assert workspace.child("model").table("trees").version == 1
+
+
 def test_deliveries_get_one_score_per_accepted_record_in_line_order(outcome, odd_dir):
     result, workspace = outcome("csv_to_submission")
     result = result.sort_values("line_id")

@@ -23,6 +23,7 @@ from clickspark.operators.windows import (
 )
 from clickspark.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from clickspark.sources.literals import literal_table
+from clickspark.sources.scratch import materialize
 from tests.helpers import operators, rows_of
 
 START = dt.datetime(2017, 11, 7)
@@ -62,24 +63,25 @@ def by_brute_force(row, rows):
     )
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.randoms(use_true_random=True), st.sampled_from([0.05, 0.3, 1.0]))
-def test_features_match_brute_force_for_any_cuts(spark, lots, cut_share):
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.randoms(use_true_random=True))
+def test_features_match_brute_force_for_any_cuts(spark, lots):
     rows = [
         (
             3 * number,
-            lots.choice([1, 1, 1, 2, 3, None]),
+            lots.choice([*range(12), 1, 1, 1, None]),
             lots.choice([0, 1, 1, 2, 4, None]),
             lots.choice([*range(6), None, None]),
             START + dt.timedelta(seconds=lots.randrange(40) / 4),
         )
-        for number in range(120)
+        for number in range(600)
     ]
     schema = "id bigint, key int, bucket int, value int, click_time timestamp_ntz"
-    table = literal_table(spark, lots.sample(rows, len(rows)), schema)
+    table = materialize(literal_table(spark, lots.sample(rows, len(rows)), schema))
     sampled = Slices.of(table, ["key"], ["id"])
-    groups = sorted({cut[0] for cut in sampled.cuts})
-    cuts = [(group, at) for group in groups for at in range(0, 360, 4) if lots.random() < cut_share]
+    groups = rows_of(table.selectExpr(f"{sampled._group()} AS hash").distinct())
+    shares = {group: lots.choice([0, 0.005, 0.05, 1]) for (group,) in groups}
+    cuts = [(g, at) for g in shares for at in range(0, 1800, 4) if lots.random() < shares[g]]
 
     result = with_features(table, FEATURES, replace(sampled, cuts=tuple(cuts)))
 
