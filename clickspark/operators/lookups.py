@@ -72,6 +72,8 @@ def _join(
     if lookup_size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS):
         lookup = F.broadcast(lookup)
     else:
+        # Slices are found by hash, and equal values of different types hash differently.
+        lookup = lookup.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
         slices = plan_slices()
         rows, lookup, keys = slices.assign(rows), slices.replicate(lookup), [*keys, SLICE]
     renamed = {key: f"_lookup_{key}" for key in keys}

@@ -122,7 +122,7 @@ def test_count_below(spark, constants):
 def test_lookup_strategy_follows_its_size(spark, skewed, configure, limit, is_broadcast):
     configure(MAX_BROADCAST_ROWS, limit)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    lookup = spark.range(-1, 5000).selectExpr("id AS key", "2 * id AS found")
+    lookup = spark.range(-1, 5000).selectExpr("int(id) AS key", "2 * id AS found")
 
     joined = join_lookup(skewed, lookup, ["key"], ["id"])
 
