@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import ast
+import datetime as dt
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,23 +56,42 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
-    if arguments.command == "run" and arguments.work_dir:
-        if "work_dir" not in inspect.signature(jobs()[arguments.job]).parameters:
-            parser.error(f"{arguments.job} stores nothing; use --output to keep its result")
+    if arguments.command == "run":
+        unknown = _options(arguments).keys() - inspect.signature(jobs()[arguments.job]).parameters
+        if unknown:
+            parser.error(f"{arguments.job} does not take {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clickspark").setLevel(logging.INFO)
-    arguments.action(session_builder(arguments.master).getOrCreate(), arguments)
+    builder = session_builder(arguments.master).config(map=dict(arguments.conf))
+    arguments.action(builder.getOrCreate(), arguments)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
-    result = jobs()[arguments.job](spark, arguments.data_dir, **options)
+    result = jobs()[arguments.job](spark, arguments.data_dir, **_options(arguments))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
 
+def _options(arguments: argparse.Namespace) -> dict[str, Any]:
+    options = {name: _value(text) for name, text in arguments.set}
+    return {**options, "work_dir": arguments.work_dir} if arguments.work_dir else options
+
+
+def _value(text: str) -> Any:
+    if re.fullmatch(r"\d{4}-\d\d-\d\d", text):
+        return dt.date.fromisoformat(text)
+    return ast.literal_eval(text)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _submit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     recipes = {
         "staged": StagedRecipe(),
@@ -90,6 +113,8 @@ def _submit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickspark", description="Click-log jobs on Spark.")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", help="a session setting", **assignments)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
@@ -98,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--work-dir", help="where the job keeps its tables between runs")
     run.add_argument("--output", help="a new folder for the result; otherwise its top is printed")
+    run.add_argument("--set", help="a job argument, as a date or a Python literal", **assignments)
     run.set_defaults(action=_run)
 
     submit = commands.add_parser("submit", help="go from CSV files to the submission")

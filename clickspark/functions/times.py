@@ -37,9 +37,10 @@ def to_seconds(micros: Column) -> Column:
     return micros / MICROS_PER_SECOND
 
 
-def midnight(date: dt.date) -> Column:
-    """The first instant of a date, for range filters that reach the scan."""
-    return F.lit(date.isoformat()).cast("timestamp_ntz")
+def instant(date: dt.date, micros: int = 0) -> Column:
+    """That many microseconds after the date's midnight, for range filters that reach the scan."""
+    time = dt.datetime.combine(date, dt.time()) + dt.timedelta(microseconds=micros)
+    return F.expr(f"TIMESTAMP_NTZ '{time}'")
 
 
 def hour_start(time: str = "click_time") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.columns import all_present, flag, sums
-from clickspark.functions.times import click_date, midnight
+from clickspark.functions.times import click_date, instant
 from clickspark.operators.lookups import feature_values
 from clickspark.schema import VISITOR
 from clickspark.sources.scratch import materialized
@@ -53,7 +53,7 @@ class VisitorHistory:
         done = [date for date in self.finished_dates() if not redo_from or date < redo_from]
         known = clicks.where(all_present([*VISITOR, "click_time"]))
         if done:
-            known = known.where(F.col("click_time") >= midnight(done[-1] + dt.timedelta(1)))
+            known = known.where(F.col("click_time") >= instant(done[-1] + dt.timedelta(1)))
         uses = known.groupBy(*VISITOR, click_date(), "app", "channel").count()
         with materialized(uses, partition_by="click_date") as uses:
             for dates in _steps(dict(uses.groupBy("click_date").count().collect())):

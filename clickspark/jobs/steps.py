@@ -20,7 +20,7 @@ from clickspark.operators.rates import value_rates
 from clickspark.operators.splits import POOLED_ORDER, SPLIT_ROW, SplitDates
 from clickspark.operators.windows import WindowFeature
 from clickspark.plans.pooled import with_pooled_features
-from clickspark.schema import CODES, LABEL, TRAIN, VALID
+from clickspark.schema import CODES, LABEL
 from clickspark.sources.csv_records import LABELLED_FIELDS, parse_number, parse_time, pick_fields
 from clickspark.sources.logs import read_input, read_logs
 
@@ -58,12 +58,14 @@ def filter_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_train_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the labelled clicks of the train dates, at any hour."""
-    return _of_dates(read_input(spark, data_dir, "labelled_log"), TRAIN)
+    log = read_input(spark, data_dir, "labelled_log")
+    return log.where(splits.on_dates(SplitDates.of(spark).train))
 
 
 def filter_valid_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the labelled clicks of the valid date, at any hour."""
-    return _of_dates(read_input(spark, data_dir, "labelled_log"), VALID)
+    log = read_input(spark, data_dir, "labelled_log")
+    return log.where(splits.on_dates([SplitDates.of(spark).valid]))
 
 
 def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +161,6 @@ def _delivered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_fields(lines, LABELLED_FIELDS).where("outcome IS NULL")
 
 
-def _of_dates(log: DataFrame, split: str, dates: SplitDates = SplitDates()) -> DataFrame:
-    return log.where(dates.span() & (dates.split() == split))
-
-
 def _pooled_feature(spark: SparkSession, data_dir: str, feature: WindowFeature) -> DataFrame:
     rows = with_pooled_features(union_logs(spark, data_dir), [feature])
     return rows.select(*POOLED_ORDER, *feature.columns)

@@ -77,8 +77,7 @@ def stream_model_scoring(
     """Store the imported model's score of each arriving click, and sum up by channel and hour."""
     clicks = stream_input(spark, data_dir, "scoring_log", files_per_batch)
     trees = Trees.from_table(read_input(spark, data_dir, "model_nodes"))
-    scores = ingest.model_scoring(clicks, trees, Workspace(spark, work_dir)).catch_up()
-    return ingest.score_summary(scores)
+    return ingest.model_scoring(clicks, trees, Workspace(spark, work_dir)).catch_up()
 
 
 def stream_label_updates(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import replace
 from typing import Any
 
@@ -227,13 +226,10 @@ def predictor_ablation(
     return selection.ablate(splits, recipe.predictors, recipe.settings, PREDICTOR_GROUPS)
 
 
-def daily_model_backtest(
-    spark: SparkSession,
-    data_dir: str,
-    dates: tuple[dt.date, ...] = (*SplitDates.train, SplitDates.valid),
-    n_trees: int = 15,
-) -> DataFrame:
-    """Score each date with a model of the codes and hour that was fitted on the dates before."""
+def daily_model_backtest(spark: SparkSession, data_dir: str, n_trees: int = 15) -> DataFrame:
+    """Score each train and valid date with a model of codes and hour fitted on the dates before."""
+    split_dates = SplitDates.of(spark)
+    dates = [*split_dates.train, split_dates.valid]
     settings = replace(
         PooledRecipe.settings, max_leaves=16, row_share=1, column_share=1, max_iterations=n_trees
     )

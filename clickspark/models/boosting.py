@@ -21,7 +21,7 @@ from clickspark.models.growing import GrownTree, grow_tree
 from clickspark.models.metrics import AUC, Metric
 from clickspark.models.settings import BoostingSettings, Predictors
 from clickspark.models.training_rows import TrainingRows
-from clickspark.models.trees import LEAF, Trees
+from clickspark.models.trees import Trees
 from clickspark.operators.splits import SPLIT_ROW, in_split
 from clickspark.schema import TRAIN, VALID
 from clickspark.sources.literals import literal_table
@@ -53,7 +53,7 @@ class BoostedModel:
 
     def importance(self) -> DataFrame:
         """For each predictor, `n_splits`: how many nodes test it."""
-        uses = Counter(node.feature for node in self.trees.nodes if node.kind != LEAF)
+        uses = Counter(node.feature for node in self.trees.splits)
         rows = [(name, uses[name] + uses[bin_column(name)]) for name in self.predictors.names]
         return literal_table(self.bins.sparkSession, rows, "feature string, n_splits bigint")
 
@@ -186,3 +186,6 @@ def _evaluate(
     margins = rows.margins([tree.router() for tree in trees], first, list(history))
     for row in metric.evaluate(margins, ["dataset", "iteration"]).collect():
         history[row["dataset"]][row["iteration"]] = row[metric.name]
+    last = first + len(trees) - 1
+    reached = ", ".join(f"{dataset} {values[last]}" for dataset, values in history.items())
+    logger.info("Iteration %d, %s: %s", last, metric.name, reached)

@@ -110,12 +110,11 @@ def daily_rates(
         .orderBy("click_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    mean_rate = F.try_divide(F.sum("rate_change").over(earlier), F.sum("new_values").over(earlier))
     dates = changes.select(
         "feature",
         "click_date",
-        F.try_divide(
-            F.sum("rate_change").over(earlier).cast("double"), F.sum("new_values").over(earlier)
-        ).alias("fallback_rate"),
+        mean_rate.cast("double").alias("fallback_rate"),
         F.coalesce(F.sum("new_rows").over(earlier), F.lit(0)).alias("n_train"),
     )
     return values.join(dates, ["feature", "click_date"]).select(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickspark.functions.times import micros_of_day, midnight
+from clickspark.functions.times import DAY_SECONDS, MICROS_PER_SECOND, instant, micros_of_day
 from clickspark.operators.positions import IdOrder
 from clickspark.schema import (
     CLICK_COLUMNS,
@@ -24,6 +25,7 @@ from clickspark.schema import (
     VALID,
     conform,
 )
+from clickspark.session import TRAIN_DATES, VALID_DATE, setting
 
 # These columns identify a pooled row, and sort the labelled log before the scoring log.
 POOLED_ORDER = ("source", "id")
@@ -32,30 +34,27 @@ SPLIT_ROW = ("split", "id")
 
 VALID_SHARE = Fraction(1, 10)
 
+_ALL_DAY = (-1, DAY_SECONDS * MICROS_PER_SECOND)
+
 
 @dataclass(frozen=True)
 class SplitDates:
     """The dates to learn from and the later date to validate on."""
 
-    train: tuple[dt.date, ...] = (dt.date(2017, 11, 7), dt.date(2017, 11, 8))
-    valid: dt.date = dt.date(2017, 11, 9)
+    train: tuple[dt.date, ...]
+    valid: dt.date
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> SplitDates:
+        """The dates that the session's settings name. They apply wherever none are given."""
+        train = (date.strip() for date in setting(spark, TRAIN_DATES).split(","))
+        valid = dt.date.fromisoformat(setting(spark, VALID_DATE))
+        return cls(tuple(map(dt.date.fromisoformat, train)), valid)
 
     def __post_init__(self) -> None:
         if self.valid in self.train:
             raise ValueError(f"{self.valid} cannot be both a train date and the valid date")
 
-    def split(self) -> Column:
-        """The split that a click's date puts it in; null for other dates."""
-        date = F.to_date("click_time")
-        return F.when(date.isin(*map(_date, self.train)), TRAIN).when(
-            date == _date(self.valid), VALID
-        )
-
-    def span(self) -> Column:
-        """A range test on the bare timestamp, which lets a scan skip the other days."""
-        dates, time = (*self.train, self.valid), F.col("click_time")
-        return (time >= midnight(min(dates))) & (time < midnight(max(dates) + dt.timedelta(1)))
-
 
 def pool(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
     """Both logs in one table, keyed by `source` and `id`. Scoring rows have a null label."""
@@ -80,15 +79,26 @@ def within_hours_of(scoring: DataFrame) -> Column:
 
     Nothing does if that log has no times, or ends earlier in the day than it began.
     """
-    lower, upper = time_of_day_bounds(scoring).select("lower", "upper").first()
-    if lower is None:
-        return F.lit(False)
+    lower, upper = _hours_of(scoring)
     return (micros_of_day() > lower) & (micros_of_day() < upper)
 
 
-def date_split(scoring: DataFrame, dates: SplitDates = SplitDates()) -> Column:
+def on_dates(dates: Iterable[dt.date], hours: tuple[int, int] = _ALL_DAY) -> Column:
+    """Whether a click is on one of the dates, strictly between two times of day in microseconds.
+
+    These are ranges of the bare timestamp, so a scan can skip the other days and hours.
+    """
+    time, matches = F.col("click_time"), F.lit(False)
+    for date in dates:
+        lower, upper = (instant(date, micros) for micros in hours)
+        matches |= (time > lower) & (time < upper)
+    return matches
+
+
+def date_split(scoring: DataFrame, dates: SplitDates | None = None) -> Column:
     """The split of a labelled click by date, within the scoring log's hours; else null."""
-    return F.when(within_hours_of(scoring), dates.split())
+    is_train, is_valid = _date_tests(scoring, dates)
+    return F.when(is_train, TRAIN).when(is_valid, VALID)
 
 
 def position_split(
@@ -108,14 +118,15 @@ def or_test(labelled_split: Column) -> Column:
 
 
 def split_by_date(
-    labelled: DataFrame, scoring: DataFrame, dates: SplitDates = SplitDates()
+    labelled: DataFrame, scoring: DataFrame, dates: SplitDates | None = None
 ) -> DataFrame:
     """The three splits, with train and valid cut to the hours that will be scored."""
+    is_train, is_valid = _date_tests(scoring, dates)
+    split = or_test(F.when(is_valid, VALID).otherwise(TRAIN))
     return (
         pool(labelled, scoring)
-        .where((F.col("source") == SCORING) | dates.span())
-        .select(or_test(date_split(scoring, dates)).alias("split"), "id", *CLICK_COLUMNS, LABEL)
-        .where("split IS NOT NULL")
+        .where((F.col("source") == SCORING) | is_train | is_valid)
+        .select(split.alias("split"), "id", *CLICK_COLUMNS, LABEL)
     )
 
 
@@ -132,5 +143,11 @@ def in_split(*splits: str) -> Column:
     return F.col("split").isin(*splits)
 
 
-def _date(date: dt.date) -> Column:
-    return F.lit(date.isoformat()).cast("date")
+def _hours_of(scoring: DataFrame) -> tuple[int, int]:
+    lower, upper = time_of_day_bounds(scoring).select("lower", "upper").first()
+    return lower or 0, upper or 0
+
+
+def _date_tests(scoring: DataFrame, dates: SplitDates | None) -> tuple[Column, Column]:
+    dates, hours = dates or SplitDates.of(scoring.sparkSession), _hours_of(scoring)
+    return on_dates(dates.train, hours), on_dates([dates.valid], hours)

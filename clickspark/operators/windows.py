@@ -70,7 +70,10 @@ class WindowFeature(ABC):
 
 
 def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Slices) -> DataFrame:
-    """Add the features in one shuffle. The keys of each must include those of the slices."""
+    """Add the features in one shuffle. The keys of each must include those of the slices.
+
+    If any group is cut, the rows are read again for the handovers, so they should be a plain scan.
+    """
     for feature in features:
         if not set(slices.keys) <= set(feature.keys):
             raise ValueError(f"{feature.name} must be grouped by at least {slices.keys}")

@@ -7,19 +7,19 @@ about. That makes the features richer, but they can only be had once the scoring
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
-from clickspark.functions.times import with_time_parts
+from clickspark.functions.times import TIME_PARTS, with_time_parts
 from clickspark.operators.behaviour import CLICK_GAPS, DISTINCT_COUNTS, HOUR_COUNT
 from clickspark.operators.slicing import Slices
-from clickspark.operators.splits import POOLED_ORDER, VALID_SHARE, split_by_position
+from clickspark.operators.splits import POOLED_ORDER, VALID_SHARE, or_test, pool, position_split
 from clickspark.operators.windows import WindowFeature, with_features
 from clickspark.plans.stages import run_stage
-from clickspark.schema import SPLITS, VISITOR
+from clickspark.schema import CODES, LABEL, SPLITS, VISITOR
 from clickspark.sources.tables import Workspace
 
 logger = logging.getLogger(__name__)
@@ -29,11 +29,12 @@ FEATURE_COLUMNS = tuple(column for feature in FEATURES for column in feature.col
 
 
 def with_pooled_features(
-    pooled: DataFrame, features: Sequence[WindowFeature] = FEATURES
+    pooled: DataFrame, features: Sequence[WindowFeature] = FEATURES, slices: Slices | None = None
 ) -> DataFrame:
-    """Add the time parts and the features to pooled rows, shuffling them once."""
-    rows = with_time_parts(pooled)
-    return with_features(rows, features, Slices.of(rows, VISITOR, POOLED_ORDER))
+    """Add the features to pooled rows, shuffling them once."""
+    slices = slices or Slices.of(pooled, VISITOR, POOLED_ORDER)
+    # Every window copies every column, so the time parts are dropped and derived again if needed.
+    return with_features(with_time_parts(pooled), features, slices).drop(*TIME_PARTS)
 
 
 def run_pooled_plan(
@@ -51,26 +52,30 @@ def run_pooled_plan(
     continues from the last complete one. That costs a shuffle and a write per feature instead of
     one in all, so it pays only where a run is likely to be stopped.
     """
-    steps = [[feature] for feature in features] if snapshots and features else [features]
-    # Both are put off until a step has to run, which none has to after a finished run.
-    pooled = cache(lambda: with_time_parts(split_by_position(labelled, scoring, valid_share)))
-    slices = cache(lambda: Slices.of(pooled(), VISITOR, POOLED_ORDER))
-
-    def add(step: Sequence[WindowFeature], read_input: Callable[[], DataFrame]) -> DataFrame:
-        return with_features(read_input(), step, slices())
-
-    read_input, tag = pooled, input_tag and f"{input_tag} {valid_share}"
-    for step in steps:
-        names = [feature.name for feature in step]
-        if step is steps[-1]:
-            table = workspace.table("features", partition_by="split")
-        else:
-            table = workspace.table(f"after_{names[0]}")
-        run_stage(table, tag and f"{tag} {names}", partial(add, step, read_input))
-        read_input, tag = table.read, table.write_id
-    rows = read_input().drop("source", "click_time")
-    log_splits(rows)
-    return rows
+    rows, tag = pool(labelled, scoring), input_tag
+    # Planned once, and not at all if every step is already stored.
+    slices = cache(partial(Slices.of, rows, VISITOR, POOLED_ORDER))
+
+    def add(rows: DataFrame, step: Sequence[WindowFeature]) -> DataFrame:
+        return with_pooled_features(rows, step, slices())
+
+    remaining = list(features)
+    while snapshots and len(remaining) > 1:
+        feature = remaining.pop(0)
+        snapshot = workspace.table(f"after_{feature.name}")
+        run_stage(snapshot, tag, partial(add, rows, [feature]))
+        rows, tag = snapshot.read(), snapshot.write_id
+
+    def finish() -> DataFrame:
+        split = or_test(position_split(labelled, valid_share, "id")).alias("split")
+        added = [column for feature in features for column in feature.columns]
+        complete = with_time_parts(add(rows, remaining))
+        return complete.select(split, "id", *CODES, LABEL, *TIME_PARTS, *added)
+
+    tag = tag and f"{tag} {valid_share} {[feature.name for feature in remaining]}"
+    splits = run_stage(workspace.table("features", partition_by="split"), tag, finish).read()
+    log_splits(splits)
+    return splits
 
 
 def log_splits(splits: DataFrame) -> None:

@@ -32,9 +32,9 @@ RATE_COLUMNS = tuple(f"{feature}_rate" for feature in CATEGORIES)
 class StagedPlan:
     """The stages' tables in one workspace, each partitioned by split."""
 
-    def __init__(self, workspace: Workspace, dates: SplitDates = SplitDates()) -> None:
+    def __init__(self, workspace: Workspace, dates: SplitDates | None = None) -> None:
         self._workspace = workspace
-        self._dates = dates
+        self._dates = dates or SplitDates.of(workspace.spark)
 
     def table(self, stage: str) -> StoredTable:
         """The three splits as that stage leaves them."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,13 +18,23 @@ MAX_BROADCAST_ROWS = "spark.clickspark.maxBroadcastRows"
 MIN_SLICE_ROWS = "spark.clickspark.minSliceRows"
 # How many independent model fits share the cluster at a time.
 CONCURRENT_FITS = "spark.clickspark.concurrentFits"
-
-_DEFAULTS = {MAX_BROADCAST_ROWS: 500_000, MIN_SLICE_ROWS: 10_000, CONCURRENT_FITS: 5}
-
-
-def setting(spark: SparkSession, name: str) -> int:
-    """One of the settings above, as the session has it."""
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+# The dates of the staged plan's train split, separated by commas, and of its valid split.
+TRAIN_DATES = "spark.clickspark.trainDates"
+VALID_DATE = "spark.clickspark.validDate"
+
+_DEFAULTS = {
+    MAX_BROADCAST_ROWS: 500_000,
+    MIN_SLICE_ROWS: 10_000,
+    CONCURRENT_FITS: 5,
+    TRAIN_DATES: "2017-11-07,2017-11-08",
+    VALID_DATE: "2017-11-09",
+}
+
+
+def setting(spark: SparkSession, name: str) -> Any:
+    """One of the settings above as the session has it, with the type of its default."""
+    default = _DEFAULTS[name]
+    return type(default)(spark.conf.get(name, str(default)))
 
 
 def session_builder(master: str | None = None) -> SparkSession.Builder:

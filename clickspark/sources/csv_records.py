@@ -8,7 +8,8 @@ many tasks like any other table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,26 +48,27 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as a table of lines, with `line_id` ascending by file name and position."""
+@contextmanager
+def lines_of_files(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Text files as a table of lines, with `line_id` ascending by file name and position."""
     # Each task reads its file splits front to back, and the low 33 bits of this id count its rows.
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    lines = spark.read.text(path).select(
+    text = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         row_in_task.alias("row_in_task"),
         F.col("value").alias("line_text"),
     )
-    # How Spark splits the files can differ from one job to the next, so they are read only once.
-    lines = materialize(lines)
     block = ["path", "offset"]
-    blocks = number_rows(materialize(lines.select(*block).distinct()), block, "block_no")
-    blocks = blocks.withColumn("file_id", F.min("block_no").over(Window.partitionBy("path")))
-    return join_lookup(lines, materialize(blocks), block, ["row_in_task"]).select(
-        (F.shiftleft("block_no", 33) + F.col("row_in_task")).alias("line_id"),
-        "file_id",
-        "line_text",
-    )
+    # How Spark splits the files can differ from one job to the next, so they are read only once.
+    with materialized(text) as lines:
+        blocks = number_rows(materialize(lines.select(*block).distinct()), block, "block_no")
+        blocks = blocks.withColumn("file_id", F.min("block_no").over(Window.partitionBy("path")))
+        yield join_lookup(lines, materialize(blocks), block, ["row_in_task"]).select(
+            (F.shiftleft("block_no", 33) + F.col("row_in_task")).alias("line_id"),
+            "file_id",
+            "line_text",
+        )
 
 
 def split_fields(line: Column) -> Column:
@@ -175,7 +177,8 @@ class LoadedClicks:
         spark = self.table.spark
         input_tag = fingerprint(spark, path)
         if self.table.notes.get("input") != input_tag:
-            self.load(read_lines(spark, path), input_tag)
+            with lines_of_files(spark, path) as lines:
+                self.load(lines, input_tag)
         return self
 
     def rows_to_store(self, lines: DataFrame) -> DataFrame:

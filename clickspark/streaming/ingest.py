@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import all_present
+from clickspark.functions.columns import all_present, sums
 from clickspark.functions.labels import sigmoid
 from clickspark.functions.times import TIME_PARTS, hour_start, with_time_parts
 from clickspark.incremental.updates import newest_versions
@@ -32,7 +32,7 @@ def csv_ingest(lines: DataFrame, loaded: LoadedClicks, workspace: Workspace) ->
 
 
 def split_router(
-    labelled: DataFrame, scoring: DataFrame, workspace: Workspace, dates: SplitDates = SplitDates()
+    labelled: DataFrame, scoring: DataFrame, workspace: Workspace, dates: SplitDates | None = None
 ) -> StreamJob:
     """Append arriving labelled clicks, with their time parts, to the train or the valid split.
 
@@ -65,25 +65,36 @@ def rate_enrichment(scoring: DataFrame, labelled: DataFrame, workspace: Workspac
 
 
 def model_scoring(scoring: DataFrame, trees: Trees, workspace: Workspace) -> StreamJob:
-    """Append every arriving click's `score`, with its channel and hour for `score_summary`."""
+    """Append each arriving click's `score`, and keep the mean and top per channel and hour."""
     scored = with_margin(scoring, trees).select(
         "click_id", "channel", hour_start(), sigmoid(F.col("margin")).alias("score")
     )
-    table = workspace.table("scores").create_if_missing(scored.schema)
-    return StreamJob(scored, workspace, appending(table), table.read)
-
-
-def score_summary(scores: DataFrame) -> DataFrame:
-    """Clicks, mean and highest score per channel and hour."""
-    return (
-        scores.where(all_present(["channel", "hour_start"]))
-        .groupBy("channel", "hour_start")
-        .agg(
-            F.count("*").alias("n_clicks"),
-            F.avg("score").alias("mean_score"),
-            F.max("score").alias("max_score"),
-        )
+    scores = workspace.table("scores").create_if_missing(scored.schema)
+    hours = workspace.table("hourly_scores").create_if_missing(
+        "channel int, hour_start timestamp_ntz, n_clicks bigint, total double, max_score double"
     )
+    group = ["channel", "hour_start"]
+
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*group).agg(
+            *sums("n_clicks", "total"), F.max("max_score").alias("max_score")
+        )
+
+    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return summed(stored.unionByName(arrived))
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        appending(scores)(batch, batch_id)
+        if is_new(batch_id, hours):
+            clicks = scores.read_last_write().where(all_present(group))
+            parts = clicks.selectExpr("*", "1 AS n_clicks", "score AS total", "score AS max_score")
+            hours.merge(summed(parts), group, add, batch_id=batch_id)
+
+    def read() -> DataFrame:
+        mean = "total / n_clicks AS mean_score"
+        return hours.read().selectExpr(*group, "n_clicks", mean, "max_score")
+
+    return StreamJob(scored, workspace, absorb, read)
 
 
 def label_updates(

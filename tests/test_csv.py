@@ -7,7 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from clickspark.sources.csv_records import LABELLED_FIELDS, LoadedClicks, parse_lines, read_lines
+from clickspark.sources.csv_records import (
+    LABELLED_FIELDS,
+    LoadedClicks,
+    lines_of_files,
+    parse_lines,
+)
 from clickspark.sources.literals import literal_table
 from clickspark.sources.submission import (
     SubmissionError,
@@ -89,7 +94,8 @@ def test_lines_of_files_keep_their_order_across_splits(spark, tmp_path, configur
     for name, texts in files.items():
         (tmp_path / f"{name}.csv").write_text("\r\n".join(texts))
 
-    lines = rows_of(read_lines(spark, str(tmp_path)))
+    with lines_of_files(spark, str(tmp_path)) as table:
+        lines = rows_of(table)
 
     assert [text for _, _, text in lines] == files["a"] + files["b"]
     assert len({line_id for line_id, _, _ in lines}) == 2030

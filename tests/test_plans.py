@@ -86,7 +86,7 @@ def test_all_pooled_features_share_one_shuffle_of_the_clicks(spark, odd_dir):
 
 def test_cuts_by_date_and_position_reach_the_scan_and_shuffle_nothing(spark, odd_dir):
     for rows, pushed in [
-        (split_by_date(*read_logs(spark, odd_dir)), "GreaterThanOrEqual(click_time"),
+        (split_by_date(*read_logs(spark, odd_dir)), "GreaterThan(click_time"),
         (loading.first_n_rows(spark, odd_dir, 100), "LessThan(row_id"),
     ]:
         plan = operators(rows)

@@ -13,7 +13,7 @@ from clickspark.sources.logs import stream_input
 from clickspark.sources.tables import Workspace
 from clickspark.streaming import features
 from tests import made_up
-from tests.helpers import assert_same_rows, side_by_side, stated
+from tests.helpers import assert_same_rows, rows_of, side_by_side, stated
 from tests.made_up import deliver
 from tests.test_jobs_against_sql import STREAM_DEFINITIONS
 
@@ -34,7 +34,7 @@ STREAMS = {
     "stream_csv_ingest": ("scoring_csv", "scoring_clicks"),
     "stream_hourly_distincts": ("labelled_log", "hourly_distincts"),
     "stream_label_updates": ("labelled_updates", "newest_updates"),
-    "stream_model_scoring": ("scoring_log", "scores"),
+    "stream_model_scoring": ("scoring_log", "hourly_scores"),
     "stream_quarter_counts": ("labelled_log", "quarter_counts"),
     "stream_rate_features": ("scoring_log", "enriched_clicks"),
     "stream_split_router": ("labelled_log", "splits"),
@@ -80,6 +80,11 @@ def test_three_batches_with_a_stop(checked, name):
     checked(name)
 
 
+def test_every_click_is_scored_once(checked):
+    scores = checked("stream_model_scoring").table("scores").read()
+    assert rows_of(scores, "click_id") == [(click["click_id"],) for click in SCORING]
+
+
 def test_every_delivered_line_is_stored_once(checked):
     loaded = LoadedClicks.scoring(checked("stream_csv_ingest"))
     assert loaded.table.read().count() == len(ROWS["scoring_csv"])
