@@ -24,7 +24,9 @@ class Router:
     maps a node number to the index of its feature and to a mask of the classes that go left.
     """
 
-    def __init__(self, tests: Mapping[int, tuple[int, np.ndarray]], leaves: Mapping[int, float]):
+    def __init__(
+        self, tests: Mapping[int, tuple[int, np.ndarray]], leaves: Mapping[int, float]
+    ) -> None:
         numbers = sorted([*tests, *leaves])
         place = {number: index for index, number in enumerate(numbers)}
         # A leaf repeats the root's feature and sends every class to itself.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.columns import all_present
@@ -159,7 +159,7 @@ def _trailing_by_window(clicks: DataFrame, spans: Mapping[str, int]) -> DataFram
     """Differences of running counts. A sliding frame would be recounted for every row."""
     in_time_order = Window.partitionBy(*USER).orderBy("_time")
 
-    def count_until(offset: int):
+    def count_until(offset: int) -> Column:
         frame = in_time_order.rangeBetween(Window.unboundedPreceding, offset)
         return F.coalesce(F.sum("_counted").over(frame), F.lit(0))
 
@@ -176,7 +176,7 @@ def _trailing_by_events(clicks: DataFrame, spans: Mapping[str, int]) -> DataFram
     """
     reading = len(spans) + 1
 
-    def event(kind: int, delay: int, signs: Mapping[str, int]):
+    def event(kind: int, delay: int, signs: Mapping[str, int]) -> Column:
         steps = [(F.col("_counted") * signs.get(name, 0)).alias(f"_step_{name}") for name in spans]
         return F.struct((F.col("_time") + delay).alias("_at"), F.lit(kind).alias("_kind"), *steps)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.labels import is_negative, is_positive, is_settled
@@ -23,7 +23,7 @@ from clickspark.sources.scratch import materialize
 def feature_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean, range and null share of each numeric feature."""
 
-    def profile(feature: str):
+    def profile(feature: str) -> Column:
         value = F.col(feature).cast("double")
         return F.struct(
             F.lit(feature).alias("feature"),
@@ -97,7 +97,7 @@ def pooling_leak(pooled: DataFrame) -> DataFrame:
     """
     both = with_pooled_features(pooled, [*FEATURES, *map(_within_source, FEATURES)])
 
-    def differences(column: str):
+    def differences(column: str) -> Column:
         together, alone = F.col(column), F.col(_alone(column))
         return F.struct(
             F.lit(column).alias("feature"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
 

@@ -135,6 +135,11 @@ class StoredTable:
         rewritten, so `combine` must leave each row in its partition. The `on` columns may not be
         null.
         """
+        if not self.folders():
+            # A first load can be the whole log, and has nothing to be matched with.
+            empty = self.read()
+            self.append(combine(empty, changes).select(*empty.columns), **notes)
+            return
         with materialized(changes) as changes:
             touched = self.partitions_of(changes)
             stored, keys = self.read(touched), changes.select(*on)

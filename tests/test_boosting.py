@@ -7,6 +7,9 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 
 from clickspark.models import training_rows
 from clickspark.models.boosting import BoostedModel, fit_boosted_trees
@@ -114,6 +117,20 @@ def test_history_stopping_and_the_stored_model_agree(spark, splits, sample, tmp_
     assert sum(importance.values()) == len(model.trees.splits) and all(importance.values())
 
 
+def test_held_out_accuracy_is_on_a_par_with_mllib(splits):
+    settings = replace(SETTINGS, max_leaves=8, max_iterations=5)
+    fit = fit_boosted_trees(splits, PREDICTORS, settings, record=["valid"])
+
+    categorical = {"ml_attr": {"type": "nominal", "num_vals": 12}}
+    assembler = VectorAssembler(inputCols=list(PREDICTORS.names), outputCol="features")
+    rows = assembler.transform(splits.fillna(-1).withMetadata("code", categorical))
+    mllib = GBTClassifier(labelCol="is_attributed", maxDepth=3, maxIter=5, stepSize=0.5)
+    scored = mllib.fit(rows.where("split = 'train'")).transform(rows.where("split = 'valid'"))
+    mllib_auc = BinaryClassificationEvaluator(labelCol="is_attributed", numBins=0).evaluate(scored)
+
+    assert fit.best_value > mllib_auc - 0.01
+
+
 def test_the_model_does_not_depend_on_how_rows_are_partitioned(splits, monkeypatch):
     settings = replace(SETTINGS, row_share=0.5, column_share=0.7)
 

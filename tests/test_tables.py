@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from clickspark.session import MAX_BROADCAST_ROWS
 from clickspark.sources.files import fingerprint
 from clickspark.sources.scratch import materialize, materialized, shared_folder
 from clickspark.sources.tables import KEPT_VERSIONS, MissingTableError, Workspace
@@ -53,6 +54,17 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, open_table):
     assert rows_of(spark.read.parquet(*untouched), "id") == [(2,), (3,)]
 
 
+def test_a_large_merge_is_shuffled_and_regrouped(spark, open_table, configure):
+    configure(MAX_BROADCAST_ROWS, 10)
+    table = open_table()
+    table.replace(numbers(spark, 0, 140))
+
+    table.merge(numbers(spark, 0, 140, 1).where("id % 2 = 1"), ["id"])
+
+    assert rows_of(table.read(), "id", "version") == [(n, n % 2) for n in range(140)]
+    assert len(table.read().inputFiles()) == 70
+
+
 def test_a_reader_sees_later_commits_of_another_run(spark, open_table):
     reader = open_table().create_if_missing("id bigint, part int, version int")
     assert reader.read().isEmpty()
