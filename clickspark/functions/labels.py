@@ -49,7 +49,8 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def log_loss(label: Column, margin: Column) -> Column:
-    """A row's natural-log loss, in a form that cannot overflow for large margins."""
-    against = F.when(label == 1, -margin).otherwise(margin)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+def total_log_loss(margin: Column, n_positive: Column, n_negative: Column) -> Column:
+    """The natural-log loss of clicks that share a margin, in a form that cannot overflow."""
+    on_wrong_side = F.when(margin > 0, n_negative).otherwise(n_positive)
+    size = F.abs(margin)
+    return on_wrong_side * size + (n_positive + n_negative) * F.log1p(F.exp(-size))

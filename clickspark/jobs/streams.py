@@ -1,8 +1,9 @@
 """Streaming jobs, each run until it has caught up with the files of its input table.
 
 Run again with the same `work_dir`, a job takes only the files that have arrived since.
-`files_per_batch` bounds the size of a batch. To run without end, build the job from
-`clickspark.streaming` and call `start`.
+`files_per_batch` bounds the size of a batch. Two jobs take all waiting files at once by default,
+because a bound is safe for them only if files arrive as whole deliveries, or in `row_id` order. To
+run without end, build the job from `clickspark.streaming` and call `start`.
 """
 
 from __future__ import annotations
@@ -16,15 +17,26 @@ from clickspark.sources.tables import Workspace
 from clickspark.streaming import features, ingest
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Load scoring CSV deliveries as they arrive, each once, and quarantine their bad lines."""
-    workspace, lines = Workspace(spark, work_dir), stream_input(spark, data_dir, "scoring_csv")
+    workspace = Workspace(spark, work_dir)
+    lines = stream_input(spark, data_dir, "scoring_csv", files_per_batch)
     return ingest.csv_ingest(lines, LoadedClicks.scoring(workspace), workspace).catch_up()
 
 
-def stream_click_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_click_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Give each arriving click its gap to the one before, and that one its gap to the next."""
-    clicks = stream_input(spark, data_dir, "labelled_log")
+    clicks = stream_input(spark, data_dir, "labelled_log", files_per_batch)
     return features.click_gaps(clicks, Workspace(spark, work_dir)).catch_up()
 
 

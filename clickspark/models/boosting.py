@@ -183,8 +183,8 @@ def _evaluate(
         return
     for values in history.values():
         values.update(dict.fromkeys(range(first, first + len(trees))))
-    margins = rows.margins([tree.router() for tree in trees], first, list(history))
-    for row in metric.evaluate(margins, ["dataset", "iteration"]).collect():
+    counts = rows.margin_counts([tree.router() for tree in trees], first, list(history))
+    for row in metric.evaluate(counts, ["dataset", "iteration"]).collect():
         history[row["dataset"]][row["iteration"]] = row[metric.name]
     last = first + len(trees) - 1
     reached = ", ".join(f"{dataset} {values[last]}" for dataset, values in history.items())

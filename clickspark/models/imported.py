@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.columns import sums
-from clickspark.functions.labels import is_settled, label_counts, log_loss
+from clickspark.functions.labels import is_settled, label_counts
 from clickspark.functions.times import with_time_parts
-from clickspark.models.metrics import AUC
+from clickspark.models.metrics import AUC, mean_log_loss
 from clickspark.models.trees import ModelError, Trees
 from clickspark.operators.ranking import auc_from_counts
 from clickspark.sources.literals import literal_table
@@ -34,12 +34,9 @@ def iteration_history(splits: DataFrame, trees: Trees) -> DataFrame:
     steps = paths.select("*", F.posexplode("margins").alias("offset", "margin")).withColumn(
         "iteration", F.col("offset") + 1
     )
-    by, margin = ["iteration", "split"], F.col("margin")
-    loss = F.col("n_positive") * log_loss(F.lit(1), margin)
-    loss += F.col("n_negative") * log_loss(F.lit(0), margin)
-    losses = steps.groupBy(*by).agg(
-        (F.sum(loss) / F.expr("sum(n_positive + n_negative)")).alias("log_loss")
-    )
+    by = ["iteration", "split"]
+    loss = mean_log_loss(F.col("margin"), F.col("n_positive"), F.col("n_negative"))
+    losses = steps.groupBy(*by).agg(loss.alias("log_loss"))
     return auc_from_counts(steps, "margin", by).select(*by, "auc").join(losses, by)
 
 

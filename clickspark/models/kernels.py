@@ -101,18 +101,27 @@ def advance(blocks: Batches, trees: Sequence[Router]) -> Batches:
         yield block.set_column(place, "margin", pa.array([margin.tobytes()]))
 
 
-def unpack_margins(
+def margin_counts(
     blocks: Batches, earlier: Sequence[Router], trees: Sequence[Router], first: int
 ) -> Batches:
-    """One row per click and tree, with the margin so far. The first tree is iteration `first`."""
+    """A block's labels counted by margin after each tree. The first is iteration `first`."""
     for block in advance(blocks, earlier):
         bins, margin = _bins(block), _array(block, "margin", np.float64)
-        dataset = pa.repeat(block["dataset"][0], len(margin))
-        label = _array(block, "label", np.int8).astype(np.int32)
+        is_positive = _array(block, "label", np.int8) == 1
         for iteration, tree in enumerate(trees, first):
             margin = margin + tree.outputs(bins)
-            columns = [dataset, np.full(len(margin), iteration, np.int32), label, margin]
-            yield pa.record_batch(columns, ["dataset", "iteration", "label", "margin"])
+            distinct, n_rows = np.unique(margin, return_counts=True)
+            places = np.searchsorted(distinct, margin[is_positive])
+            n_positive = np.bincount(places, minlength=len(distinct))
+            yield pa.record_batch(
+                {
+                    "dataset": pa.repeat(block["dataset"][0], len(distinct)),
+                    "iteration": np.full(len(distinct), iteration, np.int32),
+                    "margin": distinct,
+                    "n_positive": n_positive,
+                    "n_negative": n_rows - n_positive,
+                }
+            )
 
 
 def gradients(

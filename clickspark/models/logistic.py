@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.columns import array_literal, sums
-from clickspark.functions.labels import POSITIVE_WEIGHT, is_settled, label_counts, log_loss, sigmoid
+from clickspark.functions.labels import (
+    POSITIVE_WEIGHT,
+    is_settled,
+    label_counts,
+    sigmoid,
+    total_log_loss,
+)
 from clickspark.operators.lookups import feature_values, join_feature_lookups
 from clickspark.operators.positions import number_rows
 from clickspark.operators.slicing import spread
@@ -139,11 +145,8 @@ def _newton(
 
 def _derivatives(design: DataFrame, n_terms: int) -> Callable[[np.ndarray], tuple]:
     """A function that gives the loss and its first and second derivatives by one aggregation."""
-    margin = F.col("margin")
-    loss = F.col("n_positive") * log_loss(F.lit(1), margin)
-    loss += F.col("n_negative") * log_loss(F.lit(0), margin)
     per_cell = {
-        "loss": loss,
+        "loss": total_log_loss(F.col("margin"), F.col("n_positive"), F.col("n_negative")),
         "slope": F.expr("(n_positive + n_negative) / (1 + exp(-margin)) - n_positive"),
         "curvature": F.expr("(n_positive + n_negative) / (2 + 2 * cosh(margin))"),
     }

@@ -8,17 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.labels import POSITIVE_WEIGHT, log_loss
-from clickspark.operators.ranking import roc_auc
-from clickspark.schema import LABEL
+from clickspark.functions.labels import POSITIVE_WEIGHT, total_log_loss
+from clickspark.operators.ranking import auc_from_counts
 
 
 @dataclass(frozen=True)
 class Metric:
     """A measure of a model and its direction.
 
-    `evaluate(rows, by)` gets rows with the label and a `margin`, and returns one row per group of
-    `by` with the measure in a column called `name`.
+    `evaluate(counts, by)` gets rows that each stand for `n_positive` and `n_negative` clicks with
+    the same `margin`, and returns one row per group of `by` with the measure in a column `name`.
     """
 
     name: str
@@ -27,12 +26,13 @@ class Metric:
 
     @classmethod
     def from_aggregate(
-        cls, name: str, aggregate: Callable[[Column, Column], Column], higher_is_better: bool
+        cls, name: str, aggregate: Callable[..., Column], higher_is_better: bool
     ) -> Metric:
-        """A metric from a function that turns the label and margin columns into an aggregate."""
+        """A metric from `aggregate(margin, n_positive, n_negative)`, a function of columns."""
 
-        def evaluate(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-            return rows.groupBy(*by).agg(aggregate(F.col(LABEL), F.col("margin")).alias(name))
+        def evaluate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+            value = aggregate(F.col("margin"), F.col("n_positive"), F.col("n_negative"))
+            return counts.groupBy(*by).agg(value.alias(name))
 
         return cls(name, evaluate, higher_is_better)
 
@@ -53,10 +53,14 @@ class Metric:
         return best
 
 
-AUC = Metric("auc", lambda rows, by: roc_auc(rows, "margin", by), higher_is_better=True)
+AUC = Metric("auc", lambda counts, by: auc_from_counts(counts, "margin", by), higher_is_better=True)
 
 
-def weighted_log_loss(label: Column, margin: Column) -> Column:
+def mean_log_loss(margin: Column, n_positive: Column, n_negative: Column) -> Column:
+    """Aggregate: the log loss per click."""
+    return F.sum(total_log_loss(margin, n_positive, n_negative)) / F.sum(n_positive + n_negative)
+
+
+def weighted_log_loss(margin: Column, n_positive: Column, n_negative: Column) -> Column:
     """Aggregate: the mean log loss with attributed clicks weighted as in training."""
-    weight = F.when(label == 1, POSITIVE_WEIGHT).otherwise(1.0)
-    return F.sum(weight * log_loss(label, margin)) / F.sum(weight)
+    return mean_log_loss(margin, POSITIVE_WEIGHT * n_positive, n_negative)

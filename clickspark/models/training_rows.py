@@ -32,7 +32,7 @@ from clickspark.sources.scratch import materialized
 _BLOCKS = "n_rows long, bins binary, row_key binary, label binary, margin binary, dataset string"
 _GRADIENT_BLOCKS = "n_rows long, bins binary, derivatives binary"
 _HISTOGRAM = "cell long, slope double, curvature double, n_rows double"
-_MARGINS = "dataset string, iteration int, label int, margin double"
+_MARGIN_COUNTS = "dataset string, iteration int, margin double, n_positive long, n_negative long"
 
 # Blocks are so wide that a task reads a whole Parquet row group at once.
 _ROW_GROUP_BYTES = 16 << 20
@@ -136,16 +136,13 @@ class TrainingRows:
         finally:
             blocks.unpersist()
 
-    def margins(
+    def margin_counts(
         self, trees: Sequence[kernels.Router], first: int, datasets: Sequence[str]
     ) -> DataFrame:
-        """Label and `margin` of the datasets' rows after each of `trees`, by `iteration`."""
-        unpack = partial(kernels.unpack_margins, earlier=self._unstored, trees=trees, first=first)
-        return (
-            self._blocks.where(F.col("dataset").isin(*datasets))
-            .mapInArrow(unpack, _MARGINS)
-            .withColumnRenamed("label", LABEL)
-        )
+        """Partial label counts per `dataset` and `margin` after each of `trees`, by `iteration`."""
+        count = partial(kernels.margin_counts, earlier=self._unstored, trees=trees, first=first)
+        blocks = self._blocks.where(F.col("dataset").isin(*datasets))
+        return blocks.mapInArrow(count, _MARGIN_COUNTS)
 
     def _store(self, blocks: DataFrame) -> None:
         with self._files.pop_all():

@@ -43,6 +43,8 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
         SparkSession.builder.appName("clickspark")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # A feature plan generates more classes than the default of 100 would keep.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     return builder.master(master) if master else builder

@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from clickspark.models import training_rows
 from clickspark.models.boosting import BoostedModel, fit_boosted_trees
-from clickspark.models.metrics import AUC
+from clickspark.models.metrics import AUC, Metric, weighted_log_loss
 from clickspark.models.settings import BoostingSettings, Predictors
 from clickspark.models.trees import LEAF, NUMBER, ModelError, Node, Trees
 from clickspark.sources.scratch import materialize
@@ -117,6 +117,16 @@ def test_history_stopping_and_the_stored_model_agree(spark, splits, sample, tmp_
     assert sum(importance.values()) == len(model.trees.splits) and all(importance.values())
 
 
+def test_a_callers_metric_is_recorded(splits, sample):
+    metric = Metric.from_aggregate("loss", weighted_log_loss, higher_is_better=False)
+    fit = fit_boosted_trees(splits, PREDICTORS, SETTINGS, metric)
+
+    valid = sample.assign(score=scores_of(fit.model, splits)).query("split == 'valid'")
+    losses = -np.log(np.where(valid.is_attributed, valid.score, 1 - valid.score))
+    expected = np.average(losses, weights=np.where(valid.is_attributed, 99, 1))
+    assert fit.best_value == pytest.approx(expected, rel=1e-12)
+
+
 def test_held_out_accuracy_is_on_a_par_with_mllib(splits):
     settings = replace(SETTINGS, max_leaves=8, max_iterations=5)
     fit = fit_boosted_trees(splits, PREDICTORS, settings, record=["valid"])

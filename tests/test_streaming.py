@@ -113,6 +113,12 @@ def test_a_batch_that_is_handed_over_again_changes_nothing(spark, tmp_path, buil
     assert_same_rows(job.read(), stated(data_dir, definition))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, tmp_path):
+    counts = streams.stream_quarter_counts(spark, odd_dir, tmp_path, files_per_batch=1)
+    assert Workspace(spark, tmp_path).table("quarter_counts").notes == {"batch_id": 1}
+    assert_same_rows(counts, stated(odd_dir, "user_quarter_counts"))
+
+
 def test_gaps_refuse_a_batch_that_goes_back(spark, tmp_path):
     work_dir = tmp_path / "work"
     streams.stream_click_gaps(spark, deliver(tmp_path, "labelled_log", LABELLED[5:9]), work_dir)
