@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickspark.operators.lookups import feature_values, join_feature_lookups
 from clickspark.sources.literals import literal_table
+from clickspark.sources.scratch import materialize
 
 BINS_SCHEMA = "feature string, feature_value bigint, bin int"
 
@@ -29,7 +30,7 @@ def fit_bins(train: DataFrame, predictors: Sequence[str], max_bins: int) -> Data
         return literal_table(train.sparkSession, [], BINS_SCHEMA)
     shared_bin = max_bins - 2
     value = ["feature", "feature_value"]
-    counts = feature_values(train, predictors).dropna().groupBy(*value).count()
+    counts = materialize(feature_values(train, predictors).dropna().groupBy(*value).count())
     most_first = Window.partitionBy("feature").orderBy(F.desc("count"), "feature_value")
     # Spark applies this filter before the window's shuffle too, so no task sorts a whole column,
     # and at most `max_bins` rows per predictor are broadcast.

@@ -31,7 +31,7 @@ def value_rates(train: DataFrame, features: Sequence[str] = CATEGORIES) -> DataF
 
 
 def with_fallback(rates: DataFrame) -> DataFrame:
-    """Add each feature's `fallback_rate` to its rates."""
+    """Add each feature's `fallback_rate` to its rates, which are read twice."""
     fallbacks = rates.groupBy("feature").agg(
         F.avg(_exact(F.col("rate"))).cast("double").alias("fallback_rate")
     )
@@ -41,7 +41,7 @@ def with_fallback(rates: DataFrame) -> DataFrame:
 
 def fit_rates(train: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
     """The lookup that `with_rates` applies. Store it first: it is read once per feature."""
-    return with_fallback(value_rates(train, features))
+    return with_fallback(materialize(value_rates(train, features)))
 
 
 def with_rates(
