@@ -62,6 +62,11 @@ class OwnFolder(Folder):
         """Remove the folder with everything that this run has put into it."""
         self._fs.delete(self._new_path(self.path), True)
 
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self._fs.mkdirs(self._new_path(self.path))
+        self._fs.deleteOnExit(self._new_path(self.path))
+
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A tag that changes when a file under the paths is added, dropped or rewritten."""

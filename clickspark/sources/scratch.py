@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from clickspark.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Store = Callable[..., DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -35,28 +38,47 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder whose files go when the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), f"{label}-")
+    folder.remove_at_exit()
+    return f"{folder.path}/files"
+
+
+def materialize(rows: DataFrame, **options) -> DataFrame:
     """Compute the rows once and return them as a Parquet scan, which cuts their lineage.
 
     Unlike a cache this survives the loss of executors, and unlike `checkpoint()` it lets later
-    steps read single columns and know the table's size.
+    steps read single columns and know the table's size. The files stay until the application ends,
+    so this is only for rows that a returned DataFrame reads.
     """
-    return _write_and_read(rows, fresh_path(rows.sparkSession, "rows"))
+    return _write_and_read(rows, temporary_path(rows.sparkSession, "result"), **options)
 
 
 @contextmanager
-def materialized(
-    rows: DataFrame, partition_by: str | None = None, row_group_bytes: int | None = None
-) -> Iterator[DataFrame]:
-    """`materialize` for rows needed only inside a `with` block; their files go when it ends."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "rows-")
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a `materialize` for rows needed only inside the block; their files go when it ends."""
+    folder, numbers = OwnFolder(spark, shared_folder(spark), "rows-"), itertools.count()
+
+    def store(rows: DataFrame, **options) -> DataFrame:
+        return _write_and_read(rows, f"{folder.path}/{next(numbers)}", **options)
+
     try:
-        options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
-        yield _write_and_read(rows, folder.path, partitionBy=partition_by, **options)
+        yield store
     finally:
         folder.remove()
 
 
+@contextmanager
+def materialized(
+    rows: DataFrame, partition_by: str | None = None, row_group_bytes: int | None = None
+) -> Iterator[DataFrame]:
+    """`scratch_tables` for a single table."""
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    with scratch_tables(rows.sparkSession) as store:
+        yield store(rows, partitionBy=partition_by, **options)
+
+
 def _write_and_read(rows: DataFrame, path: str, **options) -> DataFrame:
     rows.write.save(path, "parquet", **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
