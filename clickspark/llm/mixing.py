@@ -89,7 +89,7 @@ class Mixture:
     token_share: float = 0.6
     tokens: str = WORD_COUNT
     seed: int = 0
-    tolerance: float = 1e-5
+    tolerance: float = 1e-3
     max_sweeps: int = 300
 
     def __post_init__(self) -> None:
