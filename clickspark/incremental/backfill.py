@@ -3,110 +3,107 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import all_present, flag, sums
+from clickspark.functions.columns import all_present, sums
 from clickspark.functions.times import click_date, instant
-from clickspark.operators.lookups import feature_values
 from clickspark.schema import VISITOR
 from clickspark.sources.scratch import materialized
 from clickspark.sources.tables import Workspace
 
 _VISITOR = "ip bigint, device int, os int"
-_TO_DATE = ("clicks_to_date", "apps_to_date", "channels_to_date")
+_VALUES = "n_clicks bigint, apps array<int>, channels array<int>"
+_COUNTED = (*VISITOR, "click_time")
 
-# A date with less than this share of the busiest date's rows is done together with its neighbour.
-# Wrong clocks scatter a few clicks over many dates, and every step has to read the stored state.
-_MIN_STEP_SHARE = 0.1
+
+def first_date(clicks: DataFrame) -> dt.date | None:
+    """The earliest date that the clicks would change in a `VisitorHistory`."""
+    return clicks.where(all_present(_COUNTED)).agg(F.min(click_date())).first()[0]
 
 
 class VisitorHistory:
     """Per visitor and date, the clicks and the distinct apps and channels so far.
 
-    Beside the result it keeps the date on which each visitor first used each app and channel. With
-    that, a new date needs none of the older clicks. Both tables are partitioned by date.
+    The table is partitioned by date, and a row also lists the apps and channels that were new to
+    the visitor on its date. Beside it are kept each visitor's totals up to the last finished date,
+    so a new date needs neither the older clicks nor the older rows.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self.table = workspace.table("visitor_history", "click_date").create_if_missing(
-            f"{_VISITOR}, click_date date, n_clicks bigint, "
-            + ", ".join(f"{total} bigint" for total in _TO_DATE)
-        )
-        self._firsts = workspace.table("first_uses", "click_date").create_if_missing(
-            f"{_VISITOR}, feature string, feature_value int, click_date date"
+            f"{_VISITOR}, click_date date, {_VALUES}, "
+            "clicks_to_date bigint, apps_to_date bigint, channels_to_date bigint"
         )
+        self._totals = workspace.table("visitor_totals")
+        if not self._totals.exists():
+            self._totals.clear(f"{_VISITOR}, {_VALUES}", dates=[], history="")
 
     def finished_dates(self) -> list[dt.date]:
         """The dates that are in the result, in order."""
         return [dt.date.fromisoformat(date) for date in self.table.notes.get("dates", [])]
 
-    def extend(self, clicks: DataFrame, redo_from: dt.date | None = None) -> DataFrame:
-        """Add the dates after the last finished one, and return the whole result.
+    def extend(
+        self, clicks: DataFrame, redo_from: dt.date | None = None, **notes: Any
+    ) -> DataFrame:
+        """Compute the dates after the last finished one, or from `redo_from`, and return all rows.
 
-        Dates are committed one by one, and a stopped run goes on with the first unfinished one.
-        When late clicks have arrived for a finished date, name it as `redo_from` and pass all
-        clicks since then.
+        `clicks` must have all clicks of those dates; earlier ones are not read. Dates are committed
+        one by one, each with the `notes`, and a stopped run goes on with the first unfinished one.
         """
         done = [date for date in self.finished_dates() if not redo_from or date < redo_from]
-        known = clicks.where(all_present([*VISITOR, "click_time"]))
+        known = clicks.where(all_present(_COUNTED))
         if done:
             known = known.where(F.col("click_time") >= instant(done[-1] + dt.timedelta(1)))
-        uses = known.groupBy(*VISITOR, click_date(), "app", "channel").count()
-        with materialized(uses, partition_by="click_date") as uses:
-            for dates in _steps(dict(uses.groupBy("click_date").count().collect())):
-                self._add(uses.where(F.col("click_date").isin(dates)), dates, done)
-                done += dates
-        return self.table.read()
-
-    def _add(self, uses: DataFrame, dates: Sequence[dt.date], done: Sequence[dt.date]) -> None:
-        value = [*VISITOR, "feature", "feature_value"]
-        firsts = (
-            feature_values(uses, ["app", "channel"], *VISITOR, "click_date")
-            .dropna()
-            .groupBy(*value)
-            .agg(F.min("click_date").alias("click_date"))
-            .join(self._firsts.read(done), value, "left_anti")
-        )
-        # Keeping only the finished dates drops whatever a stopped or redone step left behind.
-        self._firsts.replace_except(firsts, done)
-
-        clicks = uses.selectExpr(*VISITOR, "click_date", "count AS clicks_to_date")
-        novelties = self._firsts.read(dates).select(
-            *VISITOR,
-            "click_date",
-            flag(F.col("feature") == "app").alias("apps_to_date"),
-            flag(F.col("feature") == "channel").alias("channels_to_date"),
-        )
-        # The totals so far enter as a row without a date, which sorts first.
-        so_far = self.table.read(done).groupBy(*VISITOR).agg(*(F.max(c).alias(c) for c in _TO_DATE))
-        by_date = Window.partitionBy(*VISITOR).orderBy("click_date")
-        rows = (
-            clicks.unionByName(novelties, allowMissingColumns=True)
-            .unionByName(so_far, allowMissingColumns=True)
-            .groupBy(*VISITOR, "click_date")
-            .agg(*sums(*_TO_DATE))
-            .select(
-                *VISITOR,
-                "click_date",
-                F.col("clicks_to_date").alias("n_clicks"),
-                *(F.coalesce(F.sum(c).over(by_date), F.lit(0)).alias(c) for c in _TO_DATE),
-            )
-            .where("click_date IS NOT NULL")
+        # The sets are no larger than the lists of app and channel codes.
+        days = known.groupBy(*VISITOR, click_date()).agg(
+            F.count("*").alias("n_clicks"),
+            F.collect_set("app").alias("apps"),
+            F.collect_set("channel").alias("channels"),
         )
-        self.table.replace_except(rows, done, dates=[date.isoformat() for date in (*done, *dates)])
-
-
-def _steps(sizes: Mapping[dt.date, int]) -> Iterator[list[dt.date]]:
-    """The dates in order, grouped so that each group has one date of real size."""
-    threshold = _MIN_STEP_SHARE * max(sizes.values(), default=0)
-    step: list[dt.date] = []
-    for date in sorted(sizes):
-        if sizes[date] >= threshold and any(sizes[earlier] >= threshold for earlier in step):
-            yield step
-            step = []
-        step.append(date)
-    if step:
-        yield step
+        with materialized(days, partition_by="click_date") as days:
+            for date in sorted(self.table.partitions_of(days)):
+                rows = _with_totals(days.where(days.click_date == date), self._totals_after(done))
+                self.table.replace_except(rows, done, dates=_names([*done, date]), **notes)
+                done.append(date)
+                news = self.table.read([date]).select(*self._totals.read().columns)
+                self._totals.accumulate(news, _added_up, **self._position(done))
+        if self.table.notes != self.table.notes | notes | {"dates": _names(done)}:
+            self.table.replace_except(self.table.read([]), done, dates=_names(done), **notes)
+        return self.table.read().drop("apps", "channels")
+
+    def _totals_after(self, done: Sequence[dt.date]) -> DataFrame:
+        """The stored totals, rebuilt from the rows if a stop or a redo has left them behind."""
+        if self._totals.notes != self._position(done):
+            self._totals.replace(_added_up(self.table.read(done)), **self._position(done))
+        return self._totals.read()
+
+    def _position(self, done: Sequence[dt.date]) -> dict[str, Any]:
+        return {"dates": _names(done), "history": self.table.write_id}
+
+
+def _with_totals(day: DataFrame, totals: DataFrame) -> DataFrame:
+    earlier = _added_up(totals.join(day, list(VISITOR), "left_semi"))
+    earlier = earlier.toDF(*VISITOR, "old_clicks", "old_apps", "old_channels")
+    old = {values: f"coalesce(old_{values}, array())" for values in ("apps", "channels")}
+    return day.join(earlier, list(VISITOR), "left").selectExpr(
+        *VISITOR,
+        "click_date",
+        "n_clicks",
+        *(f"array_except({values}, {old[values]}) AS {values}" for values in old),
+        "n_clicks + coalesce(old_clicks, 0) AS clicks_to_date",
+        *(f"bigint(size(array_union({name}, {old[name]}))) AS {name}_to_date" for name in old),
+    )
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    """One row per visitor. A value is new only once, so the joined lists have no repeats."""
+    joined = (F.flatten(F.collect_list(values)).alias(values) for values in ("apps", "channels"))
+    return parts.groupBy(*VISITOR).agg(*sums("n_clicks"), *joined)
+
+
+def _names(dates: Sequence[dt.date]) -> list[str]:
+    return [date.isoformat() for date in dates]

@@ -1,55 +1,59 @@
 """Stored counts, rates and gaps that follow the corrections to the labelled log.
 
-Each function builds its table from the original log the first time, then applies the journal
-entries that the table has not seen. The result always equals a recount of the current log.
+Each function builds its table from the original log the first time and whenever that log has
+changed, then applies the journal entries that the table has not seen. The result always equals a
+recount of the current log.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import all_present, flag
+from clickspark.functions.columns import all_present, flag, sums
 from clickspark.functions.labels import is_positive
 from clickspark.functions.times import click_date, quarter_start, with_time_parts
 from clickspark.incremental.totals import add_up
-from clickspark.incremental.updates import CorrectedLog
+from clickspark.incremental.updates import CorrectedLog, newest_versions
 from clickspark.operators.behaviour import CLICK_GAPS, COUNTED, with_arrival_gaps
 from clickspark.operators.lookups import feature_values, join_lookup
 from clickspark.operators.rates import fit_rates, with_fallback
+from clickspark.plans.stages import run_stage
 from clickspark.schema import CATEGORIES, LABEL, USER, VISITOR
-from clickspark.sources.scratch import materialized
+from clickspark.sources.scratch import scratch_tables
 from clickspark.sources.tables import Workspace
 
 _USER_QUARTER = (*USER, "quarter_start")
 _VALUE = ("feature", "feature_value")
-_GAP_ROW = ("row_id", "day", *CLICK_GAPS.columns)
+_COUNTS = ("n_rows", "n_clicks", "n_attributed")
+_CLICK = ("row_id", *VISITOR, "click_time")
+_GAP_ROW = (*_CLICK, "day", *CLICK_GAPS.columns)
 
 
 def refresh_quarter_counts(log: CorrectedLog, workspace: Workspace) -> DataFrame:
-    """Clicks and attributions per user and quarter hour. Only the dates affected are rewritten."""
+    """Clicks and attributions per user and quarter hour. Updates add only their differences."""
     table = workspace.table("quarter_counts", partition_by="click_date")
-    if not table.exists():
-        table.replace(_quarter_counts(log.original.withColumn("sign", F.lit(1))))
+    originals = log.original.withColumn("sign", F.lit(1))
+    run_stage(table, log.edition, lambda: _quarter_counts(originals))
 
-    def add(stored: DataFrame, differences: DataFrame) -> DataFrame:
-        return add_up(stored, differences, [*_USER_QUARTER, "click_date"]).where("n_rows > 0")
+    def added_up(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(*_USER_QUARTER, "click_date").agg(*sums(*_COUNTS))
+        return totals.where(" OR ".join(f"{count} <> 0" for count in _COUNTS))
 
     def absorb(changes: DataFrame, **notes) -> None:
-        table.merge(_quarter_counts(changes), _USER_QUARTER, add, **notes)
+        table.accumulate(_quarter_counts(changes), added_up, **notes)
 
     log.catch_up(table, absorb)
-    return table.read().select(*_USER_QUARTER, "n_clicks", "n_attributed")
+    return added_up(table.read()).select(*_USER_QUARTER, "n_clicks", "n_attributed")
 
 
 def refresh_rates(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     """The rate lookup of the whole current log, with each value's `old_rate` in the original."""
-    table = workspace.table("rate_lookup")
-    if not table.exists():
-        fitted = fit_rates(with_time_parts(log.original))
-        table.replace(fitted.withColumn("old_rate", F.col("rate")))
+
+    def original_rates() -> DataFrame:
+        return fit_rates(with_time_parts(log.original)).withColumn("old_rate", F.col("rate"))
+
+    table = run_stage(workspace.table("rate_lookup"), log.edition, original_rates)
 
     def absorb(changes: DataFrame, **notes) -> None:
         values = feature_values(with_time_parts(changes), CATEGORIES, "sign", LABEL)
@@ -61,7 +65,7 @@ def refresh_rates(log: CorrectedLog, workspace: Workspace) -> DataFrame:
         # A value that loses all its rows stays, without a rate, so that its old rate is not lost.
         counts = add_up(table.read().drop("rate", "fallback_rate"), differences, _VALUE)
         rates = counts.withColumn("rate", F.try_divide("n_attributed", "n_rows"))
-        table.replace(with_fallback(rates), **notes)
+        table.replace(with_fallback(rates), input=log.edition, **notes)
 
     log.catch_up(table, absorb)
     return (
@@ -75,45 +79,56 @@ def refresh_gaps(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     """Every row's current gaps, and whether the row `is_new` or `is_changed` since the original.
 
     An update can change the gaps of its old and its new neighbours, so the visitor days that it
-    leaves and enters are recomputed. Only rows that then differ are merged.
+    leaves and enters are recomputed from the stored rows of those days. Only rows that then differ
+    are written, as repairs that take the place of the rows before them.
     """
-    table = workspace.table("click_gaps", partition_by="day")
     gaps = F.struct(*CLICK_GAPS.columns)
-    if not table.exists():
-        table.replace(with_arrival_gaps(log.original).select(*_GAP_ROW, gaps.alias("original")))
 
-    def absorb(changes: DataFrame, **notes) -> None:
-        with materialized(with_time_parts(changes).select(*CLICK_GAPS.keys).distinct()) as groups:
-            days = table.partitions_of(groups)
-            stored = table.read(days)
-            with (
-                materialized(log.read(partial(_in_groups, groups=groups))) as affected,
-                materialized(_repaired_gaps(affected, stored)) as repaired,
-            ):
-                untouched = stored.join(repaired, "row_id", "left_anti")
-                table.replace_partitions(untouched.unionByName(repaired), days, **notes)
+    def original_gaps() -> DataFrame:
+        rows = with_arrival_gaps(log.original.select(*_CLICK))
+        return rows.select(*_GAP_ROW, gaps.alias("original"), F.lit(0).alias("repair"))
 
-    log.catch_up(table, absorb)
-    return table.read().select(
+    base = run_stage(workspace.table("original_gaps", "day"), log.edition, original_gaps)
+    repairs = workspace.table("click_gaps")
+    if repairs.notes.get("input") != base.write_id:
+        repairs.clear(base.read().schema, input=base.write_id)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return newest_versions(rows, order="repair")
+
+    def repaired(originals: DataFrame) -> DataFrame:
+        never_repaired = originals.join(repairs.read(), "row_id", "left_anti")
+        return never_repaired.unionByName(latest(repairs.read()))
+
+    def absorb(changes: DataFrame, **notes) -> None:
+        with scratch_tables(workspace.spark) as store:
+            groups = store(with_time_parts(changes).select(*CLICK_GAPS.keys).distinct())
+            originals = _in_groups(base.read(base.partitions_of(groups)), groups)
+            stored = store(_in_groups(repaired(originals), groups))
+            updated = newest_versions(changes.where("sign = 1")).select(*_CLICK)
+            clicks = stored.join(changes, "row_id", "left_anti").select(*_CLICK).union(updated)
+            news = _differing_rows(with_arrival_gaps(store(clicks)), stored)
+            repairs.accumulate(news.withColumn("repair", F.lit(repairs.version)), latest, **notes)
+
+    log.catch_up(repairs, absorb)
+    return repaired(base.read()).select(
         "row_id",
         F.isnull("original").alias("is_new"),
-        (~gaps.eqNullSafe(F.col("original"))).alias("is_changed"),
+        ((F.col("repair") > 0) & ~gaps.eqNullSafe(F.col("original"))).alias("is_changed"),
         *CLICK_GAPS.columns,
     )
 
 
 def _in_groups(clicks: DataFrame, groups: DataFrame) -> DataFrame:
-    members = join_lookup(with_time_parts(clicks), groups, groups.columns, ["row_id"], "left_semi")
-    return members.select("row_id", *VISITOR, "click_time")
+    return join_lookup(clicks, groups, groups.columns, ["row_id"], "left_semi")
 
 
-def _repaired_gaps(affected: DataFrame, stored: DataFrame) -> DataFrame:
+def _differing_rows(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.select("row_id", "original", F.struct(*_GAP_ROW).alias("before"))
     return (
-        with_arrival_gaps(affected)
-        .join(before, "row_id", "left")
+        recomputed.join(before, "row_id", "left")
         .where(~F.struct(*_GAP_ROW).eqNullSafe(F.col("before")))
-        .select(*stored.columns)
+        .select(*_GAP_ROW, "original")
     )
 
 

@@ -1,4 +1,9 @@
-"""Keeping stored tables current. Run again with the same `work_dir`, each does only what is new."""
+"""Keeping stored tables current.
+
+Run again with the same `work_dir`, a job gives what a fresh run would. New updates and new dates
+cost only their own work. If `labelled_log` itself has changed, the tables that follow its updates
+are built again from it.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clickspark.incremental import refresh
-from clickspark.incremental.backfill import VisitorHistory
+from clickspark.incremental.backfill import VisitorHistory, first_date
 from clickspark.incremental.updates import CorrectedLog, MergedLog
 from clickspark.operators.splits import pool
-from clickspark.sources.logs import read_input, read_logs
+from clickspark.sources.logs import input_tag, logs_added_since, read_input, read_logs
 from clickspark.sources.tables import Workspace
 
 
@@ -19,7 +24,8 @@ def upsert_labelled_log(
 ) -> DataFrame:
     """Merge late labels, corrections and missed clicks into a stored copy of the labelled log."""
     log = MergedLog(Workspace(spark, work_dir))
-    log.create_if_missing(read_input(spark, data_dir, "labelled_log"))
+    tag = input_tag(spark, data_dir, "labelled_log")
+    log.start_from(read_input(spark, data_dir, "labelled_log"), tag)
     log.apply(read_input(spark, data_dir, "labelled_updates"))
     return log.read()
 
@@ -29,7 +35,7 @@ def refresh_quarter_counts(
 ) -> DataFrame:
     """Apply the updates to the stored clicks and attributions per user and quarter hour."""
     workspace = Workspace(spark, work_dir)
-    return refresh.refresh_quarter_counts(_corrected_log(workspace, data_dir), workspace)
+    return refresh.refresh_quarter_counts(CorrectedLog.of(workspace, data_dir), workspace)
 
 
 def refresh_attribution_rates(
@@ -37,7 +43,7 @@ def refresh_attribution_rates(
 ) -> DataFrame:
     """Apply the updates to the stored attribution rates, and show each beside its old value."""
     workspace = Workspace(spark, work_dir)
-    return refresh.refresh_rates(_corrected_log(workspace, data_dir), workspace)
+    return refresh.refresh_rates(CorrectedLog.of(workspace, data_dir), workspace)
 
 
 def refresh_click_gaps(
@@ -45,7 +51,7 @@ def refresh_click_gaps(
 ) -> DataFrame:
     """Apply the updates to the stored click gaps, and return the rows that are new or changed."""
     workspace = Workspace(spark, work_dir)
-    gaps = refresh.refresh_gaps(_corrected_log(workspace, data_dir), workspace)
+    gaps = refresh.refresh_gaps(CorrectedLog.of(workspace, data_dir), workspace)
     return gaps.where("is_changed").drop("is_changed")
 
 
@@ -55,12 +61,15 @@ def daily_visitor_backfill(
     work_dir: str | None = None,
     redo_from: dt.date | None = None,
 ) -> DataFrame:
-    """Build each visitor's running clicks, apps and channels for the dates not yet finished."""
-    history = VisitorHistory(Workspace(spark, work_dir))
-    return history.extend(pool(*read_logs(spark, data_dir)), redo_from)
-
-
-def _corrected_log(workspace: Workspace, data_dir: str) -> CorrectedLog:
-    log = CorrectedLog(read_input(workspace.spark, data_dir, "labelled_log"), workspace)
-    log.apply(read_input(workspace.spark, data_dir, "labelled_updates"))
-    return log
+    """Build each visitor's running clicks, apps and channels, from the first date with news.
+
+    That is the earliest date in the log files that have arrived since the last run. If files were
+    rewritten or removed, all dates are done again. `redo_from` asks for an earlier start.
+    """
+    history, tag = VisitorHistory(Workspace(spark, work_dir)), input_tag(spark, data_dir)
+    starts, last_tag = [redo_from], history.table.notes.get("input")
+    if last_tag != tag:
+        added = last_tag and logs_added_since(spark, data_dir, last_tag)
+        starts.append(first_date(pool(*added)) if added else dt.date.min)
+    start = min(filter(None, starts), default=None)
+    return history.extend(pool(*read_logs(spark, data_dir)), start, input=tag)

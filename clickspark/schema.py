@@ -46,6 +46,30 @@ MODEL_NODES: Schema = {
     "null_left": "boolean",
     "leaf_value": "double",
 }
+STORED_MODELS: Schema = {
+    "model_id": "bigint",
+    "scheme": "string",
+    "best_iteration": "int",
+    "map_edges": "array<double>",
+    "map_values": "array<double>",
+}
+STORED_BINS: Schema = {
+    "model_id": "bigint",
+    "feature": "string",
+    "kind": "string",
+    "points": "array<double>",
+}
+STORED_NODES: Schema = {
+    "model_id": "bigint",
+    "tree_no": "int",
+    "node_no": "int",
+    "feature": "string",
+    "left_bins": "array<int>",
+    "leaf_value": "double",
+}
+
+# Labels that a model may learn instead of `LABEL` although the log does not store them.
+DERIVED_LABELS = {"not_attributed": f"1 - {LABEL}"}
 
 
 class SchemaError(ValueError):

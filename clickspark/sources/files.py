@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,12 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        self._fs.mkdirs(self._entry(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
+
     def _entry(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
@@ -68,10 +74,26 @@ class OwnFolder(Folder):
         self._fs.deleteOnExit(self._new_path(self.path))
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A tag that changes when a file under the paths is added, dropped or rewritten."""
+def fingerprint(spark: SparkSession, *paths: str, until: int | None = None) -> str:
+    """A tag that changes when a file under the paths is added, dropped or rewritten.
+
+    With `until`, the `last_change` of an earlier tag, files written after that are left out.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = files.agg(
-        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    written = F.unix_micros("modificationTime")
+    if until is not None:
+        files = files.where(written <= until)
+    count, digest, newest = files.agg(
+        F.count("*"), F.bit_xor(F.xxhash64("path", "length", written)), F.max(written)
     ).first()
-    return f"{count}:{digest}"
+    return f"{count}:{digest}:{newest or 0}"
+
+
+def last_change(tag: str) -> int:
+    """When the newest file of a `fingerprint` was written, in microseconds since 1970."""
+    return int(tag.rpartition(":")[2])
+
+
+def written_after(time: int) -> Column:
+    """Whether a scanned row's file is newer. Spark does not open the other files."""
+    return F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(time))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickspark import schema
-from clickspark.sources.files import fingerprint
+from clickspark.sources.files import fingerprint, last_change, written_after
 
 INPUT_TABLES = {
     "labelled_log": schema.LABELLED_LOG,
@@ -13,8 +14,13 @@ INPUT_TABLES = {
     "labelled_updates": schema.LABELLED_UPDATES,
     "labelled_csv": schema.CSV_LINES,
     "scoring_csv": schema.CSV_LINES,
+    "later_csv": schema.CSV_LINES,
     "model_nodes": schema.MODEL_NODES,
+    "stored_models": schema.STORED_MODELS,
+    "stored_bins": schema.STORED_BINS,
+    "stored_nodes": schema.STORED_NODES,
 }
+LOGS = ("labelled_log", "scoring_log")
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -29,9 +35,22 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     )
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled log and the scoring log."""
-    return read_input(spark, data_dir, "labelled_log"), read_input(spark, data_dir, "scoring_log")
+def read_logs(
+    spark: SparkSession, data_dir: str, label: str = schema.LABEL
+) -> tuple[DataFrame, DataFrame]:
+    """The labelled log and the scoring log.
+
+    `label` names the 0/1 column of the labelled log, or the derived label, that is to take the
+    place of `is_attributed`.
+    """
+    labelled = spark.read.parquet(input_path(data_dir, "labelled_log"))
+    if label != schema.LABEL:
+        if label not in (*labelled.columns, *schema.DERIVED_LABELS):
+            raise schema.SchemaError(f"labelled_log: the label {label} is missing")
+        chosen = F.expr(f"`{label}`" if label in labelled.columns else schema.DERIVED_LABELS[label])
+        labelled = labelled.withColumn(schema.LABEL, chosen.cast("int"))
+    labelled = schema.conform(labelled, schema.LABELLED_LOG, "labelled_log")
+    return labelled, read_input(spark, data_dir, "scoring_log")
 
 
 def stream_input(
@@ -48,5 +67,18 @@ def stream_input(
 
 def input_tag(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A tag that changes whenever the tables do, the two logs by default. Plans resume by it."""
-    names = tables or ("labelled_log", "scoring_log")
-    return fingerprint(spark, *(input_path(data_dir, table) for table in names))
+    return fingerprint(spark, *(input_path(data_dir, table) for table in tables or LOGS))
+
+
+def logs_added_since(
+    spark: SparkSession, data_dir: str, tag: str
+) -> tuple[DataFrame, DataFrame] | None:
+    """The rows that the two logs have gained since they had this `input_tag`.
+
+    This is None if they have not simply grown by newer files, so that any row may have changed.
+    """
+    paths, then = [input_path(data_dir, table) for table in LOGS], last_change(tag)
+    if fingerprint(spark, *paths, until=then) != tag:
+        return None
+    labelled, scoring = (spark.read.parquet(path).where(written_after(then)) for path in paths)
+    return labelled, scoring

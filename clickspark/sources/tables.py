@@ -28,6 +28,9 @@ from clickspark.sources.scratch import fresh_path, materialized
 # Files that this run wrote stay for this many commits after they were replaced, for slow readers.
 KEPT_VERSIONS = 3
 
+# Accumulated writes are compacted whenever this many hold the same number of batches.
+COMPACTED_TOGETHER = 8
+
 # A merge into more partitions than this regroups its rows, or each task would write to them all.
 _MAX_FILES_PER_TASK = 64
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,6 +47,8 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    # How many batches each accumulated write holds.
+    batches: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -53,18 +58,10 @@ class StoredTable:
     which is how jobs remember how far they got.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._format = file_format
-        self._options = {"header": True} if file_format == "csv" else {}
         self._folder = Folder(spark, self.path)
         self._known = _Commit()
         self._own_writes: dict[OwnFolder, int] = {}
@@ -152,13 +149,36 @@ class StoredTable:
                 rows = rows.hint("rebalance", self.partition_by)
             self.replace_partitions(rows.select(*stored.columns), touched, **notes)
 
+    def accumulate(
+        self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Add changes to a table that is read as `fold(read())`, at a cost that follows their size.
+
+        Folding must give the same whether or not some of the rows were folded before. Now and then
+        recent writes are folded into one, so a row is rewritten only a logarithmic number of times.
+        """
+        latest, n_batches, folded = self._latest(), 1, set()
+        while True:
+            peers = {write for write, size in latest.batches.items() if size == n_batches}
+            if len(peers) + 1 < COMPACTED_TOGETHER:
+                break
+            folded, n_batches = folded | peers, n_batches * COMPACTED_TOGETHER
+        kept = [folder for folder in latest.folders if _write_of(folder) not in folded]
+        if taken := [f"{self.path}/data/{name}" for name in latest.folders if name not in kept]:
+            changes = changes.unionByName(self._scan(taken))
+        self._write(fold(changes), kept, self.notes | notes, n_batches)
+
     def create_if_missing(self, schema: str | StructType) -> StoredTable:
         """Start as an empty table, unless there is one already."""
         if not self.exists():
-            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_Commit(1, schema=struct.jsonValue()))
+            self.clear(schema)
         return self
 
+    def clear(self, schema: str | StructType, **notes: Any) -> None:
+        """Start again as an empty table."""
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._publish(_Commit(self.version + 1, schema=struct.jsonValue(), notes=notes))
+
     def partitions_of(self, rows: DataFrame) -> list | None:
         """The partitions into which the rows fall; None, meaning all, if there is only one."""
         if self.partition_by is None:
@@ -172,7 +192,7 @@ class StoredTable:
         if not folders:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.load(folders, self._format, **self._options).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
     def _folders_of(self, partitions: Collection | None) -> list[str]:
         folders = self._latest().folders
@@ -181,15 +201,20 @@ class StoredTable:
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in folders if unquote(folder.rpartition("=")[2]) in wanted]
 
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
+    def _write(
+        self, rows: DataFrame, kept: list[str], notes: dict[str, Any], n_batches: int = 0
+    ) -> None:
         version = self.version + 1
         target = OwnFolder(self.spark, f"{self.path}/data", "write=w")
-        rows.write.save(target.path, self._format, partitionBy=self.partition_by, **self._options)
+        rows.write.parquet(target.path, partitionBy=self.partition_by)
         added = [target.name]
         if self.partition_by:
             parts = self._folder.names_in(f"data/{target.name}")
             added = [f"{target.name}/{part}" for part in parts]
-        self._publish(_Commit(version, target.name, kept + added, rows.schema.jsonValue(), notes))
+        folders, sizes = kept + added, self._latest().batches | {target.name: n_batches}
+        batches = {write: sizes[write] for write in map(_write_of, folders) if sizes.get(write)}
+        schema = rows.schema.jsonValue()
+        self._publish(_Commit(version, target.name, folders, schema, notes, batches))
         self._own_writes[target] = version
         self._remove_own_replaced_writes()
 
@@ -198,7 +223,7 @@ class StoredTable:
         self._known = commit
 
     def _remove_own_replaced_writes(self) -> None:
-        in_use = {folder.partition("/")[0] for folder in self._known.folders}
+        in_use = set(map(_write_of, self._known.folders))
         for write, last_used in list(self._own_writes.items()):
             if write.name in in_use:
                 self._own_writes[write] = self._known.version
@@ -224,16 +249,18 @@ class Workspace:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else fresh_path(spark, "work")
 
-    def table(
-        self, name: str, partition_by: str | None = None, file_format: str = "parquet"
-    ) -> StoredTable:
+    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """The table of that name, whether or not it was written yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by, file_format)
+        return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
 
     def child(self, name: str) -> Workspace:
         """A workspace for one part of the job."""
         return Workspace(self.spark, f"{self.path}/{name}")
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"

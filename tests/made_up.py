@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
 from pathlib import Path
@@ -21,6 +22,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<int>": pa.list_(pa.int32()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 HOT_IP = 4_294_967_295
@@ -106,6 +108,10 @@ def csv_lines(rows, own_field, seed=4):
     return [{**line, "line_id": 3 * number} for number, line in enumerate(lines)]
 
 
+def iso_timed(rows):
+    return [{**row, "click_time": (time := row["click_time"]) and time.isoformat()} for row in rows]
+
+
 def model_nodes(n_trees=9, seed=5):
     """Random trees of uneven depth. The last is a single leaf."""
     lots, nodes = random.Random(seed), []
@@ -134,15 +140,41 @@ def model_nodes(n_trees=9, seed=5):
     return nodes
 
 
+def stored_models(seed=6):
+    """A calibrated staged model and a pooled one, with random tests of their bins."""
+    lots, tables = random.Random(seed), {"stored_models": [], "stored_bins": [], "stored_nodes": []}
+    schemes = {
+        "staged": ("user_clicks_this_quarter_count", [-1.25, -0.75], [0.1, 0.2, 0.7]),
+        "pooled": ("next_click_sec", [], []),
+    }
+    for model_id, (scheme, (number, edges, values)) in enumerate(schemes.items()):
+        header = {"scheme": scheme, "best_iteration": 3, "map_edges": edges, "map_values": values}
+        points = {"app": [3, 1, *range(200, 300), 4], number: [1, 2, 900]}
+        tables["stored_models"].append({"model_id": model_id, **header})
+        for feature, kind in [("app", "category"), (number, "number")]:
+            bins = {"feature": feature, "kind": kind, "points": points[feature]}
+            tables["stored_bins"].append({"model_id": model_id, **bins})
+        for tree_no, node_no in itertools.product(range(1, 5), range(1, 8)):
+            node = {"feature": "", "left_bins": [], "leaf_value": lots.randrange(-4, 4) / 4}
+            if node_no < 4:
+                left = lots.sample([0, 1, 2, 3, 98, 99], 3)
+                node = {"feature": lots.choice(list(points)), "left_bins": left, "leaf_value": 0}
+            place = {"model_id": model_id, "tree_no": tree_no, "node_no": node_no}
+            tables["stored_nodes"].append(place | node)
+    return tables
+
+
 def write_tables(folder, labelled, scoring):
-    """All six input tables, each in two files whose order means nothing."""
+    """All input tables, each in two files whose order means nothing."""
     tables = {
         "labelled_log": labelled,
         "scoring_log": scoring,
         "labelled_updates": updates_of(labelled, len(labelled) // 5),
         "labelled_csv": csv_lines(labelled, "is_attributed"),
         "scoring_csv": csv_lines(scoring, "click_id"),
+        "later_csv": csv_lines(iso_timed(scoring), "click_id"),
         "model_nodes": model_nodes(),
+        **stored_models(),
     }
     for table, rows in tables.items():
         shuffled = random.Random(table).sample(rows, len(rows))

@@ -14,7 +14,7 @@ from clickspark.schema import LABELLED_UPDATES
 from clickspark.sources.logs import read_logs
 from clickspark.sources.tables import Workspace
 from tests.helpers import assert_same_rows, labelled_log, rows_of, side_by_side, stated, table_of
-from tests.made_up import deliver, labelled_clicks, updates_of
+from tests.made_up import deliver, labelled_clicks, scoring_clicks, updates_of
 
 TABLES = {
     "upsert_labelled_log": "labelled_log",
@@ -26,8 +26,8 @@ TABLES = {
 
 @pytest.fixture(scope="module")
 def checked(spark, tmp_path_factory, stop_before_commit):
-    folder, log = tmp_path_factory.mktemp("upkeep"), labelled_clicks(400, null_share=0.04)
-    updates = updates_of(log, 150)
+    folder, log = tmp_path_factory.mktemp("upkeep"), labelled_clicks(500, null_share=0.04)
+    updates, log, late_rows = updates_of(log, 150), log[:350:2], log[1:350:2] + log[350:]
 
     def check(name):
         data_dir, work_dir = deliver(folder / name, "labelled_log", log), folder / name / "work"
@@ -47,17 +47,20 @@ def checked(spark, tmp_path_factory, stop_before_commit):
         assert_same_rows(run(updates), stated(data_dir, name))
         assert table.version == version
 
+        deliver(data_dir, "labelled_log", late_rows)
+        assert_same_rows(run([]), stated(data_dir, name))
+
     with side_by_side(check, TABLES) as wait_for:
         yield wait_for
 
 
 @pytest.mark.parametrize("name", TABLES)
-def test_updates_in_batches_with_a_stop_and_a_repeat(checked, name):
+def test_updates_in_batches_with_a_stop_a_repeat_and_a_grown_log(checked, name):
     checked(name)
 
 
 def test_the_outcome_compares_with_the_original_not_the_last_version(spark, tmp_path):
-    log = MergedLog(Workspace(spark, tmp_path)).create_if_missing(labelled_log(spark, [{}] * 20))
+    log = MergedLog(Workspace(spark, tmp_path)).start_from(labelled_log(spark, [{}] * 20), "tag")
     oldest_range = log.table.folders([0])
     for update_id, label in [(1, 1), (3, 0), (2, None)]:
         update = {"update_id": update_id, "sent_at": "2017-11-12", "is_attributed": label}
@@ -68,14 +71,55 @@ def test_the_outcome_compares_with_the_original_not_the_last_version(spark, tmp_
     assert log.table.folders([0]) == oldest_range
 
 
+def test_inserted_ids_do_not_pile_up_in_one_range(spark, tmp_path):
+    log = MergedLog(Workspace(spark, tmp_path)).start_from(labelled_log(spark, [{}] * 3), "tag")
+    for first in (10, 20, 30):
+        rows = [{"row_id": first + n, "sent_at": "2017-11-12"} for n in range(6)]
+        log.apply(table_of(spark, LABELLED_UPDATES, rows))
+    assert rows_of(log.table.read().groupBy("id_range").count()) == [(0, 9), (1, 6), (2, 6)]
+
+
+@pytest.mark.parametrize("name", ["refresh_quarter_counts", "refresh_click_gaps"])
+def test_one_update_writes_only_a_few_rows(spark, tmp_path, name):
+    log, work_dir = labelled_clicks(400), tmp_path / "work"
+    moved = {**log[200], "click_time": log[0]["click_time"], "sent_at": None, "update_id": 1}
+    deliver(tmp_path, "labelled_log", log)
+
+    getattr(upkeep, name)(spark, deliver(tmp_path, "labelled_updates", [moved]), work_dir)
+
+    assert 1 < Workspace(spark, work_dir).table(TABLES[name]).read_last_write().count() <= 5
+
+
+def test_the_backfill_takes_in_whatever_has_arrived(spark, tmp_path):
+    log, scoring, work_dir = labelled_clicks(300), scoring_clicks(60), tmp_path / "work"
+    table = VisitorHistory(Workspace(spark, work_dir)).table
+
+    def days_rewritten(name, rows):
+        before, data_dir = table.folders(), deliver(tmp_path, name, rows)
+        result = upkeep.daily_visitor_backfill(spark, data_dir, work_dir)
+        assert_same_rows(result, stated(data_dir, "daily_visitor_backfill"))
+        return [int(folder[-2:]) for folder in table.folders() if folder not in before]
+
+    deliver(tmp_path, "labelled_log", [row for row in log if row["click_time"].day >= 8])
+    next_day = [{**row, "click_time": row["click_time"] + dt.timedelta(1)} for row in scoring[40:]]
+    assert days_rewritten("scoring_log", scoring[:1]) == [8, 9, 10]
+    assert days_rewritten("scoring_log", scoring[1:40]) == [10]
+    assert days_rewritten("scoring_log", next_day) == [11]
+    assert days_rewritten("labelled_log", [{**log[-20], "row_id": -99, "app": 9}]) == [9, 10, 11]
+    assert days_rewritten("labelled_log", []) == []
+    (tmp_path / "scoring_log.parquet/part-002.parquet").unlink()
+    assert days_rewritten("labelled_log", []) == [8, 9, 10]
+
+
 def test_the_backfill_continues_without_the_older_clicks(
     spark, odd_dir, tmp_path, stop_before_commit
 ):
     clicks, history = pool(*read_logs(spark, odd_dir)), VisitorHistory(Workspace(spark, tmp_path))
     with stop_before_commit(history.table.path, after=2):
         history.extend(clicks)
-    assert history.finished_dates()[-1] == dt.date(2017, 11, 7)
+    assert history.finished_dates() == [dt.date(1969, 12, 7), dt.date(2017, 3, 12)]
 
+    history.extend(clicks.where("click_time < '2017-11-08'"))
     history.extend(clicks.where("click_time >= '2017-11-08' AND source = 'labelled'"))
     with_late_clicks = history.extend(clicks, redo_from=dt.date(2017, 11, 10))
 

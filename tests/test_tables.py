@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clickspark.session import MAX_BROADCAST_ROWS
+from clickspark.sources import tables
 from clickspark.sources.files import fingerprint
 from clickspark.sources.scratch import materialize, materialized, shared_folder
 from clickspark.sources.tables import KEPT_VERSIONS, MissingTableError, Workspace
@@ -65,6 +66,16 @@ def test_a_large_merge_is_shuffled_and_regrouped(spark, open_table, configure):
     assert len(table.read().inputFiles()) == 70
 
 
+def test_accumulated_rows_are_rewritten_only_now_and_then(spark, open_table, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTED_TOGETHER", 2)
+    written = []
+    for n in range(5):
+        open_table().accumulate(numbers(spark, n, n + 1), lambda rows: rows, batch=n)
+        written.append(open_table().read_last_write().count())
+    assert written == [1, 2, 1, 4, 1]
+    assert rows_of(open_table().read(), "id") == [(n,) for n in range(5)]
+
+
 def test_a_reader_sees_later_commits_of_another_run(spark, open_table):
     reader = open_table().create_if_missing("id bigint, part int, version int")
     assert reader.read().isEmpty()
