@@ -30,6 +30,14 @@ def load_scoring_csv(spark: SparkSession, data_dir: str, work_dir: str | None =
     return LoadedClicks.scoring(Workspace(spark, work_dir)).load(lines).clicks()
 
 
+def load_labelled_files(
+    spark: SparkSession, path: str, work_dir: str | None = None, iso_times: bool = False
+) -> DataFrame:
+    """Load a folder of labelled CSV files, numbering their clicks by file name and line."""
+    loaded = LoadedClicks.labelled(Workspace(spark, work_dir), iso_times).load_files(path)
+    return number_rows(loaded.clicks(), ["line_id"]).select("row_position", *LABELLED_FIELDS)
+
+
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per labelled CSV file, the lines that would load and the reasons of the others."""
     lines = spread(read_input(spark, data_dir, "labelled_csv"), "line_id")

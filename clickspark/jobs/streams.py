@@ -2,8 +2,8 @@
 
 Run again with the same `work_dir`, a job takes only the files that have arrived since.
 `files_per_batch` bounds the size of a batch. Two jobs take all waiting files at once by default,
-because a bound is safe for them only if files arrive as whole deliveries, or in `row_id` order. To
-run without end, build the job from `clickspark.streaming` and call `start`.
+because they refuse a batch that goes back in `line_id` or `row_id` order. To run without end, build
+the job from `clickspark.streaming` and call `start`.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ from clickspark.operators.lookups import join_lookup
 from clickspark.operators.positions import number_rows
 from clickspark.schema import CLICK, CLICK_COLUMNS, CSV_LINES, LABEL, ddl
 from clickspark.sources.files import fingerprint
-from clickspark.sources.scratch import materialize, materialized
+from clickspark.sources.scratch import Store, materialize, scratch_tables
 from clickspark.sources.tables import StoredTable, Workspace
 
 LABELLED_FIELDS = (*CLICK_COLUMNS, LABEL)
@@ -45,7 +45,9 @@ _TYPES = {**CLICK, LABEL: "int", "click_id": "bigint"}
 # A quoted or a bare field. Possessive repeats keep matching linear and off the stack.
 _FIELD = r'(?: *+"(?:[^"]++|"")*+" *+|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE, _CLOCK = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_PLAIN_TIME = rf"\A{_DATE} {_CLOCK}\z"
+_ISO_TIME = rf"\A{_DATE}[ T]{_CLOCK}(?:\.[0-9]{{1,6}})?\z"
 
 
 @contextmanager
@@ -61,16 +63,22 @@ def lines_of_files(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     )
     block = ["path", "offset"]
     # How Spark splits the files can differ from one job to the next, so they are read only once.
-    with materialized(text) as lines:
-        blocks = number_rows(materialize(lines.select(*block).distinct()), block, "block_no")
+    with scratch_tables(spark) as store:
+        lines = store(text)
+        blocks = number_rows(store(lines.select(*block).distinct()), block, "block_no")
         blocks = blocks.withColumn("file_id", F.min("block_no").over(Window.partitionBy("path")))
-        yield join_lookup(lines, materialize(blocks), block, ["row_in_task"]).select(
+        yield join_lookup(lines, store(blocks), block, ["row_in_task"]).select(
             (F.shiftleft("block_no", 33) + F.col("row_in_task")).alias("line_id"),
             "file_id",
             "line_text",
         )
 
 
+def is_blank() -> Column:
+    """Whether the line is null or has nothing but spaces."""
+    return F.coalesce(F.trim("line_text") == "", F.lit(True))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted and padded; null if its quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -79,9 +87,13 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def parse_time(text: Column) -> Column:
-    """A real `yyyy-MM-dd HH:mm:ss` as a timestamp without zone; anything else as null."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+def parse_time(text: Column, iso_times: bool = False) -> Column:
+    """A real `yyyy-MM-dd HH:mm:ss` as a timestamp without zone; anything else as null.
+
+    `iso_times` also admits a `T` before the time, and up to six digits of a second's fraction.
+    """
+    is_valid = text.rlike(_ISO_TIME if iso_times else _PLAIN_TIME)
+    return F.when(is_valid, text.try_cast("timestamp_ntz"))
 
 
 def parse_number(text: Column, field: str) -> Column:
@@ -91,16 +103,14 @@ def parse_number(text: Column, field: str) -> Column:
     return F.when(is_valid, number).cast(_TYPES[field])
 
 
-def pick_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def pick_fields(lines: DataFrame, fields: Sequence[str], store: Store = materialize) -> DataFrame:
     """Add the text of each field, found through the header of the line's own file.
 
     `outcome` is null for a record with the shape that its header announces, and otherwise says
     what the line is instead.
     """
-    text = F.col("line_text")
-    is_blank = F.coalesce(F.trim(text) == "", F.lit(True))
     outcome = (
-        F.when(is_blank, BLANK)
+        F.when(is_blank(), BLANK)
         .when(F.col("line_id") == F.col("header_id"), HEADER)
         .when(F.array_contains("places", 0), MISSING_COLUMN)
         .when(~F.array_size("cells").eqNullSafe(F.col("width")), MALFORMED)
@@ -109,23 +119,23 @@ def pick_fields(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         _bare(F.get("cells", F.col("places")[index] - 1)).alias(field)
         for index, field in enumerate(fields)
     ]
-    headers = materialize(_headers(lines.where(~is_blank), fields))
+    headers = store(_headers(lines.where(~is_blank()), fields))
     return (
         join_lookup(lines, headers, ["file_id"], ["line_id"])
-        .withColumn("cells", split_fields(text))
+        .withColumn("cells", split_fields(F.col("line_text")))
         .select(*lines.columns, outcome.alias("outcome"), *values)
     )
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, fields: Sequence[str], iso_times: bool = False, store: Store = materialize
+) -> DataFrame:
     """Every line with its `outcome` and, where they could be read, the typed fields."""
-    typed = {
-        field: parse_number(F.col(field), field) if field in LIMITS else parse_time(F.col(field))
-        for field in fields
-    }
+    typed = {field: parse_number(F.col(field), field) for field in fields if field in LIMITS}
+    typed["click_time"] = parse_time(F.col("click_time"), iso_times)
     by_values = F.when(all_present(fields), ACCEPTED).otherwise(BAD_VALUE)
     return (
-        pick_fields(lines, fields)
+        pick_fields(lines, fields, store)
         .withColumns(typed)
         .withColumn("outcome", F.coalesce("outcome", by_values))
     )
@@ -146,20 +156,22 @@ class LoadedClicks:
 
     They are partitions of one table, `outcome=accepted` and one per reason of rejection. So lines
     are parsed once, and the clicks and the quarantine always describe the same deliveries.
+    `iso_times` widens the accepted time format as in `parse_time`.
     """
 
     table: StoredTable
     fields: tuple[str, ...]
+    iso_times: bool = False
 
     @classmethod
-    def labelled(cls, workspace: Workspace) -> LoadedClicks:
+    def labelled(cls, workspace: Workspace, iso_times: bool = False) -> LoadedClicks:
         """The workspace's clicks with a known outcome."""
-        return cls(workspace.table("labelled_clicks", "outcome"), LABELLED_FIELDS)
+        return cls(workspace.table("labelled_clicks", "outcome"), LABELLED_FIELDS, iso_times)
 
     @classmethod
-    def scoring(cls, workspace: Workspace) -> LoadedClicks:
+    def scoring(cls, workspace: Workspace, iso_times: bool = False) -> LoadedClicks:
         """The workspace's clicks to be scored."""
-        return cls(workspace.table("scoring_clicks", "outcome"), SCORING_FIELDS)
+        return cls(workspace.table("scoring_clicks", "outcome"), SCORING_FIELDS, iso_times)
 
     @property
     def schema(self) -> str:
@@ -168,23 +180,24 @@ class LoadedClicks:
 
     def load(self, lines: DataFrame, input_tag: str | None = None) -> LoadedClicks:
         """Replace the content, unless it was loaded from input with the same tag."""
-        if input_tag is None or self.table.notes.get("input") != input_tag:
-            self.table.replace(self.rows_to_store(lines), input=input_tag)
+        if input_tag is None or self.table.notes != self._notes(input_tag):
+            with scratch_tables(self.table.spark) as store:
+                self.table.replace(self.rows_to_store(lines, store), **self._notes(input_tag))
         return self
 
     def load_files(self, path: str) -> LoadedClicks:
         """`load` from CSV files, unless they have not changed since they were last loaded."""
         spark = self.table.spark
         input_tag = fingerprint(spark, path)
-        if self.table.notes.get("input") != input_tag:
+        if self.table.notes != self._notes(input_tag):
             with lines_of_files(spark, path) as lines:
                 self.load(lines, input_tag)
         return self
 
-    def rows_to_store(self, lines: DataFrame) -> DataFrame:
-        """The parsed lines. Only rejected ones keep their text."""
-        text = F.when(F.col("outcome").isin(*REJECTIONS), F.col("line_text"))
-        return parse_lines(lines, self.fields).withColumn("line_text", text)
+    def rows_to_store(self, lines: DataFrame, store: Store) -> DataFrame:
+        """The parsed lines. Only headers and rejected lines keep their text."""
+        text = F.when(F.col("outcome").isin(HEADER, *REJECTIONS), F.col("line_text"))
+        return parse_lines(lines, self.fields, self.iso_times, store).withColumn("line_text", text)
 
     def clicks(self) -> DataFrame:
         """The accepted records."""
@@ -196,6 +209,9 @@ class LoadedClicks:
             "line_id", "file_id", F.col("outcome").alias("reason"), "line_text"
         )
 
+    def _notes(self, input_tag: str | None) -> dict:
+        return {"input": input_tag, "iso_times": self.iso_times}
+
 
 def _headers(filled_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per file: the header's line, its width, and each field's place in it from 1, or 0."""

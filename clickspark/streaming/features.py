@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import all_present
+from clickspark.functions.columns import all_present, sums
 from clickspark.functions.labels import n_attributed
-from clickspark.functions.times import click_date, hour_start, quarter_start, with_time_parts
-from clickspark.incremental.totals import add_up
+from clickspark.functions.times import (
+    click_date,
+    epoch_micros,
+    hour_start,
+    quarter_start,
+    to_seconds,
+    with_time_parts,
+)
 from clickspark.operators.behaviour import (
     CLICK_GAPS,
     SPLIT_QUARTER_COUNTS,
@@ -18,7 +24,7 @@ from clickspark.operators.behaviour import (
 from clickspark.schema import LABEL, USER, VISITOR
 from clickspark.sources.scratch import materialized
 from clickspark.sources.tables import Workspace
-from clickspark.streaming.sinks import StreamJob, first_sightings, is_new
+from clickspark.streaming.sinks import StreamJob, is_new
 
 _VISITOR = "ip bigint, device int, os int"
 
@@ -51,112 +57,95 @@ def quarter_counts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
     The earlier counts are null if the user had no row then, and do not reach across midnight.
     """
     count, *earlier = SPLIT_QUARTER_COUNTS.columns
-    user_date = [*USER, "click_date"]
-    group = [*user_date, "quarter_start"]
+    group = [*USER, "quarter_start", "click_date"]
     table = workspace.table("quarter_counts", "click_date").create_if_missing(
         "ip bigint, app int, device int, os int, quarter_start timestamp_ntz, click_date date, "
-        + ", ".join(f"{column} bigint" for column in (count, *earlier))
+        f"{count} bigint"
     )
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        totals = add_up(stored.drop(*earlier), arrived, group)
-        # A user has at most 96 rows on a date.
-        quarters = Window.partitionBy(*user_date).orderBy("quarter")
-        lags = [
-            F.max(count).over(quarters.rangeBetween(-back, -back)).alias(name)
-            for back, name in enumerate(earlier, 1)
-        ]
-        return with_time_parts(totals, "quarter_start").select(*totals.columns, *lags)
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*group).agg(*sums(count))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, table):
             arrived = group_counts(batch.select("*", click_date(), quarter_start()), group)
-            table.merge(arrived.toDF(*group, count), user_date, add, batch_id=batch_id)
+            table.accumulate(arrived.toDF(*group, count), added_up, batch_id=batch_id)
 
-    return StreamJob(labelled, workspace, absorb, lambda: table.read().drop("click_date"))
+    def read() -> DataFrame:
+        # A user has at most 96 rows per date and write.
+        totals = added_up(table.read().repartition(*USER, "click_date"))
+        quarters = Window.partitionBy(*USER, "click_date").orderBy("quarter")
+        lags = [
+            F.max(count).over(quarters.rangeBetween(-back, -back)).alias(name)
+            for back, name in enumerate(earlier, 1)
+        ]
+        return with_time_parts(totals, "quarter_start").select(*USER, "quarter_start", count, *lags)
+
+    return StreamJob(labelled, workspace, absorb, read)
 
 
 def hourly_distincts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep each visitor's exact distinct apps per channel and hour, and channels per hour."""
-    visitor_hour = [*VISITOR, "hour_start"]
-    group = [*VISITOR, "channel", "hour_start", "click_date"]
-    group_schema = f"{_VISITOR}, channel int, hour_start timestamp_ntz, click_date date"
-    table = workspace.table("hourly_distincts", "click_date").create_if_missing(
-        f"{group_schema}, unique_apps_hour bigint, unique_channels_hour bigint"
-    )
-    seen = workspace.table("seen_apps", "click_date").create_if_missing(
-        f"{group_schema}, has_app boolean, app int"
-    )
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        # A visitor's hour has one row per channel.
-        channels = F.count("*").over(Window.partitionBy(*visitor_hour))
-        return add_up(stored, arrived, group).withColumn("unique_channels_hour", channels)
+    group = [*VISITOR, "channel", "hour_start"]
+    uses = labelled.select(*VISITOR, "channel", hour_start(), "app", click_date())
+    table = workspace.table("hourly_distincts", "click_date").create_if_missing(uses.schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if not is_new(batch_id, table):
-            return
-        uses = batch.select(
-            *VISITOR,
-            "channel",
-            hour_start(),
-            click_date(),
-            F.isnotnull("app").alias("has_app"),
-            F.zeroifnull("app").alias("app"),
-        )
-        arrived = (
-            first_sightings(uses.dropna(), seen, batch_id)
+        if is_new(batch_id, table):
+            table.accumulate(batch, lambda rows: rows.distinct(), batch_id=batch_id)
+
+    def read() -> DataFrame:
+        # A visitor's hour has at most one row per channel, app and write.
+        channels = F.count("*").over(Window.partitionBy(*VISITOR, "hour_start"))
+        return (
+            table.read()
+            .repartition(*VISITOR, "hour_start")
             .groupBy(*group)
-            .agg(F.count_if("has_app").alias("unique_apps_hour"))
+            .agg(F.count_distinct("app").alias("unique_apps_hour"))
+            .withColumn("unique_channels_hour", channels)
         )
-        table.merge(arrived, visitor_hour, add, batch_id=batch_id)
 
-    return StreamJob(labelled, workspace, absorb, lambda: table.read().drop("click_date"))
+    return StreamJob(uses.where(all_present(group)), workspace, absorb, read)
 
 
 def click_gaps(labelled: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep each click's gaps to the visitor's previous and next row of that day.
 
-    Batches must follow `row_id` order. A visitor's last click of a day stays *open* and is computed
-    again with the next batch of that day; all other clicks are closed and written once. Per-key
-    streaming state would put all of a busy visitor's clicks through one task, which this avoids.
+    Batches must follow `row_id` order. Each stores the gaps among its own clicks, and those from
+    one batch to the next are filled in on reading and compacting. Per-key streaming state would put
+    all of a busy visitor's clicks through one task, which this avoids.
     """
-    gaps = "row_id bigint, prev_click_sec double, next_click_sec double"
-    columns = ["row_id", *CLICK_GAPS.columns]
-    click = [*VISITOR, "click_time"]
-    closed = workspace.table("closed_gaps").create_if_missing(f"{gaps}, batch_id bigint")
-    still_open = workspace.table("open_gaps", "day").create_if_missing(
-        f"{gaps}, {_VISITOR}, click_time timestamp_ntz, day int"
+    table = workspace.table("click_gaps").create_if_missing(
+        f"row_id bigint, {_VISITOR}, click_time timestamp_ntz, day int, "
+        "prev_click_sec double, next_click_sec double"
     )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if not is_new(batch_id, still_open):
+        if not is_new(batch_id, table):
             return
-        first_id, last_id, days = batch.agg(
-            F.min("row_id"), F.max("row_id"), F.collect_set(F.dayofmonth("click_time"))
-        ).first()
+        first_id, last_id = batch.agg(F.min("row_id"), F.max("row_id")).first()
         if first_id is None:
             return
-        if first_id <= still_open.notes.get("last_id", first_id - 1):
+        if first_id <= table.notes.get("last_id", first_id - 1):
             raise ValueError(f"Batch {batch_id} goes back to row_id {first_id}")
-        clicks = batch.select("row_id", *click).unionByName(
-            still_open.read(days).selectExpr("row_id", *click, "prev_click_sec AS known_gap"), True
-        )
-        computed = with_arrival_gaps(clicks).withColumn(
-            "prev_click_sec", F.coalesce("prev_click_sec", "known_gap")
-        )
-        is_open = all_present(CLICK_GAPS.keys) & F.isnull("next_click_sec")
-        with materialized(computed) as computed:
-            if is_new(batch_id, closed):
-                finished = computed.where(~is_open).selectExpr(*columns, f"{batch_id}L AS batch_id")
-                closed.append(finished, batch_id=batch_id)
-            waiting = computed.where(is_open).select(*columns, *click, "day")
-            still_open.replace_partitions(waiting, days, batch_id=batch_id, last_id=last_id)
+        clicks = batch.select("row_id", *VISITOR, "click_time")
+        with materialized(with_arrival_gaps(clicks)) as gaps:
+            table.accumulate(gaps, _joined_up, batch_id=batch_id, last_id=last_id)
 
     def read() -> DataFrame:
-        # Closed rows count only once the open rows that they replace are gone.
-        is_committed = F.col("batch_id") <= still_open.notes.get("batch_id", -1)
-        waiting = still_open.read().select(*columns)
-        return closed.read().where(is_committed).select(*columns).unionByName(waiting)
+        return _joined_up(table.read()).select("row_id", *CLICK_GAPS.columns)
 
     return StreamJob(labelled, workspace, absorb, read)
+
+
+def _joined_up(gaps: DataFrame) -> DataFrame:
+    """Fill in the gaps between runs of a visitor's clicks. Only the ends of runs are shuffled."""
+    previous, following = CLICK_GAPS.columns
+    is_end = all_present(CLICK_GAPS.keys) & ~all_present(CLICK_GAPS.columns)
+    time, in_order = epoch_micros(), Window.partitionBy(*CLICK_GAPS.keys).orderBy("row_id")
+    between_runs = {
+        previous: to_seconds(time - F.lag(time).over(in_order)),
+        following: to_seconds(F.abs(F.lead(time).over(in_order) - time)),
+    }
+    filled = {name: F.coalesce(name, gap) for name, gap in between_runs.items()}
+    return gaps.where(~is_end).unionByName(gaps.where(is_end).withColumns(filled))

@@ -13,22 +13,36 @@ from clickspark.models.imported import with_margin
 from clickspark.models.trees import Trees
 from clickspark.operators.rates import fit_rates, with_rates
 from clickspark.operators.splits import SplitDates, date_split
-from clickspark.schema import CATEGORIES, CODES, LABEL, SCORING_LOG, ddl
-from clickspark.sources.csv_records import LoadedClicks
+from clickspark.schema import CATEGORIES, CODES, CSV_LINES, LABEL, SCORING_LOG, ddl
+from clickspark.sources.csv_records import HEADER, LoadedClicks, is_blank
+from clickspark.sources.scratch import scratch_tables
 from clickspark.sources.tables import Workspace
-from clickspark.streaming.sinks import StreamJob, appending, first_sightings, is_new
-
-# Ranges of ids share this many partitions in rotation, however far apart the ids are.
-_MAX_ID_RANGES = 256
+from clickspark.streaming.sinks import StreamJob, appending, is_new
 
 
 def csv_ingest(lines: DataFrame, loaded: LoadedClicks, workspace: Workspace) -> StreamJob:
     """Append the records of arriving CSV files to the typed clicks, and bad lines to quarantine.
 
-    All lines of a file must arrive in one batch, since they are read by that file's header.
+    A file may go on in later batches, which are read by its stored header. A batch fails if it has
+    a line that comes before that header.
     """
-    loaded.table.create_if_missing(loaded.schema)
-    return StreamJob(lines, workspace, appending(loaded.table, loaded.rows_to_store), loaded.clicks)
+    table = loaded.table.create_if_missing(loaded.schema)
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        if not is_new(batch_id, table):
+            return
+        with scratch_tables(workspace.spark) as store:
+            arrived = batch.withColumn("is_new", F.lit(True))
+            if table.folders([HEADER]):
+                starts = batch.where(~is_blank()).groupBy("file_id").agg(F.min("line_id"))
+                known = store(table.read([HEADER]).join(starts.toDF("file_id", "start"), "file_id"))
+                if late := known.where("start <= line_id").first():
+                    raise ValueError(f"File {late.file_id} arrived before its line {late.start}")
+                arrived = arrived.union(known.select(*CSV_LINES, F.lit(False)))
+            rows = loaded.rows_to_store(arrived, store).where("is_new").drop("is_new")
+            table.append(rows, batch_id=batch_id)
+
+    return StreamJob(lines, workspace, absorb, loaded.clicks)
 
 
 def split_router(
@@ -97,32 +111,15 @@ def model_scoring(scoring: DataFrame, trees: Trees, workspace: Workspace) -> Str
     return StreamJob(scored, workspace, absorb, read)
 
 
-def label_updates(
-    updates: DataFrame, workspace: Workspace, ids_per_range: int = 2**32
-) -> StreamJob:
-    """Keep the newest update of each row, and `n_versions`, the number of its distinct updates.
-
-    Rows are stored by ranges of `row_id`, since a batch mostly corrects recent rows and so rewrites
-    few of them. `ids_per_range` must stay the same for the life of the workspace.
-    """
-    id_range = F.expr(f"int(pmod(row_id div {ids_per_range}, {_MAX_ID_RANGES})) AS id_range")
-    placed = updates.select("row_id", *updates.drop("row_id").columns, id_range)
-    table = workspace.table("newest_updates", "id_range").create_if_missing(
-        f"{placed.schema.toDDL()}, n_versions bigint"
-    )
-    seen = workspace.table("seen_updates", "id_range").create_if_missing(
-        "row_id bigint, update_id bigint, id_range int"
-    )
-
-    def keep_newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.unionByName(arrived).withColumnRenamed("n_versions", "n_part")
-        return newest_versions(both, F.sum("n_part").alias("n_versions")).drop("n_part")
+def label_updates(updates: DataFrame, workspace: Workspace) -> StreamJob:
+    """Keep the newest update of each row, and `n_versions`, the number of its distinct updates."""
+    table = workspace.table("newest_updates").create_if_missing(updates.schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, table):
-            ids = batch.select("row_id", "update_id", "id_range")
-            counts = first_sightings(ids, seen, batch_id).groupBy("row_id").count()
-            arrived = newest_versions(batch).join(counts.toDF("row_id", "n_versions"), "row_id")
-            table.merge(arrived, ["row_id"], keep_newer, batch_id=batch_id)
+            table.accumulate(batch, lambda rows: rows.distinct(), batch_id=batch_id)
+
+    def read() -> DataFrame:
+        return newest_versions(table.read().distinct(), F.count("*").alias("n_versions"))
 
-    return StreamJob(placed, workspace, absorb, lambda: table.read().drop("id_range"))
+    return StreamJob(updates, workspace, absorb, read)

@@ -4,8 +4,8 @@ After a stop Spark repeats the last batch under the same number. Each table note
 took in the same commit as the rows, so the repeat changes nothing.
 
 No job here uses a watermark, because every click must count however late it is. Small state is
-left to Spark's state store. State that grows with the log is the stored table itself, of which a
-batch reads and rewrites only the dates that it touches.
+left to Spark's state store. State that grows with the log is the stored table itself. A batch adds
+only its own share to it, and the shares are combined on reading and compacted now and then.
 """
 
 from __future__ import annotations
@@ -65,16 +65,3 @@ def appending(
             table.append(transform(batch), batch_id=batch_id)
 
     return absorb
-
-
-def first_sightings(rows: DataFrame, seen: StoredTable, batch_id: int) -> DataFrame:
-    """The distinct rows that no earlier batch had. They may not contain nulls.
-
-    They are remembered in `seen`, and a repeated batch gets the same answer again. Unlike
-    `dropDuplicates` on a stream, this merges copies before shuffling and keeps nothing in executor
-    memory.
-    """
-    if is_new(batch_id, seen):
-        earlier = seen.read(seen.partitions_of(rows))
-        seen.append(rows.distinct().join(earlier, rows.columns, "left_anti"), batch_id=batch_id)
-    return seen.read_last_write()

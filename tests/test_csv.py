@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from clickspark.jobs.loading import load_labelled_files
 from clickspark.sources.csv_records import (
     LABELLED_FIELDS,
     LoadedClicks,
@@ -14,14 +15,15 @@ from clickspark.sources.csv_records import (
     parse_lines,
 )
 from clickspark.sources.literals import literal_table
+from clickspark.sources.logs import read_input
 from clickspark.sources.submission import (
     SubmissionError,
     check_submission,
-    submission_table,
+    submission_path,
     write_submission,
 )
 from clickspark.sources.tables import Workspace
-from tests.helpers import rows_of
+from tests.helpers import rows_of, stated
 
 HEADER = "ip,app,device,os,channel,click_time,note,is_attributed"
 TIME = "2017-11-07 23:59:59"
@@ -103,6 +105,27 @@ def test_lines_of_files_keep_their_order_across_splits(spark, tmp_path, configur
     assert lines[0][1] != lines[-1][1]
 
 
+def test_files_give_the_same_clicks_as_their_lines(spark, odd_dir, tmp_path):
+    lines = read_input(spark, odd_dir, "labelled_csv").orderBy("line_id").collect()
+    for line in lines:
+        with open(tmp_path / f"{9 - line.file_id}.csv", "a", encoding="utf-8") as file:
+            print(line.line_text or "", file=file)
+
+    clicks = stated(odd_dir, "load_labelled_csv").sort_by("line_id").drop_columns("line_id")
+    expected = [(place, *click.values()) for place, click in enumerate(clicks.to_pylist())]
+    assert len(expected) > 1000 and rows_of(load_labelled_files(spark, str(tmp_path))) == expected
+
+
+def test_iso_times_are_read_on_request(spark):
+    good = ["2017-11-07T10:00:00", "2017-11-07 10:00:00.5", "2017-11-07T10:00:00.123456"]
+    bad = ["2017-11-07T10:00:00Z", "2017-11-07 10:00:00.", "2017-11-07 10:00:00.1234567"]
+    lines = lines_of(spark, [HEADER, *(f"1,1,1,1,1,{time},,0" for time in good + bad)])
+    for iso_times, expected in [(True, good), (False, [])]:
+        accepted = parse_lines(lines, LABELLED_FIELDS, iso_times).where("outcome = 'accepted'")
+        found = rows_of(accepted, "click_time", order=["line_id"])
+        assert found == [(dt.datetime.fromisoformat(time),) for time in expected]
+
+
 def test_the_submission_is_ordered_and_replaced(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     write_submission(spark.range(9).selectExpr("id AS click_id", "1D AS is_attributed"), workspace)
@@ -110,13 +133,24 @@ def test_the_submission_is_ordered_and_replaced(spark, tmp_path):
     scores = spark.range(3).selectExpr("id / 4 AS is_attributed", "4294967295 - id AS click_id")
     write_submission(scores, workspace)
 
-    (file,) = Path(submission_table(workspace).folders()[0]).glob("*.csv")
+    (file,) = Path(submission_path(workspace)).rglob("*.csv")
     assert file.read_text().split() == [
         "click_id,is_attributed",
         "4294967293,0.5",
         "4294967294,0.25",
         "4294967295,0.0",
     ]
+    assert spark.read.csv(str(tmp_path / "submission"), header=True).count() == 3
+    assert spark.read.csv(str(tmp_path / "earlier_submissions/1"), header=True).count() == 9
+
+
+def test_a_failed_submission_leaves_the_old_one(spark, tmp_path):
+    workspace, scores = Workspace(spark, tmp_path), spark.range(2).toDF("click_id")
+    written = write_submission(scores.selectExpr("*", "1D AS is_attributed"), workspace)
+    with pytest.raises(Exception, match="failed on purpose"):
+        failing = "double(raise_error('failed on purpose')) AS is_attributed"
+        write_submission(scores.selectExpr("*", failing), workspace)
+    assert written.count() == 2 and [each.name for each in tmp_path.iterdir()] == ["submission"]
 
 
 @pytest.mark.parametrize("last", [[], [(1, 0.5), (1, 0.5)], [(1, None)], [(1, 1.5)], [(2, 0.5)]])

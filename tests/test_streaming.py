@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickspark.jobs import streams
+from clickspark.sources import tables
 from clickspark.sources.csv_records import LoadedClicks
 from clickspark.sources.logs import stream_input
+from clickspark.sources.scratch import shared_folder
 from clickspark.sources.tables import Workspace
 from clickspark.streaming import features
 from tests import made_up
@@ -30,7 +33,7 @@ ROWS = {
 # Each job, the table that it reads as a stream, and the last table to which a batch commits.
 STREAMS = {
     "stream_channel_rates": ("labelled_log", "channel_rates"),
-    "stream_click_gaps": ("labelled_log", "open_gaps"),
+    "stream_click_gaps": ("labelled_log", "click_gaps"),
     "stream_csv_ingest": ("scoring_csv", "scoring_clicks"),
     "stream_hourly_distincts": ("labelled_log", "hourly_distincts"),
     "stream_label_updates": ("labelled_updates", "newest_updates"),
@@ -44,7 +47,8 @@ STREAMS = {
 def three_batches(name, rows):
     """The most awkward batches that the job allows."""
     if name == "stream_csv_ingest":
-        return [[row for row in rows if row["file_id"] % 3 == part] for part in (0, 2, 1)]
+        first, second, third = ([r for r in rows if r["file_id"] % 3 == part] for part in (0, 2, 1))
+        return [second[:20], first + second[20:30], third + second[30:]]
     if name != "stream_click_gaps":
         rows = random.Random(0).sample(rows, len(rows))
     third = len(rows) // 3
@@ -124,3 +128,44 @@ def test_gaps_refuse_a_batch_that_goes_back(spark, tmp_path):
     streams.stream_click_gaps(spark, deliver(tmp_path, "labelled_log", LABELLED[5:9]), work_dir)
     with pytest.raises(StreamingQueryException, match="goes back to row_id"):
         streams.stream_click_gaps(spark, deliver(tmp_path, "labelled_log", LABELLED[:5]), work_dir)
+
+
+def test_lines_that_come_after_their_files_later_lines_are_refused(spark, tmp_path):
+    lines, work_dir = ROWS["scoring_csv"], tmp_path / "work"
+    streams.stream_csv_ingest(spark, deliver(tmp_path, "scoring_csv", lines[9:20]), work_dir)
+    with pytest.raises(StreamingQueryException, match="arrived before its line"):
+        streams.stream_csv_ingest(spark, deliver(tmp_path, "scoring_csv", lines[:9]), work_dir)
+
+
+def test_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
+    before = set(Path(shared_folder(spark)).iterdir())
+    for batch in three_batches("stream_csv_ingest", ROWS["scoring_csv"]):
+        streams.stream_csv_ingest(spark, deliver(tmp_path, "scoring_csv", batch), tmp_path / "work")
+    assert set(Path(shared_folder(spark)).iterdir()) <= before
+
+
+ACCUMULATING = [
+    "stream_click_gaps",
+    "stream_hourly_distincts",
+    "stream_label_updates",
+    "stream_quarter_counts",
+]
+
+
+def test_a_batch_of_one_writes_one_row_until_batches_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTED_TOGETHER", 3)
+
+    def check(name):
+        (source, stored), work_dir = STREAMS[name], tmp_path / name / "work"
+        rows = [row for row in ROWS[source] if None not in row.values()]
+        table, written = Workspace(spark, work_dir).table(stored), []
+        for batch in (rows[:-3], rows[-3:-2], rows[-2:-1], rows[-1:]):
+            data_dir = deliver(tmp_path / name, source, batch)
+            result = getattr(streams, name)(spark, data_dir, work_dir)
+            written.append(table.read_last_write().count())
+        assert written[1] == written[3] == 1 and table.read().count() == written[2] + 1
+        assert_same_rows(result, stated(tmp_path / name, STREAM_DEFINITIONS[name]))
+
+    with side_by_side(check, ACCUMULATING) as wait_for:
+        for name in ACCUMULATING:
+            wait_for(name)
