@@ -1,8 +1,8 @@
 """How well scores rank attributed clicks: AUC, the ROC curve and lift.
 
 All three need running counts in score order, and none sorts all scores in one task. For the AUC,
-rows are first counted per score, which removes ties. Scores are then put into narrow *bands*, and
-running counts are taken within each band and across the band totals.
+rows are first counted per score, which removes ties. A group's scores are then cut into slices, and
+running counts are taken within each slice and across the slice totals.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import sums
 from clickspark.functions.labels import is_settled, label_counts, n_attributed, sigmoid
 from clickspark.operators.positions import number_rows
-from clickspark.operators.slicing import Slices
+from clickspark.operators.slicing import SLICE, Slices
 from clickspark.operators.windows import RunningTotal, with_features
 from clickspark.schema import LABEL
 from clickspark.sources.scratch import materialize
@@ -24,9 +24,8 @@ _COUNTS = ("n_positive", "n_negative")
 # Pairs would overflow BIGINT on a large log. As doubles they are exact to 15 digits.
 _PAIRS = "double(n_positive) * n_negative"
 
-# Bands per factor of e. The scores of a fine band differ by less than 0.025%.
-_FINE_BANDS = 4096
-_COARSE_BANDS = 256
+# The histogram of the approximate AUC has so many bands per factor of e.
+_BANDS = 256
 
 
 def score_counts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +57,7 @@ def approx_roc_auc(
     """
     histogram = (
         rows.where(is_settled())
-        .groupBy(*by, _band(score, _COARSE_BANDS).alias("band"))
+        .groupBy(*by, _band(score).alias("band"))
         .agg(*label_counts(), (F.min(score) < F.max(score)).alias("is_mixed"))
     )
     histogram = materialize(histogram)
@@ -112,13 +111,14 @@ def lift_by_decile(rows: DataFrame, margin: str, id_column: str) -> DataFrame:
 
 
 def _auc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    scores = _tied(counts, "score").withColumn("band", _band("score", _FINE_BANDS))
-    return _finish(_combine(_combine(scores, ["band", *by], "score"), by, "band"), by)
+    counts = materialize(counts)
+    scores = _tied(Slices.of(counts, by, ["score"]).assign(counts), "score")
+    return _finish(_combine(_combine(scores, [SLICE, *by], "score"), by, SLICE), by)
 
 
-def _band(score: str, resolution: int) -> Column:
+def _band(score: str) -> Column:
     # A logarithmic grid suits rates, margins and seconds alike, and needs no look at the data.
-    return F.expr(f"floor(signum(`{score}`) * log1p(abs(`{score}`) * 1e9) * {resolution})")
+    return F.expr(f"floor(signum(`{score}`) * log1p(abs(`{score}`) * 1e9) * {_BANDS})")
 
 
 def _tied(counts: DataFrame, score: str) -> DataFrame:

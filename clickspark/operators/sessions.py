@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.functions.columns import all_present, sums
+from clickspark.functions.columns import all_present
 from clickspark.functions.labels import n_attributed
 from clickspark.functions.times import MICROS_PER_SECOND, QUARTER_SECONDS, epoch_micros
 from clickspark.schema import VISITOR
@@ -33,20 +33,20 @@ def sessions(log: DataFrame, max_gap_seconds: int = QUARTER_SECONDS) -> DataFram
     )
     in_time_order = Window.partitionBy(*VISITOR).orderBy("slot")
     pause = epoch_micros("first_click") - F.lag(epoch_micros("last_click")).over(in_time_order)
+    # The sets are unpacked again, so that a session of any length holds each value only once.
+    values = F.posexplode_outer(F.arrays_zip("apps", "channels")).alias("place", "value")
+    once = F.coalesce("place", F.lit(0)) == 0
     return (
         slots.withColumn("pause", pause)
         .withColumn("session", F.count_if(F.col("pause") > max_gap).over(in_time_order))
+        .select("*", values)
         .groupBy(*VISITOR, "session")
         .agg(
             F.min("first_click").alias("session_start"),
             F.max("last_click").alias("session_end"),
-            *sums("n_clicks", "n_attributed"),
-            _size_of_union("apps").alias("n_apps"),
-            _size_of_union("channels").alias("n_channels"),
+            *(F.sum(F.when(once, F.col(n))).alias(n) for n in ("n_clicks", "n_attributed")),
+            F.size(F.collect_set("value.apps")).cast("bigint").alias("n_apps"),
+            F.size(F.collect_set("value.channels")).cast("bigint").alias("n_channels"),
         )
         .drop("session")
     )
-
-
-def _size_of_union(sets: str) -> Column:
-    return F.size(F.array_distinct(F.flatten(F.collect_list(sets)))).cast("bigint")

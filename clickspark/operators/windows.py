@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import all_present, flag
 from clickspark.functions.times import epoch_micros, to_seconds
 from clickspark.operators.slicing import SLICE, Slices
-from clickspark.sources.scratch import materialize
+from clickspark.sources.scratch import Store, materialize, scratch_tables
 
 _IS_INPUT = "_is_input"
 _START = Window.unboundedPreceding
@@ -41,11 +41,6 @@ class WindowFeature(ABC):
         """The columns that the feature adds."""
         return (self.name,)
 
-    @property
-    def distinct_inputs(self) -> tuple[str, ...]:
-        """The columns that the handover reads, if repeats of their values make no difference."""
-        return ()
-
     @abstractmethod
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         """The rows that tell each slice of a cut group about the group's other slices."""
@@ -74,14 +69,7 @@ def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Sl
 
     If any group is cut, the rows are read again for the handovers, so they should be a plain scan.
     """
-    for feature in features:
-        if not set(slices.keys) <= set(feature.keys):
-            raise ValueError(f"{feature.name} must be grouped by at least {slices.keys}")
-    sliced = slices.assign(rows)
-    mixed = sliced.withColumn(_IS_INPUT, F.lit(True))
-    for handover in _handovers(sliced.where(slices.is_cut()), features, slices):
-        mixed = mixed.unionByName(handover, allowMissingColumns=True)
-    mixed = mixed.repartition(*slices.keys, SLICE)
+    mixed = _shuffled(rows, features, slices, materialize)
     # In this order a window can reuse the sort of the one before if its keys are a prefix of those.
     for feature in sorted(features, key=lambda f: _other_keys(f.keys, slices), reverse=True):
         mixed = feature.attach(mixed, slices)
@@ -89,18 +77,46 @@ def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Sl
     return mixed.where(_IS_INPUT).select(*rows.columns, *added)
 
 
-def _handovers(
-    cut_rows: DataFrame, features: Sequence[WindowFeature], slices: Slices
+def feature_steps(
+    rows: DataFrame, features: Sequence[WindowFeature], slices: Slices
 ) -> Iterator[DataFrame]:
-    # Each handover scans the input, so those that count distinct values share one condensed copy.
-    sharing = [feature for feature in features if feature.distinct_inputs]
-    condensed = cut_rows
-    if slices.cuts and len(sharing) > 2:
-        columns = sorted({column for feature in sharing for column in feature.distinct_inputs})
-        condensed = materialize(cut_rows.select(*columns, SLICE).distinct())
+    """The rows as they are after each feature in turn, still with one shuffle in all.
+
+    Store each table before asking for the next. It stays cached where the shuffle put it until the
+    next is stored; what a lost executor held of it is computed again.
+    """
+    columns, cached = rows.columns, []
+    with scratch_tables(rows.sparkSession) as store:
+        mixed = _shuffled(rows, features, slices, store)
+        try:
+            for feature in features:
+                mixed, columns = feature.attach(mixed, slices), [*columns, *feature.columns]
+                if feature is not features[-1]:
+                    cached.append(mixed.persist())
+                yield mixed.where(_IS_INPUT).select(*columns)
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+        finally:
+            for table in cached:
+                table.unpersist()
+
+
+def _shuffled(
+    rows: DataFrame, features: Sequence[WindowFeature], slices: Slices, store: Store
+) -> DataFrame:
+    """The rows and the handovers of all features, partitioned by group and slice."""
     for feature in features:
-        rows = condensed if feature in sharing else cut_rows
-        yield feature.handover(rows.where(all_present(feature.keys)), slices)
+        if not set(slices.keys) <= set(feature.keys):
+            raise ValueError(f"{feature.name} must be grouped by at least {slices.keys}")
+    sliced = slices.assign(rows)
+    mixed, cut_rows = sliced.withColumn(_IS_INPUT, F.lit(True)), sliced.where(slices.is_cut())
+    # Each handover would scan the whole input for these rows.
+    if slices.cuts and len(features) > 1:
+        cut_rows = store(cut_rows)
+    for feature in features:
+        handover = feature.handover(cut_rows.where(all_present(feature.keys)), slices)
+        mixed = mixed.unionByName(handover, allowMissingColumns=True)
+    return mixed.repartition(*slices.keys, SLICE)
 
 
 @dataclass(frozen=True)
@@ -175,10 +191,6 @@ class DistinctCount(WindowFeature):
 
     of: str
 
-    @property
-    def distinct_inputs(self) -> tuple[str, ...]:
-        return (*self.keys, self.of)
-
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         return (
             cut_rows.groupBy(*self.keys)
@@ -266,10 +278,6 @@ class RunningDistinct(WindowFeature):
 
     of: str
 
-    @property
-    def distinct_inputs(self) -> tuple[str, ...]:
-        return (*self.keys, self.of)
-
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         first_slice = F.min(SLICE).over(Window.partitionBy(*self.keys, self._value))
         sightings = (

@@ -6,10 +6,10 @@ about. That makes the features richer, but they can only be had once the scoring
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from fractions import Fraction
-from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +17,10 @@ from clickspark.functions.times import TIME_PARTS, with_time_parts
 from clickspark.operators.behaviour import CLICK_GAPS, DISTINCT_COUNTS, HOUR_COUNT
 from clickspark.operators.slicing import Slices
 from clickspark.operators.splits import POOLED_ORDER, VALID_SHARE, or_test, pool, position_split
-from clickspark.operators.windows import WindowFeature, with_features
-from clickspark.plans.stages import run_stage
-from clickspark.schema import CODES, LABEL, SPLITS, VISITOR
-from clickspark.sources.tables import Workspace
-
-logger = logging.getLogger(__name__)
+from clickspark.operators.windows import WindowFeature, feature_steps, with_features
+from clickspark.plans.stages import is_current, report_splits
+from clickspark.schema import CODES, LABEL, VISITOR
+from clickspark.sources.tables import StoredTable, Workspace
 
 FEATURES = (CLICK_GAPS, HOUR_COUNT, *DISTINCT_COUNTS)
 FEATURE_COLUMNS = tuple(column for feature in FEATURES for column in feature.columns)
@@ -49,37 +47,42 @@ def run_pooled_plan(
     """Store the feature table, partitioned by split, and return it read back.
 
     With `snapshots` the table is stored after every feature, and a rerun with the same `input_tag`
-    continues from the last complete one. That costs a shuffle and a write per feature instead of
-    one in all, so it pays only where a run is likely to be stopped.
+    continues from the last complete one. The clicks are shuffled once either way, but snapshots
+    cost a write per feature, so they pay only where a run is likely to be stopped. The size and
+    the columns of each split are stored in the table `split_report`.
     """
-    rows, tag = pool(labelled, scoring), input_tag
-    # Planned once, and not at all if every step is already stored.
-    slices = cache(partial(Slices.of, rows, VISITOR, POOLED_ORDER))
-
-    def add(rows: DataFrame, step: Sequence[WindowFeature]) -> DataFrame:
-        return with_pooled_features(rows, step, slices())
-
-    remaining = list(features)
-    while snapshots and len(remaining) > 1:
-        feature = remaining.pop(0)
-        snapshot = workspace.table(f"after_{feature.name}")
-        run_stage(snapshot, tag, partial(add, rows, [feature]))
-        rows, tag = snapshot.read(), snapshot.write_id
+    names = [feature.name for feature in features]
+    tag = input_tag and f"{input_tag} {valid_share} {names}"
+    table = workspace.table("features", partition_by="split")
 
-    def finish() -> DataFrame:
+    def finish(rows: DataFrame) -> None:
         split = or_test(position_split(labelled, valid_share, "id")).alias("split")
         added = [column for feature in features for column in feature.columns]
-        complete = with_time_parts(add(rows, remaining))
-        return complete.select(split, "id", *CODES, LABEL, *TIME_PARTS, *added)
-
-    tag = tag and f"{tag} {valid_share} {[feature.name for feature in remaining]}"
-    splits = run_stage(workspace.table("features", partition_by="split"), tag, finish).read()
-    log_splits(splits)
-    return splits
-
-
-def log_splits(splits: DataFrame) -> None:
-    """Log the schema and the size of each split."""
-    sizes = dict(splits.groupBy("split").count().collect())
-    logger.info("Columns: %s", splits.schema.simpleString())
-    logger.info("Rows: %s", ", ".join(f"{split} {sizes.get(split, 0)}" for split in SPLITS))
+        complete = with_time_parts(rows).select(split, "id", *CODES, LABEL, *TIME_PARTS, *added)
+        table.replace(complete, input=tag)
+
+    if not is_current(table, tag):
+        if snapshots and len(features) > 1:
+            tables = [workspace.table(f"after_{name}") for name in names[:-1]]
+            _run_with_snapshots(pool(labelled, scoring), features, tables, tag, finish)
+        else:
+            finish(with_pooled_features(pool(labelled, scoring), features))
+    report_splits(table, workspace)
+    return table.read()
+
+
+def _run_with_snapshots(
+    pooled: DataFrame,
+    features: Sequence[WindowFeature],
+    snapshots: Sequence[StoredTable],
+    tag: str | None,
+    finish: Callable[[DataFrame], None],
+) -> None:
+    n_done = sum(1 for _ in itertools.takewhile(lambda table: is_current(table, tag), snapshots))
+    rows = snapshots[n_done - 1].read() if n_done else pooled
+    slices = Slices.of(rows, VISITOR, POOLED_ORDER)
+    rows = with_time_parts(rows).drop(*set(TIME_PARTS).difference(*(f.keys for f in features)))
+    with closing(feature_steps(rows, features[n_done:], slices)) as steps:
+        for snapshot in snapshots[n_done:]:
+            snapshot.replace(next(steps), input=tag)
+        finish(next(steps))

@@ -7,7 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clickspark.sources.tables import StoredTable
+from clickspark.schema import SPLITS
+from clickspark.sources.literals import literal_table
+from clickspark.sources.tables import StoredTable, Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -30,3 +32,20 @@ def run_stage(
         table.replace(compute(), input=input_tag)
         logger.info("Stored %s", table.path)
     return table
+
+
+def report_splits(table: StoredTable, workspace: Workspace) -> None:
+    """Store and log `split_report`: the `n_rows` and the `columns` of each split of the table."""
+
+    def report() -> DataFrame:
+        sizes, columns = split_sizes(table.read()), table.read().schema.simpleString()
+        logger.info("Rows: %s. Columns: %s", sizes, columns)
+        rows = [(split, n_rows, columns) for split, n_rows in sizes.items()]
+        return literal_table(table.spark, rows, "split string, n_rows bigint, columns string")
+
+    run_stage(workspace.table("split_report"), table.write_id, lambda: report().coalesce(1))
+
+
+def split_sizes(splits: DataFrame) -> dict[str, int]:
+    """The number of rows in each of the three splits."""
+    return dict.fromkeys(SPLITS, 0) | dict(splits.groupBy("split").count().collect())

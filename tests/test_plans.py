@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from clickspark.functions.times import with_time_parts
 from clickspark.jobs import features, loading, staged
 from clickspark.models.encoding import fit_bins
-from clickspark.operators.ranking import roc_auc
+from clickspark.operators.ranking import score_counts
 from clickspark.operators.splits import pool, split_by_date
 from clickspark.plans.pooled import with_pooled_features
 from clickspark.plans.staged import HOUR_COUNTS, SPLIT, STAGES, TIME, StagedPlan
 from clickspark.sources.logs import read_logs
-from clickspark.sources.tables import MissingTableError, Workspace
-from tests.helpers import assert_same_rows, operators, stated
+from clickspark.sources.tables import MissingTableError, StoredTable, Workspace
+from tests.helpers import assert_same_rows, operators, rows_of, stated
 from tests.made_up import deliver, labelled_clicks, scoring_clicks
 
 
@@ -67,14 +69,33 @@ def test_the_pooled_plan_continues_from_the_last_snapshot(
     resumed = features.pooled_features(spark, odd_dir, tmp_path)
 
     workspace = Workspace(spark, tmp_path)
-    assert [workspace.table(folder.name).version for folder in tmp_path.iterdir()] == [1] * 6
+    assert [workspace.table(folder.name).version for folder in tmp_path.iterdir()] == [1] * 7
     assert_same_rows(resumed, stated(odd_dir, "pooled_features"))
 
 
 def test_snapshots_can_be_switched_off(spark, odd_dir, tmp_path):
     rows = features.pooled_features(spark, odd_dir, tmp_path, snapshots=False)
-    assert [folder.name for folder in tmp_path.iterdir()] == ["features"]
+    assert {folder.name for folder in tmp_path.iterdir()} == {"features", "split_report"}
     assert_same_rows(rows, stated(odd_dir, "pooled_features"))
+    report = rows_of(Workspace(spark, tmp_path).table("split_report").read())
+    sizes, columns = {"test": 300, "train": 1350, "valid": 150}, rows.schema.simpleString()
+    assert report == [(*size, columns) for size in sizes.items()]
+
+
+def test_all_snapshots_share_one_shuffle(spark, odd_dir, tmp_path, monkeypatch, configure):
+    replace, shuffles = StoredTable.replace, []
+
+    def replace_and_note_shuffles(table, rows, **notes):
+        plan = operators(rows)
+        own = itertools.takewhile(lambda line: not line.startswith("Union"), plan)
+        shuffles.append({line.partition("plan_id=")[2] for line in own if "Exchange hash" in line})
+        return replace(table, rows, **notes)
+
+    monkeypatch.setattr(StoredTable, "replace", replace_and_note_shuffles)
+    configure("spark.sql.adaptive.enabled", "false")
+    features.pooled_features(spark, odd_dir, tmp_path)
+
+    assert len(shuffles[0]) == 1 and shuffles[:6] == [shuffles[0]] * 6
 
 
 def test_all_pooled_features_share_one_shuffle_of_the_clicks(spark, odd_dir):
@@ -95,7 +116,7 @@ def test_cuts_by_date_and_position_reach_the_scan_and_shuffle_nothing(spark, odd
 
 
 def test_the_auc_reads_only_its_columns(spark, odd_dir):
-    (*_, scan) = operators(roc_auc(read_logs(spark, odd_dir)[0], "app", ["os"]))
+    (*_, scan) = operators(score_counts(read_logs(spark, odd_dir)[0], "app", ["os"]))
     assert scan.endswith("ReadSchema: struct<app:int,os:int,is_attributed:int>")
 
 
