@@ -24,15 +24,10 @@ from clickspark.jobs import (
     training,
     upkeep,
 )
-from clickspark.plans.prediction import (
-    AllFeaturesRecipe,
-    PooledRecipe,
-    StagedRecipe,
-    submit_deliveries,
-)
+from clickspark.plans.prediction import RECIPES, recipe_for, submit_deliveries
 from clickspark.session import session_builder
 from clickspark.sources.csv_records import LoadedClicks
-from clickspark.sources.submission import submission_table
+from clickspark.sources.submission import submission_path
 from clickspark.sources.tables import Workspace
 
 _MODULES = (loading, staged, features, training, imported_model, reports, upkeep, streams, steps)
@@ -57,8 +52,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
     if arguments.command == "run":
-        unknown = _options(arguments).keys() - inspect.signature(jobs()[arguments.job]).parameters
-        if unknown:
+        takes = inspect.getfullargspec(jobs()[arguments.job])
+        unknown = _options(arguments).keys() - takes.args
+        if unknown and not takes.varkw:
             parser.error(f"{arguments.job} does not take {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clickspark").setLevel(logging.INFO)
@@ -82,7 +78,7 @@ def _options(arguments: argparse.Namespace) -> dict[str, Any]:
 def _value(text: str) -> Any:
     if re.fullmatch(r"\d{4}-\d\d-\d\d", text):
         return dt.date.fromisoformat(text)
-    return ast.literal_eval(text)
+    return text if re.fullmatch(r"[a-z_]+", text) else ast.literal_eval(text)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -93,21 +89,19 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _submit(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    recipes = {
-        "staged": StagedRecipe(),
-        "pooled": PooledRecipe(snapshots=arguments.snapshots),
-        "all": AllFeaturesRecipe(),
-    }
+    choices = {name: _value(text) for name, text in arguments.set}
+    if arguments.snapshots and arguments.model == "pooled":
+        choices["snapshots"] = True
     workspace = Workspace(spark, arguments.work_dir)
     submit_deliveries(
-        recipes[arguments.model],
-        LoadedClicks.labelled(workspace).load_files(arguments.labelled_csv),
-        LoadedClicks.scoring(workspace).load_files(arguments.scoring_csv),
+        recipe_for(arguments.model, **choices),
+        LoadedClicks.labelled(workspace, arguments.iso_times).load_files(arguments.labelled_csv),
+        LoadedClicks.scoring(workspace, arguments.iso_times).load_files(arguments.scoring_csv),
         workspace,
         arguments.skip_rows,
         arguments.max_rows,
     )
-    print(submission_table(workspace).folders()[0])
+    print(submission_path(workspace))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,16 +117,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--work-dir", help="where the job keeps its tables between runs")
     run.add_argument("--output", help="a new folder for the result; otherwise its top is printed")
-    run.add_argument("--set", help="a job argument, as a date or a Python literal", **assignments)
+    run.add_argument("--set", help="a job argument, a word, date or Python literal", **assignments)
     run.set_defaults(action=_run)
 
     submit = commands.add_parser("submit", help="go from CSV files to the submission")
     submit.add_argument("labelled_csv", help="a file, folder or pattern")
     submit.add_argument("scoring_csv", help="a file, folder or pattern")
     submit.add_argument("work_dir", help="where features, model and submission are kept")
-    submit.add_argument("--model", choices=("staged", "pooled", "all"), default="pooled")
+    submit.add_argument("--model", choices=list(RECIPES), default="pooled")
     submit.add_argument("--skip-rows", type=int, default=0, help="labelled records to pass over")
     submit.add_argument("--max-rows", type=int, help="labelled records to use; all by default")
     submit.add_argument("--snapshots", action="store_true", help="store after each pooled feature")
+    submit.add_argument("--iso-times", action="store_true", help="admit a T and fractions")
+    submit.add_argument("--set", help="a choice of the model, such as predictors", **assignments)
     submit.set_defaults(action=_submit)
     return parser

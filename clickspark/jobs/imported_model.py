@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.functions.labels import is_settled, sigmoid
+from clickspark.functions.times import with_time_parts
 from clickspark.models import imported
+from clickspark.models.explanation import with_odds_factors
 from clickspark.models.trees import Trees
 from clickspark.operators import ranking
 from clickspark.operators.slicing import spread
 from clickspark.operators.splits import in_split, position_split
-from clickspark.schema import LABEL, TRAIN, VALID
+from clickspark.schema import CODES, LABEL, TRAIN, VALID
 from clickspark.sources.literals import literal_table, with_every_row
 from clickspark.sources.logs import read_input
 from clickspark.sources.submission import check_submission, write_submission
@@ -30,6 +32,19 @@ def imported_model_scores(
     return scores
 
 
+def explain_click_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell by what factor each feature raises or lowers every scoring click's odds."""
+    trees, features = _trees(spark, data_dir), (*CODES, "hour", "minute")
+    clicks = with_time_parts(spread(read_input(spark, data_dir, "scoring_log"), "click_id"))
+    background = with_time_parts(spread(read_input(spark, data_dir, "labelled_log"), "row_id"))
+    return with_odds_factors(clicks, trees, background, features).select(
+        "click_id",
+        sigmoid(trees.margin()).alias("score"),
+        "base_odds",
+        *(f"{feature}_factor" for feature in features),
+    )
+
+
 def imported_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exact AUC and log loss on train and valid after each of the model's trees."""
     trees = _trees(spark, data_dir)

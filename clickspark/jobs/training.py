@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.labels import POSITIVE_WEIGHT, sigmoid
 from clickspark.functions.times import with_time_parts
+from clickspark.incremental.updates import CorrectedLog
 from clickspark.models import boosting, logistic, selection
-from clickspark.models.calibration import fit_calibration, with_probability
+from clickspark.models.calibration import fit_calibration
 from clickspark.models.metrics import Metric, weighted_log_loss
 from clickspark.models.settings import BoostingSettings, Predictors
+from clickspark.models.stored import StoredModel
 from clickspark.models.trees import Trees
 from clickspark.operators.behaviour import CLICK_GAPS, DISTINCT_COUNTS
 from clickspark.operators.rates import fit_rates, with_rates
@@ -26,16 +30,21 @@ from clickspark.operators.splits import (
     split_by_position,
 )
 from clickspark.plans.prediction import (
-    AllFeaturesRecipe,
+    Logs,
     PooledRecipe,
     Recipe,
     StagedRecipe,
+    as_scoring_log,
     click_scores,
     predict,
+    recipe_for,
     submit_deliveries,
+    submit_lines,
     train,
 )
+from clickspark.plans.promotion import challenge, current_model
 from clickspark.plans.staged import RATE_COLUMNS
+from clickspark.plans.stages import run_stage
 from clickspark.schema import CATEGORIES, LABEL, TEST, TRAIN, VALID
 from clickspark.session import map_concurrently
 from clickspark.sources.csv_records import LoadedClicks
@@ -52,59 +61,135 @@ PREDICTOR_GROUPS = {
     "distinct_counts": tuple(feature.name for feature in DISTINCT_COUNTS),
 }
 
-# A quick model of what a click says about itself, without any behaviour feature.
-_CLICK_PREDICTORS = Predictors(CATEGORIES, ("ip", "minute"))
-_QUICK_OVERRIDES = {
-    "learning_rate": 0.2,
-    "max_depth": 4,
-    "min_leaf_rows": 100,
-    "column_share": 1.0,
-    "positive_weight": POSITIVE_WEIGHT,
-    "patience": 5,
+# Shallow trees that learn fast.
+QUICK_SETTINGS = BoostingSettings(
+    learning_rate=0.2,
+    max_depth=4,
+    min_leaf_rows=100,
+    column_share=1.0,
+    positive_weight=POSITIVE_WEIGHT,
+    patience=5,
+)
+
+# Are the attribution rates enough by themselves? And what marks a click that is not attributed?
+EXPERIMENTS = {
+    "rates": {"scheme": "staged", "predictors": RATE_COLUMNS, "overrides": {"max_depth": 6}},
+    "unattributed": {
+        "scheme": "pooled",
+        "label": "not_attributed",
+        "valid_share": 0.2,
+        "overrides": {"positive_weight": 1.0},
+    },
 }
 
 
 def staged_predictions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **choices: Any
 ) -> DataFrame:
-    """Train on the staged features, stop on the valid date, score, and write the submission."""
-    return _predict_and_submit(StagedRecipe(), spark, data_dir, work_dir)
+    """Train on the staged features, stop on the valid date, score, and write the submission.
+
+    `choices` are `label`, `predictors`, `categorical` and `overrides`; see `recipe_for`.
+    """
+    return _run(Workspace(spark, work_dir), data_dir, "staged", **choices).drop(LABEL)
 
 
 def pooled_predictions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **choices: Any
 ) -> DataFrame:
-    """Train on the pooled features, stop on the last tenth, score, and write the submission."""
-    return _predict_and_submit(PooledRecipe(), spark, data_dir, work_dir)
+    """Train on the pooled features, stop on the last tenth, score, and write the submission.
+
+    `choices` are those of `staged_predictions`, and `skip_rows`, `max_rows` and `valid_share`.
+    """
+    return _run(Workspace(spark, work_dir), data_dir, "pooled", **choices).drop(LABEL)
 
 
 def all_feature_predictions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, **choices: Any
 ) -> DataFrame:
     """Train on the date splits with the features of both plans, score, and write the submission."""
-    return _predict_and_submit(AllFeaturesRecipe(), spark, data_dir, work_dir)
+    return _run(Workspace(spark, work_dir), data_dir, "all", **choices).drop(LABEL)
 
 
-def csv_to_submission(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Go from the CSV deliveries to the submission with the pooled model, resuming after a stop."""
+def configured_training_runs(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    runs: Mapping[str, Mapping[str, Any]] = EXPERIMENTS,
+) -> DataFrame:
+    """Train and score a list of runs side by side, each changing only what it names.
+
+    A run has a `scheme` and any of that scheme's `choices`. Its features, model, report and
+    submission lie in a folder of its name, and the table `runs` gathers the reports.
+    """
     workspace = Workspace(spark, work_dir)
 
-    def load(target: LoadedClicks, table: str) -> LoadedClicks:
-        lines = spread(read_input(spark, data_dir, table), "line_id")
-        return target.load(lines, input_tag(spark, data_dir, table))
+    def run(name: str) -> list[DataFrame]:
+        scores = _run(workspace.child(name), data_dir, **runs[name])
+        report = workspace.child(name).child("model").table("report").read()
+        return [rows.select(F.lit(name).alias("run_name"), "*") for rows in (scores, report)]
+
+    results = zip(*map_concurrently(spark, run, runs), strict=True)
+    scores, reports = (functools.reduce(DataFrame.union, parts) for parts in results)
+    workspace.table("runs").replace(reports)
+    return scores.withColumnRenamed(LABEL, "label")
+
+
+def csv_to_submission(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, iso_times: bool = False
+) -> DataFrame:
+    """Go from the CSV deliveries to the submission with the pooled model, resuming after a stop."""
+    scores = _submit(PooledRecipe(snapshots=True), Workspace(spark, work_dir), data_dir, iso_times)
+    return scores.where(in_split(TEST)).selectExpr("line_id", "click_id", f"score AS {LABEL}")
 
-    labelled = load(LoadedClicks.labelled(workspace), "labelled_csv")
-    scoring = load(LoadedClicks.scoring(workspace), "scoring_csv")
-    return submit_deliveries(PooledRecipe(snapshots=True), labelled, scoring, workspace)
+
+def staged_csv_to_submission(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, iso_times: bool = False
+) -> DataFrame:
+    """Go from the CSV deliveries to the submission with the staged model, resuming after a stop."""
+    return _submit(StagedRecipe(), Workspace(spark, work_dir), data_dir, iso_times)
 
 
-def score_clicks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Score the scoring log with the stored pooled model; train one only if there is none."""
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the corrected log, and publish the better of the new and the stored model."""
     workspace, recipe = Workspace(spark, work_dir), PooledRecipe()
-    splits, stored = _features(recipe, workspace, data_dir), workspace.child("model")
-    if not boosting.BoostedModel.is_stored(stored):
-        train(recipe, splits, workspace)
-    return click_scores(boosting.BoostedModel.load(stored).score(splits.where(in_split(TEST))))
+    stored = StoredModel.from_tables(spark, data_dir, recipe.scheme)
+    log = CorrectedLog.of(workspace, data_dir)
+    corrected = run_stage(workspace.table("corrected_log"), log.tag, log.read)
+    logs = corrected.read(), read_input(spark, data_dir, "scoring_log")
+    tag = f"{corrected.write_id} {input_tag(spark, data_dir, 'scoring_log')}"
+    needed = sorted({*stored.model.predictors.names, *recipe.predictors.names})
+    splits = recipe_for(recipe.scheme, needed).features(logs, workspace, tag)
+    return challenge(stored, recipe, splits, workspace)
+
+
+def score_clicks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, scheme: str | None = None
+) -> DataFrame:
+    """Score the scoring log with a stored model and its calibration, without any training.
+
+    The model is the one that a training job left in `work_dir`. If there is none, or if a `scheme`
+    is named, it is that scheme's model from the input tables, by default the pooled one.
+    """
+    workspace, logs = Workspace(spark, work_dir), read_logs(spark, data_dir)
+    return click_scores(_score(workspace, data_dir, scheme, logs, input_tag(spark, data_dir)))
+
+
+def score_later_csv(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, scheme: str | None = "staged"
+) -> DataFrame:
+    """Load a later CSV delivery, ISO times too, and submit a stored model's scores for it.
+
+    The model is chosen as in `score_clicks`.
+    """
+    workspace = Workspace(spark, work_dir)
+    later = LoadedClicks.scoring(workspace.child("later"), iso_times=True)
+    later = _load(later, data_dir, "later_csv")
+    logs = read_input(spark, data_dir, "labelled_log"), as_scoring_log(later)
+    tag = f"{input_tag(spark, data_dir, 'labelled_log')} {later.table.write_id}"
+    scores = submit_lines(_score(workspace, data_dir, scheme, logs, tag), later, workspace)
+    return scores.selectExpr("line_id", "click_id", f"score AS {LABEL}")
 
 
 def blended_predictions(
@@ -134,11 +219,9 @@ def calibrated_predictions(
     scores = predict(
         PooledRecipe(), read_logs(spark, data_dir), workspace, input_tag(spark, data_dir)
     )
-    table = workspace.child("model").table("calibration")
-    calibration = table.replace(fit_calibration(scores.where(in_split(VALID))))
-    return with_probability(scores, calibration).selectExpr(
-        *SPLIT_ROW, "score AS raw_score", "probability"
-    )
+    calibration, folder = fit_calibration(scores.where(in_split(VALID))), workspace.child("model")
+    replace(StoredModel.load(folder), calibration=calibration).save(folder)
+    return calibration.apply(scores).selectExpr(*SPLIT_ROW, "score AS raw_score", "probability")
 
 
 def continue_boosting(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -148,7 +231,7 @@ def continue_boosting(spark: SparkSession, data_dir: str, work_dir: str | None =
     splits = _features(recipe, workspace, data_dir)
     settings = replace(recipe.settings, max_iterations=300)
     fit = boosting.fit_boosted_trees(splits, recipe.predictors, settings, record=[VALID], base=base)
-    fit.save(workspace.child("model"))
+    fit.save(workspace.child("model"), scheme=recipe.scheme)
     return fit.model.score(splits.where(in_split(VALID, TEST))).select(
         *SPLIT_ROW,
         sigmoid(base.margin()).alias("base_score"),
@@ -161,20 +244,23 @@ def fit_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    predictors: Predictors = _CLICK_PREDICTORS,
-    overrides: dict[str, Any] | None = None,
+    predictors: Sequence[str] = (*CATEGORIES, "ip", "minute"),
+    categorical: Collection[str] | None = None,
+    label: str = LABEL,
+    overrides: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Fit and store a model on chosen predictors, and return its nodes.
 
-    Predictors may be any columns of the pooled feature table. `overrides` replace fields of the
-    default `BoostingSettings`; without any, a quick shallow model is fitted.
+    Predictors may be any columns of the pooled feature table; by default they are what a click says
+    about itself. Each of `overrides` replaces one field of `QUICK_SETTINGS`.
     """
-    workspace, logs = Workspace(spark, work_dir), read_logs(spark, data_dir)
+    workspace, logs = Workspace(spark, work_dir), read_logs(spark, data_dir, label)
+    settings = replace(QUICK_SETTINGS, **(overrides or {}))
+    recipe = replace(recipe_for("pooled", predictors, categorical), settings=settings)
     splits = with_time_parts(split_by_position(*logs))
-    if not set(predictors.names) <= set(splits.columns):
-        splits = PooledRecipe(predictors).features(logs, workspace, input_tag(spark, data_dir))
-    settings = BoostingSettings(**(_QUICK_OVERRIDES if overrides is None else overrides))
-    train(PooledRecipe(predictors, settings), splits, workspace)
+    if not set(predictors) <= set(splits.columns):
+        splits = recipe.features(logs, workspace, _labelled_tag(spark, data_dir, label))
+    train(recipe, splits, workspace)
     return workspace.child("model").table("trees").read()
 
 
@@ -258,10 +344,38 @@ def _features(recipe: Recipe, workspace: Workspace, data_dir: str) -> DataFrame:
     return recipe.features(read_logs(spark, data_dir), workspace, input_tag(spark, data_dir))
 
 
-def _predict_and_submit(
-    recipe: Recipe, spark: SparkSession, data_dir: str, work_dir: str | None
+def _labelled_tag(spark: SparkSession, data_dir: str, label: str) -> str:
+    return input_tag(spark, data_dir) + ("" if label == LABEL else f" {label}")
+
+
+def _run(
+    workspace: Workspace, data_dir: str, scheme: str, label: str = LABEL, **choices: Any
 ) -> DataFrame:
-    workspace = Workspace(spark, work_dir)
-    scores = predict(recipe, read_logs(spark, data_dir), workspace, input_tag(spark, data_dir))
+    spark, recipe = workspace.spark, recipe_for(scheme, **choices)
+    tag = _labelled_tag(spark, data_dir, label)
+    scores = predict(recipe, read_logs(spark, data_dir, label), workspace, tag)
     write_submission(click_scores(scores), workspace)
-    return scores.select(*SPLIT_ROW, "score")
+    return scores
+
+
+def _load(target: LoadedClicks, data_dir: str, table: str) -> LoadedClicks:
+    spark = target.table.spark
+    tag = input_tag(spark, data_dir, table)
+    return target.load(spread(read_input(spark, data_dir, table), "line_id"), tag)
+
+
+def _submit(recipe: Recipe, workspace: Workspace, data_dir: str, iso_times: bool) -> DataFrame:
+    labelled = _load(LoadedClicks.labelled(workspace, iso_times), data_dir, "labelled_csv")
+    scoring = _load(LoadedClicks.scoring(workspace, iso_times), data_dir, "scoring_csv")
+    return submit_deliveries(recipe, labelled, scoring, workspace)
+
+
+def _score(
+    workspace: Workspace, data_dir: str, scheme: str | None, logs: Logs, tag: str
+) -> DataFrame:
+    """The test rows, with the chosen model's calibrated probability as their `score`."""
+    stored = None if scheme else current_model(workspace)
+    stored = stored or StoredModel.from_tables(workspace.spark, data_dir, scheme or "pooled")
+    recipe = recipe_for(stored.scheme, stored.model.predictors.names)
+    test = recipe.features(logs, workspace, tag).where(in_split(TEST))
+    return stored.score(spread(test, "id")).selectExpr(*SPLIT_ROW, "probability AS score")

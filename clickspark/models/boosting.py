@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from clickspark.functions.labels import sigmoid
-from clickspark.models.encoding import bin_column, fit_bins, with_bins
+from clickspark.models.encoding import bin_column, fit_bins, with_bins, with_number_bins
 from clickspark.models.growing import GrownTree, grow_tree
 from clickspark.models.metrics import AUC, Metric
 from clickspark.models.settings import BoostingSettings, Predictors
@@ -39,17 +40,23 @@ History = dict[str, dict[int, float | None]]
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Trees together with the category bins that they were grown on."""
+    """Trees together with the category bins that they were grown on.
+
+    Numeric predictors are tested as they are, except for those that have bin `edges`.
+    """
 
     predictors: Predictors
     max_bins: int
     bins: DataFrame
     trees: Trees
+    edges: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, identity: Sequence[str] = SPLIT_ROW) -> DataFrame:
-        """Add `score`, the probability of attribution. `identity` is the key of the rows."""
+        """Add `margin` and `score`, the probability of label 1. `identity` is the rows' key."""
         encoded = with_bins(rows, self.bins, self.predictors.categorical, self.max_bins, identity)
-        return encoded.select(*rows.columns, sigmoid(self.trees.margin()).alias("score"))
+        encoded = with_number_bins(encoded, self.edges, self.max_bins)
+        margins = encoded.select(*rows.columns, self.trees.margin().alias("margin"))
+        return margins.withColumn("score", sigmoid(margins.margin))
 
     def importance(self) -> DataFrame:
         """For each predictor, `n_splits`: how many nodes test it."""
@@ -57,15 +64,17 @@ class BoostedModel:
         rows = [(name, uses[name] + uses[bin_column(name)]) for name in self.predictors.names]
         return literal_table(self.bins.sparkSession, rows, "feature string, n_splits bigint")
 
-    def save(self, workspace: Workspace) -> None:
-        """Store the model. The trees are written last and name the bins that belong to them."""
+    def save(self, workspace: Workspace, **notes: Any) -> None:
+        """Store the model. The trees are written last, with the notes, and name their bins."""
         bins = workspace.table("bins")
         bins.replace(self.bins)
         workspace.table("trees").replace(
             self.trees.to_table(workspace.spark),
             predictors=asdict(self.predictors),
             max_bins=self.max_bins,
+            edges=dict(self.edges),
             bins=bins.write_id,
+            **notes,
         )
 
     @staticmethod
@@ -81,7 +90,8 @@ class BoostedModel:
         if notes["bins"] != bins.write_id:
             raise ValueError(f"The last save to {workspace.path} did not finish")
         predictors = Predictors(**{k: tuple(names) for k, names in notes["predictors"].items()})
-        return cls(predictors, notes["max_bins"], bins.read(), Trees.from_table(nodes))
+        edges = notes.get("edges", {})
+        return cls(predictors, notes["max_bins"], bins.read(), Trees.from_table(nodes), edges)
 
 
 @dataclass(frozen=True)
@@ -108,9 +118,9 @@ class Fit:
         schema = f"iteration int, dataset string, `{self.metric.name}` double, is_best boolean"
         return literal_table(self.model.bins.sparkSession, sorted(rows), schema)
 
-    def save(self, workspace: Workspace) -> None:
+    def save(self, workspace: Workspace, **notes: Any) -> None:
         """Store the model with the tables `history` and `importance`."""
-        self.model.save(workspace)
+        self.model.save(workspace, **notes)
         workspace.table("history").replace(self.history_table())
         workspace.table("importance").replace(self.model.importance())
 
@@ -183,8 +193,8 @@ def _evaluate(
         return
     for values in history.values():
         values.update(dict.fromkeys(range(first, first + len(trees))))
-    counts = rows.margin_counts([tree.router() for tree in trees], first, list(history))
-    for row in metric.evaluate(counts, ["dataset", "iteration"]).collect():
+    margins = rows.margins([tree.router() for tree in trees], first, list(history))
+    for row in metric.evaluate(margins).collect():
         history[row["dataset"]][row["iteration"]] = row[metric.name]
     last = first + len(trees) - 1
     reached = ", ".join(f"{dataset} {values[last]}" for dataset, values in history.items())

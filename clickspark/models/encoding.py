@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.operators.lookups import feature_values, join_feature_lookups
+from clickspark.operators.slicing import with_count_below
 from clickspark.sources.literals import literal_table
 from clickspark.sources.scratch import materialize
 
@@ -53,3 +54,14 @@ def with_bins(
     return join_feature_lookups(rows, bins, predictors, identity).withColumns(
         {name: F.coalesce(name, F.lit(max_bins - 1)) for name in map(bin_column, predictors)}
     )
+
+
+def with_number_bins(
+    rows: DataFrame, edges: Mapping[str, Sequence[float]], max_bins: int
+) -> DataFrame:
+    """Add `<predictor>_bin`: how many of its edges lie below the value. Null gets the last bin."""
+    for name, ascending in edges.items():
+        rows = with_count_below(rows, bin_column(name), F.col(name), ascending, "double")
+        known = F.when(F.isnotnull(name), F.col(bin_column(name)))
+        rows = rows.withColumn(bin_column(name), known.otherwise(max_bins - 1))
+    return rows

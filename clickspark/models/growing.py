@@ -15,16 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 
 from clickspark.models.kernels import Router
-from clickspark.models.settings import BoostingSettings
+from clickspark.models.settings import MAX_BINS, BoostingSettings
 from clickspark.models.training_rows import GradientSample
 from clickspark.models.trees import CATEGORY, LEAF, NUMBER, Node
 
-# Picking among many categories overfits easily. Rarer ones than this stay with the unseen values,
-# and the others are ranked and judged as if they had this much more curvature.
-_MIN_CATEGORY_ROWS = 10
-_CATEGORY_SMOOTHING = 10.0
-# Limits the step of a leaf about whose rows the model is almost certain, yet wrong.
-_MAX_STEP = 10.0
 _TINY = 1e-9
 
 
@@ -49,10 +43,16 @@ class GrownTree:
         """The tree that changes no margin."""
         return cls({}, {1: 0.0})
 
-    def router(self) -> Router:
-        """The tree in the form that tasks apply to binned rows."""
-        tests = {number: (split.column, split.goes_left) for number, split in self.splits.items()}
-        return Router(tests, self.leaves)
+    def router(self, columns: Sequence[int] | None = None) -> Router:
+        """The tree in the form that tasks apply to binned rows, or to these of their columns."""
+        tests = {
+            number: (
+                split.column if columns is None else columns.index(split.column),
+                np.flatnonzero(np.diff(split.goes_left, prepend=False, append=False)),
+            )
+            for number, split in self.splits.items()
+        }
+        return Router(tests, self.leaves, MAX_BINS)
 
     def nodes(self, tree_no: int, edges: Mapping[str, Sequence[float] | None]) -> list[Node]:
         """The tree as stored, with the bins of numeric columns turned back into thresholds."""
@@ -90,7 +90,8 @@ def grow_tree(sample: GradientSample, settings: BoostingSettings) -> GrownTree:
         if not smaller:
             break
         slots = dict.fromkeys(leaves, -1) | {number: slot for slot, number in enumerate(smaller)}
-        measured = sample.histograms(GrownTree(splits, slots).router(), len(smaller))
+        router = GrownTree(splits, slots).router(list(sample.columns))
+        measured = sample.histograms(router, len(smaller))
         for number, histogram in zip(smaller, measured, strict=True):
             histograms[number] = histogram
             histograms[number ^ 1] = histograms[number // 2] - histogram
@@ -115,8 +116,8 @@ def _best_split(
 ) -> _Split | None:
     best, total = None, histogram[0].sum(axis=0)
     for (column, is_category), bins in zip(sample.columns.items(), histogram, strict=True):
-        l2 = settings.l2 + (_CATEGORY_SMOOTHING if is_category else 0)
-        for order in _bin_orders(bins, is_category):
+        l2 = settings.l2 + (settings.category_smoothing if is_category else 0)
+        for order in _bin_orders(bins, is_category, settings):
             left = bins[order].cumsum(axis=0)
             gains = _worth(left, settings, l2) + _worth(total - left, settings, l2)
             gains -= _shrunk_slope(total, settings) ** 2 / (total[1] + settings.l2 + _TINY)
@@ -128,14 +129,16 @@ def _best_split(
     return best
 
 
-def _bin_orders(bins: np.ndarray, is_category: bool) -> list[np.ndarray]:
+def _bin_orders(
+    bins: np.ndarray, is_category: bool, settings: BoostingSettings
+) -> list[np.ndarray]:
     """The orders of bins whose prefixes are tried as the left side."""
     if not is_category:
         nulls_last = np.arange(len(bins))
         return [nulls_last, np.roll(nulls_last, 1)]
-    common = np.flatnonzero(bins[:, 2] >= _MIN_CATEGORY_ROWS)
+    common = np.flatnonzero(bins[:, 2] >= settings.min_category_rows)
     slope, curvature, _ = bins[common].T
-    ranked = common[np.argsort(slope / (curvature + _CATEGORY_SMOOTHING), kind="stable")]
+    ranked = common[np.argsort(slope / (curvature + settings.category_smoothing), kind="stable")]
     return [ranked, ranked[::-1]]
 
 
@@ -154,6 +157,6 @@ def _shrunk_slope(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
 
 def _leaf_value(sums: np.ndarray, settings: BoostingSettings) -> float:
     step = -_shrunk_slope(sums, settings) / (sums[1] + settings.l2 + _TINY)
-    value = settings.learning_rate * np.clip(step, -_MAX_STEP, _MAX_STEP)
+    value = settings.learning_rate * np.clip(step, -settings.max_step, settings.max_step)
     # Multiples of 2**-20 add up exactly, so training and scoring give a row the same margin.
     return float(np.rint(value * 2**20) / 2**20)

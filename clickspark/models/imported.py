@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.columns import sums
-from clickspark.functions.labels import is_settled, label_counts
+from clickspark.functions.labels import is_settled
 from clickspark.functions.times import with_time_parts
-from clickspark.models.metrics import AUC, mean_log_loss
+from clickspark.models import kernels
+from clickspark.models.evaluation import Margins
+from clickspark.models.metrics import AUC
 from clickspark.models.trees import ModelError, Trees
-from clickspark.operators.ranking import auc_from_counts
+from clickspark.schema import LABEL, VALID
 from clickspark.sources.literals import literal_table
-from clickspark.sources.scratch import materialize
 
 
 def with_margin(clicks: DataFrame, trees: Trees) -> DataFrame:
@@ -24,27 +26,19 @@ def with_margin(clicks: DataFrame, trees: Trees) -> DataFrame:
 
 def iteration_history(splits: DataFrame, trees: Trees) -> DataFrame:
     """Exact `auc` and mean `log_loss` after each tree, for each split that has settled labels."""
-    # Clicks that reach the same leaves are counted before being repeated for every iteration.
-    paths = materialize(
-        with_time_parts(splits.where(is_settled()))
-        .select("*", trees.margins().alias("margins"))
-        .groupBy("split", "margins")
-        .agg(*label_counts())
-    )
-    steps = paths.select("*", F.posexplode("margins").alias("offset", "margin")).withColumn(
-        "iteration", F.col("offset") + 1
-    )
-    by = ["iteration", "split"]
-    loss = mean_log_loss(F.col("margin"), F.col("n_positive"), F.col("n_negative"))
-    losses = steps.groupBy(*by).agg(loss.alias("log_loss"))
-    return auc_from_counts(steps, "margin", by).select(*by, "auc").join(losses, by)
+    settled = with_time_parts(splits.where(is_settled()))
+    labels = F.col("split").alias("dataset"), F.col(LABEL).alias("label")
+    rows = settled.select(*labels, *trees.inputs())
+    clicks = partial(kernels.clicks_of_rows, marks=trees.marks())
+    history = Margins(rows, settled.count(), clicks, trees.routers()).auc_and_loss()
+    return history.selectExpr("int(iteration)", "dataset AS split", "auc", "log_loss")
 
 
 def best_prefix(valid: DataFrame, trees: Trees, patience: int) -> tuple[int, float | None]:
     """How many trees early stopping on the AUC of these labelled clicks keeps, and that AUC."""
     if not len(trees):
         raise ModelError("The model has no trees")
-    history = iteration_history(valid.withColumn("split", F.lit(0)), trees)
+    history = iteration_history(valid.withColumn("split", F.lit(VALID)), trees)
     aucs = dict.fromkeys(range(1, len(trees) + 1)) | dict(
         history.select("iteration", "auc").collect()
     )

@@ -6,59 +6,82 @@ have to be installed on them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 Batches = Iterable[pa.RecordBatch]
+# Some clicks of a dataset: its name, and their classes, labels and margins so far.
+Clicks = tuple[str, np.ndarray, np.ndarray, np.ndarray]
 
 # Gradients are multiples of this, so their sums do not depend on how rows are partitioned.
 _GRADIENT_UNIT = 2.0**-24
+# A tree's tests are expanded into a table for each batch if that takes no more entries than this.
+_MAX_TABLE_ENTRIES = 1 << 18
+# Margins are sorted in runs of about this many clicks.
+_RUN_ROWS = 1 << 19
 
 
 class Router:
     """Sends a batch of rows down one tree, a level at a time.
 
-    Rows are given as `classes`: for each feature and row a small number, such as a bin. `tests`
-    maps a node number to the index of its feature and to a mask of the classes that go left.
+    Rows are given as `classes`: for each feature and row a number below `n_classes`, such as a bin.
+    `tests` maps a node number to the index of its feature and to the ascending starts and ends of
+    the ranges of classes that go left. So a node's size does not depend on the rest of the model.
+
+    Nodes are held by their place in `numbers`. A leaf has itself as its `left` child.
     """
 
     def __init__(
-        self, tests: Mapping[int, tuple[int, np.ndarray]], leaves: Mapping[int, float]
+        self,
+        tests: Mapping[int, tuple[int, Sequence[int]]],
+        leaves: Mapping[int, float],
+        n_classes: int,
     ) -> None:
-        numbers = sorted([*tests, *leaves])
-        place = {number: index for index, number in enumerate(numbers)}
-        # A leaf repeats the root's feature and sends every class to itself.
-        feature, mask = tests.get(1, (0, []))
-        steps = [tests.get(number, (feature, np.ones(len(mask), bool))) for number in numbers]
-        self._depth = numbers[-1].bit_length() - 1
-        self._feature = np.array([feature for feature, _ in steps])
-        self._mask_start = np.cumsum([0] + [len(mask) for _, mask in steps])
-        self._goes_right = ~np.concatenate([mask for _, mask in steps])
-        self._left = np.array([place[2 * n if n in tests else n] for n in numbers])
-        self._is_test = np.array([number in tests for number in numbers])
-        self._value = np.array([leaves.get(number, 0) for number in numbers])
+        self.numbers = sorted([*tests, *leaves])
+        place = {number: index for index, number in enumerate(self.numbers)}
+        steps = [tests.get(number, (0, (0, n_classes))) for number in self.numbers]
+        self.feature = np.array([feature for feature, _ in steps])
+        self.left = np.array([place[2 * n if n in tests else n] for n in self.numbers])
+        self.value = np.array([leaves.get(number, 0) for number in self.numbers])
+        self._n_classes = n_classes
+        self._range_ends = np.concatenate(
+            [index * n_classes + np.array(ends, int) for index, (_, ends) in enumerate(steps)]
+        )
+
+    def leaves(self, classes: np.ndarray) -> np.ndarray:
+        """The place of the leaf that each row reaches."""
+        *_, leaves = self._path(classes)
+        return leaves
 
     def outputs(self, classes: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches."""
-        *_, leaves = self._path(classes)
-        return self._value.take(leaves)
+        return self.value.take(self.leaves(classes))
 
     def visits(self, classes: np.ndarray) -> np.ndarray:
         """For each feature and row, how many nodes on the row's path test that feature."""
         counts, rows = np.zeros(classes.shape, np.int64), np.arange(classes.shape[1])
         for at in self._path(classes):
-            counts[self._feature.take(at), rows] += self._is_test.take(at)
+            counts[self.feature.take(at), rows] += self.left.take(at) != at
         return counts
 
+    def sides(self) -> Callable[[np.ndarray | int, np.ndarray], np.ndarray]:
+        """A function of nodes and classes that gives 0 for left and 1 for right."""
+        ends, width = self._range_ends, self._n_classes
+        if len(self.numbers) * width > _MAX_TABLE_ENTRIES:
+            return lambda at, tested: ~np.searchsorted(ends, at * width + tested, "right") & 1
+        lengths = np.diff(ends, prepend=0, append=len(self.numbers) * width)
+        table = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+        return lambda at, tested: table.take(at * width + tested)
+
     def _path(self, classes: np.ndarray) -> Iterator[np.ndarray]:
-        rows = np.arange(classes.shape[1])
-        at, feature_start = np.zeros_like(rows), self._feature * len(rows)
+        rows, side = np.arange(classes.shape[1]), self.sides()
+        at, feature_start = np.zeros_like(rows), self.feature * len(rows)
         yield at
-        for _ in range(self._depth):
-            tested = classes.take(feature_start.take(at) + rows)
-            at = self._left.take(at) + self._goes_right.take(self._mask_start.take(at) + tested)
+        for _ in range(self.numbers[-1].bit_length() - 1):
+            at = self.left.take(at) + side(at, classes.take(feature_start.take(at) + rows))
             yield at
 
 
@@ -70,6 +93,12 @@ def value_classes(values: pa.Array, marks: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(numbers), 2 * len(marks) + 1, known)
 
 
+def batch_classes(batch: pa.RecordBatch, marks: Mapping[str, np.ndarray]) -> np.ndarray:
+    """`value_classes` of each column that has marks."""
+    classes = [value_classes(batch[column], marks[column]) for column in marks]
+    return np.array(classes, int).reshape(len(marks), batch.num_rows)
+
+
 def pack(batches: Batches, edges: Mapping[str, Sequence[float] | None], n_bins: int) -> Batches:
     """Turn rows into blocks. Columns with edges are binned here; null gets the last bin."""
 
@@ -80,9 +109,7 @@ def pack(batches: Batches, edges: Mapping[str, Sequence[float] | None], n_bins:
         return np.where(np.isnan(values), n_bins - 1, np.searchsorted(edges[column], values))
 
     for batch in batches:
-        datasets = batch["dataset"].dictionary_encode()
-        for index, dataset in enumerate(datasets.dictionary.to_pylist()):
-            rows = batch.filter(datasets.indices.to_numpy() == index)
+        for dataset, rows in _by_dataset(batch):
             block = _block(
                 bins=np.array([bins_of(rows, column) for column in edges], np.uint8),
                 row_key=rows["row_key"].to_numpy().astype(np.uint32),
@@ -101,33 +128,138 @@ def advance(blocks: Batches, trees: Sequence[Router]) -> Batches:
         yield block.set_column(place, "margin", pa.array([margin.tobytes()]))
 
 
-def margin_counts(
-    blocks: Batches, earlier: Sequence[Router], trees: Sequence[Router], first: int
+def clicks_of_blocks(blocks: Batches, trees: Sequence[Router]) -> Iterator[Clicks]:
+    """The clicks of stored blocks, with the trees counted into their margins."""
+    for block in advance(blocks, trees):
+        label, margin = _array(block, "label", np.int8), _array(block, "margin", np.float64)
+        yield block["dataset"][0].as_py(), _bins(block), label, margin
+
+
+def clicks_of_rows(batches: Batches, marks: Mapping[str, np.ndarray]) -> Iterator[Clicks]:
+    """The clicks of rows with a `dataset`, a `label` and raw features, at margin zero."""
+    for batch in batches:
+        for dataset, rows in _by_dataset(batch):
+            yield dataset, batch_classes(rows, marks), rows["label"].to_numpy(), np.zeros(len(rows))
+
+
+def margin_runs(
+    parts: Iterable[Clicks],
+    trees: Sequence[Router],
+    first: int,
+    cuts: Mapping[int, np.ndarray],
 ) -> Batches:
-    """A block's labels counted by margin after each tree. The first is iteration `first`."""
-    for block in advance(blocks, earlier):
-        bins, margin = _bins(block), _array(block, "margin", np.float64)
-        is_positive = _array(block, "label", np.int8) == 1
+    """After each tree, from iteration `first`: labels counted by margin, one row per band.
+
+    The iteration's `cuts` part the bands. Without any there is a single band.
+    """
+    for dataset, classes, label, margin in _gathered(parts):
         for iteration, tree in enumerate(trees, first):
-            margin = margin + tree.outputs(bins)
+            margin = margin + tree.outputs(classes)
             distinct, n_rows = np.unique(margin, return_counts=True)
-            places = np.searchsorted(distinct, margin[is_positive])
+            places = np.searchsorted(distinct, margin[label == 1])
             n_positive = np.bincount(places, minlength=len(distinct))
+            bands = np.searchsorted(cuts.get(iteration, []), distinct)
+            bands, starts = np.unique(bands, return_index=True)
+            lists = dict(margin=distinct, n_positive=n_positive, n_negative=n_rows - n_positive)
+            offsets = np.append(starts, len(distinct))
             yield pa.record_batch(
-                {
-                    "dataset": pa.repeat(block["dataset"][0], len(distinct)),
-                    "iteration": np.full(len(distinct), iteration, np.int32),
-                    "margin": distinct,
-                    "n_positive": n_positive,
-                    "n_negative": n_rows - n_positive,
-                }
+                {"dataset": [dataset] * len(bands), "iteration": [iteration] * len(bands)}
+                | {"band": bands}
+                | {name: pa.ListArray.from_arrays(offsets, lists[name]) for name in lists}
             )
 
 
+def margin_sample(
+    parts: Iterable[Clicks], trees: Sequence[Router], first: int, share: float
+) -> Batches:
+    """The margins of a share of the clicks after each tree, from iteration `first`."""
+    lots = np.random.default_rng()
+    for _, classes, _, margin in _gathered(parts):
+        rows = np.flatnonzero(lots.random(len(margin)) < share)
+        classes, margin = classes.take(rows, axis=1), margin[rows]
+        for iteration, tree in enumerate(trees, first):
+            margin = margin + tree.outputs(classes)
+            yield pa.record_batch({"iteration": np.full(len(rows), iteration), "margin": margin})
+
+
+def band_totals(runs: pa.Table) -> pa.Table:
+    """One row for all runs of a band: its clicks by label, its `wins` and its summed log `loss`.
+
+    A pair of a positive and a negative click is a win if the positive has the higher margin, and
+    half a win if they tie.
+    """
+    margin, *counts = (
+        runs[name].combine_chunks().flatten().to_numpy()
+        for name in ("margin", "n_positive", "n_negative")
+    )
+    margin, places = np.unique(margin, return_inverse=True)
+    positive, negative = (np.bincount(places, count) for count in counts)
+    totals = {
+        "n_positive": int(positive.sum()),
+        "n_negative": int(negative.sum()),
+        "wins": positive @ (negative.cumsum() - negative / 2),
+        "loss": positive @ np.logaddexp(0, -margin) + negative @ np.logaddexp(0, margin),
+    }
+    group = runs.select(["dataset", "iteration", "band"]).slice(0, 1).to_pylist()[0]
+    return pa.Table.from_pylist([group | totals])
+
+
+def leaf_counts(
+    batches: Batches, marks: Mapping[str, np.ndarray], trees: Sequence[Router]
+) -> Batches:
+    """How many of a partition's rows end at each node."""
+    counts = [np.zeros(len(tree.numbers), np.int64) for tree in trees]
+    for batch in batches:
+        classes = batch_classes(batch, marks)
+        for count, tree in zip(counts, trees, strict=True):
+            count += np.bincount(tree.leaves(classes), minlength=len(count))
+    n_rows = np.concatenate([np.zeros(0, np.int64), *counts])
+    yield pa.record_batch({"place": np.arange(len(n_rows)), "n_rows": n_rows})
+
+
+def shapley_values(classes: np.ndarray, tree: Router, shares: np.ndarray) -> np.ndarray:
+    """Each feature's exact share in moving each row's output away from the tree's mean.
+
+    `shares` has the chance of each node given its parent, for features that are left unknown. The
+    chance of a leaf is a product with one factor per feature: those shares if it is unknown, and if
+    it is known, whether the row passes all its tests on the way. Shapley values are integrals of
+    such a product from "all unknown" to "all known" (Owen, 1972). Gauss quadrature gives them
+    exactly, and they depend only on the set of features on which a row leaves the path.
+    """
+    values, side = np.zeros(classes.shape), tree.sides()
+    points, weights = np.polynomial.legendre.leggauss(len(classes) // 2 + 1)
+    along = (points[:, None, None] + 1) / 2
+    waiting = [(0, {}, np.zeros(classes.shape[1], np.int64))]
+    while waiting:
+        at, unknown, strayed = waiting.pop()
+        if tree.left[at] != at:
+            feature = tree.feature[at]
+            taken = tree.left[at] + side(at, classes[feature])
+            for child in (tree.left[at], tree.left[at] + 1):
+                chances = unknown | {feature: unknown.get(feature, 1.0) * shares[child]}
+                flag = 1 << list(chances).index(feature)
+                waiting.append((child, chances, strayed | (taken != child) * flag))
+        elif unknown:
+            patterns, pattern_of_row = np.unique(strayed, return_inverse=True)
+            chance = np.array(list(unknown.values()))
+            change = 1 - (patterns[:, None] >> np.arange(len(chance)) & 1) - chance
+            factors = chance + along * change
+            for place, feature in enumerate(unknown):
+                others = np.delete(factors, place, axis=2).prod(axis=2)
+                effect = change[:, place] * sum(w / 2 * row for w, row in zip(weights, others))
+                values[feature] += (tree.value[at] * effect).take(pattern_of_row)
+    return values
+
+
 def gradients(
-    blocks: Batches, trees: Sequence[Router], row_share: float, draw: int, positive_weight: float
+    blocks: Batches,
+    trees: Sequence[Router],
+    columns: Sequence[int],
+    row_share: float,
+    draw: int,
+    positive_weight: float,
 ) -> Batches:
-    """Blocks of sampled rows, with the derivatives of the weighted log loss.
+    """Blocks of sampled rows and the given columns, with the derivatives of the weighted log loss.
 
     Rows are drawn by hashing their key with `draw`, so a retried task draws the same ones.
     """
@@ -143,17 +275,15 @@ def gradients(
         slope = np.rint(units * (probability - label))
         curvature = np.ceil(units * probability * (1 - probability))
         derivatives = np.array([slope, curvature]) * _GRADIENT_UNIT
-        yield _block(bins=bins, derivatives=derivatives.astype(np.float32))
+        yield _block(bins=bins[columns], derivatives=derivatives.astype(np.float32))
 
 
-def histograms(
-    blocks: Batches, slots: Router, n_slots: int, columns: Sequence[int], n_bins: int
-) -> Batches:
+def histograms(blocks: Batches, slots: Router, shape: tuple[int, int, int]) -> Batches:
     """Sum a partition's derivatives and rows per cell of slot, column and bin.
 
     `slots` gives each row the slot of its leaf, or -1 if that leaf is not asked for.
     """
-    sums = np.zeros((3, n_slots, len(columns), n_bins))
+    sums, (n_slots, _, n_bins) = np.zeros((3, *shape)), shape
     for block in _one_by_one(blocks):
         bins = _bins(block)
         slot = slots.outputs(bins)
@@ -161,8 +291,8 @@ def histograms(
         derivatives = _array(block, "derivatives", np.float32).reshape(2, -1)
         weights = [*derivatives.take(rows, axis=1).astype(np.float64), None]
         slot_start = slot[rows] * n_bins
-        for place, column in enumerate(columns):
-            cell = slot_start + bins[column].take(rows)
+        for place, column in enumerate(bins):
+            cell = slot_start + column.take(rows)
             for total, weight in zip(sums, weights, strict=True):
                 total[:, place] += np.bincount(cell, weight, n_slots * n_bins).reshape(n_slots, -1)
     cells = np.flatnonzero(sums[2])
@@ -171,6 +301,26 @@ def histograms(
     )
 
 
+def _by_dataset(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
+    datasets = batch["dataset"].dictionary_encode()
+    for index, dataset in enumerate(datasets.dictionary.to_pylist()):
+        yield dataset, batch.filter(datasets.indices.to_numpy() == index)
+
+
+def _gathered(parts: Iterable[Clicks]) -> Iterator[Clicks]:
+    """The same clicks in parts of about `_RUN_ROWS`."""
+    waiting: dict[str, list] = defaultdict(list)
+
+    def taken(dataset: str) -> Clicks:
+        return dataset, *map(np.hstack, zip(*waiting.pop(dataset), strict=True))
+
+    for dataset, *arrays in parts:
+        waiting[dataset].append(arrays)
+        if sum(len(margin) for *_, margin in waiting[dataset]) >= _RUN_ROWS:
+            yield taken(dataset)
+    yield from map(taken, list(waiting))
+
+
 def _block(bins: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     columns = {name: [array.tobytes()] for name, array in {"bins": bins, **arrays}.items()}
     return pa.record_batch({"n_rows": [bins.shape[1]], **columns})

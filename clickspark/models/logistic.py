@@ -1,9 +1,9 @@
 """Penalised logistic regression, solved to its unique optimum.
 
 These models serve as reproducible baselines and as estimates that people read, so they should not
-depend on where an optimiser happened to stop. Newton's method gets there in about ten aggregations.
-L-BFGS needs hundreds, because rare and common values differ so much in curvature; it takes over
-only where there are too many coefficients for a dense matrix.
+depend on where an optimiser happened to stop. Newton's method gets there in about ten aggregations,
+where L-BFGS needs hundreds. Each step is solved by conjugate gradients on the sparse matrix of
+second derivatives, so the method and its stopping rule are the same for any number of coefficients.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ import operator
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +29,22 @@ from clickspark.operators.lookups import feature_values, join_feature_lookups
 from clickspark.operators.positions import number_rows
 from clickspark.operators.slicing import spread
 from clickspark.schema import CATEGORIES
-from clickspark.sources.scratch import materialize, materialized
+from clickspark.sources.scratch import materialize, materialized, scratch_tables
 
-# The matrix of second derivatives has at most the square of this many entries.
-MAX_NEWTON_COEFFICIENTS = 4096
+# The matrix has an entry for each two values that occur together. A larger one is refused.
+MAX_MATRIX_ENTRIES = 10_000_000
 
 _MAX_NEWTON_STEPS = 100
 # Near the optimum each step squares the error, so one this small leaves about 1e-10.
 _LAST_STEP = 1e-5
+# A step is solved until this share of the gradient is left unexplained.
+_STEP_RESIDUAL = 1e-10
 
 # SQL for a coefficient's index and for the value that multiplies it. A null index adds nothing.
 Term = tuple[str, str]
 _INTERCEPT: Term = ("0", "1")
+# Rows, columns and values of the entries on one side of a symmetric matrix's diagonal, and on it.
+Matrix = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit_logistic_score(
@@ -68,39 +70,31 @@ def fit_logistic_score(
     return sigmoid(_margin(terms, coefficients))
 
 
-def category_effects(
-    clicks: DataFrame,
-    features: Sequence[str] = CATEGORIES,
-    max_newton_coefficients: int = MAX_NEWTON_COEFFICIENTS,
-) -> DataFrame:
+def category_effects(clicks: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
     """Each value's `odds_ratio`: what it does to the odds of attribution, other things being equal.
 
     A raw rate mixes a value's own effect with that of the company it keeps. Here all effects are
     fitted together, each drawn towards none by a penalty of half its square.
     """
-    cells = materialize(clicks.where(is_settled()).groupBy(*features).agg(*label_counts()))
-    values = (
-        feature_values(cells, features, "n_positive", "n_negative")
-        .dropna()
-        .groupBy("feature", "feature_value")
-        .agg(
-            F.expr("sum(n_positive + n_negative)").alias("n_rows"),
-            F.sum("n_positive").alias("n_attributed"),
+    with scratch_tables(clicks.sparkSession) as store:
+        cells = store(clicks.where(is_settled()).groupBy(*features).agg(*label_counts()))
+        values = store(
+            feature_values(cells, features, "n_positive", "n_negative")
+            .dropna()
+            .groupBy("feature", "feature_value")
+            .agg(
+                F.expr("sum(n_positive + n_negative)").alias("n_rows"),
+                F.sum("n_positive").alias("n_attributed"),
+            )
         )
-    )
-    totals = _class_totals(cells)
-    if not all(totals):
-        return values.withColumn("odds_ratio", F.lit(None).cast("double"))
-    values = materialize(number_rows(materialize(values), ["feature", "feature_value"], "index", 1))
-    n_values = values.count()
-    lookups = values.select("feature", "feature_value", "index")
-    cells = join_feature_lookups(spread(cells, *features), lookups, features, identity=features)
-    indexes = [f"{feature}_index" for feature in features]
-    if n_values < max_newton_coefficients:
-        terms = [_INTERCEPT, *((f"`{index}`", "1") for index in indexes)]
-        effects = _newton(cells, terms, n_values, 1.0, totals)
-    else:
-        effects = _one_hot_lbfgs(cells, indexes, n_values, 1 / sum(totals))
+        totals = _class_totals(cells)
+        if not all(totals):
+            return materialize(values.withColumn("odds_ratio", F.lit(None).cast("double")))
+        values = materialize(number_rows(values, ["feature", "feature_value"], "index", 1))
+        lookups = values.select("feature", "feature_value", "index")
+        cells = join_feature_lookups(spread(cells, *features), lookups, features, identity=features)
+        terms = [_INTERCEPT, *((f"`{feature}_index`", "1") for feature in features)]
+        effects = _newton(cells, terms, values.count(), 1.0, totals)
     effect = F.get(array_literal(effects.tolist(), "double"), F.col("index").cast("int"))
     return values.withColumn("odds_ratio", F.exp(effect)).drop("index")
 
@@ -137,7 +131,7 @@ def _newton(
                 step /= 2
                 continue
             accepted, lowest = trial, loss
-            step = -np.linalg.solve(curvature + np.diag(ridges), slope + ridges * trial)
+            step = -_solve(curvature, ridges, slope + ridges * trial)
             if np.abs(step).max() < _LAST_STEP:
                 return accepted + step
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_NEWTON_STEPS} steps")
@@ -167,28 +161,29 @@ def _derivatives(design: DataFrame, n_terms: int) -> Callable[[np.ndarray], tupl
             .groupBy("i", "j")
             .agg(F.sum("loss"), F.expr("sum(slope * x)"), F.expr("sum(curvature * x)"))
         )
-        i, j, losses, slopes, curvatures = (c.to_numpy() for c in totals.toArrow().columns)
-        size = len(coefficients)
-        curvature = np.zeros((size, size))
-        curvature[i, j] = curvature[j, i] = curvatures
-        return losses[j == 0].sum(), np.bincount(j[i == 0], slopes[i == 0], size), curvature
+        table = totals.limit(MAX_MATRIX_ENTRIES + 1).toArrow()
+        if table.num_rows > MAX_MATRIX_ENTRIES:
+            raise ValueError(f"More than {MAX_MATRIX_ENTRIES} pairs of values occur together")
+        i, j, losses, slopes, curvatures = (column.to_numpy() for column in table.columns)
+        slope = np.bincount(j[i == 0], slopes[i == 0], len(coefficients))
+        return losses[j == 0].sum(), slope, (i, j, curvatures)
 
     return at
 
 
-def _one_hot_lbfgs(
-    cells: DataFrame, indexes: Sequence[str], size: int, mean_ridge: float
-) -> np.ndarray:
-    """The effects from MLlib. Null becomes the category that the encoder leaves out."""
-    rows = cells.fillna(size + 1, list(indexes)).selectExpr(
-        *indexes, "stack(2, 1D, n_positive, 0D, n_negative) AS (label, weight)"
-    )
-    categories = {"ml_attr": {"type": "nominal", "num_vals": size + 2}}
-    for index in indexes:
-        rows = rows.withMetadata(index, categories)
-    one_hot = [f"{index}_one_hot" for index in indexes]
-    rows = OneHotEncoder(inputCols=list(indexes), outputCols=one_hot).fit(rows).transform(rows)
-    model = LogisticRegression(
-        weightCol="weight", regParam=mean_ridge, standardization=False, maxIter=5000, tol=1e-12
-    ).fit(VectorAssembler(inputCols=one_hot, outputCol="features").transform(rows))
-    return model.coefficients.toArray().reshape(len(indexes), size + 1).sum(axis=0)
+def _solve(matrix: Matrix, ridges: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The x with (matrix + diag(ridges)) x = target, by diagonally scaled conjugate gradients."""
+    (i, j, values), size = matrix, len(target)
+    diagonal = ridges + np.bincount(i[i == j], values[i == j], size)
+    i, j, values = i[i != j], j[i != j], values[i != j]
+    solution, residual, direction, before = np.zeros(size), target, np.zeros(size), np.inf
+    enough = _STEP_RESIDUAL**2 * (target @ (target / diagonal))
+    for _ in range(10 * size + 100):
+        if (left := residual @ (residual / diagonal)) <= enough:
+            return solution
+        direction, before = residual / diagonal + left / before * direction, left
+        image = diagonal * direction + np.bincount(i, values * direction[j], size)
+        image += np.bincount(j, values * direction[i], size)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+    raise RuntimeError("A step of the logistic fit did not converge")

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.functions.labels import POSITIVE_WEIGHT, total_log_loss
-from clickspark.operators.ranking import auc_from_counts
+from clickspark.models.evaluation import Margins
 
 
 @dataclass(frozen=True)
 class Metric:
     """A measure of a model and its direction.
 
-    `evaluate(counts, by)` gets rows that each stand for `n_positive` and `n_negative` clicks with
-    the same `margin`, and returns one row per group of `by` with the measure in a column `name`.
+    `evaluate` returns one row per `dataset` and `iteration`, with the measure in a column `name`.
     """
 
     name: str
-    evaluate: Callable[[DataFrame, Sequence[str]], DataFrame]
+    evaluate: Callable[[Margins], DataFrame]
     higher_is_better: bool
 
     @classmethod
@@ -30,9 +29,9 @@ class Metric:
     ) -> Metric:
         """A metric from `aggregate(margin, n_positive, n_negative)`, a function of columns."""
 
-        def evaluate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        def evaluate(margins: Margins) -> DataFrame:
             value = aggregate(F.col("margin"), F.col("n_positive"), F.col("n_negative"))
-            return counts.groupBy(*by).agg(value.alias(name))
+            return margins.counts().groupBy("dataset", "iteration").agg(value.alias(name))
 
         return cls(name, evaluate, higher_is_better)
 
@@ -53,7 +52,7 @@ class Metric:
         return best
 
 
-AUC = Metric("auc", lambda counts, by: auc_from_counts(counts, "margin", by), higher_is_better=True)
+AUC = Metric("auc", Margins.auc_and_loss, higher_is_better=True)
 
 
 def mean_log_loss(margin: Column, n_positive: Column, n_negative: Column) -> Column:

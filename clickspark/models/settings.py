@@ -48,7 +48,13 @@ class BoostingSettings:
     # Penalties on the absolute and the squared value of a leaf.
     l1: float = 0.0
     l2: float = 0.0
+    # Limits the step, before the learning rate, of a leaf on which the model is sure but wrong.
+    max_step: float = 10.0
     max_bins: int = 255
+    # Picking among many categories overfits easily. Those with fewer rows in a leaf stay with the
+    # unseen values, and the others are ranked and judged as if they had this much more curvature.
+    min_category_rows: int = 10
+    category_smoothing: float = 10.0
     # Shares of the train rows and of the predictors that each tree sees, drawn anew per tree.
     row_share: float = 1.0
     column_share: float = 0.3
@@ -68,7 +74,10 @@ class BoostingSettings:
             "min_gain": self.min_gain >= 0,
             "l1": self.l1 >= 0,
             "l2": self.l2 >= 0,
+            "max_step": self.max_step > 0,
             "max_bins": 3 <= self.max_bins <= MAX_BINS,
+            "min_category_rows": self.min_category_rows >= 1,
+            "category_smoothing": self.category_smoothing >= 0,
             "row_share": 0 < self.row_share <= 1,
             "column_share": 0 < self.column_share <= 1,
             "positive_weight": self.positive_weight > 0,

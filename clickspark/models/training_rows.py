@@ -21,6 +21,7 @@ from clickspark.functions.columns import sums
 from clickspark.functions.labels import is_settled
 from clickspark.models import kernels
 from clickspark.models.encoding import bin_column, with_bins
+from clickspark.models.evaluation import Margins
 from clickspark.models.settings import BoostingSettings, Predictors
 from clickspark.models.trees import Trees
 from clickspark.operators.sketches import bin_edges
@@ -32,7 +33,6 @@ from clickspark.sources.scratch import materialized
 _BLOCKS = "n_rows long, bins binary, row_key binary, label binary, margin binary, dataset string"
 _GRADIENT_BLOCKS = "n_rows long, bins binary, derivatives binary"
 _HISTOGRAM = "cell long, slope double, curvature double, n_rows double"
-_MARGIN_COUNTS = "dataset string, iteration int, margin double, n_positive long, n_negative long"
 
 # Blocks are so wide that a task reads a whole Parquet row group at once.
 _ROW_GROUP_BYTES = 16 << 20
@@ -58,13 +58,7 @@ class GradientSample:
         The size of the result follows from the settings alone.
         """
         shape = (n_slots, len(self.columns), self.n_bins)
-        per_partition = partial(
-            kernels.histograms,
-            slots=slots,
-            n_slots=n_slots,
-            columns=list(self.columns),
-            n_bins=self.n_bins,
-        )
+        per_partition = partial(kernels.histograms, slots=slots, shape=shape)
         cells = self.blocks.mapInArrow(per_partition, _HISTOGRAM)
         if self.n_partitions > _MAX_UNSHUFFLED_PARTITIONS:
             cells = cells.groupBy("cell").agg(*sums("slope", "curvature", "n_rows"))
@@ -101,6 +95,7 @@ class TrainingRows:
         self._unstored: list[kernels.Router] = []
         pack = partial(kernels.pack, edges=self.edges, n_bins=n_bins)
         self._store(rows.mapInArrow(pack, _BLOCKS))
+        self._n_clicks = self._blocks.agg(F.sum("n_rows")).first()[0] or 0
 
     def close(self) -> None:
         """Remove the stored blocks."""
@@ -126,6 +121,7 @@ class TrainingRows:
         gradients = partial(
             kernels.gradients,
             trees=[*self._unstored, *trees],
+            columns=list(columns),
             row_share=settings.row_share,
             draw=lots.getrandbits(32),
             positive_weight=settings.positive_weight,
@@ -136,13 +132,13 @@ class TrainingRows:
         finally:
             blocks.unpersist()
 
-    def margin_counts(
+    def margins(
         self, trees: Sequence[kernels.Router], first: int, datasets: Sequence[str]
-    ) -> DataFrame:
-        """Partial label counts per `dataset` and `margin` after each of `trees`, by `iteration`."""
-        count = partial(kernels.margin_counts, earlier=self._unstored, trees=trees, first=first)
+    ) -> Margins:
+        """The datasets' margins after each of the next `trees`, the first being that iteration."""
         blocks = self._blocks.where(F.col("dataset").isin(*datasets))
-        return blocks.mapInArrow(count, _MARGIN_COUNTS)
+        clicks = partial(kernels.clicks_of_blocks, trees=self._unstored)
+        return Margins(blocks, self._n_clicks, clicks, trees, first)
 
     def _store(self, blocks: DataFrame) -> None:
         with self._files.pop_all():

@@ -93,39 +93,34 @@ class Trees:
         """The row's margin, from the columns that the nodes name."""
         if not self.features:
             return F.lit(math.fsum(node.leaf_value for node in self.nodes))
-        routers = self._routers()
-        return self._per_batch(lambda rows: sum(tree.outputs(rows) for tree in routers), "double")
-
-    def margins(self) -> Column:
-        """An array of the row's margins after each tree."""
-        if not self.features:
-            leaves = (node.leaf_value for node in self.nodes)
-            return array_literal(list(itertools.accumulate(leaves)), "double")
-        routers = self._routers()
-        return self._per_batch(
-            lambda rows: np.cumsum([tree.outputs(rows) for tree in routers], axis=0),
-            "array<double>",
-        )
+        routers = self.routers()
+        return self.per_batch(lambda rows: sum(tree.outputs(rows) for tree in routers), "double")
 
     def visits(self) -> Column:
         """An array with, for each of `features`, how many nodes on the row's paths test it."""
         if not self.features:
             return array_literal([], "bigint")
-        routers = self._routers()
-        return self._per_batch(
+        routers = self.routers()
+        return self.per_batch(
             lambda rows: sum(tree.visits(rows) for tree in routers), "array<bigint>"
         )
 
-    def _marks(self) -> list[np.ndarray]:
+    def marks(self) -> dict[str, np.ndarray]:
         """For each feature, the sorted thresholds and categories that it is compared with."""
         marks: dict[str, set[float]] = {feature: set() for feature in self.features}
         for node in self.splits:
             compared = [node.threshold] if node.kind == NUMBER else node.left_values
             marks[node.feature].update(compared)
-        return [np.array(sorted(values), float) for values in marks.values()]
+        return {feature: np.array(sorted(values), float) for feature, values in marks.items()}
+
+    def inputs(self) -> list[Column]:
+        """The columns that the nodes test, in the type that tasks take."""
+        return [F.col(feature).cast("double") for feature in self.features]
 
-    def _routers(self) -> list[kernels.Router]:
-        marks, routers = self._marks(), []
+    def routers(self) -> list[kernels.Router]:
+        """The trees in the form that tasks apply to the `kernels.value_classes` of `marks`."""
+        marks, routers = self.marks(), []
+        n_classes = 2 * max(map(len, marks.values()), default=0) + 2
         for _, nodes in itertools.groupby(self.nodes, lambda node: node.tree_no):
             tests, leaves = {}, {}
             for node in nodes:
@@ -133,12 +128,13 @@ class Trees:
                     leaves[node.node_no] = float(node.leaf_value)
                 else:
                     feature = self.features.index(node.feature)
-                    tests[node.node_no] = feature, _left_classes(node, marks[feature])
-            routers.append(kernels.Router(tests, leaves))
+                    tests[node.node_no] = feature, _left_ranges(node, marks[node.feature])
+            routers.append(kernels.Router(tests, leaves, n_classes))
         return routers
 
-    def _per_batch(self, compute: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:
-        marks, classify = self._marks(), kernels.value_classes
+    def per_batch(self, compute: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:
+        """A column computed from the rows' classes: a value per row, or a list per row."""
+        marks, classify = list(self.marks().values()), kernels.value_classes
 
         def apply_trees(*columns: pa.Array) -> pa.Array:
             result = compute(np.array(list(map(classify, columns, marks))))
@@ -147,19 +143,17 @@ class Trees:
             offsets = np.arange(0, result.size + 1, len(result), dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, result.T.ravel())
 
-        inputs = [F.col(feature).cast("double") for feature in self.features]
-        return F.arrow_udf(apply_trees, result_type)(*inputs)
+        return F.arrow_udf(apply_trees, result_type)(*self.inputs())
 
 
-def _left_classes(node: Node, marks: np.ndarray) -> np.ndarray:
-    """Which classes of `kernels.value_classes` go left at the node."""
-    left = np.zeros(2 * len(marks) + 2, bool)
+def _left_ranges(node: Node, marks: np.ndarray) -> list[int]:
+    """The starts and ends of the ranges of `kernels.value_classes` that go left at the node."""
     if node.kind == NUMBER:
-        left[: 2 * np.searchsorted(marks, node.threshold) + 2] = True
+        ends = [0, 2 * np.searchsorted(marks, node.threshold) + 2]
     else:
-        left[2 * np.searchsorted(marks, node.left_values) + 1] = True
-    left[-1] = node.null_left
-    return left
+        places = np.searchsorted(marks, sorted(set(node.left_values)))
+        ends = (2 * places[:, None] + (1, 2)).ravel().tolist()
+    return ends + [2 * len(marks) + 1, 2 * len(marks) + 2] * node.null_left
 
 
 def _check(nodes: tuple[Node, ...]) -> None:

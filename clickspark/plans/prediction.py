@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from fractions import Fraction
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +21,13 @@ from clickspark.operators.behaviour import (
     SPLIT_QUARTER_COUNTS,
 )
 from clickspark.operators.positions import rows_between
-from clickspark.operators.splits import SPLIT_ROW, in_split, pool
+from clickspark.operators.splits import SPLIT_ROW, VALID_SHARE, in_split, pool
 from clickspark.plans import staged
 from clickspark.plans.pooled import FEATURES, run_pooled_plan, with_pooled_features
+from clickspark.plans.stages import split_sizes
 from clickspark.schema import CATEGORIES, LABEL, LABELLED, SCORING, TEST, VALID
 from clickspark.sources.csv_records import LoadedClicks
+from clickspark.sources.literals import literal_table
 from clickspark.sources.submission import write_submission
 from clickspark.sources.tables import Workspace
 
@@ -30,6 +36,16 @@ Logs = tuple[DataFrame, DataFrame]
 _RHYTHM_FEATURES = (CLICK_GAPS, *DISTINCT_COUNTS)
 _RHYTHM_COLUMNS = tuple(column for feature in _RHYTHM_FEATURES for column in feature.columns)
 
+_STAGE_COLUMNS = {
+    staged.QUARTER_COUNTS: SPLIT_QUARTER_COUNTS.columns,
+    staged.HOUR_COUNTS: SPLIT_HOUR_COUNT.columns,
+    staged.RATES: staged.RATE_COLUMNS,
+}
+_REPORT = (
+    "scheme string, recipe string, n_train bigint, n_valid bigint, n_test bigint, "
+    "best_iteration int, valid_auc double"
+)
+
 # What the staged and the pooled model have in common.
 _CLICK_SETTINGS = BoostingSettings(
     learning_rate=0.2,
@@ -45,6 +61,7 @@ _CLICK_SETTINGS = BoostingSettings(
 class StagedRecipe:
     """Deep trees on the codes, the time of day and the quarter-hour counts of the staged plan."""
 
+    scheme: ClassVar[str] = "staged"
     predictors: Predictors = Predictors(
         (*CATEGORIES, "minute", "quarter"), ("ip", *SPLIT_QUARTER_COUNTS.columns)
     )
@@ -58,15 +75,22 @@ class StagedRecipe:
     )
 
     def features(self, logs: Logs, workspace: Workspace, input_tag: str | None = None) -> DataFrame:
-        """The stored splits with the predictors."""
-        stages = (staged.SPLIT, staged.TIME, staged.QUARTER_COUNTS)
+        """The stored splits, after just the stages that give the predictors."""
+        wanted = set(self.predictors.names)
+        stages = [staged.SPLIT, staged.TIME]
+        stages += [stage for stage, columns in _STAGE_COLUMNS.items() if wanted & set(columns)]
         return staged.StagedPlan(workspace.child("staged")).run(stages, logs, input_tag)
 
 
 @dataclass(frozen=True)
 class PooledRecipe:
-    """Shallow trees on the codes, the hour, and the gaps and distinct counts of the pooled plan."""
+    """Shallow trees on the codes, the hour, and the gaps and distinct counts of the pooled plan.
+
+    `skip_rows` and `max_rows` choose a block of the labelled log, by default all of it. The last
+    `valid_share` of that block is the valid split.
+    """
 
+    scheme: ClassVar[str] = "pooled"
     predictors: Predictors = Predictors(CATEGORIES, _RHYTHM_COLUMNS)
     settings: BoostingSettings = replace(
         _CLICK_SETTINGS,
@@ -77,18 +101,24 @@ class PooledRecipe:
         patience=5,
     )
     snapshots: bool = False
+    skip_rows: int = 0
+    max_rows: int | None = None
+    valid_share: Fraction | float = VALID_SHARE
 
     def features(self, logs: Logs, workspace: Workspace, input_tag: str | None = None) -> DataFrame:
         """The stored splits with the predictors."""
         wanted = set(self.predictors.names)
         used = [feature for feature in FEATURES if wanted.intersection(feature.columns)]
-        return run_pooled_plan(*logs, workspace.child("pooled"), used, self.snapshots, input_tag)
+        logs, tag = _block(logs, input_tag, self.skip_rows, self.max_rows)
+        share = Fraction(self.valid_share).limit_denominator()
+        return run_pooled_plan(*logs, workspace.child("pooled"), used, self.snapshots, tag, share)
 
 
 @dataclass(frozen=True)
 class AllFeaturesRecipe:
     """The pooled model's settings on the staged splits, with the features of both plans."""
 
+    scheme: ClassVar[str] = "all"
     predictors: Predictors = Predictors(
         CATEGORIES,
         (
@@ -112,12 +142,49 @@ class AllFeaturesRecipe:
 
 
 Recipe = StagedRecipe | PooledRecipe | AllFeaturesRecipe
+RECIPES = {recipe.scheme: recipe for recipe in (StagedRecipe, PooledRecipe, AllFeaturesRecipe)}
+
+
+def recipe_for(
+    scheme: str,
+    predictors: Sequence[str] | None = None,
+    categorical: Collection[str] | None = None,
+    overrides: Mapping[str, Any] | None = None,
+    **fields: Any,
+) -> Recipe:
+    """The scheme's recipe, changed only in what is named.
+
+    `predictors` are columns of the scheme's feature table. Unless `categorical` names some of
+    them, each is of the kind that it is in the scheme, or else numeric. `overrides` replace single
+    `BoostingSettings`, and `fields` are further fields of the recipe, such as `valid_share`.
+    """
+    if scheme not in RECIPES:
+        raise ValueError(f"The scheme must be one of {', '.join(RECIPES)}, not {scheme}")
+    usual = RECIPES[scheme]()
+    names = usual.predictors.names if predictors is None else predictors
+    if categorical is None:
+        categorical = usual.predictors.categorical
+    elif not set(categorical) <= set(names):
+        raise ValueError(f"Not all of {categorical} are among the predictors")
+    chosen = Predictors(
+        tuple(name for name in names if name in categorical),
+        tuple(name for name in names if name not in categorical),
+    )
+    settings = replace(usual.settings, **(overrides or {}))
+    return replace(usual, predictors=chosen, settings=settings, **fields)
 
 
 def train(recipe: Recipe, splits: DataFrame, workspace: Workspace) -> Fit:
-    """Fit the recipe's model and store it under `model`, with its history and importance."""
+    """Fit the recipe's model and store it under `model`, with its history and importance.
+
+    The table `report` has the recipe as JSON, the split sizes, the best round and its AUC.
+    """
     fit = fit_boosted_trees(splits, recipe.predictors, recipe.settings)
-    fit.save(workspace.child("model"))
+    target = workspace.child("model")
+    fit.save(target, scheme=recipe.scheme)
+    described = recipe.scheme, json.dumps(asdict(recipe), default=float)
+    report = *described, *split_sizes(splits).values(), fit.best_iteration, fit.best_value
+    target.table("report").replace(literal_table(workspace.spark, [report], _REPORT))
     return fit
 
 
@@ -145,17 +212,34 @@ def submit_deliveries(
 ) -> DataFrame:
     """Score loaded CSV deliveries and write the submission in the order of their lines.
 
-    Lines take the place of ids, because a delivered `click_id` may repeat. `skip_rows` and
-    `max_rows` choose a block of the labelled records to learn from.
+    This returns `split`, `line_id`, `click_id` and `score` of the valid and test records. Lines
+    take the place of ids, because a delivered `click_id` may repeat. `skip_rows` and `max_rows`
+    choose a block of the labelled records to learn from.
     """
-    history = labelled.clicks().withColumnRenamed("line_id", "row_id")
-    if skip_rows or max_rows is not None:
-        history = rows_between(history, skip_rows, max_rows)
-    logs = history, scoring.clicks().withColumn("click_id", F.col("line_id"))
-    tag = f"{labelled.table.write_id} {scoring.table.write_id} {skip_rows} {max_rows}"
-    by_line = click_scores(predict(recipe, logs, workspace, tag)).toDF("line_id", LABEL)
-    scores = workspace.table("line_scores").replace(
-        scoring.clicks().select("line_id", "click_id").join(by_line, "line_id")
-    )
-    write_submission(scores, workspace, order="line_id")
-    return scores
+    logs = labelled.clicks().withColumnRenamed("line_id", "row_id"), as_scoring_log(scoring)
+    tag = f"{labelled.table.write_id} {scoring.table.write_id}"
+    logs, tag = _block(logs, tag, skip_rows, max_rows)
+    return submit_lines(predict(recipe, logs, workspace, tag), scoring, workspace)
+
+
+def as_scoring_log(scoring: LoadedClicks) -> DataFrame:
+    """The delivered clicks, with their `line_id` as `click_id`."""
+    return scoring.clicks().withColumn("click_id", F.col("line_id"))
+
+
+def submit_lines(scores: DataFrame, scoring: LoadedClicks, workspace: Workspace) -> DataFrame:
+    """Store scores by line with the delivered `click_id`, and submit those of the test split."""
+    ids = scoring.clicks().select(F.lit(TEST).alias("split"), "line_id", "click_id")
+    by_line = scores.selectExpr("split", "id AS line_id", "score")
+    joined = by_line.join(ids, ["split", "line_id"], "left").select(*ids.columns, "score")
+    stored = workspace.table("line_scores", "split").replace(joined)
+    test = stored.where(in_split(TEST)).withColumnRenamed("score", LABEL)
+    write_submission(test, workspace, order="line_id")
+    return stored
+
+
+def _block(logs: Logs, tag: str | None, skip: int, n: int | None) -> tuple[Logs, str | None]:
+    labelled, scoring = logs
+    if skip or n is not None:
+        labelled = rows_between(labelled, skip, n)
+    return (labelled, scoring), tag and f"{tag} {skip} {n}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import random
 from dataclasses import replace
 
 import numpy as np
@@ -11,14 +13,15 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 
-from clickspark.models import training_rows
+from clickspark.models import evaluation, training_rows
 from clickspark.models.boosting import BoostedModel, fit_boosted_trees
 from clickspark.models.metrics import AUC, Metric, weighted_log_loss
 from clickspark.models.settings import BoostingSettings, Predictors
 from clickspark.models.trees import LEAF, NUMBER, ModelError, Node, Trees
+from clickspark.sources.literals import literal_table
 from clickspark.sources.scratch import materialize
 from clickspark.sources.tables import Workspace
-from tests.helpers import auc_by_pairs, rows_of
+from tests.helpers import auc_by_pairs, operators, rows_of
 
 PREDICTORS = Predictors(("code",), ("x", "y"))
 SETTINGS = BoostingSettings(
@@ -117,6 +120,41 @@ def test_history_stopping_and_the_stored_model_agree(spark, splits, sample, tmp_
     assert sum(importance.values()) == len(model.trees.splits) and all(importance.values())
 
 
+def test_the_history_is_the_same_with_many_bands_and_has_one_large_exchange(splits, monkeypatch):
+    expected, plans = fit_boosted_trees(splits, PREDICTORS, SETTINGS).history, []
+
+    def auc(margins):
+        plans.append(operators(result := margins.auc_and_loss()))
+        return result
+
+    monkeypatch.setattr(evaluation, "BAND_ROWS", 150)
+    fit = fit_boosted_trees(splits, PREDICTORS, SETTINGS, replace(AUC, evaluate=auc))
+
+    assert fit.history == expected
+    kinds = [line.split()[0] for line in plans[0]]
+    assert kinds[kinds.index("FlatMapGroupsInArrow") :].count("Exchange") == 1
+
+
+def test_a_large_model_ships_small_and_scores_like_a_plain_walk(spark):
+    lots, nodes = random.Random(0), {}
+    for place in ((tree_no, node_no) for tree_no in range(1, 101) for node_no in range(1, 128)):
+        split = Node(*place, NUMBER, "ip", lots.randrange(2**32), (), lots.random() < 0.5)
+        nodes[place] = split if place[1] < 64 else Node(*place, LEAF, leaf_value=lots.randrange(99))
+    trees = Trees(nodes.values())
+    ips = [None, 0, *(node.threshold + step for node in trees.splits[::63] for step in (0, 1))]
+
+    def walk(ip, tree_no, node_no=1):
+        node = nodes[tree_no, node_no]
+        if node.kind == LEAF:
+            return node.leaf_value
+        goes_left = node.null_left if ip is None else ip <= node.threshold
+        return walk(ip, tree_no, 2 * node_no + (not goes_left))
+
+    margins = literal_table(spark, zip(ips), "ip long").select("ip", trees.margin())
+    assert dict(margins.collect()) == {ip: sum(walk(ip, n) for n in range(1, 101)) for ip in ips}
+    assert len(pickle.dumps((trees.routers(), trees.marks()))) < 2**20
+
+
 def test_a_callers_metric_is_recorded(splits, sample):
     metric = Metric.from_aggregate("loss", weighted_log_loss, higher_is_better=False)
     fit = fit_boosted_trees(splits, PREDICTORS, SETTINGS, metric)

@@ -6,11 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from clickspark.functions.times import with_time_parts
 from clickspark.jobs import training
 from clickspark.models.logistic import category_effects, fit_logistic_score
 from clickspark.plans.staged import RATE_COLUMNS
-from clickspark.sources.logs import read_input
 from tests.helpers import labelled_log, rows_of, stated
 
 
@@ -51,10 +49,24 @@ def test_category_effects_reach_the_optimum(spark, odd_dir, exact_effects):
     assert found == pytest.approx(exact_effects, rel=1e-8)
 
 
-def test_too_many_effects_for_a_dense_matrix_are_left_to_mllib(spark, odd_dir, exact_effects):
-    clicks = with_time_parts(read_input(spark, odd_dir, "labelled_log"))
-    found = odds_ratios(category_effects(clicks, max_newton_coefficients=10))
-    assert found == pytest.approx(exact_effects, rel=1e-3)
+def test_the_gradient_vanishes_with_thousands_of_effects(spark):
+    clicks = spark.range(40_000).selectExpr(
+        "int(id % 5000) AS app",
+        "int(sqrt(pmod(hash(id), 90000))) AS channel",
+        "int(pmod(hash(id, 1), 40) < app % 7 + channel % 3) AS is_attributed",
+    )
+    effects = category_effects(clicks, ["app", "channel"]).toArrow().to_pandas()
+    effect = np.log(effects.set_index(["feature", "feature_value"]).odds_ratio)
+    rows, intercept = clicks.toArrow().to_pandas(), -2.0
+    margin = rows.app.map(effect["app"]) + rows.channel.map(effect["channel"])
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-intercept - margin))
+        intercept -= (chance - rows.is_attributed).sum() / (chance * (1 - chance)).sum()
+
+    assert len(effect) > 5000
+    for feature in ("app", "channel"):
+        slope = (chance - rows.is_attributed).groupby(rows[feature]).sum() + effect[feature]
+        assert slope.abs().max() < 1e-8
 
 
 def test_the_rate_blend_reaches_the_optimum(spark, odd_dir):

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, replace
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from clickspark.cli import main
 from clickspark.jobs import training
 from clickspark.models.boosting import BoostedModel
+from clickspark.models.settings import Predictors
 from clickspark.models.trees import Trees
-from clickspark.plans.prediction import PooledRecipe, StagedRecipe
-from clickspark.sources.logs import read_input
-from clickspark.sources.submission import submission_table
+from clickspark.plans.prediction import PooledRecipe, StagedRecipe, recipe_for
+from clickspark.plans.promotion import current_model
+from clickspark.sources.logs import read_input, read_logs
+from clickspark.sources.submission import submission_path
 from clickspark.sources.tables import Workspace
 from tests import made_up
 from tests.helpers import auc_by_pairs, side_by_side, stated
@@ -23,6 +28,9 @@ JOBS = [
     "pooled_predictions",
     "all_feature_predictions",
     "csv_to_submission",
+    "staged_csv_to_submission",
+    "configured_training_runs",
+    "retrain_and_promote",
     "blended_predictions",
     "calibrated_predictions",
     "continue_boosting",
@@ -55,7 +63,7 @@ def outcome(spark, odd_dir, tmp_path_factory):
 
 
 def submission(workspace):
-    files = sorted(Path(submission_table(workspace).folders()[0]).glob("*.csv"))
+    files = sorted(Path(submission_path(workspace)).glob("*.csv"))
     return pd.concat(pd.read_csv(file, float_precision="round_trip") for file in files)
 
 
@@ -100,6 +108,148 @@ def test_a_stored_model_scores_again_without_training(spark, outcome, odd_dir):
     assert workspace.child("model").table("trees").version == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("staged_predictions", "score"), ("calibrated_predictions", "probability")],
+)
+def test_later_scoring_uses_the_model_and_the_map_that_a_job_left(outcome, odd_dir, name, column):
+    result, workspace = outcome(name)
+    scores = training.score_clicks(workspace.spark, odd_dir, workspace.path)
+    assert dict(scores.collect()) == dict(result.query("split == 'test'").set_index("id")[column])
+
+
+def scores_by_hand(rows, model_id):
+    """What the made-up stored model gives, by the plain reading of its three tables."""
+    header, bins, nodes = (
+        [row for row in table if row["model_id"] == model_id]
+        for table in made_up.stored_models().values()
+    )
+    nodes = {(node["tree_no"], node["node_no"]): node for node in nodes}
+
+    def bin_of(value, kind, points, **_):
+        if kind == "number":
+            return 99 if pd.isna(value) else sum(point < value for point in points)
+        return min(points.index(value), 98) if value in points else 99
+
+    def score(row):
+        binned, margin = {each["feature"]: bin_of(row[each["feature"]], **each) for each in bins}, 0
+        for tree_no in range(1, header[0]["best_iteration"] + 1):
+            node_no = 1
+            while (node := nodes[tree_no, node_no])["feature"]:
+                node_no = 2 * node_no + (binned[node["feature"]] not in node["left_bins"])
+            margin += node["leaf_value"]
+        if values := header[0]["map_values"]:
+            return values[sum(edge < margin for edge in header[0]["map_edges"])]
+        return 1 / (1 + np.exp(-margin))
+
+    return [score(row) for row in rows.to_dict("records")]
+
+
+@pytest.mark.parametrize(("model_id", "scheme"), [(0, "staged"), (1, "pooled")])
+def test_models_from_the_input_tables_score_without_training(spark, odd_dir, model_id, scheme):
+    test = stated(odd_dir, f"{scheme}_features").to_pandas().query("split == 'test'")
+    expected = dict(zip(test.id, scores_by_hand(test, model_id), strict=True))
+    scores = training.score_clicks(spark, odd_dir, scheme=scheme)
+    assert len(set(expected.values())) > 1 and dict(scores.collect()) == pytest.approx(expected)
+
+
+def test_a_later_delivery_with_iso_times_is_scored(spark, odd_dir, tmp_path):
+    result = training.score_later_csv(spark, odd_dir, tmp_path).orderBy("line_id").toArrow()
+    plain = stated(odd_dir, "load_scoring_csv")
+    assert set(result["line_id"].to_pylist()) > set(plain["line_id"].to_pylist())
+    assert set(result["is_attributed"].to_pylist()) <= {0.1, 0.2, 0.7}
+    written = submission(Workspace(spark, tmp_path))
+    assert written.to_dict("list") == result.drop_columns("line_id").to_pydict()
+
+
+def test_the_better_model_is_promoted_and_both_are_kept(outcome, odd_dir, tmp_path):
+    result, workspace = outcome("retrain_and_promote")
+    made_up.deliver(tmp_path, "labelled_log", stated(odd_dir, "upsert_labelled_log").to_pylist())
+    (tmp_path / "scoring_log.parquet").symlink_to(f"{odd_dir}/scoring_log.parquet")
+    rows = beside(result, tmp_path, "pooled_features")
+
+    assert list(rows.stored_score) == pytest.approx(scores_by_hand(rows, 1))
+    aucs = [auc_by_pairs(rows[name], rows.is_attributed) for name in ("stored_score", "new_score")]
+    (decision,) = workspace.table("promotions").read().collect()
+    assert [*set(rows.stored_auc), *set(rows.new_auc)] == list(decision[1:3]) == pytest.approx(aucs)
+    assert rows.promoted.all() and rows.score.equals(rows.new_score) and aucs[1] > aucs[0]
+    later = training.score_clicks(workspace.spark, str(tmp_path), workspace.path)
+    assert dict(later.collect()) == dict(result.query("split == 'test'").set_index("id").score)
+    assert len(BoostedModel.load(workspace.child("runs/1/stored")).trees) == 3
+
+
+def test_a_stop_or_a_rival_that_learned_nothing_leaves_the_stored_model(
+    spark, tmp_path, stop_before_commit
+):
+    log = [{**row, "is_attributed": 0} for row in made_up.labelled_clicks(50)]
+    data_dir = made_up.write_tables(tmp_path, log, made_up.scoring_clicks(10))
+    workspace = Workspace(spark, tmp_path / "work")
+    with stop_before_commit(tmp_path / "work/runs/1/stored/trees"):
+        training.retrain_and_promote(spark, data_dir, workspace.path)
+    assert len(current_model(workspace).model.trees) == 3
+
+    made_up.deliver(data_dir, "labelled_log", [{**log[0], "row_id": -100 - n} for n in range(50)])
+    result = training.retrain_and_promote(spark, data_dir, workspace.path).toArrow().to_pandas()
+
+    assert not result.promoted.any() and result.score.equals(result.stored_score)
+    assert result.split.value_counts().to_dict() == {"test": 10, "valid": 10}
+    assert len(current_model(workspace).model.trees) == 3
+
+
+def test_each_configured_run_changes_only_what_it_names(outcome, odd_dir):
+    result, workspace = outcome("configured_training_runs")
+    reports = {row.run_name: row for row in workspace.table("runs").read().collect()}
+    for name, rows in result.groupby("run_name"):
+        assert reports[name].valid_auc == pytest.approx(auc_by_pairs(rows.score, rows.label))
+        assert reports[name].valid_auc > 0.8 and len(submission(workspace.child(name))) == 300
+
+    rates = BoostedModel.load(workspace.child("rates/model"))
+    assert "app_rate" in rates.trees.features and not rates.predictors.categorical
+    settings = json.loads(reports["rates"].recipe)["settings"]
+    assert settings == asdict(StagedRecipe.settings) | {"max_depth": 6}
+    log = pd.read_parquet(f"{odd_dir}/labelled_log.parquet").sort_values("row_id")
+    valid = result.query("run_name == 'unattributed' and split == 'valid'").sort_values("id")
+    assert reports["unattributed"][3:6] == (4800, 1200, 300)
+    np.testing.assert_array_equal(valid.label, 1 - log.is_attributed[-1200:])
+
+
+def test_recipes_keep_the_kinds_of_their_predictors_unless_told():
+    assert recipe_for("staged") == StagedRecipe()
+    assert recipe_for("pooled", ["ip", "app"]).predictors == Predictors(("app",), ("ip",))
+    assert recipe_for("pooled", ["ip", "app"], ["ip"]).predictors == Predictors(("ip",), ("app",))
+    with pytest.raises(ValueError, match="among the predictors"):
+        recipe_for("pooled", ["app"], ["ip"])
+
+
+def test_one_override_leaves_the_other_quick_settings(spark, odd_dir, tmp_path):
+    training.fit_boosted_trees(spark, odd_dir, tmp_path, ["app"], overrides={"max_iterations": 1})
+    report = Workspace(spark, tmp_path / "model").table("report").read().first()
+    expected = replace(training.QUICK_SETTINGS, max_iterations=1)
+    assert json.loads(report.recipe)["settings"] == asdict(expected)
+
+
+def test_a_block_of_the_log_is_split_by_its_own_share(spark, odd_dir, tmp_path):
+    recipe = recipe_for("pooled", ["app"], skip_rows=1000, max_rows=100, valid_share=0.29)
+    splits = recipe.features(read_logs(spark, odd_dir), Workspace(spark, tmp_path))
+    ids = sorted(pd.read_parquet(f"{odd_dir}/labelled_log.parquet").row_id)
+    for split, expected in [("train", ids[1000:1071]), ("valid", ids[1071:1100])]:
+        assert sorted(row.id for row in splits.where(splits.split == split).collect()) == expected
+
+
+def test_the_staged_model_goes_from_deliveries_to_the_submission(outcome, odd_dir):
+    result, workspace = outcome("staged_csv_to_submission")
+    test, valid = (rows.sort_values("line_id") for _, rows in result.groupby("split"))
+    accepted, ids = stated(odd_dir, "load_scoring_csv").sort_by("line_id"), ["line_id", "click_id"]
+    assert test[ids].to_dict("list") == accepted.select(ids).to_pydict()
+    assert list(submission(workspace).is_attributed) == list(test.score)
+
+    valid = valid.merge(stated(odd_dir, "load_labelled_csv").to_pandas(), "left")
+    assert valid.click_id.isna().all() and set(valid.click_time.dt.day) == {9}
+    report = workspace.child("model").table("report").read().first()
+    assert report.n_valid == len(valid) and report.valid_auc > 0.75
+    assert report.valid_auc == pytest.approx(auc_by_pairs(valid.score, valid.is_attributed))
+
+
 def test_deliveries_get_one_score_per_accepted_record_in_line_order(outcome, odd_dir):
     result, workspace = outcome("csv_to_submission")
     result = result.sort_values("line_id")
@@ -215,7 +365,7 @@ def test_the_command_line_goes_from_csv_files_to_the_submission(spark, tmp_path,
     main(["submit", *paths, "--skip-rows", "100", "--max-rows", "1000"])
 
     workspace = Workspace(spark, tmp_path / "work")
-    assert capsys.readouterr().out.split() == submission_table(workspace).folders()
+    assert capsys.readouterr().out.split() == [submission_path(workspace)]
     assert workspace.child("pooled").table("features").read().count() == 1300
     scores = submission(workspace)
     assert list(scores.click_id) == list(scoring.click_id)
