@@ -18,71 +18,110 @@ from clickspark.llm.arrays import bounds_of, chunks
 # How token ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_ENCODED_BYTES = 12 << 20
-_WORDS_PER_CALL = 512
-_WORD_SEPARATOR = "\x00"
-_PROBE = "It's a\ttest,\n\n of  2 Words ."
+_ENCODED_BYTES = 9 << 20
+_REMEMBERED_BYTES = 40 << 20
+_WORDS_AT_ONCE = 4096
+_PROBE = "It's a\ttest,\n\n of  2 Words . ÉTÉ!! Straße... x<|endoftext|>"
+# The letters of Latin-1, each of which is normalised the same whatever its neighbours.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_STEM_AND_TAIL = f"^(?P<stem>[{_PLAIN_LETTERS}]+)(?P<tail>[[:punct:]]*)$"
 
 
 class Encoder:
     """A tokenizer file, read where the job is started and sent to the executors once.
 
-    Each document's ids are followed by `end_id`; no other special token is added. Set `by_word`
-    for a tokenizer that drops white space and encodes every word on its own. Each distinct word of
-    a batch is then encoded just once, which gives the same ids several times faster.
+    Each document's ids are followed by `end_id`; no other special token is added.
+
+    Set `by_word` for a tokenizer that lower-cases, drops white space, and encodes runs of letters
+    and of punctuation each on their own. A worker then encodes only the words that it has not met
+    lately, which gives the same ids several times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False) -> None:
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = _load(definition)
-        if by_word:
-            whole, separator = _ids(tokenizer, _PROBE), _ids(tokenizer, _WORD_SEPARATOR)
-            pieced = [each for word in _PROBE.split() for each in _ids(tokenizer, word)]
-            if whole != pieced or len(separator) != 1:
-                raise ValueError(f"{path} does not encode words independently")
-        highest_id = max(end_id, *tokenizer.get_vocab().values())
+        vocabulary, probe = _Vocabulary(definition, ID_TYPE), pa.array([_PROBE])
+        if by_word and not np.array_equal(vocabulary.by_word(probe)[0], vocabulary.whole(probe)[0]):
+            raise ValueError(f"{path} does not encode lower-cased words independently")
+        highest_id = max(end_id, *vocabulary.tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2") if highest_id < 1 << 16 else ID_TYPE
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._per_worker = spark.sparkContext.broadcast({"definition": definition})
         self._end_id, self._by_word = end_id, by_word
 
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """In a task: batches of the rows, with all ids of their `text` and the number per row."""
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = _load(self._definition.value)
-        encode = self._encode_by_word if self._by_word else self._encode_whole
+        # A worker keeps its copy of a broadcast between tasks, and with it what is added here.
+        worker = self._per_worker.value
+        if "vocabulary" not in worker:
+            worker["vocabulary"] = _Vocabulary(worker["definition"], self.id_type)
+        encode = worker["vocabulary"].by_word if self._by_word else worker["vocabulary"].whole
         for batch in chunks(batches, max_bytes=_ENCODED_BYTES):
-            ids, lengths = encode(tokenizer, batch["text"])
+            ids, lengths = encode(batch["text"])
             yield batch, np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1
 
-    def _encode_whole(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(_ids(tokenizer, text.as_py()), self.id_type) for text in texts]
+
+class _Vocabulary:
+    """A worker's tokenizer. Its methods give the ids of all texts, and the number for each."""
+
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._model = self.tokenizer.model
+        self._spellings = {ord(letter): self._as_model_sees(letter) for letter in _PLAIN_LETTERS}
+        columns = {"word": pa.string(), "ids": pa.list_(pa.from_numpy_dtype(id_type))}
+        self._recent = pa.RecordBatch.from_pylist([], pa.schema(columns))
+
+    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.array(self._ids(text.as_py()), self._id_type) for text in texts]
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
-    def _encode_by_word(
-        self, tokenizer: Tokenizer, texts: pa.Array
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        groups = (
-            self._encode_words(tokenizer, words.dictionary[at : at + _WORDS_PER_CALL])
-            for at in range(0, len(words.dictionary), _WORDS_PER_CALL)
-        )
-        ids, lengths = map(np.concatenate, zip(*groups))
-        encoded = pa.ListArray.from_arrays(bounds_of(lengths), ids).take(words.indices)
+        encoded = self._ids_of_words(words.dictionary).take(words.indices)
         bounds = encoded.offsets.take(split.offsets).to_numpy().astype(np.int64)
         return encoded.values.to_numpy(), np.diff(bounds)
 
-    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words in one call, and find their ends by a separator between them."""
-        joined = f" {_WORD_SEPARATOR} ".join([*words.to_numpy(zero_copy_only=False), ""])
-        ids = np.array(_ids(tokenizer, joined), self.id_type)
-        ends = np.flatnonzero(ids == ids[-1])
-        if len(ends) != len(words):
-            return self._encode_whole(tokenizer, words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode "Word," as "word" and ",", which are both far likelier to have been met."""
+        plain = pc.extract_regex(words, _STEM_AND_TAIL)
+        stems = pc.coalesce(pc.ascii_lower(pc.struct_field(plain, "stem")), words)
+        tails = pc.struct_field(plain, "tail").fill_null("")
+        parts = pa.concat_arrays([stems, tails]).dictionary_encode()
+        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        encoded = self._remembered_ids(parts.dictionary).take(in_turn)
+        return pa.ListArray.from_arrays(encoded.offsets.to_numpy()[::2], encoded.values)
+
+    def _remembered_ids(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._recent["word"], distinct)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), met)
+        known = [self._recent.filter(places.is_valid())]
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            words = distinct.take(new[at : at + _WORDS_AT_ONCE])
+            ids = list(map(self._ids_of_word, words.to_numpy(zero_copy_only=False)))
+            known.append(pa.record_batch([words, ids], self._recent.schema))
+        recent = pa.concat_batches([*known, self._recent.filter(places.is_null())])
+        self._recent = recent[: len(recent) * _REMEMBERED_BYTES // recent.nbytes]
+        return recent["ids"].take(np.argsort(np.concatenate([met, new])))
+
+    def _ids_of_word(self, word: str) -> list[int]:
+        if word.strip(_PLAIN_LETTERS):
+            return self._ids(word)
+        # A run of plain letters needs no normalising or splitting, which cost more than the model.
+        return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _as_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else splitter.pre_tokenize_str(letter)[0][0]
 
 
 def in_document_order(docs: DataFrame, *more: Column) -> DataFrame:
@@ -105,14 +144,3 @@ def binary_rows(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """The array's bytes, cut into rows of so many values."""
     offsets = pa.array(bounds_of(lengths) * values.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values)])
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

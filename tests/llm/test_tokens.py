@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickspark.llm import jobs, pfor
+from clickspark.llm import jobs, pfor, tokens
 from clickspark.llm.packing import Schedule, assemble_windows, pack_pieces
 from clickspark.llm.token_files import Shard, read_token_files, write_token_files
 from clickspark.llm.tokens import ID_TYPE, Encoder
@@ -53,7 +55,9 @@ def test_the_schedule_equals_taking_turns_with_deficit_counters(queues):
         for queue, _, share in schedule.turns:
             deficits[queue] += share * room
             sent = min(int(deficits[queue]), left[queue])
-            deficits[queue], left[queue], room = deficits[queue] - sent, left[queue] - sent, room - sent
+            deficits[queue] -= sent
+            left[queue] -= sent
+            room -= sent
         assert room == 0
         so_far, _ = schedule.sent_before(np.full(len(totals), window), np.array(list(totals)))
         assert so_far.tolist() == [totals[queue] - left[queue] for queue in totals]
@@ -132,7 +136,8 @@ def test_token_files_give_back_every_document_in_order(spark, tmp_path, configur
 
     rows = read_token_files(spark, str(folder)).orderBy("start").collect()
 
-    assert Counter((row.doc_id, ids_of(row)) for row in rows) == Counter(encoded(ROWS, 70_000, name))
+    expected = encoded(ROWS, 70_000, name)
+    assert Counter((row.doc_id, ids_of(row)) for row in rows) == Counter(expected)
     assert [row.doc_id for row in rows] == sorted((doc_id for doc_id, _ in ROWS), key=rank)
     assert [row.start for row in rows] == [0, *np.cumsum([row.n_tokens for row in rows[:-1]])]
     first, *later = (file.read_bytes() for file in sorted(folder.glob("part-*")))
@@ -142,6 +147,20 @@ def test_token_files_give_back_every_document_in_order(spark, tmp_path, configur
         Shard(first[:99] + bytes([first[99] ^ 1]) + first[100:])
 
 
+def test_encoding_by_word_equals_the_tokenizer_while_words_are_forgotten(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 5000)
+    lots = random.Random(0)
+    bits = [*map(chr, range(0x180)), *"  \n.,aJsß" * 40, *"\u030c\u0958Σ\u2003'" * 9]
+    bits.append("<|endoftext|>")
+    texts = ["".join(lots.choices(bits, k=lots.randrange(40))) for _ in range(3000)]
+    batches = pa.table({"text": texts}).to_batches(100)
+
+    found = [ids for _, ids, _ in jobs.word_encoder(spark, 1).encode(batches)]
+
+    expected = [ids for _, ids in encoded(enumerate(texts), 1)]
+    assert np.concatenate(found).tolist() == np.concatenate(expected).tolist()
+
+
 def test_a_tokenizer_that_sees_spaces_is_not_run_word_by_word(spark):
     with pytest.raises(ValueError, match="independently"):
         Encoder(spark, tokenizer_path("byte_bpe_50k.json"), 0, by_word=True)
