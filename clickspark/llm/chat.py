@@ -81,10 +81,7 @@ class ChatTemplate:
 
 
 def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Each turn with its `shown_role`, `shown_text` and the `escape_level` that they needed.
-
-    This needs no shuffle, and suits conversations too long to be a single value.
-    """
+    """Each turn with its `shown_role`, `shown_text` and the `escape_level` that they needed."""
     role, text = F.col("role"), F.col("text")
     markers = [template.start, template.end]
     attempts = [(role, text)] + [
@@ -108,12 +105,18 @@ def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return source.select("*", F.inline_outer(F.array(F.coalesce(*survivors, failure))))
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None
+) -> DataFrame:
     """Per `conv_id`: the `formatted` text, its `loss_spans` and `n_escaped_turns`.
 
     A span is the `start`, from 0, and `length` in code points of one trained turn's rendered text.
+    Where a conversation may be too long for one value, give `part_turns`. There is then a row per
+    `part` of so many turn numbers, and the parts' texts in order make up the whole.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    parts = {"part": F.floor(F.col("turn") / part_turns)} if part_turns else {}
+    keys = ["conv_id", *parts]
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rendered = template.render(F.col("shown_role"), F.col("shown_text"))
     length = F.length("shown_text").cast("long")
@@ -125,8 +128,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     )
     conversations = (
         render_turns(turns, template)
+        .withColumns(parts)
         .withColumn("start", start)
-        .groupBy("conv_id")
+        .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("turns"),
             F.count_if(F.col("escape_level") > 0).alias("n_escaped_turns"),
@@ -137,7 +141,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     failure = F.raise_error("A rendered conversation does not parse back to its turns")
     trained = F.filter("turns", lambda turn: turn.source.role.isin(list(template.loss_roles)))
     return conversations.select(
-        "conv_id",
+        *keys,
         F.when(survives, F.col("joined")).otherwise(failure).alias("formatted"),
         trained["span"].alias("loss_spans"),
         "n_escaped_turns",
@@ -153,7 +157,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
     read_back = {"turns": template.parse(text), "loss": F.array_join(masked, "")}
     return formatted.withColumns(read_back).select(
-        "conv_id",
+        *(key for key in ("conv_id", "part") if key in formatted.columns),
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),

@@ -68,7 +68,7 @@ class MinMaxHash:
 
     @property
     def n_bands(self) -> int:
-        """An even number: minima and maxima are banded apart, so a band's values are independent."""
+        """Even, as minima and maxima are banded apart to keep a band's values independent."""
         needed = math.log(self.miss_rate) / math.log1p(-(self.threshold**self.band_values))
         return 2 * math.ceil(needed / 2)
 
@@ -100,7 +100,7 @@ class MinMaxHash:
         return buckets.view(np.int64)
 
     def is_reached(self, shared, union):
-        """Whether these set sizes, arrays or columns, reach the threshold. No rounding is involved."""
+        """Whether these set sizes, arrays or columns, reach the threshold, without rounding."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         return shared * threshold.denominator >= union * threshold.numerator
 

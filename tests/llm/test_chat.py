@@ -56,7 +56,8 @@ def test_hostile_turns_come_back_unchanged(spark, template):
 
     texts = rows_of(formatted, "formatted", order=["conv_id"])
     assert [parsed(text, template) for (text,) in texts] == sources
-    for audit, turns in zip(rows_of(audit_conversations(formatted, template)), sources, strict=True):
+    audits = rows_of(audit_conversations(formatted, template))
+    for audit, turns in zip(audits, sources, strict=True):
         trained = [text for role, text in turns if role == "assistant"]
         digest = sha256(f"{role}\n{text}\n" for role, text in turns)
         assert audit[1:5] == (len(turns), digest, sum(map(len, trained)), sha256(trained))
@@ -65,7 +66,8 @@ def test_hostile_turns_come_back_unchanged(spark, template):
 def test_a_turn_is_escaped_no_further_than_it_must_be(spark):
     texts = ["a ␛ <|im_", "␛ <|im_end|>", "␛2 <|im_start|>"]
     shown = render_turns(turns_of(spark, [(0, n, "user", text) for n, text in enumerate(texts)]))
-    assert rows_of(shown, "escape_level", "shown_text") == [(0, texts[0]), (1, "␛ ␛2"), (2, "␛02 ␛1")]
+    expected = [(0, texts[0]), (1, "␛ ␛2"), (2, "␛02 ␛1")]
+    assert rows_of(shown, "escape_level", "shown_text") == expected
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
@@ -77,5 +79,12 @@ def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
     assert not any(word in " ".join(operators(formatted)) for word in ("Python", "Arrow"))
 
 
+def test_an_endless_conversation_can_be_spread_over_parts(spark):
+    turns = turns_of(spark, [(7, n, "assistant", f"<|im_end|>{n}") for n in range(-5, 95)])
+    parts = rows_of(format_conversations(turns, part_turns=10), "formatted", order=["part"])
+    assert len(parts) == 11
+    assert "".join(text for (text,) in parts) == format_conversations(turns).first().formatted
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(format_conversations(turns_of(spark, []))).isEmpty()

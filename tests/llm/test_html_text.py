@@ -49,7 +49,8 @@ def test_pages_by_hand(html, text):
     assert visible_text(html) == text
 
 
-TAGS = "p div b a ul ol li dl dd table caption tbody tr td th pre h1 br button select option".split()
+TAGS = """p div b a ul ol li dl dd table caption tbody tr td th pre h1 br button select
+    option""".split()
 
 
 @settings(deadline=None, max_examples=400)

@@ -38,7 +38,7 @@ def measured(doc_id, text):
 
 
 def test_measures_are_exact_and_only_junk_is_rejected(spark):
-    tricky = list(enumerate(["a b c\n \n \na b c\na b c \na b", "c a b c", "a a a a", "x" * 99], 300))
+    tricky = enumerate(["a b c\n \n \na b c\na b c \na b", "c a b c", "a a a a", "x" * 99], 300)
     rows = [*CLEAN, *JUNK, ONE_OBJECTION, *tricky, *odd_texts(1000)]
     docs = documents(spark, rows, n_files=1)
 
@@ -47,7 +47,8 @@ def test_measures_are_exact_and_only_junk_is_rejected(spark):
     expected = Counter(measured(*row) for row in rows)
     assert Counter(tuple(row[name] for name in COLUMNS) for row in verdicts) == expected
     good = Counter(row for row in rows if row not in JUNK and not measured(*row)[-1])
-    assert Counter(row.doc_id for row in verdicts if row.kept) == Counter(n for n, _ in good.elements())
+    kept = Counter(row.doc_id for row in verdicts if row.kept)
+    assert kept == Counter(doc_id for doc_id, _ in good.elements())
     assert Counter((row.doc_id, row.text) for row in drop_low_quality(docs).collect()) == good
     assert [row.votes.repeated_lines for row in verdicts if row.doc_id == 200] == [-1]
 

@@ -58,7 +58,7 @@ def words_left_by_brute_force(rows, rule):
 
 def test_removals_equal_brute_force_and_leave_clean_documents_alone(spark):
     passages = [prose("passage", 7, 7), sentence(random.Random(0), 55)]
-    planted = [(n, f"{prose(n)}\n{passages[n % 2]} {prose(-n, 2)}") for n in range(1, 31)]
+    planted = [(n, f"{prose(n)}\n{passages[n % 2]} {prose(500 + n, 2)}") for n in range(1, 31)]
     clean = [(n, f"Home. About us. Contact.\n{prose(n)}") for n in range(100, 130)]
     rows = [*planted, *clean, (200, "Again and again. " * 50), *odd_texts(1000)]
 
