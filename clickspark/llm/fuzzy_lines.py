@@ -7,7 +7,8 @@ their edit similarity, one minus the distance over the greater length, reaches `
 each connected group only the first occurrence stays, by document and then by line.
 
 Close SimHashes are found by the pigeonhole principle (Manku, Jain and Das Sarma, 2007): cut into
-`max_bits + m` blocks, they agree on at least m whole blocks. m grows with the corpus to keep
+`max_bits + m + 1` blocks, they agree on at least m + 1 whole blocks. Lines are shuffled into
+buckets by every m blocks, and a task sorts its bucket by one more. m grows with the corpus to keep
 buckets small, and the links are the same for every m.
 
 - Null and empty texts are returned as they are. Lines without a letter or digit always stay.
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickspark.llm.arrays import chunks, scramble, sorted_distinct
+from clickspark.llm.arrays import chunks, scramble, sorted_distinct, starts_run
 from clickspark.llm.cells import link_cells, map_groups, text_load
 from clickspark.llm.components import collapse_copies, duplicate_classes, smallest_reachable
 from clickspark.llm.documents import (
@@ -49,11 +50,14 @@ from clickspark.llm.edit_distance import within_edits
 from clickspark.llm.words import eight_bytes_from_each
 from clickspark.sources.scratch import Store, materialize, scratch_tables
 
-GRAM_BYTES = 5
+GRAM_BYTES = 4
 
 # Enough blocks are joined on that an average bucket has no more lines than this.
-_USUAL_BUCKET_ROWS = 2048
-_HASHED_BYTES = _COMPARED_AT_ONCE = 1 << 16
+_USUAL_BUCKET_ROWS = 1 << 16
+# The low bits of a bucket's key number its table.
+_TABLE_BITS = 20
+_NEIGHBOURS_AT_ONCE = 24
+_HASHED_BYTES = 1 << 16
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -76,19 +80,24 @@ class LineMatching:
     """
 
     min_similarity: float = 0.85
-    max_bits: int = 5
-    bucket_rows: int = 65_536
-    block_rows: int = 1024
-
-    def block_masks(self, n_lines: int) -> list[int]:
-        """Bit masks such that SimHashes within `max_bits` are equal under at least one."""
-        key_bits, n_equal = math.log2(max(1, n_lines / _USUAL_BUCKET_ROWS)), 1
-        while 64 * n_equal / (self.max_bits + n_equal) < key_bits:
-            n_equal += 1
-        n_blocks = self.max_bits + n_equal
+    max_bits: int = 6
+    bucket_rows: int = 1 << 20
+    block_rows: int = 256
+
+    def tables(self, n_lines: int) -> list[tuple[int, list[int]]]:
+        """Per table, the bit mask of its buckets and those of the blocks that follow it.
+
+        Two SimHashes within `max_bits` are equal under some table's mask and one of its blocks.
+        """
+        key_bits, n_joined = math.log2(max(1, n_lines / _USUAL_BUCKET_ROWS)), 1
+        while 64 * n_joined / (n_blocks := self.max_bits + n_joined + 1) < key_bits:
+            n_joined += 1
         blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-        masks = [sum(chosen) for chosen in itertools.combinations(blocks, n_equal)]
-        return np.array(masks, np.uint64).view(np.int64).tolist()
+        blocks = np.array(blocks, np.uint64).view(np.int64).tolist()
+        return [
+            (sum(chosen), blocks[blocks.index(chosen[-1]) + 1 :])
+            for chosen in itertools.combinations(blocks[:-1], n_joined)
+        ]
 
     def are_similar(self, left: str, right: str) -> bool:
         """Whether the edit similarity of two normalised lines reaches `min_similarity`."""
@@ -174,32 +183,50 @@ def _hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidate_cells(nodes: DataFrame, matching: LineMatching, store: Store) -> DataFrame:
     """The nodes that may have a link, each with every `cell` in which to look for it."""
-    masks = matching.block_masks(nodes.count())
-    buckets = ", ".join(f"xxhash64({n}, simhash & {mask}L)" for n, mask in enumerate(masks))
+    masks, later_blocks = zip(*matching.tables(nodes.count()))
+    buckets = ", ".join(
+        f"shiftleft(xxhash64(simhash & {mask}L), {_TABLE_BITS}) | {table}"
+        for table, mask in enumerate(masks)
+    )
     entries = nodes.selectExpr(f"explode(array({buckets})) AS bucket", "simhash")
     crowded = store(entries.groupBy("bucket").count().where(F.col("count") > matching.bucket_rows))
     ordinary = entries.join(crowded, "bucket", "left_anti")
-    find_close = partial(_close_simhashes, matching.max_bits)
+    find_close = partial(_close_simhashes, matching.max_bits, later_blocks)
     cells = map_groups(ordinary, "bucket", find_close, ["cell", "simhash"])
     # A bucket too large for a task becomes a cell as it is, and is then cut into blocks.
     cells = store(cells.union(entries.join(crowded, "bucket", "left_semi")).distinct())
     return sieve(nodes, cells, "simhash")[0].join(cells, "simhash")
 
 
-def _close_simhashes(max_bits: int, bucket: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _close_simhashes(
+    max_bits: int, later_blocks: Sequence[list[int]], bucket: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
     """The SimHashes with a close one in this bucket, each after the least that it can reach."""
     values, uses = np.unique(bucket["simhash"].to_numpy(), return_counts=True)
-    bits, roots = values.view(np.uint64), np.arange(len(values))
-    step = max(1, _COMPARED_AT_ONCE // len(values))
-    for at in range(0, len(values), step):
-        is_close = np.bitwise_count(bits[at : at + step, None] ^ bits[at:]) <= max_bits
-        if np.count_nonzero(is_close) > len(is_close):
-            left, right = np.divmod(np.flatnonzero(is_close), len(values) - at)
-            roots = smallest_reachable(len(values), roots[at + left], roots[at + right])[roots]
+    roots = np.arange(len(values))
+    for block in later_blocks[bucket["bucket"][0].as_py() % (1 << _TABLE_BITS)]:
+        for left, right in _close_pairs(values, block, max_bits):
+            roots = smallest_reachable(len(values), roots[left], roots[right])[roots]
     has_company = np.bincount(roots, uses)[roots] > 1
     return values[roots[has_company]], values[has_company]
 
 
+def _close_pairs(values: np.ndarray, block: int, max_bits: int) -> Iterator[np.ndarray]:
+    """Sort by a block, and compare each value with those after it for as long as its run lasts."""
+    order = np.argsort(values & block)
+    run = np.cumsum(starts_run(values[order] & block))
+    run_length = np.bincount(run)[run]
+    for nearest in range(1, run_length.max(), _NEIGHBOURS_AT_ONCE):
+        rows = order[run_length > nearest]
+        bits, pairs = values[rows].view(np.uint64), []
+        for step in range(nearest, nearest + _NEIGHBOURS_AT_ONCE):
+            (close,) = (np.bitwise_count(bits[:-step] ^ bits[step:]) <= max_bits).nonzero()
+            if len(close):
+                pairs.append([close, close + step])
+        if pairs:
+            yield rows[np.hstack(pairs)]
+
+
 def _connect(matching: LineMatching, group: pa.RecordBatch) -> np.ndarray:
     """Add the lines one by one, comparing none with a component that it has already joined."""
     lines = [line.decode() for line in normalised_lines(group["text"].to_pylist())]

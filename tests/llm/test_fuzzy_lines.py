@@ -56,7 +56,7 @@ def test_a_simhash_is_the_majority_over_distinct_grams():
 @pytest.mark.parametrize("n_lines", [0, 10**7, 10**9, 10**12])
 def test_close_simhashes_share_a_bucket_at_every_corpus_size(n_lines):
     matching, lots = LineMatching(), random.Random(0)
-    masks = matching.block_masks(n_lines)
+    masks = [mask | block for mask, blocks in matching.tables(n_lines) for block in blocks]
     for _ in range(500):
         difference = sum(1 << bit for bit in lots.sample(range(64), matching.max_bits))
         assert any(difference & mask == 0 for mask in masks)
@@ -64,7 +64,8 @@ def test_close_simhashes_share_a_bucket_at_every_corpus_size(n_lines):
 
 def corpus():
     notice = prose("notice", 5, 5)
-    texts = [f"{prose(n, 2)}\n{edited(notice, n, n % 4)}\n\n{prose(-n, 1)}" for n in range(70)]
+    notices = (edited(notice, n, n % 4) for n in range(70))
+    texts = [f"{prose(n, 2)}\n{each}\n\n{prose(99 + n, 1)}" for n, each in enumerate(notices)]
     # The same n-grams in another order: close by SimHash, far by edit distance.
     halves = prose("left", 12, 12), prose("right", 12, 12)
     texts += [" ".join(halves), " ".join(halves[::-1]), "Posted 2019-03-01!\n---\n---\nEnd"]
