@@ -1,24 +1,36 @@
-"""Deciding exactly whether two strings are within a Levenshtein distance."""
+"""Deciding whether two strings are within a Levenshtein distance."""
 
 from __future__ import annotations
 
 import bisect
+import itertools
+from collections.abc import Iterator
 
-_ANCHOR_CHARS = 16
+# The distance takes quadratic time, so strings that differ over more than this go piece by piece.
+EXACT_CHARS = 16_384
+_QUICK_CHARS, _ANCHOR_CHARS = 32, 12
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether at most `limit` insertions, deletions and replacements turn one into the other."""
-    if abs(len(left) - len(right)) > limit:
-        return False
-    return _anchored_edits(left, right) <= limit or edit_distance(left, right) <= limit
+    """Whether at most `limit` insertions, deletions and replacements turn one into the other.
+
+    Summing over matching pieces can only overstate the distance, so True is always right. Short
+    pieces are tried first, which settles scattered edits quickly. False is exact up to
+    `EXACT_CHARS`; beyond that it means that no alignment through the pieces' ends is good enough.
+    """
+
+    def suffices(piece_chars: int) -> bool:
+        edits = itertools.starmap(edit_distance, _pieces(left, right, piece_chars))
+        return all(total <= limit for total in itertools.accumulate(edits))
+
+    return abs(len(left) - len(right)) <= limit and any(map(suffices, (_QUICK_CHARS, EXACT_CHARS)))
 
 
 def edit_distance(left: str, right: str) -> int:
     """The Levenshtein distance, by Myers's bit-vector algorithm on unbounded integers."""
-    text, pattern = sorted(_differing_middles(left, right), key=len)
-    if not text:
-        return len(pattern)
+    pattern, text = sorted((left, right), key=len)
+    if not pattern:
+        return len(text)
     places: dict[str, int] = {}
     for place, char in enumerate(pattern):
         places[char] = places.get(char, 0) | 1 << place
@@ -34,16 +46,25 @@ def edit_distance(left: str, right: str) -> int:
     return len(text) + rises.bit_count() - falls.bit_count()
 
 
-def _anchored_edits(left: str, right: str) -> int:
-    """An upper bound that is quick for long strings with scattered edits: split at shared text."""
+def _pieces(left: str, right: str, piece_chars: int) -> Iterator[tuple[str, str]]:
+    """The stretches in which the strings differ, halved until one side is short enough."""
     left, right = _differing_middles(left, right)
-    if len(left) > 2 * _ANCHOR_CHARS:
-        for at in (len(left) // 2, len(left) // 3, len(left) // 4):
-            found = right.find(left[at : at + _ANCHOR_CHARS], max(0, at - len(left) // 8))
-            if found >= 0:
-                before = _anchored_edits(left[:at], right[:found])
-                return before + _anchored_edits(left[at:], right[found:])
-    return max(len(left), len(right))
+    if min(len(left), len(right)) <= piece_chars:
+        yield left, right
+    else:
+        here, there = _matching_places(left, right)
+        yield from _pieces(left[:here], right[:there], piece_chars)
+        yield from _pieces(left[here:], right[there:], piece_chars)
+
+
+def _matching_places(left: str, right: str) -> tuple[int, int]:
+    """Places where both strings go on alike, if some are found, or else their middles."""
+    for here in (len(left) // 2, len(left) // 3):
+        anchor, expected = left[here : here + _ANCHOR_CHARS], here * len(right) // len(left)
+        nearest = {right.find(anchor, expected), right.rfind(anchor, 0, expected + len(anchor))}
+        if found := nearest - {-1}:
+            return here, min(found, key=lambda there: abs(there - expected))
+    return len(left) // 2, len(right) // 2
 
 
 def _differing_middles(left: str, right: str) -> tuple[str, str]:

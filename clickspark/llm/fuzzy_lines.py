@@ -13,7 +13,7 @@ buckets small, and the links are the same for every m.
 
 - Null and empty texts are returned as they are. Lines without a letter or digit always stay.
 - A document may lose all its lines; its text is then empty.
-- Texts and lines of any length are hashed and compared whole.
+- Texts and lines of any length are hashed and compared whole, very long lines piece by piece.
 - Null ids rank last, and a hash of the text breaks ties between ids.
 - Rows equal in id and text are one document, and get the same result.
 - An empty table stays empty. Other columns pass through, except that `n_chars` follows the text

@@ -42,6 +42,12 @@ def test_edit_distances_equal_the_full_table(differences):
     assert within_edits(left, right, expected) and not within_edits(left, right, expected - 1)
 
 
+def test_very_long_lines_are_decided_in_linear_time():
+    one, other = (" ".join(random.Random(n).choices(prose(0).split(), k=100_000)) for n in (1, 2))
+    assert within_edits(one, edited(one, 0, 2000)[500:], 2500)
+    assert not within_edits(one, other, len(one) // 7)
+
+
 def test_a_simhash_is_the_majority_over_distinct_grams():
     lines = [b"a", b"ab ab ab ab ab ab", *normalised_lines([prose(0, 40, 20).encode()])]
     for line, simhash in zip(lines, simhashes(lines)):
