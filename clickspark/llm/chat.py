@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickspark.functions.columns import sums
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -149,20 +151,37 @@ def format_conversations(
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and SHA-256 digests of the turns and the trained text, read from the output alone."""
+    """Per `conv_id`, counts and SHA-256 digests of its turns and trained text, from the output.
+
+    Parts are read back each on their own. Only a digest needs a conversation's text in one place.
+    """
     text, line_end = F.col("formatted"), F.lit("\n")
     masked = F.transform(
         "loss_spans", lambda span: template.unescaped(F.substr(text, span.start + 1, span.length))
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
-    read_back = {"turns": template.parse(text), "loss": F.array_join(masked, "")}
-    return formatted.withColumns(read_back).select(
-        *(key for key in ("conv_id", "part") if key in formatted.columns),
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+    read_back = formatted.withColumn("turns", template.parse(text)).withColumns(
+        {
+            "n_turns": F.size("turns").cast("long"),
+            "formatted_chars": F.length(text).cast("long"),
+            "said": F.array_join(lines, ""),
+            "loss": F.array_join(masked, ""),
+        }
+    )
+    if "part" in formatted.columns:
+        parts = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "said", "loss")))
+        read_back = (
+            read_back.groupBy("conv_id")
+            .agg(*sums("n_turns", "formatted_chars", "n_escaped_turns"), parts.alias("parts"))
+            .withColumns({name: F.array_join(f"parts.{name}", "") for name in ("said", "loss")})
+        )
+    return read_back.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "n_escaped_turns",
     )
 

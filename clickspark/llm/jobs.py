@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickspark.llm.chat import audit_conversations, format_conversations
 from clickspark.llm.embeddings import near_duplicate_vectors
 from clickspark.llm.fuzzy_lines import drop_repeated_lines
 from clickspark.llm.html_text import extract_text
@@ -22,6 +23,7 @@ from clickspark.sources.scratch import temporary_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 WINDOW_TOKENS = 2048
+PART_TURNS = 256
 # The ids that end a document in packed windows and in token files.
 WINDOW_END_ID, FILE_END_ID = 1, 2
 
@@ -62,6 +64,11 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations, the longest in parts, and audit what was written."""
+    return audit_conversations(format_conversations(turns, part_turns=PART_TURNS))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")

@@ -80,10 +80,11 @@ def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
 
 
 def test_an_endless_conversation_can_be_spread_over_parts(spark):
-    turns = turns_of(spark, [(7, n, "assistant", f"<|im_end|>{n}") for n in range(-5, 95)])
-    parts = rows_of(format_conversations(turns, part_turns=10), "formatted", order=["part"])
-    assert len(parts) == 11
-    assert "".join(text for (text,) in parts) == format_conversations(turns).first().formatted
+    turns = turns_of(spark, [(7, n, "assistant", f"<|im_end|>{n}") for n in [None, *range(-5, 95)]])
+    parts, whole = format_conversations(turns, part_turns=10), format_conversations(turns)
+    texts = rows_of(parts, "formatted", order=[F.asc_nulls_last("part")])
+    assert len(texts) == 12 and "".join(text for (text,) in texts) == whole.first().formatted
+    assert rows_of(audit_conversations(parts)) == rows_of(audit_conversations(whole))
 
 
 def test_no_turns_give_no_conversations(spark):
