@@ -172,8 +172,7 @@ def score_clicks(
     The model is the one that a training job left in `work_dir`. If there is none, or if a `scheme`
     is named, it is that scheme's model from the input tables, by default the pooled one.
     """
-    workspace, logs = Workspace(spark, work_dir), read_logs(spark, data_dir)
-    return click_scores(_score(workspace, data_dir, scheme, logs, input_tag(spark, data_dir)))
+    return click_scores(_score(Workspace(spark, work_dir), data_dir, scheme))
 
 
 def score_later_csv(
@@ -186,9 +185,7 @@ def score_later_csv(
     workspace = Workspace(spark, work_dir)
     later = LoadedClicks.scoring(workspace.child("later"), iso_times=True)
     later = _load(later, data_dir, "later_csv")
-    logs = read_input(spark, data_dir, "labelled_log"), as_scoring_log(later)
-    tag = f"{input_tag(spark, data_dir, 'labelled_log')} {later.table.write_id}"
-    scores = submit_lines(_score(workspace, data_dir, scheme, logs, tag), later, workspace)
+    scores = submit_lines(_score(workspace, data_dir, scheme, later), later, workspace)
     return scores.selectExpr("line_id", "click_id", f"score AS {LABEL}")
 
 
@@ -254,12 +251,11 @@ def fit_boosted_trees(
     Predictors may be any columns of the pooled feature table; by default they are what a click says
     about itself. Each of `overrides` replaces one field of `QUICK_SETTINGS`.
     """
-    workspace, logs = Workspace(spark, work_dir), read_logs(spark, data_dir, label)
-    settings = replace(QUICK_SETTINGS, **(overrides or {}))
-    recipe = replace(recipe_for("pooled", predictors, categorical), settings=settings)
-    splits = with_time_parts(split_by_position(*logs))
+    workspace, settings = Workspace(spark, work_dir), replace(QUICK_SETTINGS, **(overrides or {}))
+    recipe = replace(recipe_for("pooled", predictors, categorical), settings=settings, label=label)
+    splits = with_time_parts(split_by_position(*read_logs(spark, data_dir, label)))
     if not set(predictors) <= set(splits.columns):
-        splits = recipe.features(logs, workspace, _labelled_tag(spark, data_dir, label))
+        splits = _features(recipe, workspace, data_dir)
     train(recipe, splits, workspace)
     return workspace.child("model").table("trees").read()
 
@@ -339,21 +335,20 @@ def category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.category_effects(with_time_parts(read_input(spark, data_dir, "labelled_log")))
 
 
-def _features(recipe: Recipe, workspace: Workspace, data_dir: str) -> DataFrame:
-    spark = workspace.spark
-    return recipe.features(read_logs(spark, data_dir), workspace, input_tag(spark, data_dir))
+def _inputs(recipe: Recipe, spark: SparkSession, data_dir: str) -> tuple[Logs, str]:
+    tag = input_tag(spark, data_dir) + ("" if recipe.label == LABEL else f" {recipe.label}")
+    return read_logs(spark, data_dir, recipe.label), tag
 
 
-def _labelled_tag(spark: SparkSession, data_dir: str, label: str) -> str:
-    return input_tag(spark, data_dir) + ("" if label == LABEL else f" {label}")
+def _features(recipe: Recipe, workspace: Workspace, data_dir: str) -> DataFrame:
+    logs, tag = _inputs(recipe, workspace.spark, data_dir)
+    return recipe.features(logs, workspace, tag)
 
 
-def _run(
-    workspace: Workspace, data_dir: str, scheme: str, label: str = LABEL, **choices: Any
-) -> DataFrame:
-    spark, recipe = workspace.spark, recipe_for(scheme, **choices)
-    tag = _labelled_tag(spark, data_dir, label)
-    scores = predict(recipe, read_logs(spark, data_dir, label), workspace, tag)
+def _run(workspace: Workspace, data_dir: str, scheme: str, **choices: Any) -> DataFrame:
+    recipe = recipe_for(scheme, **choices)
+    logs, tag = _inputs(recipe, workspace.spark, data_dir)
+    scores = predict(recipe, logs, workspace, tag)
     write_submission(click_scores(scores), workspace)
     return scores
 
@@ -371,11 +366,14 @@ def _submit(recipe: Recipe, workspace: Workspace, data_dir: str, iso_times: bool
 
 
 def _score(
-    workspace: Workspace, data_dir: str, scheme: str | None, logs: Logs, tag: str
+    workspace: Workspace, data_dir: str, scheme: str | None, delivery: LoadedClicks | None = None
 ) -> DataFrame:
-    """The test rows, with the chosen model's calibrated probability as their `score`."""
+    """The scoring log or the delivery, with the model's calibrated probability as `score`."""
     stored = None if scheme else current_model(workspace)
     stored = stored or StoredModel.from_tables(workspace.spark, data_dir, scheme or "pooled")
-    recipe = recipe_for(stored.scheme, stored.model.predictors.names)
-    test = recipe.features(logs, workspace, tag).where(in_split(TEST))
+    recipe = recipe_for(stored.scheme, stored.model.predictors.names, label=stored.label)
+    (labelled, scoring), tag = _inputs(recipe, workspace.spark, data_dir)
+    if delivery:
+        scoring, tag = as_scoring_log(delivery), f"{tag} {delivery.table.write_id}"
+    test = recipe.features((labelled, scoring), workspace, tag).where(in_split(TEST))
     return stored.score(spread(test, "id")).selectExpr(*SPLIT_ROW, "probability AS score")

@@ -28,6 +28,7 @@ from clickspark.plans.stages import split_sizes
 from clickspark.schema import CATEGORIES, LABEL, LABELLED, SCORING, TEST, VALID
 from clickspark.sources.csv_records import LoadedClicks
 from clickspark.sources.literals import literal_table
+from clickspark.sources.logs import with_label
 from clickspark.sources.submission import write_submission
 from clickspark.sources.tables import Workspace
 
@@ -73,6 +74,7 @@ class StagedRecipe:
         max_iterations=300,
         patience=10,
     )
+    label: str = LABEL
 
     def features(self, logs: Logs, workspace: Workspace, input_tag: str | None = None) -> DataFrame:
         """The stored splits, after just the stages that give the predictors."""
@@ -100,6 +102,7 @@ class PooledRecipe:
         max_iterations=1000,
         patience=5,
     )
+    label: str = LABEL
     snapshots: bool = False
     skip_rows: int = 0
     max_rows: int | None = None
@@ -129,6 +132,7 @@ class AllFeaturesRecipe:
         ),
     )
     settings: BoostingSettings = PooledRecipe.settings
+    label: str = LABEL
 
     def features(self, logs: Logs, workspace: Workspace, input_tag: str | None = None) -> DataFrame:
         """The stored splits with the predictors."""
@@ -156,7 +160,7 @@ def recipe_for(
 
     `predictors` are columns of the scheme's feature table. Unless `categorical` names some of
     them, each is of the kind that it is in the scheme, or else numeric. `overrides` replace single
-    `BoostingSettings`, and `fields` are further fields of the recipe, such as `valid_share`.
+    `BoostingSettings`, and `fields` are further fields of the recipe, such as `label`.
     """
     if scheme not in RECIPES:
         raise ValueError(f"The scheme must be one of {', '.join(RECIPES)}, not {scheme}")
@@ -181,7 +185,7 @@ def train(recipe: Recipe, splits: DataFrame, workspace: Workspace) -> Fit:
     """
     fit = fit_boosted_trees(splits, recipe.predictors, recipe.settings)
     target = workspace.child("model")
-    fit.save(target, scheme=recipe.scheme)
+    fit.save(target, scheme=recipe.scheme, label=recipe.label)
     described = recipe.scheme, json.dumps(asdict(recipe), default=float)
     report = *described, *split_sizes(splits).values(), fit.best_iteration, fit.best_value
     target.table("report").replace(literal_table(workspace.spark, [report], _REPORT))
@@ -216,9 +220,9 @@ def submit_deliveries(
     take the place of ids, because a delivered `click_id` may repeat. `skip_rows` and `max_rows`
     choose a block of the labelled records to learn from.
     """
-    logs = labelled.clicks().withColumnRenamed("line_id", "row_id"), as_scoring_log(scoring)
-    tag = f"{labelled.table.write_id} {scoring.table.write_id}"
-    logs, tag = _block(logs, tag, skip_rows, max_rows)
+    history = with_label(labelled.clicks().withColumnRenamed("line_id", "row_id"), recipe.label)
+    tag = f"{labelled.table.write_id} {scoring.table.write_id} {recipe.label}"
+    logs, tag = _block((history, as_scoring_log(scoring)), tag, skip_rows, max_rows)
     return submit_lines(predict(recipe, logs, workspace, tag), scoring, workspace)
 
 

@@ -38,21 +38,22 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_logs(
     spark: SparkSession, data_dir: str, label: str = schema.LABEL
 ) -> tuple[DataFrame, DataFrame]:
-    """The labelled log and the scoring log.
-
-    `label` names the 0/1 column of the labelled log, or the derived label, that is to take the
-    place of `is_attributed`.
-    """
-    labelled = spark.read.parquet(input_path(data_dir, "labelled_log"))
-    if label != schema.LABEL:
-        if label not in (*labelled.columns, *schema.DERIVED_LABELS):
-            raise schema.SchemaError(f"labelled_log: the label {label} is missing")
-        chosen = F.expr(f"`{label}`" if label in labelled.columns else schema.DERIVED_LABELS[label])
-        labelled = labelled.withColumn(schema.LABEL, chosen.cast("int"))
+    """The labelled log, `with_label`, and the scoring log."""
+    labelled = with_label(spark.read.parquet(input_path(data_dir, "labelled_log")), label)
     labelled = schema.conform(labelled, schema.LABELLED_LOG, "labelled_log")
     return labelled, read_input(spark, data_dir, "scoring_log")
 
 
+def with_label(labelled: DataFrame, label: str) -> DataFrame:
+    """Put the named 0/1 column, or else that derived label, in the place of `is_attributed`."""
+    if label == schema.LABEL:
+        return labelled
+    if label not in (*labelled.columns, *schema.DERIVED_LABELS):
+        raise schema.SchemaError(f"The labelled log has no label {label}")
+    chosen = F.expr(f"`{label}`" if label in labelled.columns else schema.DERIVED_LABELS[label])
+    return labelled.withColumn(schema.LABEL, chosen.cast("int"))
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

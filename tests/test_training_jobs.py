@@ -210,6 +210,7 @@ def test_each_configured_run_changes_only_what_it_names(outcome, odd_dir):
     log = pd.read_parquet(f"{odd_dir}/labelled_log.parquet").sort_values("row_id")
     valid = result.query("run_name == 'unattributed' and split == 'valid'").sort_values("id")
     assert reports["unattributed"][3:6] == (4800, 1200, 300)
+    assert current_model(workspace.child("unattributed")).label == "not_attributed"
     np.testing.assert_array_equal(valid.label, 1 - log.is_attributed[-1200:])
 
 
