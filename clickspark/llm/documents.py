@@ -56,6 +56,15 @@ def with_text(rows: DataFrame, **columns: Column) -> DataFrame:
     return unpacked(rows, text=F.col("text"), **columns)
 
 
+def computed_once(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`.
+
+    A column would not do: a later filter makes Spark inline it, and a lambda function would then
+    compute it again for every element.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those whose key may be in `wanted` and the others.
 

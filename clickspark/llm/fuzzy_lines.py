@@ -39,6 +39,7 @@ from clickspark.llm.cells import link_cells, map_groups, text_load
 from clickspark.llm.components import collapse_copies, duplicate_classes, smallest_reachable
 from clickspark.llm.documents import (
     attach,
+    computed_once,
     declared,
     fetch,
     keyed_rows,
@@ -107,11 +108,13 @@ class LineMatching:
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Every row, its text without the lines that repeat an earlier one, and `n_removed_lines`."""
-    rows = attach(keyed_rows(docs), repeated_lines(docs, matching), "doc")
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])"
-    text = F.expr(rf"if(removed IS NULL, row.text, array_join({staying}, '\n'))")
-    rows = rows.withColumn("lines", F.split("row.text", "\n")).withColumn("text", text)
-    return with_text(rows, n_removed_lines=F.expr("bigint(coalesce(array_size(removed), 0))"))
+    n_removed = F.expr("bigint(coalesce(array_size(removed), 0))")
+    return with_text(_rewritten(docs, matching), n_removed_lines=n_removed)
+
+
+def keep_new_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """`drop_repeated_lines` without the count, and without the rows that it leaves blank."""
+    return with_text(_rewritten(docs, matching).where(r"removed IS NULL OR text RLIKE '\\S'"))
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -164,6 +167,13 @@ def simhashes(lines: list[bytes]) -> np.ndarray:
     return np.packbits(ones > np.diff(bounds)[:, None] // 2).view(np.int64)
 
 
+def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    rows = attach(keyed_rows(docs), repeated_lines(docs, matching), "doc")
+    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])"
+    text = computed_once("lines", r"split(row.text, '\n')", rf"array_join({staying}, '\n')")
+    return rows.withColumn("text", F.expr(f"if(removed IS NULL, row.text, {text})"))
+
+
 def _hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, max_bytes=_HASHED_BYTES):
         texts = [text or b"" for text in batch["text"].to_pylist()]

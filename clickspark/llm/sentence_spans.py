@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickspark.llm.arrays import CHAIN, chunks, sorted_distinct
-from clickspark.llm.documents import attach, declared, keyed_rows, keyed_texts, sieve, with_text
+from clickspark.llm.documents import (
+    attach,
+    computed_once,
+    declared,
+    keyed_rows,
+    keyed_texts,
+    sieve,
+    with_text,
+)
 from clickspark.llm.words import Words
 from clickspark.sources.scratch import materialize, scratch_tables
 
@@ -67,8 +75,8 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     between_cuts = """zip_with(
         array_prepend(cuts.stop, 0), array_append(cuts.start, octet_length(bytes)),
         (start, stop) -> string(substring(bytes, start + 1, stop - start)))"""
-    text = F.expr(f"if(cuts IS NULL, row.text, array_join({between_cuts}, ''))")
-    rows = rows.withColumn("bytes", F.col("row.text").cast("binary")).withColumn("text", text)
+    text = computed_once("bytes", "binary(row.text)", f"array_join({between_cuts}, '')")
+    rows = rows.withColumn("text", F.expr(f"if(cuts IS NULL, row.text, {text})"))
     n_removed = F.expr("if(cuts IS NULL, 0L, length(row.text) - length(text))")
     return with_text(rows, n_removed_chars=n_removed)
 

@@ -17,10 +17,11 @@ from clickspark.llm.fuzzy_lines import (
     GRAM_BYTES,
     LineMatching,
     drop_repeated_lines,
+    keep_new_lines,
     normalised_lines,
     simhashes,
 )
-from tests.helpers import side_by_side
+from tests.helpers import rows_of, side_by_side
 from tests.llm.made_up import components, documents, edited, odd_texts, prose, rank
 
 
@@ -123,3 +124,9 @@ def test_case_digits_and_punctuation_make_no_new_line(found):
     texts = {row.doc_id: row.text for row in found("whole")}
     assert [texts[n] for n in (72, 73, 74)] == ["Posted 2019-03-01!\n---\n---\nEnd", "---", ""]
     assert texts[71] == corpus()[71][1]
+
+
+def test_a_text_of_very_many_lines_is_rewritten_in_linear_time(spark):
+    rows = [(0, "Seen"), (1, "seen\n"), (2, "SEEN" + "\n-" * 200_000), (3, None)]
+    kept = keep_new_lines(documents(spark, rows))
+    assert rows_of(kept, "doc_id", "n_chars") == [(0, 4), (2, 399_999), (3, None)]
