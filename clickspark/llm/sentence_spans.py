@@ -5,6 +5,10 @@ quote or bracket. Every run of consecutive sentences that `SpanRule` admits is h
 ignoring white space and the case of A-Z. The first occurrence of a span stays, by document and then
 by position. The sentences of every other occurrence go; a line end after them stays.
 
+Text without stops, such as a transcript, would be one sentence that only a whole copy repeats. So a
+run-on sentence is parted by winnowing (Schleimer, Wilkerson and Aiken, 2003), at words that every
+copy of a passage picks alike, and its pieces count as sentences.
+
 - Null and empty texts, and texts too short for a span, are returned as they are.
 - A document may lose all its sentences; its text is then blank.
 - Texts of any length are searched whole, also for repeats of their own spans.
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickspark.llm.arrays import CHAIN, chunks, sorted_distinct
+from clickspark.llm.arrays import CHAIN, chunks, sorted_distinct, starts_run
 from clickspark.llm.documents import (
     attach,
     computed_once,
@@ -49,11 +53,28 @@ class SpanRule:
     A span has `sentences` sentences. If those have fewer than `min_words` words it is extended,
     both forwards and backwards, so that short phrases are not mistaken for copying. A run of fewer
     sentences counts too if it has `long_words` words, so that long sentences hide no passage.
+
+    In a sentence of more than `run_on_words` words, a piece starts at each word that has the least
+    hash of some `piece_words` consecutive ones. A passage within such sentences is thus always
+    found if it has `long_words + 2 * piece_words` words.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 25
+    run_on_words: int = 40
+    piece_words: int = 12
+
+    def piece_starts(self, bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The words at which run-on sentences are parted, given the hashes of all words."""
+        lengths = np.diff(bounds)
+        inside = np.flatnonzero(np.repeat(lengths > self.run_on_words, lengths))
+        if len(inside) < self.piece_words:
+            return inside[:0]
+        windows = np.lib.stride_tricks.sliding_window_view(hashes[inside], self.piece_words)
+        first, step = np.nonzero(windows == windows.min(axis=1, keepdims=True))
+        sentence = np.searchsorted(bounds, inside, "right")
+        return inside[(first + step)[sentence[first] == sentence[first + self.piece_words - 1]]]
 
     def spans(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the end of each span, given the bounds of the sentences in words."""
@@ -98,11 +119,14 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 def _hash_spans(rule: SpanRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         words = Words(batch["text"], lower_ascii=True)
-        starts_line, starts_sentence = _breaks(words)
+        hashes, (starts_line, starts_sentence) = words.hashes(), _breaks(words)
+        starts_sentence[rule.piece_starts(np.flatnonzero(starts_sentence), hashes)] = True
         first, end = rule.spans(np.flatnonzero(starts_sentence))
         in_one_text = words.owner[first] == words.owner[end - 1]
         first, end = first[in_one_text], end[in_one_text]
-        by_order, by_sum = _range_hashes(words.hashes(), first, end)
+        by_order, by_sum = _range_hashes(hashes, first, end)
+        kept, last = _without_echoes(first, end, by_order)
+        first, end, by_order, by_sum = first[kept], end[last], by_order[kept], by_sum[kept]
         stop = np.where(starts_line[end], words.ends[end - 1], words.starts.take(end, mode="clip"))
         origin = words.text_bounds[words.owner[first]]
         yield pa.record_batch(
@@ -142,6 +166,19 @@ def _range_hashes(
     return shifted * powers(pow(int(CHAIN), -1, 1 << 64))[first], range_sums(hashes)
 
 
+def _without_echoes(
+    first: np.ndarray, end: np.ndarray, digests: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spans to keep, and the last that each stands for.
+
+    A text that stutters has long series of equal, overlapping spans. All but the first of a series
+    will be cut in any case, so the second is stretched over the others.
+    """
+    is_echo = ~starts_run(digests) & (first < np.roll(end, 1))
+    is_kept = ~(is_echo & np.roll(is_echo, 1))
+    return np.flatnonzero(is_kept), np.flatnonzero(np.roll(is_kept, -1))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy("start", "stop")
     covered = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

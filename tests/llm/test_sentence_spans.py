@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from clickspark.llm.sentence_spans import SpanRule, drop_repeated_spans
+from clickspark.llm.words import Words
 from tests.helpers import rows_of
 from tests.llm.made_up import documents, odd_texts, prose, rank, sentence
 
@@ -26,6 +30,16 @@ def test_later_runs_go_and_lone_sentences_stay(spark):
     ]
 
 
+def pieces_of(words, rule):
+    if len(words) <= rule.run_on_words:
+        return [words] if words else []
+    hashes, cuts = Words(pa.array([b" ".join(words).lower()])).hashes().tolist(), {0, len(words)}
+    for first in range(len(words) - rule.piece_words + 1):
+        window = hashes[first : first + rule.piece_words]
+        cuts.update(at for at, each in enumerate(window, first) if each == min(window))
+    return [words[first:end] for first, end in itertools.pairwise(sorted(cuts))]
+
+
 def spans_of(sentences, rule):
     def n_words(first, end):
         return sum(map(len, sentences[first:end]))
@@ -45,7 +59,8 @@ def words_left_by_brute_force(rows, rule):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: rank(row[0])):
         parts = re.split(rb"\n|(?<=[.!?])\s", (text or "").encode())
-        sentences, removed = [part.split() for part in parts if part.split()], set()
+        sentences = [piece for part in parts for piece in pieces_of(part.split(), rule)]
+        removed = set()
         for first, end in spans_of(sentences, rule):
             span = tuple(word.lower() for each in sentences[first:end] for word in each)
             if span in seen:
@@ -68,3 +83,22 @@ def test_removals_equal_brute_force_and_leave_clean_documents_alone(spark):
     assert words == words_left_by_brute_force(rows, SpanRule())
     assert {row.doc_id for row in found if row.n_removed_chars} == {*range(3, 31), 200, None}
     assert all((row.doc_id, row.text) in rows for row in found if not row.n_removed_chars)
+
+
+def test_passages_are_found_in_text_without_stops(spark):
+    def unstopped(seed, n_words):
+        return sentence(random.Random(seed), n_words)[:-1]
+
+    passages = [unstopped(f"passage {n}", 49) for n in range(40)]
+    rows = [
+        (n, f"{unstopped(n, 1 + n)} {passages[n % 40]} {unstopped(500 + n, 30)}") for n in range(80)
+    ]
+    rows += [(100, "la " * 5000 + "end"), (101, "Sing " + "la " * 60), (102, "tra la " * 200)]
+    rows += [(103, "ho " * 20), (104, "ho " * 45), (105, "ho " * 45), (106, unstopped(106, 900))]
+
+    found = drop_repeated_spans(documents(spark, rows, n_files=1)).collect()
+
+    words = Counter((row.doc_id, tuple(row.text.encode().split())) for row in found)
+    assert words == words_left_by_brute_force(rows, SpanRule())
+    cut = {row.doc_id for row in found if row.n_removed_chars}
+    assert cut == {*range(40, 80), 100, 101, 102, 104, 105}
