@@ -1,8 +1,8 @@
 """Stored counts, rates and gaps that follow the corrections to the labelled log.
 
-Each function builds its table from the original log the first time and whenever that log has
-changed, then applies the journal entries that the table has not seen. The result always equals a
-recount of the current log.
+Each function builds its table from the original log the first time and whenever files of that log
+were rewritten or removed. It then applies the updates and the new log rows that the table has not
+seen. The result always equals a recount of the current log.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from clickspark.functions.columns import all_present, flag, sums
 from clickspark.functions.labels import is_positive
 from clickspark.functions.times import click_date, quarter_start, with_time_parts
 from clickspark.incremental.totals import add_up
-from clickspark.incremental.updates import CorrectedLog, newest_versions
+from clickspark.incremental.updates import IS_ARRIVAL, CorrectedLog, newest_versions
 from clickspark.operators.behaviour import CLICK_GAPS, COUNTED, with_arrival_gaps
 from clickspark.operators.lookups import feature_values, join_lookup
 from clickspark.operators.rates import fit_rates, with_fallback
-from clickspark.plans.stages import run_stage
 from clickspark.schema import CATEGORIES, LABEL, USER, VISITOR
 from clickspark.sources.scratch import scratch_tables
 from clickspark.sources.tables import Workspace
@@ -31,10 +30,10 @@ _GAP_ROW = (*_CLICK, "day", *CLICK_GAPS.columns)
 
 
 def refresh_quarter_counts(log: CorrectedLog, workspace: Workspace) -> DataFrame:
-    """Clicks and attributions per user and quarter hour. Updates add only their differences."""
+    """Clicks and attributions per user and quarter hour. Changes add only their differences."""
     table = workspace.table("quarter_counts", partition_by="click_date")
     originals = log.original.withColumn("sign", F.lit(1))
-    run_stage(table, log.edition, lambda: _quarter_counts(originals))
+    log.begin(table, lambda: _quarter_counts(originals))
 
     def added_up(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy(*_USER_QUARTER, "click_date").agg(*sums(*_COUNTS))
@@ -51,16 +50,19 @@ def refresh_rates(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     """The rate lookup of the whole current log, with each value's `old_rate` in the original."""
 
     def original_rates() -> DataFrame:
-        return fit_rates(with_time_parts(log.original)).withColumn("old_rate", F.col("rate"))
+        rates = fit_rates(with_time_parts(log.original))
+        return rates.selectExpr("*", "n_rows AS old_rows", "n_attributed AS old_attributed")
 
-    table = run_stage(workspace.table("rate_lookup"), log.edition, original_rates)
+    table = log.begin(workspace.table("rate_lookup"), original_rates)
 
     def absorb(changes: DataFrame, **notes) -> None:
-        values = feature_values(with_time_parts(changes), CATEGORIES, "sign", LABEL)
+        values = feature_values(with_time_parts(changes), CATEGORIES, "sign", "update_id", LABEL)
         differences = values.where("feature_value IS NOT NULL").select(
             *_VALUE,
             F.col("sign").alias("n_rows"),
             (F.col("sign") * flag(is_positive())).alias("n_attributed"),
+            flag(F.expr(IS_ARRIVAL)).alias("old_rows"),
+            flag(F.expr(IS_ARRIVAL) & is_positive()).alias("old_attributed"),
         )
         # A value that loses all its rows stays, without a rate, so that its old rate is not lost.
         counts = add_up(table.read().drop("rate", "fallback_rate"), differences, _VALUE)
@@ -71,6 +73,7 @@ def refresh_rates(log: CorrectedLog, workspace: Workspace) -> DataFrame:
     return (
         table.read()
         .where("n_rows > 0")
+        .withColumn("old_rate", F.try_divide("old_attributed", "old_rows"))
         .select(*_VALUE, "n_rows", "n_attributed", "rate", "fallback_rate", "old_rate")
     )
 
@@ -80,15 +83,23 @@ def refresh_gaps(log: CorrectedLog, workspace: Workspace) -> DataFrame:
 
     An update can change the gaps of its old and its new neighbours, so the visitor days that it
     leaves and enters are recomputed from the stored rows of those days. Only rows that then differ
-    are written, as repairs that take the place of the rows before them.
+    are written, as repairs that take the place of the rows before them. New log rows change the
+    original gaps of their own days only, and the repairs are then made anew.
     """
     gaps = F.struct(*CLICK_GAPS.columns)
 
-    def original_gaps() -> DataFrame:
-        rows = with_arrival_gaps(log.original.select(*_CLICK))
+    def original_gaps(clicks: DataFrame) -> DataFrame:
+        rows = with_arrival_gaps(clicks.select(*_CLICK))
         return rows.select(*_GAP_ROW, gaps.alias("original"), F.lit(0).alias("repair"))
 
-    base = run_stage(workspace.table("original_gaps", "day"), log.edition, original_gaps)
+    base = log.begin(workspace.table("original_gaps", "day"), lambda: original_gaps(log.original))
+
+    def extend(added: DataFrame, **notes) -> None:
+        days = base.partitions_of(with_time_parts(added))
+        clicks = base.read(days).select(*_CLICK).union(added.select(*_CLICK))
+        base.replace_partitions(original_gaps(clicks), days, **notes)
+
+    log.take_arrivals(base, extend)
     repairs = workspace.table("click_gaps")
     if repairs.notes.get("input") != base.write_id:
         repairs.clear(base.read().schema, input=base.write_id)
@@ -101,6 +112,7 @@ def refresh_gaps(log: CorrectedLog, workspace: Workspace) -> DataFrame:
         return never_repaired.unionByName(latest(repairs.read()))
 
     def absorb(changes: DataFrame, **notes) -> None:
+        changes = changes.where(f"NOT {IS_ARRIVAL}")
         with scratch_tables(workspace.spark) as store:
             groups = store(with_time_parts(changes).select(*CLICK_GAPS.keys).distinct())
             originals = _in_groups(base.read(base.partitions_of(groups)), groups)

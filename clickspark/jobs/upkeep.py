@@ -1,8 +1,8 @@
 """Keeping stored tables current.
 
-Run again with the same `work_dir`, a job gives what a fresh run would. New updates and new dates
-cost only their own work. If `labelled_log` itself has changed, the tables that follow its updates
-are built again from it.
+Run again with the same `work_dir`, a job gives what a fresh run would. New updates and new log
+files are worked into the stored tables. Only if log files were rewritten or removed, or a new one
+is dated before those already taken, are the tables built again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,13 @@ from clickspark.incremental import refresh
 from clickspark.incremental.backfill import VisitorHistory, first_date
 from clickspark.incremental.updates import CorrectedLog, MergedLog
 from clickspark.operators.splits import pool
-from clickspark.sources.logs import input_tag, logs_added_since, read_input, read_logs
+from clickspark.sources.logs import (
+    InputSnapshot,
+    input_tag,
+    logs_added_since,
+    read_input,
+    read_logs,
+)
 from clickspark.sources.tables import Workspace
 
 
@@ -24,8 +30,8 @@ def upsert_labelled_log(
 ) -> DataFrame:
     """Merge late labels, corrections and missed clicks into a stored copy of the labelled log."""
     log = MergedLog(Workspace(spark, work_dir))
-    tag = input_tag(spark, data_dir, "labelled_log")
-    log.start_from(read_input(spark, data_dir, "labelled_log"), tag)
+    files = InputSnapshot(spark, data_dir, "labelled_log")
+    log.start_from(files.rows(), files.tag, files.added_since)
     log.apply(read_input(spark, data_dir, "labelled_updates"))
     return log.read()
 

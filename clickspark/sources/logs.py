@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark import schema
@@ -71,6 +71,29 @@ def input_tag(spark: SparkSession, data_dir: str, *tables: str) -> str:
     return fingerprint(spark, *(input_path(data_dir, table) for table in tables or LOGS))
 
 
+class InputSnapshot:
+    """An input table as its files stand now, whatever arrives while a job works on it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str) -> None:
+        self._spark, self._table, self._path = spark, table, input_path(data_dir, table)
+        self.tag = fingerprint(spark, self._path)
+
+    def rows(self) -> DataFrame:
+        """All its rows."""
+        return self._of_files(F.lit(True))
+
+    def added_since(self, tag: str) -> DataFrame | None:
+        """The rows gained since an earlier `tag`; None unless the table only gained newer files."""
+        then = last_change(tag)
+        has_grown = fingerprint(self._spark, self._path, until=then) == tag
+        return self._of_files(written_after(then)) if has_grown else None
+
+    def _of_files(self, chosen: Column) -> DataFrame:
+        is_known = ~written_after(last_change(self.tag))
+        rows = self._spark.read.parquet(self._path).where(chosen & is_known)
+        return schema.conform(rows, INPUT_TABLES[self._table], self._table)
+
+
 def logs_added_since(
     spark: SparkSession, data_dir: str, tag: str
 ) -> tuple[DataFrame, DataFrame] | None:

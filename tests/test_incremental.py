@@ -11,7 +11,7 @@ from clickspark.incremental.updates import MergedLog
 from clickspark.jobs import upkeep
 from clickspark.operators.splits import pool
 from clickspark.schema import LABELLED_UPDATES
-from clickspark.sources.logs import read_logs
+from clickspark.sources.logs import InputSnapshot, read_logs
 from clickspark.sources.tables import Workspace
 from tests.helpers import assert_same_rows, labelled_log, rows_of, side_by_side, stated, table_of
 from tests.made_up import deliver, labelled_clicks, scoring_clicks, updates_of
@@ -48,6 +48,11 @@ def checked(spark, tmp_path_factory, stop_before_commit):
         assert table.version == version
 
         deliver(data_dir, "labelled_log", late_rows)
+        with stop_before_commit(table.path):
+            run([])
+        assert_same_rows(run([]), stated(data_dir, name))
+
+        (folder / name / "labelled_log.parquet/part-000.parquet").unlink()
         assert_same_rows(run([]), stated(data_dir, name))
 
     with side_by_side(check, TABLES) as wait_for:
@@ -90,6 +95,42 @@ def test_one_update_writes_only_a_few_rows(spark, tmp_path, name):
     assert 1 < Workspace(spark, work_dir).table(TABLES[name]).read_last_write().count() <= 5
 
 
+def test_a_new_day_of_the_log_leaves_older_files_as_they_are(spark, tmp_path):
+    log = labelled_clicks(300)
+    later = {"click_time": dt.datetime(2017, 11, 20)}
+    new_day = [{**row, **later, "row_id": 10_000 + n} for n, row in enumerate(log * 3)]
+    tables = {**TABLES, "refresh_click_gaps": "original_gaps"}
+    del tables["refresh_attribution_rates"]
+
+    def check(name):
+        data_dir, work_dir = deliver(tmp_path / name, "labelled_log", log), tmp_path / name / "work"
+        deliver(data_dir, "labelled_updates", updates_of(log[-20:] + new_day[:20], 30))
+        table, job = Workspace(spark, work_dir).table(tables[name]), getattr(upkeep, name)
+        job(spark, data_dir, work_dir)
+        before = set(table.folders())
+
+        grown = job(spark, deliver(data_dir, "labelled_log", new_day), work_dir)
+
+        assert_same_rows(grown, stated(data_dir, name))
+        assert len(before - set(table.folders())) <= 1 < len(before)
+        if name == "refresh_quarter_counts":
+            # A table begun after the growth must not count the journalled arrivals again.
+            rates = upkeep.refresh_attribution_rates(spark, data_dir, work_dir)
+            assert_same_rows(rates, stated(data_dir, "refresh_attribution_rates"))
+
+    with side_by_side(check, tables) as wait_for:
+        for name in tables:
+            wait_for(name)
+
+
+def test_a_snapshot_leaves_later_files_to_the_next_one(spark, tmp_path):
+    log = labelled_clicks(30)
+    first = InputSnapshot(spark, deliver(tmp_path, "labelled_log", log[:10]), "labelled_log")
+    second = InputSnapshot(spark, deliver(tmp_path, "labelled_log", log[10:15]), "labelled_log")
+    deliver(tmp_path, "labelled_log", log[15:])
+    assert (first.rows().count(), second.added_since(first.tag).count()) == (10, 5)
+
+
 def test_the_backfill_takes_in_whatever_has_arrived(spark, tmp_path):
     log, scoring, work_dir = labelled_clicks(300), scoring_clicks(60), tmp_path / "work"
     table = VisitorHistory(Workspace(spark, work_dir)).table
