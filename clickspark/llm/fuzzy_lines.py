@@ -1,10 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 A line is normalised by lower-casing it, writing 0 for every digit, and putting one space for each
-run of ASCII punctuation and white space. Its 64-bit SimHash (Charikar, 2002) is taken over its
-distinct byte n-grams. Two lines are linked if their SimHashes differ in at most `max_bits` bits and
-their edit similarity, one minus the distance over the greater length, reaches `min_similarity`. Of
-each connected group only the first occurrence stays, by document and then by line.
+run of ASCII punctuation and white space. Two lines are linked if their edit similarity, one minus
+the distance over the greater length, reaches `min_similarity`. Of each connected group only the
+first occurrence stays, by document and then by line.
+
+Lines are compared if their 64-bit SimHashes (Charikar, 2002), taken over distinct byte n-grams,
+differ in at most `max_bits` bits, and also if they share one of the keys of `line_keys`. A similar
+pair can escape both only if its edits are strewn so densely that no long stretch is left intact.
 
 Close SimHashes are found by the pigeonhole principle (Manku, Jain and Das Sarma, 2007): cut into
 `max_bits + m + 1` blocks, they agree on at least m + 1 whole blocks. Lines are shuffled into
@@ -35,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickspark.llm.arrays import chunks, scramble, sorted_distinct, starts_run
-from clickspark.llm.cells import link_cells, map_groups, text_load
+from clickspark.llm.cells import leader_cells, link_cells, map_groups, text_load
 from clickspark.llm.components import collapse_copies, duplicate_classes, smallest_reachable
 from clickspark.llm.documents import (
     attach,
@@ -48,6 +51,7 @@ from clickspark.llm.documents import (
     with_text,
 )
 from clickspark.llm.edit_distance import within_edits
+from clickspark.llm.line_keys import SKETCH_GRAM, SKETCH_WORDS, line_keys, may_be_similar, sketches
 from clickspark.llm.words import eight_bytes_from_each
 from clickspark.sources.scratch import Store, materialize, scratch_tables
 
@@ -59,6 +63,9 @@ _USUAL_BUCKET_ROWS = 1 << 16
 _TABLE_BITS = 20
 _NEIGHBOURS_AT_ONCE = 24
 _HASHED_BYTES = 1 << 16
+# The lines under a key are screened by their sketches if they fill no more blocks than this.
+_SCREENED_BLOCKS = 32
+_SKETCH = [f"sketch{word}" for word in range(SKETCH_WORDS)]
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -75,7 +82,7 @@ _NORMAL_BYTES = bytes(map(_normal_byte, range(256)))
 class LineMatching:
     """When two lines are linked.
 
-    A larger `max_bits` finds more of the short or much-edited lines and needs more bucket tables.
+    `max_bits` only proposes pairs and never rejects one. A larger value needs more bucket tables.
     `bucket_rows` and `block_rows` bound how many SimHashes and how many texts a task compares at
     once, and do not limit what is compared.
     """
@@ -120,18 +127,20 @@ def keep_new_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """For each `doc` that has repeats, the numbers from 0 of the lines to be `removed`."""
     texts, content = keyed_texts(docs), ["digest", "simhash"]
-    schema = f"{declared(texts, 'doc')}, line int, simhash long, digest long"
+    schema = f"{declared(texts, 'doc')}, line int, simhash long, digest long, length long"
+    schema += ", keys array<long>" + "".join(f", {word} long" for word in _SKETCH)
     with scratch_tables(docs.sparkSession) as store:
-        lines = store(texts.mapInArrow(_hash_lines, schema))
-        lines = lines.selectExpr(*content, "(doc, line) AS place")
+        hashed = store(texts.mapInArrow(partial(_hash_lines, matching), schema))
+        lines = hashed.selectExpr(*content, "(doc, line) AS place")
         nodes = store(collapse_copies(lines, content, "place"))
 
-        members = store(_candidate_cells(nodes, matching, store))
-        wanted = store(members.selectExpr("first AS place", "node", "simhash").distinct())
+        members = _candidate_cells(nodes, matching, store)
+        members = store(members.unionByName(_key_cells(hashed, nodes, matching, store)))
+        wanted = store(members.selectExpr("first AS place", "node").distinct())
         split = texts.selectExpr("doc", r"posexplode(split(string(text), '\n')) AS (line, text)")
         split = split.selectExpr("(doc, line) AS place", "binary(text) AS text")
         items = fetch(split, wanted, "place")
-        items = store(items.select("node", "simhash", "text", text_load(matching.block_rows)))
+        items = store(items.select("node", "text", text_load(matching.block_rows)))
         connect = partial(_connect, matching)
         components = link_cells(members.select("cell", "node"), items, connect, store)
 
@@ -174,19 +183,25 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return rows.withColumn("text", F.expr(f"if(removed IS NULL, row.text, {text})"))
 
 
-def _hash_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(
+    matching: LineMatching, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, max_bytes=_HASHED_BYTES):
         texts = [text or b"" for text in batch["text"].to_pylist()]
         owner = np.repeat(np.arange(len(texts)), [text.count(b"\n") + 1 for text in texts])
         lines = normalised_lines(texts)
         filled = np.flatnonzero([len(line) for line in lines])
         if lines := [line for line in lines if line]:
+            decoded = [line.decode() for line in lines]
             yield pa.record_batch(
                 {
                     "doc": batch["doc"].take(owner[filled]),
                     "line": (filled - np.searchsorted(owner, owner[filled])).astype(np.int32),
                     "simhash": simhashes(lines),
                     "digest": np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, lines)), np.int64),
+                    "length": [len(line) for line in decoded],
+                    "keys": line_keys(decoded, matching.min_similarity),
+                    **dict(zip(_SKETCH, sketches(decoded).T)),
                 }
             )
 
@@ -208,6 +223,31 @@ def _candidate_cells(nodes: DataFrame, matching: LineMatching, store: Store) ->
     return sieve(nodes, cells, "simhash")[0].join(cells, "simhash")
 
 
+def _key_cells(
+    hashed: DataFrame, nodes: DataFrame, matching: LineMatching, store: Store
+) -> DataFrame:
+    """The nodes that share a key with one that may be similar, each with every such `cell`."""
+    copied, single = sieve(hashed.drop("doc", "line"), nodes.where("copies > 1"), "digest")
+    distinct = store(copied.distinct()).unionByName(single)
+    entries = distinct.selectExpr("explode(keys) AS bucket", "digest AS node", "length", *_SKETCH)
+    shared = store(entries.groupBy("bucket").count().where("count > 1"))
+    met = sieve(entries, shared, "bucket")[0].join(shared.hint("shuffle_hash"), "bucket")
+
+    is_crowded = F.col("count") > _SCREENED_BLOCKS * matching.block_rows
+    limit = f"floor({1 - matching.min_similarity}D * greatest(a.length, b.length) + 1e-6)"
+    bounds = [f"abs(a.length - b.length) <= {limit}"]
+    for one, other in ("ab", "ba"):
+        lost = " + ".join(f"bit_count({one}.{word} & ~{other}.{word})" for word in _SKETCH)
+        bounds.append(f"{lost} <= {SKETCH_GRAM} * {limit}")
+    is_partner = F.expr(" AND ".join(["a.bucket = b.bucket", "a.node <> b.node", *bounds]))
+    ordinary = met.where(~is_crowded)
+    screened = ordinary.alias("a").join(ordinary.hint("merge").alias("b"), is_partner, "left_semi")
+    # A bucket too large to screen pair by pair goes on whole, and is then cut into blocks.
+    kept = store(screened.unionByName(met.where(is_crowded)).select("bucket", "node"))
+    cells = leader_cells(kept, store).withColumnRenamed("node", "digest")
+    return sieve(nodes, cells, "digest")[0].join(cells, "digest")
+
+
 def _close_simhashes(
     max_bits: int, later_blocks: Sequence[list[int]], bucket: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -240,9 +280,9 @@ def _close_pairs(values: np.ndarray, block: int, max_bits: int) -> Iterator[np.n
 def _connect(matching: LineMatching, group: pa.RecordBatch) -> np.ndarray:
     """Add the lines one by one, comparing none with a component that it has already joined."""
     lines = [line.decode() for line in normalised_lines(group["text"].to_pylist())]
-    bits, roots = group["simhash"].to_numpy().view(np.uint64), np.arange(len(lines))
+    possible, roots = may_be_similar(lines, matching.min_similarity), np.arange(len(lines))
     for new in range(1, len(lines)):
-        pending = np.flatnonzero(np.bitwise_count(bits[:new] ^ bits[new]) <= matching.max_bits)
+        pending = np.flatnonzero(possible[new, :new])
         while len(pending):
             old, pending = pending[0], pending[1:]
             if matching.are_similar(lines[old], lines[new]):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import random
 from collections import Counter
@@ -21,6 +22,7 @@ from clickspark.llm.fuzzy_lines import (
     normalised_lines,
     simhashes,
 )
+from clickspark.llm.line_keys import SKETCH_GRAM, line_keys, may_be_similar, sketches
 from tests.helpers import rows_of, side_by_side
 from tests.llm.made_up import components, documents, edited, odd_texts, prose, rank
 
@@ -69,6 +71,24 @@ def test_close_simhashes_share_a_bucket_at_every_corpus_size(n_lines):
         assert any(difference & mask == 0 for mask in masks)
 
 
+def line_and_variant(seed, n_chars):
+    """A made-up line, and a copy with as long a stretch overwritten as still leaves it similar."""
+    line = normalised_lines([prose(f"line {seed}", 40, 40).encode()])[0].decode()[:n_chars].strip()
+    n_edits = len(line) * 15 // 100
+    at = random.Random(seed).randint(0, len(line) - n_edits)
+    return line, line[:at] + "x" * n_edits + line[at + n_edits :]
+
+
+def test_a_line_meets_its_variants_at_every_length_and_no_bound_parts_them():
+    for n_chars in range(8, 800):
+        line, variant = line_and_variant(n_chars, n_chars)
+        for pair in ([line, variant], [line, variant.replace("x", "")]):
+            one, other = line_keys(pair, 0.85).to_pylist()
+            assert set(one) & set(other) and may_be_similar(pair, 0.85)[1, 0]
+            one, other = sketches(pair).view(np.uint64)
+            assert np.bitwise_count(one & ~other).sum() <= SKETCH_GRAM * variant.count("x")
+
+
 def corpus():
     notice = prose("notice", 5, 5)
     notices = (edited(notice, n, n % 4) for n in range(70))
@@ -77,9 +97,17 @@ def corpus():
     halves = prose("left", 12, 12), prose("right", 12, 12)
     texts += [" ".join(halves), " ".join(halves[::-1]), "Posted 2019-03-01!\n---\n---\nEnd"]
     texts += ["  posted 2024/12/31\r\n---", "end\nend"]
+    texts += [line for n in range(40) for line in line_and_variant(n, 8 + 3 * n)]
     return list(enumerate(texts)) + odd_texts(1000)
 
 
+@functools.cache
+def similar_pairs(lines, min_similarity):
+    are_similar = LineMatching(min_similarity).are_similar
+    pairs = itertools.combinations(enumerate(line.decode() for line in lines), 2)
+    return [(i, j) for (i, left), (j, right) in pairs if are_similar(left, right)]
+
+
 def by_brute_force(rows, matching):
     distinct = sorted(set(rows), key=lambda row: rank(row[0]))
     normal = {row: normalised_lines([(row[1] or "").encode()]) for row in distinct}
@@ -90,8 +118,8 @@ def by_brute_force(rows, matching):
         for i, j in itertools.combinations(range(len(lines)), 2)
         if (bits[i] ^ bits[j]).bit_count() <= matching.max_bits
     ]
-    links = [(i, j) for i, j in close if matching.are_similar(lines[i].decode(), lines[j].decode())]
-    assert 30 < len(links) < len(close)
+    links = similar_pairs(tuple(lines), matching.min_similarity)
+    assert 30 < len(set(links) & set(close)) < len(close) and len(set(links) - set(close)) > 30
     group_of, seen, results = dict(zip(lines, map(min, components(len(lines), links)))), set(), {}
     for row in distinct:
         staying = []
