@@ -10,8 +10,12 @@ A queue's deficit is its total credit minus all it has sent, and both follow fro
 window. So every task takes up the schedule, with the right deficits, wherever its documents lie,
 and the result does not depend on partitioning.
 
+Turns have two levels, so that no task needs the totals of all sources. The named or commonest
+sources take theirs directly. All others have one shared turn, which is split between two halves of
+them by their tokens, and so on down to the single source, each split carrying its deficit forward.
+
 - A null or empty text is just the end id. A very long one spans many windows.
-- A null source waits in the shared queue, like any source without a queue of its own.
+- A null source is one source, and takes part in the shared turn.
 - Null ids come last, a hash of the text breaks ties, and repeated rows are each packed.
 - An empty table gives no pieces. Columns other than `doc_id`, `text` and `source` are ignored.
 """
@@ -34,8 +38,8 @@ from clickspark.llm.tokens import ID_TYPE, Encoder, binary_rows, in_document_ord
 from clickspark.operators.lookups import join_lookup
 from clickspark.sources.scratch import materialize
 
-# Without given weights, so many of the commonest sources get a queue of their own.
-OWN_QUEUES = 64
+# Without given weights, so many of the commonest sources take their turn at the first level.
+DIRECT_TURNS = 64
 
 _SHARED_QUEUE = 0
 # Weights become integers with this sum, so that credits are exact and cannot overflow.
@@ -84,6 +88,39 @@ class Schedule:
         return windows
 
 
+class _SourceTurns:
+    """The schedule down to the single source, for the documents of a batch.
+
+    A source is in nested groups of 1, 2, 4, ... sources, which have `group_tokens`. The bits of
+    its `rank` tell whether each group is the first or the second half of the next.
+    """
+
+    def __init__(self, schedule: Schedule, batch: pa.RecordBatch) -> None:
+        self._schedule, self._queues = schedule, batch["queue"].to_numpy()
+        tokens = batch["group_tokens"].flatten().to_numpy().reshape(len(batch), -1).T
+        self._splits = [
+            (batch["rank"].to_numpy() >> level & 1 == 0, tokens[level], tokens[level + 1])
+            for level in range(len(tokens) - 1)
+        ]
+
+    def sent_before(self, windows: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens sent before each window: by the document's source, and by earlier ones."""
+        sent, ahead = self._schedule.sent_before(windows, self._queues[doc])
+        for is_first, half, whole in reversed(self._splits):
+            first = _scaled(sent, np.where(is_first, half, whole - half)[doc], whole[doc])
+            ahead += np.where(is_first[doc], 0, first)
+            sent = np.where(is_first[doc], first, sent - first)
+        return sent, ahead
+
+    def window_of(self, places: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """The window that takes the token at each place in the document's source."""
+        for is_first, half, whole in self._splits:
+            # Complementing before and after turns rounding down into rounding up.
+            flip = -is_first[doc].astype(np.int64)
+            places = _scaled(places ^ flip, whole[doc], half[doc]) ^ flip
+        return self._schedule.window_of(places, self._queues[doc])
+
+
 def pack_pieces(
     docs: DataFrame,
     encoder: Encoder,
@@ -95,7 +132,7 @@ def pack_pieces(
     A piece has `length` of the `doc_tokens` tokens of `doc_id`, from `start` on. It lies at
     `offset` in the window `sequence_id`, and `ids` holds it as little-endian 32-bit integers.
 
-    `weights` gives the target share of each named source. The key None stands for the shared queue
+    `weights` gives the target share of each named source. The key None stands for the shared turn
     of all others, which by default has the least weight given. Without weights the targets are the
     corpus's own token shares, the one mixture that lasts until the final window.
     """
@@ -106,7 +143,7 @@ def pack_pieces(
         names = sorted(name for name in weights if name is not None)
     else:
         sizes = docs.where(source.isNotNull()).groupBy(source.alias("name")).count()
-        names = [row.name for row in sizes.orderBy(F.desc("count"), "name").take(OWN_QUEUES)]
+        names = [row.name for row in sizes.orderBy(F.desc("count"), "name").take(DIRECT_TURNS)]
     queue = F.array_position(array_literal(names, "string"), source)
     queue = F.coalesce(queue, F.lit(_SHARED_QUEUE)).alias("queue")
     queued = in_document_order(docs, source, queue).mapInArrow(
@@ -115,15 +152,16 @@ def pack_pieces(
     )
     queued = materialize(queued, compression="zstd")
 
-    earlier = Window.partitionBy("queue").orderBy("part")
-    parts = queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("size"))
+    earlier = Window.partitionBy("source").orderBy("part")
+    parts = queued.groupBy("queue", "source", "part").agg(F.sum("doc_tokens").alias("size"))
     parts = materialize(parts.withColumn("before", F.sum("size").over(earlier) - F.col("size")))
     totals = shares = dict(parts.groupBy("queue").sum("size").collect())
     if weights:
         shares = {number: weights[name] for number, name in enumerate(names, 1)}
         shares[_SHARED_QUEUE] = weights.get(None, min(weights.values()))
 
-    placed = join_lookup(queued, parts.drop("size"), ["queue", "part"], ["place"])
+    placed = join_lookup(queued, parts.drop("queue", "size"), ["source", "part"], ["place"])
+    placed = _with_groups(placed, parts)
     placed = placed.withColumn("place", F.col("before") + F.col("place"))
     schedule = Schedule(totals, shares, window_tokens)
     return placed.mapInArrow(partial(_cut, schedule, encoder.id_type), _PIECES)
@@ -148,14 +186,35 @@ def assemble_windows(pieces: DataFrame, window_tokens: int = 2048, pad_id: int =
     )
 
 
+def _with_groups(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add the `rank` and `group_tokens` of each row's source within the shared turn."""
+    shared = parts.where(F.col("queue") == _SHARED_QUEUE)
+    sources = shared.groupBy("source").agg(F.sum("size").alias("tokens"))
+    levels = range(max(0, sources.count() - 1).bit_length() + 1)
+    alone = {"rank": F.lit(0), "group_tokens": F.array_repeat(F.lit(1).cast("long"), len(levels))}
+    if len(levels) == 1:
+        return rows.withColumns(alone)
+    ranked = sources.selectExpr("*", "row_number() OVER (ORDER BY tokens, source) - 1 AS rank")
+    sums = ", ".join(f"sum(tokens) OVER (PARTITION BY shiftright(rank, {n}))" for n in levels)
+    groups = materialize(ranked.selectExpr("source", "rank", f"array({sums}) AS group_tokens"))
+    rows = join_lookup(rows, groups, ["source"], ["part", "place"])
+    return rows.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
+
+
+def _scaled(values: np.ndarray, above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """`values * above // below`. The products may wrap around, as their difference is small."""
+    estimate = (values * (above / below)).astype(np.int64)
+    return estimate + (values * above - estimate * below) // below
+
+
 def _enqueue(encoder: Encoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode a partition, and give each document its `place` in that stretch of its queue."""
-    waiting: Counter[int] = Counter()
+    waiting: Counter[str | None] = Counter()
     for batch, ids, lengths in encoder.encode(batches):
         places = []
-        for queue, length in zip(batch["queue"].to_pylist(), lengths.tolist()):
-            places.append(waiting[queue])
-            waiting[queue] += length
+        for source, length in zip(batch["source"].to_pylist(), lengths.tolist()):
+            places.append(waiting[source])
+            waiting[source] += length
         kept = {name: batch[name] for name in ("doc_id", "source", "queue", "part")}
         found = {"place": places, "doc_tokens": lengths, "ids": binary_rows(ids, lengths)}
         yield pa.record_batch(kept | found)
@@ -165,11 +224,11 @@ def _cut(
     schedule: Schedule, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "ids", _CUT_BYTES):
-        queues, begins = batch["queue"].to_numpy(), batch["place"].to_numpy()
+        turns, begins = _SourceTurns(schedule, batch), batch["place"].to_numpy()
         ends = begins + batch["doc_tokens"].to_numpy()
-        doc, windows = _windows_touched(schedule, queues, begins, ends)
-        sent, ahead = schedule.sent_before(windows, queues[doc])
-        sent_after, ahead_after = schedule.sent_before(windows + 1, queues[doc])
+        doc, windows = _windows_touched(turns, begins, ends)
+        sent, ahead = turns.sent_before(windows, doc)
+        sent_after, ahead_after = turns.sent_before(windows + 1, doc)
         begin = np.maximum(sent, begins[doc])
         lengths = np.minimum(sent_after, ends[doc]) - begin
         ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), id_type).astype(ID_TYPE)
@@ -185,17 +244,18 @@ def _cut(
 
 
 def _windows_touched(
-    schedule: Schedule, queues: np.ndarray, begins: np.ndarray, ends: np.ndarray
+    turns: _SourceTurns, begins: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a document and a window that may hold some of it, in order."""
-    first, last = schedule.window_of(begins, queues), schedule.window_of(ends - 1, queues)
+    docs = np.arange(len(begins))
+    first, last = turns.window_of(begins, docs), turns.window_of(ends - 1, docs)
     n_steps = np.minimum(last - first + 1, ends - begins)
-    doc = np.repeat(np.arange(len(queues)), n_steps)
+    doc = np.repeat(docs, n_steps)
     step = np.arange(len(doc)) - bounds_of(n_steps)[doc]
     windows, is_sparse = first[doc] + step, (n_steps <= last - first)[doc]
     # A queue owed less than a token per window skips windows, so its tokens are looked up singly.
     if is_sparse.any():
         sparse = doc[is_sparse]
-        windows[is_sparse] = schedule.window_of(begins[sparse] + step[is_sparse], queues[sparse])
+        windows[is_sparse] = turns.window_of(begins[sparse] + step[is_sparse], sparse)
     is_new = (step == 0) | (windows != np.roll(windows, 1))
     return doc[is_new], windows[is_new]

@@ -21,6 +21,8 @@ from clickspark.llm.packing import Schedule, assemble_windows, pack_pieces
 from clickspark.llm.token_files import Shard, read_token_files, write_token_files
 from clickspark.llm.tokens import ID_TYPE, Encoder
 from clickspark.session import MAX_BROADCAST_ROWS
+from clickspark.sources.literals import literal_table
+from clickspark.sources.scratch import materialize
 from tests.helpers import rows_of
 from tests.llm.made_up import documents, odd_texts, prose, rank
 
@@ -104,6 +106,26 @@ def test_windows_keep_to_the_targets_however_the_documents_are_partitioned(spark
         assert abs(sent - 100 * n_windows * weights[source]) < 2
 
 
+def test_each_of_hundreds_of_sources_has_its_share_of_every_window(spark):
+    rows = [(n, prose(n, 3), f"source {n // 2}") for n in range(600)]
+    rows += [(600, prose(600, 200), "one long document"), (601, prose(601, 9), None)]
+    docs = materialize(literal_table(spark, rows, "doc_id long, text string, source string"))
+    pieces = pack_pieces(docs, jobs.word_encoder(spark, 1), 2048).collect()
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+
+    places = [2048 * piece.sequence_id + piece.offset for piece in pieces]
+    assert places == [0, *itertools.accumulate(piece.length for piece in pieces[:-1])]
+    ids, sent = defaultdict(tuple), defaultdict(lambda: np.zeros(pieces[-1].sequence_id + 1))
+    for piece in pieces:
+        ids[piece.doc_id] += ids_of(piece)
+        sent[piece.source][piece.sequence_id] += piece.length
+    assert ids == dict(encoded([row[:2] for row in rows], 1))
+    sent = np.array(list(sent.values()))
+    owed = np.outer(sent.sum(axis=1), sent.sum(axis=0)) / sent.sum()
+    assert abs((sent - owed).cumsum(axis=1)).max() < 5
+    assert abs(sent - owed).max() < 4
+
+
 @settings(deadline=None)
 @given(st.integers(0, 32), st.integers(1, 600), st.sampled_from([1, 50, 90, 100]), st.data())
 def test_any_range_of_values_is_decoded(width, size, percentile, data):
