@@ -6,24 +6,30 @@ import bisect
 import itertools
 from collections.abc import Iterator
 
-# The distance takes quadratic time, so strings that differ over more than this go piece by piece.
-EXACT_CHARS = 16_384
-_QUICK_CHARS, _ANCHOR_CHARS = 32, 12
+import numpy as np
+
+# The whole table takes quadratic time, so beyond this length only a band of it is computed.
+WHOLE_TABLE_CHARS = 16_384
+_STRIP_CHARS = 2048
+_QUICK_CHARS, _ANCHOR_CHARS, _MISFIT_CHARS = 32, 12, 3
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and replacements turn one into the other.
 
-    Summing over matching pieces can only overstate the distance, so True is always right. Short
-    pieces are tried first, which settles scattered edits quickly. False is exact up to
-    `EXACT_CHARS`; beyond that it means that no alignment through the pieces' ends is good enough.
+    The answer is exact at every length. A lower bound rejects unrelated strings quickly, and a
+    sum over matching pieces, an upper bound, accepts scattered edits. The rest is aligned in full.
     """
 
     def suffices(piece_chars: int) -> bool:
         edits = itertools.starmap(edit_distance, _pieces(left, right, piece_chars))
         return all(total <= limit for total in itertools.accumulate(edits))
 
-    return abs(len(left) - len(right)) <= limit and any(map(suffices, (_QUICK_CHARS, EXACT_CHARS)))
+    if abs(len(left) - len(right)) > limit or _has_too_many_misfits(left, right, limit):
+        return False
+    if any(map(suffices, (_QUICK_CHARS, WHOLE_TABLE_CHARS))):
+        return True
+    return min(len(left), len(right)) > WHOLE_TABLE_CHARS and _within_band(left, right, limit)
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -35,15 +41,65 @@ def edit_distance(left: str, right: str) -> int:
     for place, char in enumerate(pattern):
         places[char] = places.get(char, 0) | 1 << place
     everywhere = (1 << len(pattern)) - 1
-    # The rows at which the table's current column rises or falls by one.
-    rises, falls = everywhere, 0
+    rises, falls = _advance(everywhere, 0, text, places, everywhere)
+    return len(text) + rises.bit_count() - falls.bit_count()
+
+
+def _advance(
+    rises: int, falls: int, text: str, places: dict[str, int], everywhere: int
+) -> tuple[int, int]:
+    """The rows at which the table's column rises or falls by one, after so much more text."""
     for char in text:
         matches = places.get(char, 0) | falls
         level = (((matches & rises) + rises) ^ rises) | matches
         gains = (falls | ~(level | rises)) << 1 | 1
         losses = (rises & level) << 1
         rises, falls = (losses | ~(level | gains)) & everywhere, gains & level & everywhere
-    return len(text) + rises.bit_count() - falls.bit_count()
+    return rises, falls
+
+
+def _has_too_many_misfits(left: str, right: str, limit: int) -> bool:
+    """Count stretches that the other string lacks wherever they could lie. Each takes an edit."""
+    shorter, longer = sorted((left, right), key=len)
+    extra = len(longer) - len(shorter)
+    slack, start, earliest, end = (limit - extra) // 2, 0, 0, _MISFIT_CHARS
+    while end <= len(longer) and limit >= 0:
+        if shorter.find(longer[start:end], earliest, end + slack) >= 0:
+            end += 1 + (end - start) // 8
+        else:
+            start, earliest = end, max(0, end - extra - slack)
+            end, limit = end + _MISFIT_CHARS, limit - 1
+    return limit < 0
+
+
+def _within_band(left: str, right: str, limit: int) -> bool:
+    """Compute, strip by strip, the diagonals that `limit` edits can reach (Ukkonen, 1985)."""
+    text, pattern = sorted(_differing_middles(left, right), key=len)
+    codes, extra = np.fromiter(map(ord, pattern), np.uint32), len(pattern) - len(text)
+    slack = (limit - extra) // 2
+    top = bottom = at_top = rises = falls = 0
+
+    def distance_at(row: int) -> int:
+        above = (1 << row - top) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(text), _STRIP_CHARS):
+        strip = text[start : start + _STRIP_CHARS]
+        diagonal = start + len(strip) + extra
+        first, last = max(0, start - slack), min(len(pattern), diagonal + slack)
+        rises |= (1 << last - top) - (1 << bottom - top)
+        at_top = distance_at(first) + len(strip)
+        rises, falls, top, bottom = rises >> first - top, falls >> first - top, first, last
+        places = {char: _as_bits(codes[top:bottom] == ord(char)) for char in set(strip)}
+        rises, falls = _advance(rises, falls, strip, places, (1 << bottom - top) - 1)
+        # Distances never fall along the diagonal that ends in the table's last corner.
+        if distance_at(diagonal) > limit:
+            return False
+    return True
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
 def _pieces(left: str, right: str, piece_chars: int) -> Iterator[tuple[str, str]]:
