@@ -2,7 +2,7 @@
 
 A *cell* is a combination of levels, such as a source, a language and a topic. Iterative
 proportional fitting, or raking (Deming and Stephan, 1940), scales the cells of one dimension's
-levels to their targets, then those of the next, until nothing moves. Each document is then drawn
+levels to their targets, then those of the next, until all are met. Each document is then drawn
 with its cell's factor as its probability, by a hash, so that a retried task draws the same sample.
 
 No document is repeated: probabilities end at 1. A level with fewer tokens than its target gives all
@@ -25,7 +25,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickspark.llm.documents import unpacked
@@ -82,7 +82,8 @@ class Mixture:
     """The targets, for a sample of `token_share` of all tokens.
 
     `tokens` is SQL for a document's size, such as a column of tokenizer counts. Raking ends when
-    less than `tolerance` of the sample still moves, or with a warning after `max_sweeps`.
+    every level is within `tolerance` of its target, relative to that target. It ends with a
+    warning if the levels come to rest elsewhere, or after `max_sweeps`.
     """
 
     marginals: Sequence[Marginal]
@@ -162,23 +163,44 @@ def _rake(cells: DataFrame, mixture: Mixture, store: Store) -> DataFrame:
         targeted = targeted.join(targets, F.expr(f"{key} <=> level")).drop("level")
     cells = store(targeted)
 
-    expected = F.expr("tokens * least(factor, 1)")
+    expected, gap = F.expr("tokens * least(factor, 1)"), float("nan")
     for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
-        cells = gathered(cells)
+        cells = gathered(cells).withColumn("before", F.col("factor"))
         for _ in range(_SWEEPS_PER_JOB):
-            cells = cells.withColumn("before", expected)
             for key in mixture.dimensions:
                 reached = F.sum(expected).over(Window.partitionBy(key))
                 scaled = F.coalesce(F.try_divide(f"{key}_target", reached) * cells.factor, F.lit(0))
                 cells = cells.withColumn("factor", F.least(scaled, F.lit(_MAX_FACTOR)))
         cells = store(cells)
-        moved, total = cells.agg(F.sum(F.abs(expected - cells.before)), F.sum(expected)).first()
-        if not total or moved <= mixture.tolerance * total:
+        gap, pace = _progress(cells, mixture)
+        if gap is None or gap <= mixture.tolerance:
             return cells
-    logger.warning("Raking has not settled after %d sweeps", mixture.max_sweeps)
+        if pace * mixture.max_sweeps <= mixture.tolerance:
+            break
+    logger.warning("Raking ends with a level %.3g%% off its target", 100 * gap)
     return cells
 
 
+def _progress(cells: DataFrame, mixture: Mixture) -> Row:
+    """The largest gap of a level to its target, and the largest change per sweep, both relative.
+
+    A factor above 1 moves no tokens, but counts while it falls, because it later will.
+    """
+    levels = ", ".join(
+        f"(xxhash64('{key}', {key}) AS level, {key}_target AS target)" for key in mixture.dimensions
+    )
+    gap = "abs(sum(tokens * least(factor, 1)) / target - 1) AS gap"
+    moved = "sum(tokens * abs(least(factor, 1) - least(before, 1))) / target AS moved"
+    fallen = "max(if(before > 1, 1 - factor / before, 0)) AS fallen"
+    return (
+        cells.selectExpr("tokens", "factor", "before", f"inline(array({levels}))")
+        .groupBy("level", "target")
+        .agg(*map(F.expr, (gap, moved, fallen)))
+        .agg(F.max("gap"), F.max(F.greatest("moved", "fallen")) / _SWEEPS_PER_JOB)
+        .first()
+    )
+
+
 def _targets(cells: DataFrame, marginal: Marginal, key: str, token_share: float) -> DataFrame:
     """Share the budget among levels by weight, giving none more than it has.
 

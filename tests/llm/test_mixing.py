@@ -58,6 +58,28 @@ def test_a_scarce_level_gives_all_it_has_and_the_others_make_up(spark, configure
     assert chances == pytest.approx([1, 320 / 600, 160 / 300, 0, 0])
 
 
+def two_way_chances(spark, cells, sources, langs):
+    rows = [(n, "", *cell) for n, cell in enumerate(cells)]
+    docs = literal_table(spark, rows, "doc_id long, text string, source string, lang string, n int")
+    mixture = Mixture([Marginal("source", sources), Marginal("lang", langs)], 0.2, tokens="n")
+    chances = rows_of(calibrate(materialize(docs), mixture), "probability", order=["doc_id"])
+    return np.array(chances).ravel()
+
+
+def test_rare_levels_that_are_strongly_tied_reach_their_targets(spark, caplog):
+    cells = [("big", "en", 10**7), ("a", "de", 950), ("a", "fr", 50), ("b", "fr", 1000)]
+    sources, langs = {"big": 10**7, "a": 1200, "b": 800}, {"en": 10**7, "de": 1000, "fr": 1000}
+    tokens = two_way_chances(spark, cells, sources, langs) * [cell[2] for cell in cells]
+    assert [tokens[1] + tokens[2], tokens[3]] == pytest.approx([240, 160], rel=1e-3)
+    assert "off its target" not in caplog.text
+
+
+def test_contradicting_targets_are_warned_of(spark, caplog):
+    cells = [("a", "de", 1000), ("b", "fr", 1000)]
+    chances = two_way_chances(spark, cells, {"a": 3, "b": 1}, {"de": 1, "fr": 1})
+    assert chances == pytest.approx([0.2, 0.2]) and "100% off its target" in caplog.text
+
+
 def test_odd_rows_all_get_a_draw_that_partitioning_does_not_change(spark):
     rows = [(n, prose(n, 3)) for n in range(300)] + odd_texts(1000)
     draws = [
