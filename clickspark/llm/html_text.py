@@ -4,6 +4,10 @@ Blocks start a line, and paragraphs, headings, lists and tables are set off by a
 items get their bullet or number and are indented. Table cells are padded into columns. White space
 collapses except in preformatted text. Nothing is judged to be boilerplate.
 
+A cell wider than 60 characters is wrapped at spaces, unless it ends its row. Longer words, inner
+tables and preformatted text widen their column instead. As in HTML, a cell spans rows up to the end
+of its row group, and 1,000 columns at most. Indents stop growing at 40 characters.
+
 Invisible are scripts, styles and the like, closed dialogs and details, the `hidden` attribute, and
 `display: none` or `visibility: hidden`, given inline or by an unconditional rule of the page for a
 single tag, class or id.
@@ -20,6 +24,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import textwrap
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,8 +42,10 @@ _PREFORMATTED = frozenset("pre textarea xmp".split())
 _LINE_BLOCKS = BLOCKS | {"caption", "option"}
 _INDENTED = frozenset("blockquote dd".split())
 
-# Limits of the layout, so that padding cannot outgrow the page. Text is never cut.
-_MAX_INDENT, _MAX_COLUMN_WIDTH, _MAX_SPAN = 40, 60, 50
+# These keep padding small. Text is never cut.
+_MAX_INDENT, _WRAP_WIDTH = 40, 60
+# The HTML standard reads any larger colspan as this.
+_MAX_COLSPAN = 1000
 _CELL_SEPARATOR = " | "
 
 _SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -76,6 +83,7 @@ class _Flow:
 
     def __init__(self) -> None:
         self.indent, self.marker = 0, ""
+        self._verbatim_lines: set[int] = set()
         self._lines: list[list[str]] = []
         self._line_ends, self._space = 0, False
 
@@ -98,10 +106,26 @@ class _Flow:
             self._line_ends += number > 0
             if line:
                 self._put(line)
+                self._verbatim_lines.add(len(self._lines) - 1)
 
     def finished_lines(self) -> list[str]:
         return ["".join(line).replace("\xa0", " ").rstrip() for line in self._lines]
 
+    def wrapped_lines(self) -> list[str]:
+        lines = []
+        for number, line in enumerate(self.finished_lines()):
+            if len(line) <= _WRAP_WIDTH or number in self._verbatim_lines:
+                lines.append(line)
+            else:
+                lines += textwrap.wrap(
+                    line,
+                    _WRAP_WIDTH,
+                    subsequent_indent=" " * min(len(line) - len(line.lstrip(" ")), _MAX_INDENT),
+                    break_long_words=False,
+                    break_on_hyphens=False,
+                )
+        return lines
+
     def _put(self, text: str) -> None:
         if self._line_ends or not self._lines:
             self._lines += [[]] * (self._line_ends - 1 if self._lines else 0)
@@ -171,12 +195,15 @@ class _Layout:
         return f"{number}. "
 
     def _table(self, table: Element, flow: _Flow, visible: bool) -> Iterator:
-        rows: list[list[tuple[Element, list[str]]]] = []
-        yield self._table_part(table, rows, flow, visible)
+        rows: list[list[tuple[Element, _Flow]]] = []
+        group_starts: set[int] = set()
+        yield self._table_part(table, rows, group_starts, flow, visible)
         flow.gap(1)
-        flow.verbatim(_aligned(rows))
+        flow.verbatim(_aligned(rows, group_starts))
 
-    def _table_part(self, part: Element, rows: list, flow: _Flow, visible: bool) -> Iterator:
+    def _table_part(
+        self, part: Element, rows: list, group_starts: set[int], flow: _Flow, visible: bool
+    ) -> Iterator:
         """Collect the cells. Captions and stray content come before the table, as in a browser."""
         for child in part.children:
             tag = getattr(child, "tag", "")
@@ -186,11 +213,14 @@ class _Layout:
                 continue
             elif tag in CELLS:
                 yield self._content(child.children, cell := _Flow(), shown, False)
-                rows[-1].append((child, cell.finished_lines()))
+                rows[-1].append((child, cell))
+            elif tag == "tr":
+                rows.append([])
+                yield self._table_part(child, rows, group_starts, flow, shown)
             else:
-                if tag == "tr":
-                    rows.append([])
-                yield self._table_part(child, rows, flow, shown)
+                group_starts.add(len(rows))
+                yield self._table_part(child, rows, group_starts, flow, shown)
+                group_starts.add(len(rows))
 
     def _visibility(self, element: Element, inherited: bool) -> bool | None:
         """Whether the element's own text shows; None if it and all within it are left out."""
@@ -225,18 +255,24 @@ def _simple_rules(style_sheets: list[str]) -> dict[str, list]:
     return rules
 
 
-def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
+def _aligned(rows: list[list[tuple[Element, _Flow]]], group_starts: set[int]) -> list[str]:
     """The lines of a table. A cell that spans rows or columns keeps the others out of its way."""
     placed, widths, busy_until = [], {}, {}
     for number, row in enumerate(rows):
+        if number in group_starts:
+            busy_until.clear()
         column, cells = 0, []
-        for cell, lines in row:
+        for cell, content in row:
             while busy_until.get(column, 0) > number:
                 cells.append((column, 1, []))
                 column += 1
             across, down = (_number(cell, name, 1) for name in ("colspan", "rowspan"))
-            across, down = max(1, min(across, _MAX_SPAN)), min(down, _MAX_SPAN)
-            width = min(max(map(len, lines), default=0), _MAX_COLUMN_WIDTH)
+            across, down = max(1, min(across, _MAX_COLSPAN)), down or len(rows)
+            ends_row = cell is row[-1][0]
+            lines = content.finished_lines() if ends_row else content.wrapped_lines()
+            width = max(map(len, lines), default=0)
+            # A row's last cell may run over, since it pushes nothing aside.
+            width = min(width, _WRAP_WIDTH) if ends_row else width
             for covered in range(column, column + across):
                 widths[covered] = max(widths.get(covered, 0), -(-width // across))
                 busy_until[covered] = number + down

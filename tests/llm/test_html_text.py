@@ -49,6 +49,28 @@ def test_pages_by_hand(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("rowspan", [0, 80, 9999])
+def test_a_cell_spans_rows_to_the_end_of_its_group(rowspan):
+    html = f"<table><tbody><tr><td rowspan={rowspan}>a<td>b" + "<tr><td>b" * 79
+    lines = visible_text(f"{html}</tbody><tr><td>c<td>d").split("\n")
+    assert lines == ["a | b", *["  | b"] * 79, "c | d"]
+
+
+def test_a_cell_spans_many_columns():
+    above, below = visible_text("<table><td colspan=70>a<td>z<tr>" + "<td>b" * 71).split("\n")
+    assert above.index("z") == below.rindex("b")
+
+
+@pytest.mark.parametrize(
+    ("cell", "width"), [("word " * 30, 59), ("w" * 90, 90), (f"<pre>{'w  ' * 30}</pre>", 88)]
+)
+def test_a_wide_cell_keeps_its_row_in_line(cell, width):
+    text = visible_text(f"<table><td>{cell}<td>x<tr><td>a<td>y")
+    lines = text.split("\n")
+    assert lines[0].index(" | x") == lines[-1].index(" | y") == width
+    assert re.findall(r"w\w*", text) == re.findall(r"w\w*", cell)
+
+
 TAGS = """p div b a ul ol li dl dd table caption tbody tr td th pre h1 br button select
     option""".split()
 
