@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
+import pytest
+
 from clickspark.llm import edit_distance as distances
-from clickspark.llm.edit_distance import edit_distance, within_edits
+from clickspark.llm.edit_distance import edit_distance, pairs_within_edits, within_edits
 
 
 def test_a_long_shifted_copy_is_accepted_although_its_anchors_are_edited():
@@ -26,3 +30,21 @@ def test_the_band_decides_as_the_whole_table_does(monkeypatch):
         distance = edit_distance(left, right)
         for limit in range(abs(len(left) - len(right)), 30):
             assert distances._within_band(left, right, limit) == (distance <= limit)
+
+
+@pytest.mark.parametrize("n_chars", [3, 64, 130, 700])
+def test_many_pairs_are_decided_together_and_exactly(monkeypatch, n_chars):
+    monkeypatch.setattr(distances, "within_edits", None)
+    monkeypatch.setattr(distances, "_FEWEST_PAIRS", -100)
+    lots = random.Random(n_chars)
+    strings = ["".join(lots.choices("abé ", k=n_chars))]
+    for _ in range(25):
+        string = lots.choice(strings)
+        for _ in range(3):
+            at, added = lots.randint(0, len(string)), "".join(lots.choices("ab", k=9))
+            string = string[:at] + added[: lots.randrange(9)] + string[at + lots.randrange(9) :]
+        strings.append(string)
+    left, right = np.array(list(itertools.combinations(range(len(strings)), 2))).T
+    exact = np.array([edit_distance(strings[a], strings[b]) for a, b in zip(left, right)])
+    for limits in (exact, exact - 1, *(np.full(len(exact), limit) for limit in range(0, 40, 3))):
+        assert (pairs_within_edits(strings, left, right, limits) == (exact <= limits)).all()
