@@ -8,6 +8,7 @@ only which task gets a row, never a result: any cuts at all give the same answer
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark.functions.columns import array_literal, flag
-from clickspark.session import MIN_SLICE_ROWS, setting
+from clickspark.session import MAX_TASK_ROWS, MIN_SLICE_ROWS, setting
 
 SLICE = "_slice"
 
@@ -40,12 +41,13 @@ class Slices:
     order: tuple[str, ...]
     cuts: tuple[tuple, ...] = ()
     cut_type: str = ""
+    n_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Plan the slices of `rows`. The order columns, numbers or text, must identify a row."""
-        whole = cls(tuple(keys), tuple(order))
         n_rows = rows.count()
+        whole = cls(tuple(keys), tuple(order), n_rows=n_rows)
         n_slices = _slice_count(rows.sparkSession, n_rows)
         if n_slices < 2:
             return whole
@@ -56,7 +58,7 @@ class Slices:
         cuts = []
         for _, group in itertools.groupby(sorted(sample, key=_nulls_first), lambda cut: cut[0]):
             cuts.extend(list(group)[step::step])
-        return cls(whole.keys, whole.order, tuple(cuts), places.dtypes[0][1])
+        return cls(whole.keys, whole.order, tuple(cuts), places.dtypes[0][1], n_rows)
 
     def is_cut(self) -> Column:
         """Whether the row's group has several slices."""
@@ -122,10 +124,28 @@ def spread(rows: DataFrame, *identity: str) -> DataFrame:
     return rows.repartition(n_tasks, *identity) if n_tasks > 1 else rows
 
 
+def into_tasks(rows: DataFrame, n_rows: int, *keys: str | Column) -> DataFrame:
+    """Partition about `n_rows` rows by the keys, into tasks that do not grow with the table.
+
+    Spark sizes tasks by compressed bytes, and never makes more than its set number. Narrow rows
+    take many times those bytes in each sort or hash table, so large tables are shared by rows.
+    """
+    spark = rows.sparkSession
+    cores, needed = spark.sparkContext.defaultParallelism, _task_count(spark, n_rows)
+    if needed <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows.repartition(*keys)
+    return rows.repartition(cores * math.ceil(needed / cores), *keys)
+
+
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    return math.ceil(n_rows / setting(spark, MAX_TASK_ROWS))
+
+
 def _slice_count(spark: SparkSession, n_rows: int) -> int:
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
+        _task_count(spark, n_rows),
     )
     return min(
         SLICES_PER_PARTITION * partitions, n_rows // setting(spark, MIN_SLICE_ROWS), MAX_SLICES

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickspark.functions.columns import all_present, flag
 from clickspark.functions.times import epoch_micros, to_seconds
-from clickspark.operators.slicing import SLICE, Slices
+from clickspark.operators.slicing import SLICE, Slices, into_tasks
 from clickspark.sources.scratch import Store, materialize, scratch_tables
 
 _IS_INPUT = "_is_input"
@@ -116,7 +116,7 @@ def _shuffled(
     for feature in features:
         handover = feature.handover(cut_rows.where(all_present(feature.keys)), slices)
         mixed = mixed.unionByName(handover, allowMissingColumns=True)
-    return mixed.repartition(*slices.keys, SLICE)
+    return into_tasks(mixed, slices.n_rows, *slices.keys, SLICE)
 
 
 @dataclass(frozen=True)

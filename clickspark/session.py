@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 MAX_BROADCAST_ROWS = "spark.clickspark.maxBroadcastRows"
 # Large groups are never cut into slices much smaller than this.
 MIN_SLICE_ROWS = "spark.clickspark.minSliceRows"
+# A shuffle for windows gets as many tasks as it takes to give each about this many rows at most.
+MAX_TASK_ROWS = "spark.clickspark.maxTaskRows"
 # How many independent model fits share the cluster at a time.
 CONCURRENT_FITS = "spark.clickspark.concurrentFits"
 # The dates of the staged plan's train split, separated by commas, and of its valid split.
@@ -25,6 +27,7 @@ VALID_DATE = "spark.clickspark.validDate"
 _DEFAULTS = {
     MAX_BROADCAST_ROWS: 500_000,
     MIN_SLICE_ROWS: 10_000,
+    MAX_TASK_ROWS: 400_000,
     CONCURRENT_FITS: 5,
     TRAIN_DATES: "2017-11-07,2017-11-08",
     VALID_DATE: "2017-11-09",

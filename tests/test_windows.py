@@ -21,7 +21,7 @@ from clickspark.operators.windows import (
     RunningTotal,
     with_features,
 )
-from clickspark.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
+from clickspark.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS, MIN_SLICE_ROWS
 from clickspark.sources.literals import literal_table
 from clickspark.sources.scratch import materialize
 from tests.helpers import operators, rows_of
@@ -107,6 +107,19 @@ def test_only_the_large_group_is_cut_and_evenly(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 8
 
 
+@pytest.mark.parametrize("n_rows", [40_000, 120_000])
+def test_window_tasks_do_not_grow_with_the_table(spark, configure, n_rows):
+    configure(MAX_TASK_ROWS, 2500)
+    rows = spark.range(n_rows).selectExpr("id", "if(id % 4 = 0, -1, id div 4) AS key")
+    slices = Slices.of(rows, ["key"], ["id"])
+
+    counted = with_features(rows, [GroupTotal("n", ("key",), "1")], slices)
+
+    is_right = F.expr(f"n = if(key < 0, {n_rows // 4}, 3)")
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()
+    assert sum(size for _, size in tasks) == n_rows and max(size for _, size in tasks) < 3 * 2500
+
+
 def test_small_tables_are_not_cut(spark, configure):
     configure(MIN_SLICE_ROWS, 1000)
     assert Slices.of(spark.range(1500), [], ["id"]).cuts == ()
