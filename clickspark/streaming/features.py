@@ -21,6 +21,7 @@ from clickspark.operators.behaviour import (
     group_counts,
     with_arrival_gaps,
 )
+from clickspark.operators.slicing import Slices, into_tasks
 from clickspark.schema import LABEL, USER, VISITOR
 from clickspark.sources.scratch import materialized
 from clickspark.sources.tables import Workspace
@@ -92,14 +93,14 @@ def hourly_distincts(labelled: DataFrame, workspace: Workspace) -> StreamJob:
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if is_new(batch_id, table):
-            table.accumulate(batch, lambda rows: rows.distinct(), batch_id=batch_id)
+            table.accumulate(batch, _distinct, batch_id=batch_id)
 
     def read() -> DataFrame:
         # A visitor's hour has at most one row per channel, app and write.
         channels = F.count("*").over(Window.partitionBy(*VISITOR, "hour_start"))
+        stored = table.read()
         return (
-            table.read()
-            .repartition(*VISITOR, "hour_start")
+            into_tasks(stored, stored.count(), *VISITOR, "hour_start")
             .groupBy(*group)
             .agg(F.count_distinct("app").alias("unique_apps_hour"))
             .withColumn("unique_channels_hour", channels)
@@ -138,6 +139,13 @@ def click_gaps(labelled: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(labelled, workspace, absorb, read)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each row once, from tasks of bounded size. Frequent rows are merged before their shuffle."""
+    copies = Slices.of(rows, rows.columns, [])
+    ordinary = into_tasks(rows.where(~copies.is_cut()), copies.n_rows, *rows.columns).distinct()
+    return ordinary.union(rows.where(copies.is_cut()).distinct())
+
+
 def _joined_up(gaps: DataFrame) -> DataFrame:
     """Fill in the gaps between runs of a visitor's clicks. Only the ends of runs are shuffled."""
     previous, following = CLICK_GAPS.columns

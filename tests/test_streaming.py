@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickspark.jobs import streams
+from clickspark.session import MAX_TASK_ROWS
 from clickspark.sources import tables
 from clickspark.sources.csv_records import LoadedClicks
 from clickspark.sources.logs import stream_input
@@ -169,3 +171,15 @@ def test_a_batch_of_one_writes_one_row_until_batches_are_compacted(spark, tmp_pa
     with side_by_side(check, ACCUMULATING) as wait_for:
         for name in ACCUMULATING:
             wait_for(name)
+
+
+def test_distinct_counts_are_stored_and_read_in_tasks_of_bounded_size(spark, tmp_path, configure):
+    configure(MAX_TASK_ROWS, 25)
+    data_dir, work_dir = deliver(tmp_path, "labelled_log", LABELLED), tmp_path / "work"
+
+    result = streams.stream_hourly_distincts(spark, data_dir, work_dir)
+
+    assert_same_rows(result, stated(tmp_path, STREAM_DEFINITIONS["stream_hourly_distincts"]))
+    assert max(size for _, size in result.groupBy(F.spark_partition_id()).count().collect()) < 75
+    files = Workspace(spark, work_dir).table("hourly_distincts").read().select(F.input_file_name())
+    assert max(size for _, size in files.toDF("file").groupBy("file").count().collect()) < 75
