@@ -192,6 +192,29 @@ def test_the_model_does_not_depend_on_how_rows_are_partitioned(splits, monkeypat
     assert nodes(materialize(splits.repartition(7, "x"))) == expected
 
 
+@pytest.mark.parametrize(("task_clicks", "n_tasks"), [(1000, 2), (600, 4)])
+def test_blocks_stream_through_whole_waves_of_tasks(
+    spark, splits, monkeypatch, task_clicks, n_tasks
+):
+    histograms, batch_bytes = training_rows.GradientSample.histograms, "arrow.maxBytesPerBatch"
+    rows, before, seen = materialize(splits.repartition(9)), spark.conf.getAll, set()
+
+    def note_layout(sample, *arguments):
+        limit = sample.blocks.sparkSession.conf.get(f"spark.sql.execution.{batch_bytes}")
+        seen.add((sample.n_partitions, limit))
+        return histograms(sample, *arguments)
+
+    task_per_file = {"spark.sql.files.maxPartitionBytes": "1m"}
+    monkeypatch.setattr(training_rows, "_CLICK_SETTINGS", task_per_file)
+    monkeypatch.setattr(training_rows, "_MIN_TASK_CLICKS", 1)
+    monkeypatch.setattr(training_rows, "_MAX_TASK_CLICKS", task_clicks)
+    monkeypatch.setattr(training_rows.GradientSample, "histograms", note_layout)
+    fit_boosted_trees(rows, PREDICTORS, replace(SETTINGS, max_iterations=1), record=[])
+
+    assert seen == {(n_tasks, "512k")}
+    assert spark.conf.getAll == before
+
+
 def test_losing_cached_rows_changes_nothing(splits, monkeypatch):
     settings, histograms = replace(SETTINGS, row_share=0.5), training_rows.GradientSample.histograms
     expected = fit_boosted_trees(splits, PREDICTORS, settings, record=[]).model.trees.nodes
