@@ -74,3 +74,32 @@ def test_margins_travel_in_few_bytes_and_give_the_exact_auc_and_loss(unit, bytes
         beaten, loss = beaten + total["n_negative"], loss + total["loss"]
     assert wins / beaten / labels.sum() == pytest.approx(auc_by_pairs(margins, labels), abs=1e-12)
     assert loss == pytest.approx(np.logaddexp(0, np.where(labels, -margins, margins)).sum())
+
+
+@pytest.mark.parametrize("sizes", [[], [0], [3, 9, 16], [12] * 19 + [17, 200]])
+def test_trees_summed_together_give_the_sum_of_their_outputs(sizes):
+    lots = np.random.default_rng(0)
+    trees = [random_tree(lots, n_tests, lots.integers(-999, 999, 99) / 64) for n_tests in sizes]
+    bins = lots.integers(0, 110, (5, 3000))
+    expected = sum((tree.outputs(bins) for tree in trees), np.zeros(3000))
+    assert (kernels.Router.summed(trees)(bins.astype(np.uint8)) == expected).all()
+
+
+def test_the_work_of_an_auc_does_not_grow_with_the_number_of_runs(monkeypatch):
+    lots, search, searched = np.random.default_rng(0), np.searchsorted, []
+    margins, labels = lots.integers(0, 5000, 4000) / 8, lots.integers(0, 2, 4000)
+    neutral, bins = kernels.Router({}, {1: 0.0}, 256), np.zeros((1, 100), np.uint8)
+    parts = [("train", bins, labels[n::40], margins[n::40]) for n in range(40)]
+    runs = [run for part in parts for run in kernels.margin_runs([part], [neutral], 1, {})]
+
+    def search_and_count(ascending, wanted):
+        searched.append(len(wanted))
+        return search(ascending, wanted)
+
+    monkeypatch.setattr(np, "searchsorted", search_and_count)
+    (total,) = kernels.band_totals(pa.Table.from_batches(runs), with_loss=False).to_pylist()
+    monkeypatch.undo()
+
+    assert sum(searched) <= len(margins)
+    auc = total["wins"] / total["n_positive"] / total["n_negative"]
+    assert auc == pytest.approx(auc_by_pairs(margins, labels), abs=1e-12)
