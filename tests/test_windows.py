@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickspark.operators.lookups import join_lookup
+from clickspark.operators.lookups import join_feature_lookups, join_lookup
 from clickspark.operators.slicing import SLICE, Slices, with_count_below
 from clickspark.operators.windows import (
     BucketTotals,
@@ -156,3 +156,16 @@ def test_lookup_strategy_follows_its_size(spark, skewed, configure, limit, is_br
     assert any(line.startswith("BroadcastHashJoin") for line in operators(joined)) == is_broadcast
     right = F.count_if(F.expr("found <=> if(key < 5000, 2 * key, NULL)"))
     assert tuple(joined.agg(F.count("*"), right).first()) == (60_000, 60_000)
+
+
+def test_only_a_lookup_with_a_null_key_is_joined_null_safely(spark):
+    rows = spark.range(3).selectExpr("id", "nullif(id, 0) AS plain", "nullif(id, 0) AS gappy")
+    entries = [("plain", 0, 5), ("plain", 1, 6), ("gappy", None, 7), ("gappy", 2, 8)]
+    lookups = literal_table(spark, entries, "feature string, feature_value bigint, bin int")
+
+    joined = join_feature_lookups(rows, lookups, ["plain", "gappy"], ["id"])
+
+    joins = [line for line in operators(joined) if line.startswith("BroadcastHashJoin")]
+    assert ["isnull(" in line for line in joins] == [True, False]
+    expected = [(0, None, 7), (1, 6, None), (2, None, 8)]
+    assert rows_of(joined, "id", "plain_bin", "gappy_bin") == expected
