@@ -103,3 +103,18 @@ def test_the_work_of_an_auc_does_not_grow_with_the_number_of_runs(monkeypatch):
     assert sum(searched) <= len(margins)
     auc = total["wins"] / total["n_positive"] / total["n_negative"]
     assert auc == pytest.approx(auc_by_pairs(margins, labels), abs=1e-12)
+
+
+@pytest.mark.parametrize("n_margins", [0, 1, 500])
+def test_margins_are_counted_without_being_reordered(n_margins):
+    margins = np.random.default_rng(0).integers(-40, 40, n_margins) / 8
+    before = margins.copy()
+    np.testing.assert_equal(kernels._counted(margins), np.unique(before, return_counts=True))
+    assert (margins == before).all()
+
+
+def test_a_block_with_more_clicks_than_cells_is_counted_exactly():
+    bins, zeros = np.random.default_rng(0).integers(0, 4, (3, 900)), np.zeros(900)
+    (block,) = kernels.gradients(blocks_of(bins, zeros, zeros), [], [0, 1, 2], 1, 0, 1)
+    (cells,) = kernels.histograms([block] * 2, kernels.Router({}, {1: 0}, 256), (1, 3, 4))
+    assert cells["n_rows"].to_pylist() == [2 * n for column in bins for n in np.bincount(column)]
