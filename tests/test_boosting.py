@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import random
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 
-from clickspark.models import evaluation, training_rows
+from clickspark.models import evaluation, selection, training_rows
 from clickspark.models.boosting import BoostedModel, fit_boosted_trees
 from clickspark.models.metrics import AUC, Metric, weighted_log_loss
 from clickspark.models.settings import BoostingSettings, Predictors
@@ -289,3 +290,12 @@ def test_incomplete_models_are_refused(nodes, fault):
 def test_settings_out_of_range_are_refused():
     with pytest.raises(ValueError, match="max_bins=300, row_share=0"):
         BoostingSettings(max_bins=300, row_share=0)
+
+
+def test_tuning_bins_its_rows_once_and_scores_like_a_separate_fit(splits):
+    with mock.patch.object(training_rows, "with_bins", wraps=training_rows.with_bins) as binning:
+        trials = selection.tune(splits, PREDICTORS, SETTINGS, (1, 2), (100,))
+
+    alone = fit_boosted_trees(splits, PREDICTORS, replace(SETTINGS, max_depth=2, max_leaves=4))
+    assert binning.call_count == 1
+    assert dict(rows_of(trials, "max_depth", "valid_auc"))[2] == alone.best_value
