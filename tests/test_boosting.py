@@ -299,3 +299,15 @@ def test_tuning_bins_its_rows_once_and_scores_like_a_separate_fit(splits):
     alone = fit_boosted_trees(splits, PREDICTORS, replace(SETTINGS, max_depth=2, max_leaves=4))
     assert binning.call_count == 1
     assert dict(rows_of(trials, "max_depth", "valid_auc"))[2] == alone.best_value
+
+
+def test_ablation_bins_its_rows_once_and_scores_like_separate_fits(splits):
+    groups = {"code": ["code"], "x": ["x"]}
+    with mock.patch.object(training_rows, "with_bins", wraps=training_rows.with_bins) as binning:
+        report = selection.ablate(splits, PREDICTORS, SETTINGS, groups)
+
+    aucs = dict(rows_of(report, "dropped", "valid_auc"))
+    assert binning.call_count == 1
+    for name, group in groups.items():
+        alone = fit_boosted_trees(splits, PREDICTORS.without(group), SETTINGS, record=["valid"])
+        assert aucs[name] == alone.best_value
