@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark import schema
+from clickspark.session import in_session, session_with
 from clickspark.sources.files import fingerprint, last_change, written_after
 
 INPUT_TABLES = {
@@ -22,6 +25,10 @@ INPUT_TABLES = {
 }
 LOGS = ("labelled_log", "scoring_log")
 
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+# A click takes about 8 bytes in a file, and twenty times that while a task sorts it for a shuffle.
+_MAX_SCAN_BYTES = 16 << 20
+
 
 def input_path(data_dir: str, table: str) -> str:
     """The table's file, or its folder of files."""
@@ -30,16 +37,14 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table, checking that it has the declared columns and types."""
-    return schema.conform(
-        spark.read.parquet(input_path(data_dir, table)), INPUT_TABLES[table], table
-    )
+    return schema.conform(_scan(spark, input_path(data_dir, table)), INPUT_TABLES[table], table)
 
 
 def read_logs(
     spark: SparkSession, data_dir: str, label: str = schema.LABEL
 ) -> tuple[DataFrame, DataFrame]:
     """The labelled log, `with_label`, and the scoring log."""
-    labelled = with_label(spark.read.parquet(input_path(data_dir, "labelled_log")), label)
+    labelled = with_label(_scan(spark, input_path(data_dir, "labelled_log")), label)
     labelled = schema.conform(labelled, schema.LABELLED_LOG, "labelled_log")
     return labelled, read_input(spark, data_dir, "scoring_log")
 
@@ -90,7 +95,7 @@ class InputSnapshot:
 
     def _of_files(self, chosen: Column) -> DataFrame:
         is_known = ~written_after(last_change(self.tag))
-        rows = self._spark.read.parquet(self._path).where(chosen & is_known)
+        rows = _scan(self._spark, self._path, chosen & is_known)
         return schema.conform(rows, INPUT_TABLES[self._table], self._table)
 
 
@@ -104,5 +109,14 @@ def logs_added_since(
     paths, then = [input_path(data_dir, table) for table in LOGS], last_change(tag)
     if fingerprint(spark, *paths, until=then) != tag:
         return None
-    labelled, scoring = (spark.read.parquet(path).where(written_after(then)) for path in paths)
+    labelled, scoring = (_scan(spark, path, written_after(then)) for path in paths)
     return labelled, scoring
+
+
+def _scan(spark: SparkSession, path: str, of_files: Column | None = None) -> DataFrame:
+    """The table, or its chosen files, in tasks whose rows still fit in memory once unpacked."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SCAN_BYTES).lower()).groups()
+    allowed = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    reader = session_with(spark, {_SCAN_BYTES: str(min(allowed, _MAX_SCAN_BYTES))}).read
+    rows = reader.parquet(path)
+    return in_session(spark, rows if of_files is None else rows.where(of_files))
