@@ -18,7 +18,9 @@ from clickspark.incremental.updates import IS_ARRIVAL, CorrectedLog, newest_vers
 from clickspark.operators.behaviour import CLICK_GAPS, COUNTED, with_arrival_gaps
 from clickspark.operators.lookups import feature_values, join_lookup
 from clickspark.operators.rates import fit_rates, with_fallback
+from clickspark.operators.slicing import session_for
 from clickspark.schema import CATEGORIES, LABEL, USER, VISITOR
+from clickspark.session import in_session
 from clickspark.sources.scratch import scratch_tables
 from clickspark.sources.tables import Workspace
 
@@ -113,9 +115,10 @@ def refresh_gaps(log: CorrectedLog, workspace: Workspace) -> DataFrame:
 
     def absorb(changes: DataFrame, **notes) -> None:
         changes = changes.where(f"NOT {IS_ARRIVAL}")
-        with scratch_tables(workspace.spark) as store:
+        spark = session_for(workspace.spark, base.read().count())
+        with scratch_tables(spark) as store:
             groups = store(with_time_parts(changes).select(*CLICK_GAPS.keys).distinct())
-            originals = _in_groups(base.read(base.partitions_of(groups)), groups)
+            originals = _in_groups(in_session(spark, base.read(base.partitions_of(groups))), groups)
             stored = store(_in_groups(repaired(originals), groups))
             updated = newest_versions(changes.where("sign = 1")).select(*_CLICK)
             clicks = stored.join(changes, "row_id", "left_anti").select(*_CLICK).union(updated)

@@ -11,8 +11,9 @@ from clickspark.incremental.updates import MergedLog
 from clickspark.jobs import upkeep
 from clickspark.operators.splits import pool
 from clickspark.schema import LABELLED_UPDATES
+from clickspark.session import MAX_TASK_ROWS
 from clickspark.sources.logs import InputSnapshot, read_logs
-from clickspark.sources.tables import Workspace
+from clickspark.sources.tables import StoredTable, Workspace
 from tests.helpers import assert_same_rows, labelled_log, rows_of, side_by_side, stated, table_of
 from tests.made_up import deliver, labelled_clicks, scoring_clicks, updates_of
 
@@ -166,3 +167,24 @@ def test_the_backfill_continues_without_the_older_clicks(
 
     assert_same_rows(with_late_clicks, stated(odd_dir, "daily_visitor_backfill"))
     assert_same_rows(history.extend(clicks), stated(odd_dir, "daily_visitor_backfill"))
+
+
+def test_the_joins_of_a_gap_repair_get_partitions_by_the_size_of_the_log(
+    spark, tmp_path, configure, monkeypatch
+):
+    data_dir = deliver(tmp_path, "labelled_log", log := labelled_clicks(300))
+    deliver(data_dir, "labelled_updates", updates_of(log, 20))
+    write, partitions = StoredTable._write, {}
+
+    def write_and_note_partitions(table, rows, *arguments, **notes):
+        if str(tmp_path) in table.path:
+            name = table.path.rpartition("/")[2]
+            partitions[name] = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        write(table, rows, *arguments, **notes)
+
+    monkeypatch.setattr(StoredTable, "_write", write_and_note_partitions)
+    configure(MAX_TASK_ROWS, 50)
+    changed = upkeep.refresh_click_gaps(spark, data_dir, tmp_path / "work")
+
+    assert partitions == {"journal": "6", "original_gaps": "4", "click_gaps": "6"}
+    assert_same_rows(changed, stated(data_dir, "refresh_click_gaps"))
