@@ -311,3 +311,17 @@ def test_ablation_bins_its_rows_once_and_scores_like_separate_fits(splits):
     for name, group in groups.items():
         alone = fit_boosted_trees(splits, PREDICTORS.without(group), SETTINGS, record=["valid"])
         assert aucs[name] == alone.best_value
+
+
+def test_a_model_with_more_classes_than_a_byte_is_scored_without_walking(spark, monkeypatch):
+    stumps = [Node(n, 1, NUMBER, "x", float(n), null_left=n <= 50) for n in range(1, 301)]
+    leaves = [Node(s.tree_no, 2 + side, LEAF, leaf_value=side) for s in stumps for side in (0, 1)]
+    trees, rows = Trees(stumps + leaves), literal_table(spark, zip([None, 1, 200, 999]), "x long")
+    routers = trees.routers()
+    for router in routers:
+        monkeypatch.setattr(router, "_path", None)
+    monkeypatch.setattr(trees, "routers", lambda: routers)
+
+    margins = rows.select("x", trees.margin())
+
+    assert dict(margins.collect()) == {None: 250, 1: 0, 200: 199, 999: 300}
