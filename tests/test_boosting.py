@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from clickspark.models import evaluation, selection, training_rows
 from clickspark.models.boosting import BoostedModel, fit_boosted_trees
-from clickspark.models.metrics import AUC, Metric, weighted_log_loss
+from clickspark.models.metrics import AUC, WEIGHTED_LOG_LOSS, Metric, weighted_log_loss
 from clickspark.models.settings import BoostingSettings, Predictors
 from clickspark.models.trees import LEAF, NUMBER, ModelError, Node, Trees
 from clickspark.sources.literals import literal_table
@@ -325,3 +325,13 @@ def test_a_model_with_more_classes_than_a_byte_is_scored_without_walking(spark,
     margins = rows.select("x", trees.margin())
 
     assert dict(margins.collect()) == {None: 250, 1: 0, 200: 199, 999: 300}
+
+
+def test_a_mean_metric_equals_its_aggregate_without_a_row_per_margin(splits, monkeypatch):
+    aggregate = Metric.from_aggregate("loss", weighted_log_loss, higher_is_better=False)
+    expected = fit_boosted_trees(splits, PREDICTORS, SETTINGS, aggregate).history
+
+    monkeypatch.setattr(evaluation.Margins, "counts", None)
+    history = fit_boosted_trees(splits, PREDICTORS, SETTINGS, WEIGHTED_LOG_LOSS).history
+
+    assert history == {name: pytest.approx(values, rel=1e-12) for name, values in expected.items()}
