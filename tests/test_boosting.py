@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 import random
 from dataclasses import replace
@@ -14,7 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 
-from clickspark.models import evaluation, selection, training_rows
+from clickspark.models import evaluation, kernels, selection, training_rows
 from clickspark.models.boosting import BoostedModel, fit_boosted_trees
 from clickspark.models.metrics import AUC, WEIGHTED_LOG_LOSS, Metric, weighted_log_loss
 from clickspark.models.settings import BoostingSettings, Predictors
@@ -335,3 +336,15 @@ def test_a_mean_metric_equals_its_aggregate_without_a_row_per_margin(splits, mon
     history = fit_boosted_trees(splits, PREDICTORS, SETTINGS, WEIGHTED_LOG_LOSS).history
 
     assert history == {name: pytest.approx(values, rel=1e-12) for name, values in expected.items()}
+
+
+def test_workers_do_not_search_their_imports_for_garbage_between_levels(splits, monkeypatch):
+    histograms = kernels.histograms
+
+    def only_if_frozen(*arguments, **named):
+        if not gc.get_freeze_count():
+            raise RuntimeError("Nothing is exempt from garbage collection")
+        return histograms(*arguments, **named)
+
+    monkeypatch.setattr(kernels, "histograms", only_if_frozen)
+    assert len(fit_boosted_trees(splits, PREDICTORS, SETTINGS, record=[]).model.trees) == 2
