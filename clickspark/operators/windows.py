@@ -44,6 +44,11 @@ class WindowFeature(ABC):
         """The columns that the feature adds."""
         return (self.name,)
 
+    @property
+    def sort_keys(self) -> tuple[str, ...]:
+        """The columns by which its first window groups the rows."""
+        return self.keys
+
     @abstractmethod
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         """The rows that tell each slice of a cut group about the group's other slices."""
@@ -74,7 +79,7 @@ def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Sl
     """
     mixed = _shuffled(rows, features, slices, materialize)
     # In this order a window can reuse the sort of the one before if its keys are a prefix of those.
-    for feature in sorted(features, key=lambda f: _other_keys(f.keys, slices), reverse=True):
+    for feature in sorted(features, key=lambda f: _other_keys(f.sort_keys, slices), reverse=True):
         mixed = _attached(mixed, feature, slices)
     added = [column for feature in features for column in feature.columns]
     return mixed.where(_IS_INPUT).select(*rows.columns, *added)
@@ -290,6 +295,10 @@ class RunningDistinct(WindowFeature):
 
     of: str
 
+    @property
+    def sort_keys(self) -> tuple[str, ...]:
+        return (*self.keys, self.of)
+
     def handover(self, cut_rows: DataFrame, slices: Slices) -> DataFrame:
         first_slice = F.min(SLICE).over(Window.partitionBy(*self.keys, self._value))
         sightings = (
@@ -298,13 +307,17 @@ class RunningDistinct(WindowFeature):
             .withColumn("_is_new", flag((F.col(SLICE) == first_slice) & F.isnotnull(self._value)))
         )
         seen_before = sightings.where("_is_new = 0").drop("_is_new")
+        seen_before = seen_before.withColumn(self.of, F.col(self._value))
         return self._new_values.handover(sightings, slices).unionByName(
             seen_before, allowMissingColumns=True
         )
 
     def attach(self, rows: DataFrame, slices: Slices) -> DataFrame:
-        same_value = self._within_slice(slices, self._value).orderBy(*slices.order)
-        is_new = (F.row_number().over(same_value) == 1) & F.col(self._value).isNotNull()
+        # Grouping by the column itself shares the sort with features that have it among their keys.
+        # Their handover rows then fall into these groups, but have no `_value` and are not counted.
+        same_value = self._within_slice(slices, self.of).orderBy(*slices.order)
+        sightings = F.count(self._value).over(same_value.rowsBetween(_START, 0))
+        is_new = (sightings == 1) & F.col(self._value).isNotNull()
         marked = rows.withColumn(
             self._value, F.coalesce(self._value, _of_input(self.of))
         ).withColumn("_is_new", flag(is_new))

@@ -9,6 +9,7 @@ import pytest
 from clickspark.functions.times import with_time_parts
 from clickspark.jobs import features, loading, staged
 from clickspark.models.encoding import fit_bins
+from clickspark.operators.behaviour import with_past_only_counts
 from clickspark.operators.ranking import score_counts
 from clickspark.operators.splits import pool, split_by_date
 from clickspark.plans.pooled import with_pooled_features
@@ -123,3 +124,12 @@ def test_the_auc_reads_only_its_columns(spark, odd_dir):
 def test_frequent_values_are_chosen_before_the_window_shuffle(spark, odd_dir):
     plan = operators(fit_bins(with_time_parts(read_logs(spark, odd_dir)[0]), ["ip", "hour"], 100))
     assert any(line.startswith("WindowGroupLimit") and "Partial" in line for line in plan)
+
+
+def sorts_per_task(rows):
+    plan = operators(rows)
+    return sum(line.startswith("Sort ") for line in plan[: plan.index("Union")])
+
+
+def test_running_distinct_counts_share_a_sort(spark, odd_dir):
+    assert sorts_per_task(with_past_only_counts(pool(*read_logs(spark, odd_dir)))) == 4
