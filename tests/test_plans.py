@@ -13,6 +13,7 @@ from clickspark.operators.behaviour import with_past_only_counts
 from clickspark.operators.ranking import score_counts
 from clickspark.operators.splits import pool, split_by_date
 from clickspark.plans.pooled import with_pooled_features
+from clickspark.plans.prediction import AllFeaturesRecipe
 from clickspark.plans.staged import HOUR_COUNTS, SPLIT, STAGES, TIME, StagedPlan
 from clickspark.sources.logs import read_logs
 from clickspark.sources.tables import MissingTableError, StoredTable, Workspace
@@ -133,3 +134,23 @@ def sorts_per_task(rows):
 
 def test_running_distinct_counts_share_a_sort(spark, odd_dir):
     assert sorts_per_task(with_past_only_counts(pool(*read_logs(spark, odd_dir)))) == 4
+
+
+def test_only_clicks_of_a_split_enter_the_join_of_both_plans(spark, odd_dir, tmp_path, monkeypatch):
+    logs, frame, joined = read_logs(spark, odd_dir), type(spark.range(0)), []
+    splits, join = split_by_date(*logs), frame.join
+
+    def join_and_note(rows, other, *arguments):
+        joined.append(other)
+        return join(rows, other, *arguments)
+
+    monkeypatch.setattr(StagedPlan, "run", lambda *_: splits)
+    monkeypatch.setattr(frame, "join", join_and_note)
+    rows = AllFeaturesRecipe().features(logs, Workspace(spark, tmp_path)).toArrow().to_pylist()
+
+    def pooled_part(row):
+        return row["split"] == "test", row["id"], row["unique_apps"], row["unique_channels"]
+
+    whole = stated(odd_dir, "pooled_features").to_pylist()
+    assert set(map(pooled_part, rows)) < set(map(pooled_part, whole))
+    assert joined[-1].count() == len(rows) == splits.count()
