@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickspark.session import MAX_BROADCAST_ROWS, setting
+from clickspark.session import MAX_BROADCAST_ROWS, in_session, session_with, setting
 from clickspark.sources.files import Folder, OwnFolder
 from clickspark.sources.literals import literal_table
 from clickspark.sources.scratch import fresh_path, materialized
@@ -33,6 +33,8 @@ COMPACTED_TOGETHER = 8
 
 # A merge into more partitions than this regroups its rows, or each task would write to them all.
 _MAX_FILES_PER_TASK = 64
+# With so many files open at once, a task need not hold and sort its rows to part a few splits.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -100,6 +102,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make the rows the table's whole content and return them read back."""
+        if self.partition_by:
+            rows = in_session(session_with(rows.sparkSession, _OPEN_FILES), rows)
         self._write(rows, [], notes)
         return self.read()
 

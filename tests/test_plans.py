@@ -154,3 +154,18 @@ def test_only_clicks_of_a_split_enter_the_join_of_both_plans(spark, odd_dir, tmp
     whole = stated(odd_dir, "pooled_features").to_pylist()
     assert set(map(pooled_part, rows)) < set(map(pooled_part, whole))
     assert joined[-1].count() == len(rows) == splits.count()
+
+
+def test_splits_are_stored_without_sorting_the_rows_of_a_task(spark, tmp_path, monkeypatch):
+    rows = spark.range(30).selectExpr("id", "string(id % 3) AS split")
+    write, open_files, seen = StoredTable._write, "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def write_and_note(table, rows, *arguments):
+        seen.append(int(rows.sparkSession.conf.get(open_files)))
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(StoredTable, "_write", write_and_note)
+    stored = Workspace(spark, tmp_path).table("splits", "split").replace(rows)
+
+    assert seen[0] > 3 and spark.conf.get(open_files) == "0"
+    assert stored.sparkSession is spark and rows_of(stored) == rows_of(rows)
