@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import sums
 from clickspark.functions.labels import is_settled, label_counts, n_attributed, sigmoid
 from clickspark.operators.positions import number_rows
-from clickspark.operators.slicing import SLICE, Slices
+from clickspark.operators.slicing import SLICE, Slices, into_tasks
 from clickspark.operators.windows import RunningTotal, with_features
 from clickspark.schema import LABEL
 from clickspark.sources.scratch import materialize
@@ -112,7 +112,8 @@ def lift_by_decile(rows: DataFrame, margin: str, id_column: str) -> DataFrame:
 
 def _auc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = materialize(counts)
-    scores = _tied(Slices.of(counts, by, ["score"]).assign(counts), "score")
+    slices = Slices.of(counts, by, ["score"])
+    scores = _tied(into_tasks(slices.assign(counts), slices.n_rows, SLICE, *by), "score")
     return _finish(_combine(_combine(scores, [SLICE, *by], "score"), by, SLICE), by)
 
 

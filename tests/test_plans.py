@@ -10,11 +10,12 @@ from clickspark.functions.times import with_time_parts
 from clickspark.jobs import features, loading, staged
 from clickspark.models.encoding import fit_bins
 from clickspark.operators.behaviour import with_past_only_counts
-from clickspark.operators.ranking import score_counts
+from clickspark.operators.ranking import roc_auc, score_counts
 from clickspark.operators.splits import pool, split_by_date
 from clickspark.plans.pooled import with_pooled_features
 from clickspark.plans.prediction import AllFeaturesRecipe
 from clickspark.plans.staged import HOUR_COUNTS, SPLIT, STAGES, TIME, StagedPlan
+from clickspark.session import MAX_TASK_ROWS
 from clickspark.sources.logs import read_logs
 from clickspark.sources.tables import MissingTableError, StoredTable, Workspace
 from tests.helpers import assert_same_rows, operators, rows_of, stated
@@ -169,3 +170,15 @@ def test_splits_are_stored_without_sorting_the_rows_of_a_task(spark, tmp_path, m
 
     assert seen[0] > 3 and spark.conf.get(open_files) == "0"
     assert stored.sparkSession is spark and rows_of(stored) == rows_of(rows)
+
+
+@pytest.mark.parametrize("n_scores", [4000, 12_000])
+def test_the_auc_gets_more_tasks_for_more_distinct_scores(spark, configure, n_scores):
+    configure(MAX_TASK_ROWS, 500)
+    rows = spark.range(n_scores).selectExpr("id / 8 AS gap", "int(id % 2) AS is_attributed")
+
+    report = roc_auc(rows, "gap")
+
+    *_, of_scores = (line for line in operators(report) if line.startswith("Exchange"))
+    assert f", {n_scores // 500})" in of_scores
+    assert report.first().auc == pytest.approx(0.5 + 1 / n_scores, abs=1e-12)
