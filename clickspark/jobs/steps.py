@@ -89,7 +89,7 @@ def time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clicks of each user, day and hour in both logs."""
     clicks = with_time_parts(union_logs(spark, data_dir))
-    return behaviour.group_counts(clicks, behaviour.HOUR_COUNT.keys)
+    return behaviour.group_counts(clicks, behaviour.USER_HOUR)
 
 
 def group_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:

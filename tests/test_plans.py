@@ -182,3 +182,7 @@ def test_the_auc_gets_more_tasks_for_more_distinct_scores(spark, configure, n_sc
     *_, of_scores = (line for line in operators(report) if line.startswith("Exchange"))
     assert f", {n_scores // 500})" in of_scores
     assert report.first().auc == pytest.approx(0.5 + 1 / n_scores, abs=1e-12)
+
+
+def test_the_six_pooled_features_need_three_sorts(spark, odd_dir):
+    assert sorts_per_task(with_pooled_features(pool(*read_logs(spark, odd_dir)))) == 3
