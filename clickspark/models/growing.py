@@ -114,37 +114,47 @@ def _best_first(found: Mapping[int, _Split | None], n_splits: int) -> dict[int,
 def _best_split(
     histogram: np.ndarray, sample: GradientSample, settings: BoostingSettings
 ) -> _Split | None:
-    best, total = None, histogram[0].sum(axis=0)
-    for (column, is_category), bins in zip(sample.columns.items(), histogram, strict=True):
-        l2 = settings.l2 + (settings.category_smoothing if is_category else 0)
-        for order in _bin_orders(bins, is_category, settings):
-            left = bins[order].cumsum(axis=0)
-            gains = _worth(left, settings, l2) + _worth(total - left, settings, l2)
-            gains -= _shrunk_slope(total, settings) ** 2 / (total[1] + settings.l2 + _TINY)
-            if gains.max(initial=0) > (best.gain if best else settings.min_gain + _TINY):
-                cut = gains.argmax()
-                goes_left = np.zeros(len(bins), bool)
-                goes_left[order[: cut + 1]] = True
-                best = _Split(gains[cut], column, goes_left, (left[cut], total - left[cut]))
-    return best
+    """All columns are judged at once, as the tasks wait meanwhile. Ties go to the first."""
+    total, is_category = histogram[0].sum(axis=0), np.array([*sample.columns.values()])
+    orders, is_tried = _bin_orders(histogram, is_category, settings)
+    n_columns, n_bins, _ = histogram.shape
+    cells = orders + n_bins * np.arange(n_columns)[:, None, None]
+    left = histogram.reshape(-1, 3).take(cells, axis=0).cumsum(axis=2)
+    l2 = settings.l2 + settings.category_smoothing * is_category[:, None, None]
+    gains = _worth(left, settings, l2) + _worth(total - left, settings, l2)
+    gains -= _shrunk_slope(total, settings) ** 2 / (total[1] + settings.l2 + _TINY)
+    gains[~is_tried] = -np.inf
+    place, order, cut = best = np.unravel_index(gains.argmax(), gains.shape)
+    if not gains[best] > settings.min_gain + _TINY:
+        return None
+    goes_left, sums = np.zeros(n_bins, bool), left[best].copy()
+    goes_left[orders[place, order, : cut + 1]] = True
+    return _Split(gains[best], list(sample.columns)[place], goes_left, (sums, total - sums))
 
 
 def _bin_orders(
-    bins: np.ndarray, is_category: bool, settings: BoostingSettings
-) -> list[np.ndarray]:
-    """The orders of bins whose prefixes are tried as the left side."""
-    if not is_category:
-        nulls_last = np.arange(len(bins))
-        return [nulls_last, np.roll(nulls_last, 1)]
-    common = np.flatnonzero(bins[:, 2] >= settings.min_category_rows)
-    slope, curvature, _ = bins[common].T
-    ranked = common[np.argsort(slope / (curvature + settings.category_smoothing), kind="stable")]
-    return [ranked, ranked[::-1]]
-
-
-def _worth(sums: np.ndarray, settings: BoostingSettings, l2: float) -> np.ndarray:
+    histogram: np.ndarray, is_category: np.ndarray, settings: BoostingSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each column two orders of its bins, and which prefixes are tried as the left side.
+
+    Numbers ascend, with nulls last or first. Common categories are ranked both ways.
+    """
+    places = np.arange(histogram.shape[1])
+    orders = np.empty((len(histogram), 2, len(places)), int)
+    orders[:], is_tried = (places, (places - 1) % len(places)), np.ones(orders.shape, bool)
+    slope, curvature, n_rows = histogram[is_category].transpose(2, 0, 1)
+    is_common, steps = n_rows >= settings.min_category_rows, np.zeros_like(slope)
+    np.divide(slope, curvature + settings.category_smoothing, out=steps, where=is_common)
+    ranked, n_common = np.lexsort((steps, ~is_common)), is_common.sum(axis=1, keepdims=True)
+    orders[is_category, 0] = ranked
+    orders[is_category, 1] = np.take_along_axis(ranked, n_common - 1 - places, axis=1)
+    is_tried[is_category] = (places < n_common)[:, None]
+    return orders, is_tried
+
+
+def _worth(sums: np.ndarray, settings: BoostingSettings, l2: np.ndarray) -> np.ndarray:
     """What making a leaf of each set of rows would gain; minus infinity if it is too small."""
-    _, curvature, n_rows = sums.T
+    curvature, n_rows = sums[..., 1], sums[..., 2]
     is_allowed = (n_rows >= settings.min_leaf_rows) & (curvature >= settings.min_leaf_curvature)
     worth = _shrunk_slope(sums, settings) ** 2 / (curvature + l2 + _TINY)
     return np.where(is_allowed, worth, -np.inf)

@@ -15,7 +15,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 
-from clickspark.models import evaluation, kernels, selection, training_rows
+from clickspark.models import evaluation, growing, kernels, selection, training_rows
 from clickspark.models.boosting import BoostedModel, fit_boosted_trees
 from clickspark.models.metrics import AUC, WEIGHTED_LOG_LOSS, Metric, weighted_log_loss
 from clickspark.models.settings import BoostingSettings, Predictors
@@ -348,3 +348,16 @@ def test_workers_do_not_search_their_imports_for_garbage_between_levels(splits,
 
     monkeypatch.setattr(kernels, "histograms", only_if_frozen)
     assert len(fit_boosted_trees(splits, PREDICTORS, SETTINGS, record=[]).model.trees) == 2
+
+
+def test_all_columns_are_judged_at_once_and_rare_categories_stay_right():
+    flat = [(0, 10, 50)] * 3 + [(0, 10, 5)]
+    telling = [(20, 10, 50), (-30, 10, 50), (20, 10, 50), (-10, 10, 5)]
+    histogram = np.array([flat, flat, telling, telling], float)
+    sample = training_rows.GradientSample(None, {0: False, 2: True, 5: True, 7: True}, 4, 1)
+
+    with mock.patch.object(growing, "_worth", wraps=growing._worth) as worth:
+        split = growing._best_split(histogram, sample, SETTINGS)
+
+    assert (split.column, split.goes_left.tolist()) == (5, [True, False, True, False])
+    assert split.gain == pytest.approx(2 * 40**2 / 30) and worth.call_count == 2
