@@ -32,6 +32,8 @@ _BLOCK_ROWS = 1 << 15
 _MAX_LISTED_TESTS = 16
 # The outcomes of so many such trees are looked up at once.
 _JOINT_TREES = 16
+# A larger tree takes so many of its upper tests at once; the nodes below them get a bit each.
+_UPPER_TESTS = 63
 # Beyond a byte, outcomes are listed for up to this many classes.
 _MAX_LISTED_CLASSES = 1 << 12
 
@@ -140,15 +142,42 @@ class Router:
             at = np.hstack([np.where(at == test, self.left[test] + side, at) for side in (0, 1)])
         return dict(flags), self.value.take(at)
 
+    @cached_property
+    def _upper(self) -> tuple[dict[int, np.ndarray], np.ndarray, int]:
+        """With a bit per node at which the upper tests end: the bits that each bin rules out.
+
+        Then follow those nodes, and the most steps from one of them to a leaf.
+        """
+        reached, tests = [0], []
+        for at in reached:
+            if self.left[at] != at and len(tests) < _UPPER_TESTS:
+                tests.append(at)
+                reached += [self.left[at], self.left[at] + 1]
+        ends, ruled_out = np.setdiff1d(reached, tests), defaultdict(int)
+        below = np.zeros(len(self.left), np.min_scalar_type(1 << len(ends) - 1))
+        below[ends] = 1 << np.arange(len(ends), dtype=np.uint64)
+        for at in reversed(tests):
+            left, right = below[self.left[at] : self.left[at] + 2]
+            below[at] = left | right
+            ruled_out[self.feature[at]] |= np.where(self._bin_sides[at], left, right)
+        deepest = self.numbers[-1]
+        highest = min((self.numbers[at] for at in ends if self.left[at] != at), default=deepest)
+        return dict(ruled_out), ends, deepest.bit_length() - highest.bit_length()
+
     def _walk_bins(self, bins: np.ndarray) -> np.ndarray:
-        children, rows = self.left[:, None] + self._bin_sides, np.arange(bins.shape[1])
-        at, feature_start = _pick(children.ravel(), bins[self.feature[0]]), self.feature * len(rows)
-        for _ in range(self.numbers[-1].bit_length() - 2):
+        tables, ends, n_steps = self._upper
+        ruled_out = np.zeros(bins.shape[1], np.min_scalar_type(1 << len(ends) - 1))
+        for feature, table in tables.items():
+            ruled_out |= _pick(table, bins[feature])
+        at = _pick(ends, np.bitwise_count(ruled_out & ~(ruled_out + 1)))
+        rows, feature_start = np.arange(len(at)), self.feature * len(at)
+        for _ in range(n_steps):
             tested = _pick(feature_start, at)
             tested += rows
-            at <<= 8
-            at += _pick(bins.ravel(), tested)
-            at = _pick(children.ravel(), at)
+            cell = at << 8
+            cell += _pick(bins.ravel(), tested)
+            at = _pick(self.left, at)
+            at += _pick(self._bin_sides.ravel(), cell)
         return _pick(self.value, at)
 
     def _path(self, classes: np.ndarray) -> Iterator[np.ndarray]:

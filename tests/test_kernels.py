@@ -118,3 +118,13 @@ def test_a_block_with_more_clicks_than_cells_is_counted_exactly():
     (block,) = kernels.gradients(blocks_of(bins, zeros, zeros), [], [0, 1, 2], 1, 0, 1)
     (cells,) = kernels.histograms([block] * 2, kernels.Router({}, {1: 0}, 256), (1, 3, 4))
     assert cells["n_rows"].to_pylist() == [2 * n for column in bins for n in np.bincount(column)]
+
+
+@pytest.mark.parametrize(("depth", "n_steps"), [(5, 0), (6, 0), (7, 1), (8, 2)])
+def test_a_deep_tree_is_walked_only_below_its_sixth_level(depth, n_steps):
+    lots, first_leaf = np.random.default_rng(depth), 2**depth
+    tests = {n: (lots.integers(5), (0, lots.integers(30, 70))) for n in range(1, first_leaf)}
+    tree = kernels.Router(tests, {n: n for n in range(first_leaf, 2 * first_leaf)}, 256)
+    bins = lots.integers(0, 100, (5, 20_000))
+    assert (tree.outputs(bins.astype(np.uint8)) == tree.outputs(bins)).all()
+    assert tree._upper[2] == n_steps
