@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gc
 import pickle
 import random
@@ -361,3 +362,23 @@ def test_all_columns_are_judged_at_once_and_rare_categories_stay_right():
 
     assert (split.column, split.goes_left.tolist()) == (5, [True, False, True, False])
     assert split.gain == pytest.approx(2 * 40**2 / 30) and worth.call_count == 2
+
+
+def test_a_backtest_grows_the_same_trees_from_one_row_for_equal_clicks(splits, monkeypatch):
+    monkeypatch.setattr(training_rows, "_MAX_REPLAYED_TREES", 0)
+    predictors, settings = Predictors(("code", "x")), replace(SETTINGS, max_bins=8)
+    time = "timestamp_ntz'2017-11-06' + make_dt_interval(int(split = 'valid')) AS click_time"
+    log = splits.selectExpr("id AS row_id", "code", "x", "is_attributed", time)
+    alone = fit_boosted_trees(splits, predictors, settings, record=[]).model
+
+    with mock.patch.object(training_rows, "_dealt", wraps=training_rows._dealt) as dealt:
+        scores = selection.walk_forward(log, [dt.date(2017, 11, 7)], predictors, settings)
+
+    assert dealt.call_args.args[1] <= 12 * 12 * 2
+    expected = alone.score(splits.where("split = 'valid'")).selectExpr("id", "1500 AS n", "score")
+    assert rows_of(scores, "row_id", "n_train", "score") == rows_of(expected)
+
+
+def test_counted_clicks_are_refused_where_single_clicks_matter(splits):
+    with pytest.raises(ValueError, match="a row for each click"):
+        fit_boosted_trees(splits, PREDICTORS, SETTINGS, record=[], copies="id")
