@@ -186,3 +186,19 @@ def test_the_auc_gets_more_tasks_for_more_distinct_scores(spark, configure, n_sc
 
 def test_the_six_pooled_features_need_three_sorts(spark, odd_dir):
     assert sorts_per_task(with_pooled_features(pool(*read_logs(spark, odd_dir)))) == 3
+
+
+def test_snapshots_need_no_more_sorts_than_a_single_pass(
+    spark, odd_dir, tmp_path, monkeypatch, configure
+):
+    replace, sorts = StoredTable.replace, []
+
+    def replace_and_note_sorts(table, rows, **notes):
+        if table.partition_by:
+            sorts.append(sorts_per_task(rows))
+        return replace(table, rows, **notes)
+
+    monkeypatch.setattr(StoredTable, "replace", replace_and_note_sorts)
+    configure("spark.sql.adaptive.enabled", "false")
+    features.pooled_features(spark, odd_dir, tmp_path)
+    assert sorts == [3]
