@@ -7,14 +7,22 @@ import datetime as dt
 import pytest
 
 from clickspark.incremental.backfill import VisitorHistory
-from clickspark.incremental.updates import MergedLog
+from clickspark.incremental.updates import CorrectedLog, MergedLog
 from clickspark.jobs import upkeep
 from clickspark.operators.splits import pool
 from clickspark.schema import LABELLED_UPDATES
-from clickspark.session import MAX_TASK_ROWS
+from clickspark.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS
 from clickspark.sources.logs import InputSnapshot, read_logs
 from clickspark.sources.tables import StoredTable, Workspace
-from tests.helpers import assert_same_rows, labelled_log, rows_of, side_by_side, stated, table_of
+from tests.helpers import (
+    assert_same_rows,
+    labelled_log,
+    operators,
+    rows_of,
+    side_by_side,
+    stated,
+    table_of,
+)
 from tests.made_up import deliver, labelled_clicks, scoring_clicks, updates_of
 
 TABLES = {
@@ -188,3 +196,16 @@ def test_the_joins_of_a_gap_repair_get_partitions_by_the_size_of_the_log(
 
     assert partitions == {"journal": "6", "original_gaps": "4", "click_gaps": "6"}
     assert_same_rows(changed, stated(data_dir, "refresh_click_gaps"))
+
+
+def test_rows_that_cannot_have_an_update_are_not_shuffled(spark, tmp_path, configure):
+    data_dir = deliver(tmp_path, "labelled_log", log := labelled_clicks(300))
+    deliver(data_dir, "labelled_updates", updates_of(log, 40))
+    configure(MAX_BROADCAST_ROWS, 2)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    corrected = CorrectedLog.of(Workspace(spark, tmp_path / "work"), data_dir).read()
+
+    sieves = [line for line in operators(corrected) if line.startswith("BroadcastHashJoin")]
+    assert ["LeftAnti" in line for line in sieves] == [False, True]
+    assert_same_rows(corrected, stated(data_dir, "upsert_labelled_log").select(corrected.columns))

@@ -128,3 +128,13 @@ def test_a_deep_tree_is_walked_only_below_its_sixth_level(depth, n_steps):
     bins = lots.integers(0, 100, (5, 20_000))
     assert (tree.outputs(bins.astype(np.uint8)) == tree.outputs(bins)).all()
     assert tree._upper[2] == n_steps
+
+
+def test_small_trees_score_raw_columns_together_with_the_same_rounding(monkeypatch):
+    lots, marks = np.random.default_rng(0), [np.arange(50.0)] * 5
+    trees = [random_tree(lots, n % 17, lots.random(99)) for n in range(40)]
+    columns = [pa.array(lots.integers(-4, 99, 900) / 2, mask=lots.random(900) < 0.1) for _ in marks]
+    classes = np.array(list(map(kernels.value_classes, columns, marks)))
+    expected = sum(tree.outputs(classes) for tree in trees)
+    monkeypatch.setattr(kernels.Router, "outputs", None)
+    assert (kernels.TreeMargins(marks, trees)(columns) == expected).all()
