@@ -65,7 +65,8 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each pooled feature alone ranks attributed clicks."""
-    return features.feature_auc(with_pooled_features(_pooled(spark, data_dir)), FEATURE_COLUMNS)
+    pooled = _pooled(spark, data_dir)
+    return features.feature_auc(with_pooled_features(pooled), FEATURE_COLUMNS, pooled.count())
 
 
 def pooling_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:

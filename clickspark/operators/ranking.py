@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import sums
 from clickspark.functions.labels import is_settled, label_counts, n_attributed, sigmoid
 from clickspark.operators.positions import number_rows
-from clickspark.operators.slicing import SLICE, Slices, into_tasks
+from clickspark.operators.slicing import SLICE, Slices, into_tasks, session_for
 from clickspark.operators.windows import RunningTotal, with_features
 from clickspark.schema import LABEL
+from clickspark.session import in_session, session_with, with_small_scans
 from clickspark.sources.scratch import materialize
 
 _COUNTS = ("n_positive", "n_negative")
 # Pairs would overflow BIGINT on a large log. As doubles they are exact to 15 digits.
 _PAIRS = "double(n_positive) * n_negative"
+# A count takes about ten times its shuffled bytes in a hash table, so Spark may merge only so many.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 # The histogram of the approximate AUC has so many bands per factor of e.
 _BANDS = 256
@@ -33,18 +36,22 @@ def score_counts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFra
     return rows.where(is_settled()).groupBy(*by, F.col(score).alias("score")).agg(*label_counts())
 
 
-def roc_auc(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    rows: DataFrame, score: str, by: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
     """`n_positive`, `n_negative` and the exact `auc` of each group.
 
     The AUC is the chance that an attributed click outscores another, ties counting half. It is
-    null unless both labels occur and every score is known.
+    null unless both labels occur and every score is known. `n_rows` only sizes the tasks; give it
+    if the rows are costly to count.
     """
-    return _auc(score_counts(rows, score, by), by)
+    return _auc(_stored_score_counts(rows, score, by, n_rows), by)
 
 
 def auc_from_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """`roc_auc` for rows that each stand for `n_positive` and `n_negative` clicks."""
-    return _auc(counts.groupBy(*by, F.col(score).alias("score")).agg(*sums(*_COUNTS)), by)
+    totals = counts.groupBy(*by, F.col(score).alias("score")).agg(*sums(*_COUNTS))
+    return _auc(materialize(totals), by)
 
 
 def approx_roc_auc(
@@ -71,7 +78,7 @@ def approx_roc_auc(
 
 def roc_curve(rows: DataFrame, score: str) -> DataFrame:
     """One point per distinct score, highest first: what accepting it and all above would give."""
-    points = materialize(score_counts(rows, score).withColumn("descending", -F.col("score")))
+    points = _stored_score_counts(rows, score).withColumn("descending", -F.col("score"))
     positives, negatives = points.agg(*sums(*_COUNTS)).first()
     running = [
         RunningTotal("point_no", (), "1"),
@@ -110,8 +117,16 @@ def lift_by_decile(rows: DataFrame, margin: str, id_column: str) -> DataFrame:
     )
 
 
+def _stored_score_counts(
+    rows: DataFrame, score: str, by: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
+    """`score_counts`, added up in tasks that stay small even if no two scores are equal."""
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+    sized = session_with(session_for(with_small_scans(spark), n_rows), _SMALL_TASKS)
+    return in_session(spark, materialize(in_session(sized, score_counts(rows, score, by))))
+
+
 def _auc(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    counts = materialize(counts)
     slices = Slices.of(counts, by, ["score"])
     scores = _tied(into_tasks(slices.assign(counts), slices.n_rows, SLICE, *by), "score")
     return _finish(_combine(_combine(scores, [SLICE, *by], "score"), by, SLICE), by)

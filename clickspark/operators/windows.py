@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import all_present, flag
 from clickspark.functions.times import epoch_micros, to_seconds
 from clickspark.operators.slicing import SLICE, Slices, into_tasks
-from clickspark.session import in_session, session_with
+from clickspark.session import in_session, session_with, with_small_scans
 from clickspark.sources.scratch import Store, materialize, scratch_tables
 
 _IS_INPUT = "_is_input"
@@ -77,7 +77,7 @@ def with_features(rows: DataFrame, features: Sequence[WindowFeature], slices: Sl
 
     If any group is cut, the rows are read again for the handovers, so they should be a plain scan.
     """
-    mixed = _shuffled(rows, features, slices, materialize)
+    mixed = _shuffled(rows, features, slices, _stored_for_small_tasks)
     for feature in sharing_sorts(features, slices.keys):
         mixed = _attached(mixed, feature, slices)
     added = [column for feature in features for column in feature.columns]
@@ -98,7 +98,7 @@ def feature_steps(
     next is stored; what a lost executor held of it is computed again.
     """
     columns, cached = rows.columns, []
-    with scratch_tables(rows.sparkSession) as store:
+    with scratch_tables(with_small_scans(rows.sparkSession)) as store:
         spark = session_with(rows.sparkSession, _PLAIN_CACHE)
         mixed = _shuffled(in_session(spark, rows), features, slices, store)
         try:
@@ -114,6 +114,10 @@ def feature_steps(
                 table.unpersist()
 
 
+def _stored_for_small_tasks(rows: DataFrame) -> DataFrame:
+    return materialize(in_session(with_small_scans(rows.sparkSession), rows))
+
+
 def _attached(mixed: DataFrame, feature: WindowFeature, slices: Slices) -> DataFrame:
     """The rows with the feature's columns in place of what was handed over for it."""
     return feature.attach(mixed, slices).drop(feature._handed)

@@ -36,13 +36,14 @@ def feature_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*map(profile, features)).alias("profiles")).select(F.inline("profiles"))
 
 
-def feature_auc(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def feature_auc(rows: DataFrame, features: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """The AUC of each feature taken as a score, over the settled rows in which it has a value.
 
-    An AUC far below 0.5 is as useful to a tree as one far above.
+    An AUC far below 0.5 is as useful to a tree as one far above. `n_rows` is as in `roc_auc`.
     """
     values = feature_values(rows.where(is_settled()), features, LABEL).dropna()
-    report = roc_auc(values, "feature_value", ["feature"]).selectExpr(
+    n_values = len(features) * (rows.count() if n_rows is None else n_rows)
+    report = roc_auc(values, "feature_value", ["feature"], n_values).selectExpr(
         "feature", "n_positive + n_negative AS n_rows", "auc"
     )
     return with_every_row(report, feature=features).fillna(0, ["n_rows"])

@@ -7,8 +7,9 @@ import itertools
 import pytest
 
 from clickspark.functions.times import with_time_parts
-from clickspark.jobs import features, loading, staged
+from clickspark.jobs import features, loading, reports, staged
 from clickspark.models.encoding import fit_bins
+from clickspark.operators import ranking, windows
 from clickspark.operators.behaviour import with_past_only_counts
 from clickspark.operators.ranking import roc_auc, score_counts
 from clickspark.operators.splits import pool, split_by_date
@@ -202,3 +203,24 @@ def test_snapshots_need_no_more_sorts_than_a_single_pass(
     configure("spark.sql.adaptive.enabled", "false")
     features.pooled_features(spark, odd_dir, tmp_path)
     assert sorts == [3]
+
+
+def test_feature_values_are_counted_and_read_back_in_small_tasks(
+    spark, odd_dir, monkeypatch, configure
+):
+    materialize, stored = ranking.materialize, []
+
+    def materialize_and_note(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    for module in (ranking, windows):
+        monkeypatch.setattr(module, "materialize", materialize_and_note)
+    configure(MAX_TASK_ROWS, 900)
+    report = reports.pooled_feature_auc(spark, odd_dir)
+
+    of_values = next(line for line in operators(stored[-1]) if line.startswith("Exchange"))
+    assert f", {7 * 1800 // 900})" in of_values
+    splits = {rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") for rows in stored}
+    assert splits == {str(16 << 20)} and report.sparkSession is spark
+    assert_same_rows(report, stated(odd_dir, "pooled_feature_auc"))
