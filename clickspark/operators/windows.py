@@ -25,7 +25,9 @@ from clickspark.sources.scratch import Store, materialize, scratch_tables
 
 _IS_INPUT = "_is_input"
 _START = Window.unboundedPreceding
-# A step's cache is read only twice, and compressing it would take longer than the step itself.
+# Filling a cache and reading it back costs more than a feature does, so features share one.
+_FEATURES_PER_CACHE = 2
+# A cache is read only a few times, and compressing it would take longer than its features.
 _PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 # A way to combine values that also combines its own results: `F.sum`, `F.min` or `F.max`.
@@ -94,18 +96,21 @@ def feature_steps(
 ) -> Iterator[DataFrame]:
     """The rows as they are after each feature in turn, still with one shuffle in all.
 
-    Store each table before asking for the next. It stays cached where the shuffle put it until the
-    next is stored; what a lost executor held of it is computed again.
+    Store each table before asking for the next. The rows stay cached where the shuffle put them;
+    what a lost executor held of them is computed again.
     """
     columns, cached = rows.columns, []
     with scratch_tables(with_small_scans(rows.sparkSession)) as store:
         spark = session_with(rows.sparkSession, _PLAIN_CACHE)
         mixed = _shuffled(in_session(spark, rows), features, slices, store)
         try:
-            for feature in features:
-                mixed, columns = _attached(mixed, feature, slices), [*columns, *feature.columns]
-                if feature is not features[-1]:
-                    cached.append(mixed.persist())
+            for place, feature in enumerate(features):
+                if place % _FEATURES_PER_CACHE == 0:
+                    for due in features[place : place + _FEATURES_PER_CACHE]:
+                        mixed = _attached(mixed, due, slices)
+                    if feature is not features[-1]:
+                        cached.append(mixed.persist())
+                columns = [*columns, *feature.columns]
                 yield mixed.where(_IS_INPUT).select(*columns)
                 if len(cached) > 1:
                     cached.pop(0).unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickspark.functions.columns import all_present
-from clickspark.operators.lookups import join_lookup
+from clickspark.operators.lookups import filter_by_keys, join_lookup
 from clickspark.operators.positions import number_rows
 from clickspark.schema import CLICK, CLICK_COLUMNS, CSV_LINES, LABEL, ddl
 from clickspark.sources.files import fingerprint
@@ -119,7 +119,7 @@ def pick_fields(lines: DataFrame, fields: Sequence[str], store: Store = material
         _bare(F.get("cells", F.col("places")[index] - 1)).alias(field)
         for index, field in enumerate(fields)
     ]
-    headers = store(_headers(lines.where(~is_blank()), fields))
+    headers = store(_headers(_first_lines(lines.where(~is_blank()), store), fields))
     return (
         join_lookup(lines, headers, ["file_id"], ["line_id"])
         .withColumn("cells", split_fields(F.col("line_text")))
@@ -213,6 +213,12 @@ class LoadedClicks:
         return {"input": input_tag, "iso_times": self.iso_times}
 
 
+def _first_lines(lines: DataFrame, store: Store) -> DataFrame:
+    """Each file's first line. Ids are found first, since to aggregate texts Spark sorts them."""
+    firsts = store(lines.groupBy("file_id").agg(F.min("line_id").alias("line_id")))
+    return filter_by_keys(lines, firsts, "line_id", keep=True)
+
+
 def _headers(filled_lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per file: the header's line, its width, and each field's place in it from 1, or 0."""
     names = F.transform(split_fields(F.col("header")), _unquoted)

@@ -16,6 +16,7 @@ from clickspark.sources.csv_records import (
 )
 from clickspark.sources.literals import literal_table
 from clickspark.sources.logs import read_input
+from clickspark.sources.scratch import materialize
 from clickspark.sources.submission import (
     SubmissionError,
     check_submission,
@@ -23,7 +24,7 @@ from clickspark.sources.submission import (
     write_submission,
 )
 from clickspark.sources.tables import Workspace
-from tests.helpers import rows_of, stated
+from tests.helpers import operators, rows_of, stated
 
 HEADER = "ip,app,device,os,channel,click_time,note,is_attributed"
 TIME = "2017-11-07 23:59:59"
@@ -158,3 +159,20 @@ def test_a_faulty_submission_is_refused(spark, last):
     written = literal_table(spark, [(0, 0.5), *last], "click_id bigint, is_attributed double")
     with pytest.raises(SubmissionError):
         check_submission(written, spark.range(2).toDF("click_id"))
+
+
+def test_only_first_lines_are_sorted_to_find_the_headers(spark):
+    record, stored = f"1,2,3,4,5,{TIME},,0", []
+    rows = [(1, 1, " "), (2, 1, HEADER), (3, 1, record), (5, None, record), (4, None, HEADER)]
+    lines = literal_table(spark, rows, "line_id bigint, file_id bigint, line_text string")
+
+    def store(table):
+        stored.append(table)
+        return materialize(table)
+
+    parsed = parse_lines(materialize(lines), LABELLED_FIELDS, store=store)
+
+    kinds = [line.partition(" ")[0] for line in operators(stored[-1])]
+    assert "Sort" not in kinds[kinds.index("BroadcastHashJoin") :]
+    outcomes = ["blank", "header", "accepted", "header", "accepted"]
+    assert rows_of(parsed, "line_id", "outcome") == list(enumerate(outcomes, 1))

@@ -169,3 +169,14 @@ def test_only_a_lookup_with_a_null_key_is_joined_null_safely(spark):
     assert ["isnull(" in line for line in joins] == [True, False]
     expected = [(0, None, 7), (1, 6, None), (2, None, 8)]
     assert rows_of(joined, "id", "plain_bin", "gappy_bin") == expected
+
+
+def test_two_steps_share_a_cache_and_each_keeps_its_own_columns(spark):
+    rows = spark.range(40).selectExpr("id", "id % 2 AS key")
+    features, n_caches = [GroupTotal(f"n{n}", ("key",), str(n)) for n in range(5)], []
+
+    for n_done, step in enumerate(feature_steps(rows, features, Slices(("key",), ("id",))), 1):
+        n_caches.append(sum(line.startswith("InMemoryRelation") for line in operators(step)))
+        assert rows_of(step, *step.columns[2:]) == [tuple(range(0, 20 * n_done, 20))] * 40
+
+    assert n_caches[:2] == [1, 1] and n_caches[3] == n_caches[4]
