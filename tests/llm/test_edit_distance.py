@@ -48,3 +48,13 @@ def test_many_pairs_are_decided_together_and_exactly(monkeypatch, n_chars):
     exact = np.array([edit_distance(strings[a], strings[b]) for a, b in zip(left, right)])
     for limits in (exact, exact - 1, *(np.full(len(exact), limit) for limit in range(0, 40, 3))):
         assert (pairs_within_edits(strings, left, right, limits) == (exact <= limits)).all()
+
+
+def test_a_few_long_pairs_are_aligned_along_with_shorter_ones(monkeypatch):
+    lots = random.Random(0)
+    strings = ["".join(lots.choices("abcé ", k=n_chars)) for n_chars in range(400, 1000, 5)]
+    strings += [string[9:].replace("aa", "b") for string in strings]
+    left, right = np.arange(len(strings)).reshape(2, -1)
+    exact = np.array([edit_distance(strings[a], strings[b]) for a, b in zip(left, right)])
+    monkeypatch.setattr(distances, "within_edits", None)
+    assert (pairs_within_edits(strings, left, right, exact - left % 2) == (left % 2 == 0)).all()
