@@ -18,7 +18,8 @@ from clickspark.operators.positions import number_rows
 from clickspark.operators.slicing import SLICE, Slices, into_tasks, session_for
 from clickspark.operators.windows import RunningTotal, with_features
 from clickspark.schema import LABEL
-from clickspark.session import in_session, session_with, with_small_scans
+from clickspark.session import in_session, session_with
+from clickspark.sources.logs import with_small_scans
 from clickspark.sources.scratch import materialize
 
 _COUNTS = ("n_positive", "n_negative")

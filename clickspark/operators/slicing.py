@@ -53,7 +53,7 @@ class Slices:
             return whole
         places = rows.select(whole._place())
         share = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)
-        sample = [tuple(place) for (place,) in places.sample(share, seed=0).collect()]
+        sample = [tuple(place) for (place,) in places.sample(fraction=share, seed=0).collect()]
         step = max(1, len(sample) // n_slices)
         cuts = []
         for _, group in itertools.groupby(sorted(sample, key=_nulls_first), lambda cut: cut[0]):

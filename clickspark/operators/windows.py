@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from clickspark.functions.columns import all_present, flag
 from clickspark.functions.times import epoch_micros, to_seconds
 from clickspark.operators.slicing import SLICE, Slices, into_tasks
-from clickspark.session import in_session, session_with, with_small_scans
+from clickspark.session import in_session, session_with
+from clickspark.sources.logs import with_small_scans
 from clickspark.sources.scratch import Store, materialize, scratch_tables
 
 _IS_INPUT = "_is_input"

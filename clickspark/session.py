@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -36,10 +35,6 @@ _DEFAULTS = {
     VALID_DATE: "2017-11-09",
 }
 
-_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
-# A click takes about 8 bytes in a file, and twenty times that while a task sorts it for a shuffle.
-_MAX_SCAN_BYTES = 16 << 20
-
 
 def setting(spark: SparkSession, name: str) -> Any:
     """One of the settings above as the session has it, with the type of its default."""
@@ -70,13 +65,6 @@ def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSessio
     return session
 
 
-def with_small_scans(spark: SparkSession) -> SparkSession:
-    """A session that reads files in tasks whose rows still fit in memory once unpacked."""
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SCAN_BYTES).lower()).groups()
-    allowed = int(number) * 1024 ** "bkmgtp".index(unit or "b")
-    return session_with(spark, {_SCAN_BYTES: str(min(allowed, _MAX_SCAN_BYTES))})
-
-
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows, to be computed under the settings of this session."""
     return spark.createDataFrame([], rows.schema).limit(0).union(rows)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickspark import schema
-from clickspark.session import in_session, with_small_scans
+from clickspark.session import in_session, session_with
 from clickspark.sources.files import fingerprint, last_change, written_after
 
 INPUT_TABLES = {
@@ -23,6 +25,10 @@ INPUT_TABLES = {
 }
 LOGS = ("labelled_log", "scoring_log")
 
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+# A click takes about 8 bytes in a file, and twenty times that while a task sorts it for a shuffle.
+_MAX_SCAN_BYTES = 16 << 20
+
 
 def input_path(data_dir: str, table: str) -> str:
     """The table's file, or its folder of files."""
@@ -107,7 +113,14 @@ def logs_added_since(
     return labelled, scoring
 
 
+def with_small_scans(spark: SparkSession) -> SparkSession:
+    """A session that reads files in tasks whose rows still fit in memory once unpacked."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SCAN_BYTES).lower()).groups()
+    allowed = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return session_with(spark, {_SCAN_BYTES: str(min(allowed, _MAX_SCAN_BYTES))})
+
+
 def _scan(spark: SparkSession, path: str, of_files: Column | None = None) -> DataFrame:
-    """The table, or its chosen files, in tasks whose rows still fit in memory once unpacked."""
+    """The table, or its chosen files, in small tasks."""
     rows = with_small_scans(spark).read.parquet(path)
     return in_session(spark, rows if of_files is None else rows.where(of_files))

@@ -180,3 +180,7 @@ def test_two_steps_share_a_cache_and_each_keeps_its_own_columns(spark):
         assert rows_of(step, *step.columns[2:]) == [tuple(range(0, 20 * n_done, 20))] * 40
 
     assert n_caches[:2] == [1, 1] and n_caches[3] == n_caches[4]
+
+
+def test_the_same_rows_are_always_cut_at_the_same_places(skewed):
+    assert Slices.of(skewed, ["key"], ["id"]) == Slices.of(skewed, ["key"], ["id"])
